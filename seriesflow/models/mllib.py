@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from seriesflow.sources.versioned import VersionedFolder
+from seriesflow.workspace import mark_finished
 
 FEATURES = "features"
 
@@ -28,3 +31,18 @@ def train_regression(
         LinearRegression(featuresCol=FEATURES, labelCol=target, solver="normal"),
     ]
     return Pipeline(stages=stages).fit(rows)
+
+
+def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Save a model as the next version in ``path``, leaving the earlier ones in place."""
+    version = VersionedFolder(spark, path).next_version()
+    model.save(version.path)
+    mark_finished(spark, version.path)
+
+
+def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    """The newest model that :func:`save_model` finished saving in ``path``."""
+    version = VersionedFolder(spark, path).current()
+    if version is None:
+        raise FileNotFoundError(f"No saved model in {path}")
+    return PipelineModel.load(version.path)

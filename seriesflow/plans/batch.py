@@ -3,30 +3,25 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.models.arima import SEARCH_ORDERS, Order, lags_needed, solved
+from seriesflow.models.arima import SEARCH_ORDERS, Order, lags_needed
+from seriesflow.models.estimators import LEAST_SQUARES, check_estimator, fit_chosen
 from seriesflow.models.forecast import forecast_requests
-from seriesflow.models.likelihood import fit_by_likelihood
-from seriesflow.models.validation import best_orders, refit, score_orders
+from seriesflow.models.validation import best_orders, score_orders
 from seriesflow.operators.issued import stack_for_chart
 from seriesflow.operators.series import Series, order_series
 from seriesflow.operators.traffic import BY_JUNCTION, WHOLE_NETWORK, count_series
 from seriesflow.schemas import RECORD_SCHEMA, REQUEST_SCHEMA
 from seriesflow.sources.csv import load_csv_lines
-from seriesflow.sources.lines import all_records, complete_records, read_lines
+from seriesflow.sources.lines import FILE_ORDER, all_records, complete_records, read_lines
 from seriesflow.sources.sinks import write_submission
 from seriesflow.sources.versioned import store
 
 log = logging.getLogger(__name__)
 
-LEAST_SQUARES = "least-squares"
-LIKELIHOOD = "likelihood"
-
-FILE_ORDER = ("file_id", "line_no")
 _CHOICE = ("p", "d", "q", "mae")
 
 
@@ -62,8 +57,7 @@ def run_batch_forecast(
     Under ``output``, a run replaces the tables ``train`` and ``test`` (with the lines set aside),
     ``scores``, ``models``, ``predictions`` and ``chart``, and the CSV ``submission``.
     """
-    if estimator not in _FINAL_FITS:
-        raise ValueError(f"The estimator must be one of {sorted(_FINAL_FITS)}, not {estimator!r}.")
+    check_estimator(estimator)
     train_lines, test_lines = read_lines(spark, train), read_lines(spark, test)
     history = complete_records(load_csv_lines(train_lines, RECORD_SCHEMA, f"{output}/train"))
     asked = load_csv_lines(test_lines, REQUEST_SCHEMA, f"{output}/test")
@@ -71,7 +65,7 @@ def run_batch_forecast(
     depth = lags_needed(orders)
     series = count_series(history, BY_JUNCTION if by_junction else WHOLE_NETWORK).stored(depth)
     scores = store(score_orders(series, orders), f"{output}/scores")
-    fitted = _FINAL_FITS[estimator](series, best_orders(scores, series.keys), orders)
+    fitted = fit_chosen(series, best_orders(scores, series.keys), orders, estimator)
     models = store(fitted, f"{output}/models")
     has_model = not models.isEmpty()
     if not has_model:
@@ -94,21 +88,3 @@ def _request_series(asked: DataFrame, by_junction: bool) -> Series:
     if by_junction:
         return order_series(complete_records(asked), BY_JUNCTION, ["date_time", *FILE_ORDER], keep=keep)
     return order_series(all_records(asked), WHOLE_NETWORK, FILE_ORDER, keep=keep)
-
-
-def _refit_by_least_squares(series: Series, chosen: DataFrame, orders: Sequence[Order]) -> DataFrame:
-    return solved(refit(series, chosen, orders, drift=False))
-
-
-def _refit_by_likelihood(series: Series, chosen: DataFrame, orders: Sequence[Order]) -> DataFrame:
-    """One likelihood fit per order that some series chose, each over just those series."""
-    keys = list(series.keys)
-    in_use = [Order(*row) for row in chosen.select("p", "d", "q").distinct().collect()]
-    fits = []
-    for p, d, q in in_use or orders[:1]:
-        choosers = chosen.where(f"p = {p} AND d = {d} AND q = {q}").select(*keys)
-        fits.append(fit_by_likelihood(series, Order(p, d, q), only=choosers))
-    return reduce(DataFrame.unionByName, fits).join(chosen, keys)
-
-
-_FINAL_FITS = {LEAST_SQUARES: _refit_by_least_squares, LIKELIHOOD: _refit_by_likelihood}

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.models.arima import DEFAULT_ORDER, Order
-from seriesflow.models.forecast import DEFAULT_HORIZON, forecast_hours
+from seriesflow.models.arima import DEFAULT_ORDER, Order, lags_needed
+from seriesflow.models.estimators import LEAST_SQUARES, check_estimator, fit_chosen
+from seriesflow.models.forecast import DEFAULT_HORIZON, hourly_forecast
 from seriesflow.models.validation import held_out_errors
 from seriesflow.operators.issued import stack_for_chart
 from seriesflow.operators.skew import Lookup
@@ -19,7 +20,7 @@ from seriesflow.sources.tables import read_table, table_path
 from seriesflow.sources.versioned import store
 from seriesflow.streaming.landing import land_lines
 from seriesflow.streaming.runner import read_feed, read_json_lines
-from seriesflow.workspace import exists
+from seriesflow.workspace import exists, is_finished
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,7 @@ def run_ingest_forecast(
     by_junction: bool = False,
     order: Order = DEFAULT_ORDER,
     horizon: int = DEFAULT_HORIZON,
+    estimator: str = LEAST_SQUARES,
     files_per_batch: int | None = None,
     seconds_per_batch: float | None = None,
 ) -> IngestResult:
@@ -52,6 +54,7 @@ def run_ingest_forecast(
     ``output``, a run replaces the tables ``summaries``, ``forecasts`` and ``chart``, and adds CSV
     files in ``predictions/<run stamp>``.
     """
+    check_estimator(estimator)
     lines, closed = _open_feed(spark, feed, files_per_batch)
     landed = land_lines(lines, state, seconds_per_batch)
     arrived = Lookup(closed, ["session_id"]).join(landed, "left_semi")
@@ -61,7 +64,12 @@ def run_ingest_forecast(
     records = complete_records(arrived)
     series = count_series(records, keys)
     errors = held_out_errors(series, order).select(*keys, "mae")
-    forecasts = store(forecast_hours(series, order, horizon).join(errors, keys), f"{output}/forecasts")
+    validated = errors.withColumns({name: F.lit(part) for name, part in order._asdict().items()})
+    models = fit_chosen(series, validated, [order], estimator)
+    steps = hourly_forecast(models, lags_needed([order]), horizon)
+    forecasts = store(
+        steps.select(*keys, "step", "date_time", "forecast", "mae"), f"{output}/forecasts"
+    )
 
     store(stack_for_chart(records, forecasts, keys), f"{output}/chart")
     if by_junction:
@@ -81,6 +89,6 @@ def _open_feed(
     if exists(spark, table_path(feed, "feed_lines")):
         closed = closed_sessions(read_table(spark, feed, "feed_sessions"))
         return read_feed(spark, table_path(feed, "feed_lines"), files_per_batch), closed
-    closed = spark.range(int(exists(spark, f"{feed}/_SUCCESS"))).toDF("session_id")
+    closed = spark.range(int(is_finished(spark, feed))).toDF("session_id")
     lines = read_json_lines(spark, feed, files_per_batch)
     return lines.selectExpr("0L AS session_id", "line"), closed

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.models.arima import DEFAULT_ORDER, Order
@@ -132,14 +132,14 @@ def run_refresh(history: DataFrame, updates: DataFrame, state: str) -> DataFrame
     return stored.refresh_forecasts()
 
 
-def upsert_forecast_runs(spark: SparkSession, issued: DataFrame, folder: str) -> DataFrame:
+def upsert_forecast_runs(issued: DataFrame, folder: str) -> DataFrame:
     """Fold forecast files into ``<folder>/latest``, the newest forecast per junction and time.
 
     Each row remembers which runs gave it a value, so runs can be loaded in any order and any
     number of times.
     """
     key = ["junction", "date_time"]
-    table = VersionedTable(spark, f"{folder}/latest", key=key)
+    table = VersionedTable(issued.sparkSession, f"{folder}/latest", key=key)
     incoming = usable_forecasts(issued).withColumn("runs", F.array("issued_at"))
     if table.current():
         stored = table.read().join(incoming.select(*key).distinct(), key, "left_semi")

@@ -30,6 +30,7 @@ REQUEST_SCHEMA = StructType(
 )
 
 RECORD_COLUMNS = ("id", "date_time", "junction", "vehicles")
+REQUEST_COLUMNS = ("id", "date_time", "junction")
 
 _RECORD = "id string, date_time timestamp_ntz, junction bigint, vehicles int"
 _FILE_LINES = "file_id bigint, line_no bigint, line string"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.functions.wire import encode_record
 from seriesflow.schemas import RECORD_COLUMNS
-from seriesflow.sources.versioned import VersionedFolder
+from seriesflow.sources.versioned import VersionedFolder, store
 from seriesflow.workspace import exists
 
 log = logging.getLogger(__name__)
@@ -45,6 +45,13 @@ def write_forecast_csv(
     return folder
 
 
+def publish_forecasts(forecasts: DataFrame, output: str, keys: Sequence[str]) -> DataFrame:
+    """Replace the table ``<output>/forecasts``, add this run's CSV files, and return the table."""
+    stored = store(forecasts, f"{output}/forecasts")
+    write_forecast_csv(stored, output, keys)
+    return stored
+
+
 def write_submission(predictions: DataFrame, output: str, order_by: Sequence[str]) -> str:
     """Replace ``<output>/submission`` with ``ID,Vehicles`` CSV and return the new version's folder.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seriesflow.workspace import exists, list_names
+from seriesflow.workspace import is_finished, list_names
 
 # Reading merges every delta since the last full version, so their number is kept below this.
 MAX_DELTAS = 50
@@ -47,13 +47,17 @@ class VersionedFolder:
         labelled = (version for version in self._newest_first() if version.label == label)
         return next(filter(self._is_finished, labelled), None)
 
+    def next_version(self, label: str | None = None, full: bool = True) -> Version:
+        """Where the next write goes: past every earlier one, finished or not."""
+        number = 1 + max((version.number for version in self._newest_first()), default=0)
+        name = "-".join(filter(None, [f"v{number:08d}", "full" if full else "delta", label]))
+        return Version(number, full, label, f"{self.path}/{name}")
+
     def publish(
         self, writer: DataFrameWriter, label: str | None = None, full: bool = True
     ) -> Version:
         """Save a configured writer's rows as the next version."""
-        number = 1 + max((version.number for version in self._newest_first()), default=0)
-        name = f"v{number:08d}-{'full' if full else 'delta'}{f'-{label}' if label else ''}"
-        version = Version(number, full, label, f"{self.path}/{name}")
+        version = self.next_version(label, full)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(version.path)
         return version
 
@@ -76,7 +80,7 @@ class VersionedFolder:
         ]
 
     def _is_finished(self, version: Version) -> bool:
-        return exists(self.spark, f"{version.path}/_SUCCESS")
+        return is_finished(self.spark, version.path)
 
 
 class VersionedTable(VersionedFolder):

@@ -23,6 +23,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has the marker that Spark leaves after a complete write."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Leave that marker in a folder that was not written by a DataFrame writer."""
+    file_system, marker = hadoop_path(spark, f"{folder}/_SUCCESS")
+    file_system.createNewFile(marker)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if the folder is missing."""
     file_system, location = hadoop_path(spark, folder)
@@ -51,6 +62,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/seriesflow/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
+    """The folder that the caller chose, or else a new one."""
+    return str(output) if output else new_folder(spark, purpose)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the shared folder and read that back.
 
