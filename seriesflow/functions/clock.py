@@ -41,13 +41,3 @@ def hour_from_number(number: Column) -> Column:
 def format_time(time: Column) -> Column:
     """``time`` as ``yyyy-MM-dd HH:mm:ss``; fractions of a second are cut off."""
     return F.substring_index(time.cast("string"), ".", 1)
-
-
-def calendar_parts(time: Column) -> dict[str, Column]:
-    """Hour (0-23), weekday (1 is Sunday), month and year, by column name."""
-    return {
-        "hour": F.hour(time),
-        "dayofweek": F.dayofweek(time),
-        "month": F.month(time),
-        "year": F.year(time),
-    }

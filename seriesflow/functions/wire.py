@@ -2,12 +2,24 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import IntegralType, StringType, StructField, TimestampNTZType
 
 from seriesflow.functions.clock import format_time
 from seriesflow.functions.text import parse_as
 from seriesflow.schemas import RECORD_SCHEMA, column_name
 
+IS_OBJECT = "is_object"
+
+# A line as senders write it: the four fields in order, with no escapes. Cut at its quotes, it has
+# each field's text in the piece numbered below.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_INTEGER = r"-?(?:0|[1-9][0-9]*+)"
+_USUAL_LINE = (
+    rf'\A\{{"ID": ?{_PLAIN_STRING}, ?"DateTime": ?{_PLAIN_STRING}, ?'
+    rf'"Junction": ?{_PLAIN_INTEGER}, ?"Vehicles": ?{_PLAIN_INTEGER}\}}\z'
+)
+_USUAL_PIECE = {"ID": 3, "DateTime": 7, "Junction": 10, "Vehicles": 12}
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'("(?:[^"\\]++|\\.)*+)("?)'
 _STRING_MARK = "~"
@@ -29,8 +41,41 @@ def encode_record(records: DataFrame) -> Column:
     return F.to_json(F.struct(*fields))
 
 
-def scan_object(line: Column) -> Column:
-    """Parse a line once, for :func:`is_one_object` and :func:`decoded_fields` to read.
+def decode_records(lines: DataFrame) -> DataFrame:
+    """Add whether ``line`` ``is_object``, exactly one strict JSON object, and its typed fields.
+
+    A field that is missing or of the wrong JSON type is null, and the others are kept. Lines in
+    the usual layout are cut apart directly; only the rest pay for the JSON parser.
+    """
+    line, pieces, scanned = F.col("line"), F.col("_pieces"), F.col("_scanned")
+    is_one_object = F.get(scanned, 0).isNotNull() & F.get(scanned, 1)[_END_FIELD].isNotNull()
+    texts = {
+        f"_{field.name}": F.when(pieces.isNotNull(), _usual_text(pieces, field)).when(
+            is_one_object, _scanned_text(scanned, field)
+        )
+        for field in RECORD_SCHEMA
+    }
+    typed = [
+        parse_as(F.col(text), field.dataType).alias(column_name(field.name))
+        for text, field in zip(texts, RECORD_SCHEMA)
+    ]
+    # Unfolding a one-element array keeps later filters from being pushed below the parse, where
+    # each of them would parse the line again.
+    return (
+        lines.withColumn("_pieces", F.when(line.rlike(_USUAL_LINE), F.split(line, '"')))
+        .withColumn("_scanned", F.when(pieces.isNull(), _scan(line)))
+        .withColumns({IS_OBJECT: pieces.isNotNull() | is_one_object, **texts})
+        .select(*lines.columns, F.inline(F.array(F.struct(IS_OBJECT, *typed))))
+    )
+
+
+def _usual_text(pieces: Column, field: StructField) -> Column:
+    piece = pieces[_USUAL_PIECE[field.name]]
+    return F.btrim(piece, F.lit(":, }")) if isinstance(field.dataType, IntegralType) else piece
+
+
+def _scan(line: Column) -> Column:
+    """Parse any line into a list of its object's tokens and, if it ended there, a closing element.
 
     ``from_json`` alone is too forgiving in two ways. It ignores whatever follows the first value,
     so the line is parsed as the head of a list whose closing element must be reached. And it
@@ -44,22 +89,8 @@ def scan_object(line: Column) -> Column:
     return F.from_json(listed, f"array<struct<{fields}>>", _STRICT_JSON)
 
 
-def is_one_object(scanned: Column) -> Column:
-    """Whether the scanned line was exactly one strict JSON object."""
-    return F.get(scanned, 0).isNotNull() & F.get(scanned, 1)[_END_FIELD].isNotNull()
-
-
-def decoded_fields(scanned: Column, schema: StructType = RECORD_SCHEMA) -> dict[str, Column]:
-    """The scanned object's typed fields by column name; null where missing or of another type."""
-    fields = F.get(scanned, 0)
-    return {
-        column_name(field.name): _decode(fields[field.name + _STRING_MARK], field)
-        for field in schema
-    }
-
-
-def _decode(token: Column, field: StructField) -> Column:
+def _scanned_text(scanned: Column, field: StructField) -> Column:
+    token = F.get(scanned, 0)[field.name + _STRING_MARK]
     if isinstance(field.dataType, IntegralType):
-        return parse_as(token, field.dataType)
-    text = F.when(token.endswith(_STRING_MARK), F.left(token, F.length(token) - 1))
-    return parse_as(text, field.dataType)
+        return token
+    return F.when(token.endswith(_STRING_MARK), F.left(token, F.length(token) - 1))

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from seriesflow.models.arrays import from_matrix, to_matrix, to_vector
 from seriesflow.models.least_squares import MOMENT_COLUMNS, Moments, moment_aggregates
 from seriesflow.operators.differencing import difference_term
-from seriesflow.operators.series import LENGTH, POS, Series
+from seriesflow.operators.numbering import LENGTH, POS
+from seriesflow.operators.series import Series
 
 OK = "ok"
 INSUFFICIENT_ROWS = "insufficient_rows"
@@ -133,30 +134,28 @@ def feature_names(order: Order) -> list[str]:
     return [f"ar_{i + 1}" for i in range(order.p)] + [f"ma_{i + 1}" for i in range(order.q)]
 
 
-def design_matrix(series: Series, order: Order = DEFAULT_ORDER) -> DataFrame:
-    """The second stage's regression rows, for use with other learners.
+def design_matrix(
+    series: Series, order: Order = DEFAULT_ORDER, first_pos: int = 1, last_pos: Column | None = None
+) -> DataFrame:
+    """The series' rows with the second stage's terms, for use with other learners.
 
     ``target`` is the differenced value, ``ar_i`` the same i positions earlier, and ``ma_i`` the
     first-stage residual i positions earlier. A row never sees its own residual, which would give
-    its target away.
+    its target away. The first stage is fitted from ``first_pos`` to ``last_pos``.
     """
     p, d, q = order
     rows = series.rows(order.depth).where(F.col(POS) > order.depth)
     terms = [difference_term(series, d, back) for back in range(1, p + 1)]
     if q:
-        first_stage = solved(fit_arima(series, [Order(p, d, 0)]))
-        rows = series.attach(rows, first_stage.select(*series.keys, "constant", "weights"))
+        first_stage = fit_arima(series, [Order(p, d, 0)], first_pos=first_pos, last_pos=last_pos)
+        rows = series.attach(rows, solved(first_stage).select(*series.keys, "constant", "weights"))
         terms += [
             f"{series.lagged(back)} - {prediction_term(series, p + d, back)}"
             for back in range(1, q + 1)
         ]
-    return rows.select(
-        *series.keys,
-        POS,
-        series.time,
-        *(F.expr(f"{term} AS {name}") for term, name in zip(terms, feature_names(order))),
-        F.expr(f"{difference_term(series, d)} AS target"),
-    )
+    named = {**dict(zip(feature_names(order), terms)), "target": difference_term(series, d)}
+    design = rows.withColumns({name: F.expr(term) for name, term in named.items()})
+    return design.drop("constant", "weights")
 
 
 def _sum_lag_products(
@@ -176,7 +175,7 @@ def _sum_lag_products(
     def values_at(positions) -> str:
         return f"array({', '.join(f'max(IF({POS} = {pos}, _value, NULL))' for pos in positions)})"
 
-    return (
+    rows = (
         series.rows(lags)
         .withColumn("last_pos", F.col(LENGTH) if last_pos is None else last_pos)
         .selectExpr(
@@ -184,15 +183,20 @@ def _sum_lag_products(
             f"IF({inside}, {value}, NULL) AS _value",
             *(f"IF({has_all_lags}, {term}, NULL) AS {name}" for term, name in zip(basis, names)),
         )
-        .groupBy(*series.keys, LENGTH, "last_pos")
-        .agg(
-            F.expr(f"max(IF({inside}, `{series.time}`, NULL)) AS last_time"),
-            F.expr(f"{values_at(f'last_pos - {back}' for back in range(lags))} AS recent"),
-            F.expr(f"{values_at(range(first_pos, first_pos + lags))} AS _head"),
-            F.expr("count(_value) AS _values"),
-            *moment_aggregates(names),
-        )
     )
+    stretch = [*series.keys, LENGTH, "last_pos"]
+    aggregates = [
+        F.expr(f"max(IF({inside}, `{series.time}`, NULL)) AS last_time"),
+        F.expr(f"{values_at(f'last_pos - {back}' for back in range(lags))} AS recent"),
+        F.expr(f"{values_at(range(first_pos, first_pos + lags))} AS _head"),
+        F.expr("count(_value) AS _values"),
+        *moment_aggregates(names),
+    ]
+    if series.is_single and not series.long.total:
+        # An empty table is still one series, and its failed fits are reported like any other.
+        zeros = {name: F.lit(0).cast(rows.schema[name].dataType) for name in stretch}
+        return rows.agg(*aggregates).withColumns(zeros)
+    return rows.groupBy(*stretch).agg(*aggregates)
 
 
 def _moments_by_depth(batch: pa.RecordBatch) -> dict[int, Moments]:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from seriesflow.models.arima import DEFAULT_ORDER, Order, in_sample_residuals
 from seriesflow.models.least_squares import moment_aggregates, solve_regressions
 from seriesflow.operators.differencing import difference_term
-from seriesflow.operators.series import BLOCK, LENGTH, POS, Series
+from seriesflow.operators.numbering import LENGTH, POS
+from seriesflow.operators.series import BLOCK, Series
 
 # Critical values at the 5% level: Dickey-Fuller with a constant, and chi-squared with 21 degrees
 # of freedom (24 lags less the default order's three coefficients).

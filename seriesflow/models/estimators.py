@@ -35,10 +35,10 @@ def fit_chosen(
 
     keys = list(series.keys)
     if len(orders) == 1:
-        return fit_by_likelihood(series, orders[0]).join(chosen, keys)
+        return fit_by_likelihood(series, orders[0], min_values=0).join(chosen, keys)
     in_use = [Order(*row) for row in chosen.select("p", "d", "q").distinct().take(len(orders))]
     fits = []
     for p, d, q in in_use or orders[:1]:
         choosers = chosen.where(f"p = {p} AND d = {d} AND q = {q}").select(*keys)
-        fits.append(fit_by_likelihood(series, Order(p, d, q), only=choosers))
+        fits.append(fit_by_likelihood(series, Order(p, d, q), only=choosers, min_values=0))
     return reduce(DataFrame.unionByName, fits).join(chosen, keys)

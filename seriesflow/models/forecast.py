@@ -19,7 +19,7 @@ from seriesflow.functions.clock import add_hours
 from seriesflow.models.arima import DEFAULT_ORDER, Order, fit_arima, lags_needed, solved
 from seriesflow.models.arrays import from_matrix, to_matrix, to_vector
 from seriesflow.operators.ranges import explode_range
-from seriesflow.operators.series import BLOCK, LENGTH, POS, Series
+from seriesflow.operators.series import Series
 
 DEFAULT_HORIZON = 24
 
@@ -93,24 +93,20 @@ def forecast_requests(
     These are null for a series without a model. The horizon grows with the requests, so no task
     walks through all of it: each run of steps jumps straight to its own starting values.
     """
-    keys = list(requests.keys)
-    rows = requests.rows()
-    starts = rows.where(f"({POS} - 1) % {_RUN_STEPS} = 0").select(
-        *keys,
-        BLOCK,
-        F.expr(f"{POS} - 1 AS _skipped"),
-        F.expr(f"CAST(least({LENGTH} - {POS} + 1, {_RUN_STEPS}) AS int) AS _steps"),
+    asked = [name for name in requests.columns if name not in requests.keys]
+    packed = requests.pack(requests.rows(), asked, chunk_rows=_RUN_STEPS)
+    runs = requests.attach(packed, models, "left").selectExpr(
+        "*", "first_pos - 1 AS _skipped", "CAST(size AS int) AS _steps"
     )
-    runs = _with_start(requests.attach(starts, models), depth)
-    forecasts = runs.select(
-        *keys, *carry, "_skipped", F.posexplode(_run_path(runs, depth)).alias("_index", "forecast")
-    ).select(*keys, F.expr(f"_skipped + _index + 1 AS {POS}"), "forecast", *carry)
-    return rows.drop(LENGTH, BLOCK).join(forecasts, [*keys, POS], "left")
+    answered = _with_start(runs, depth).withColumn("forecast", _run_path(runs, depth))
+    return answered.select(*requests.keys, F.inline(F.arrays_zip(*asked, "forecast")), *carry)
 
 
 def _run_path(runs: DataFrame, depth: int) -> Column:
-    pending = "IF(_skipped = 0, coalesce(get(pending, step - 1), 0D), 0D)"
-    return recursion_path(depth, "_steps", "_start", pending if "pending" in runs.columns else "0D")
+    if "pending" not in runs.columns:
+        return recursion_path(depth, "_steps", "_start")
+    pending = f"coalesce(get(pending, CAST(least(_skipped, {depth}) AS int) + step - 1), 0D)"
+    return recursion_path(depth, "_steps", "_start", pending)
 
 
 def _with_start(runs: DataFrame, depth: int) -> DataFrame:

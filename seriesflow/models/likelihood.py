@@ -27,9 +27,10 @@ from seriesflow.models.gaussian import (
     summarize,
 )
 from seriesflow.operators.differencing import difference_term
-from seriesflow.operators.series import BLOCK, LENGTH, POS, WHOLE, Series
+from seriesflow.operators.numbering import LENGTH, POS
+from seriesflow.operators.series import BLOCK, WHOLE, Series
 from seriesflow.operators.skew import Lookup
-from seriesflow.workspace import materialize
+from seriesflow.workspace import cached, materialize
 
 # A likelihood is not worth maximising on fewer values than this.
 MIN_LIKELIHOOD_VALUES = 30
@@ -37,10 +38,8 @@ MIN_LIKELIHOOD_VALUES = 30
 # Conditional fits ignore how a series starts, so their shocks must die out.
 MAX_CONDITIONAL_MA = 0.999
 
-# The grid has this many points to each side of its centre, and narrows by the same factor. It is
-# laid over angles whose sines give the coefficients, so it is densest near -1 and 1.
-_GRID_REACH = 4
-_FIRST_SPACING = np.pi / 2 / _GRID_REACH
+# The grid is laid over angles whose sines give the coefficients, so it is densest near -1 and 1.
+# It is narrowed until its points are closer than this.
 _FINEST_SPACING = 1e-3
 _MAX_PASSES = 25
 
@@ -57,15 +56,18 @@ _SEARCH_COLUMNS = ["ma_angles", "ar_angles", "spacing"]
 
 
 def fit_by_likelihood(
-    series: Series, order: Order = DEFAULT_ORDER, only: DataFrame | None = None
+    series: Series,
+    order: Order = DEFAULT_ORDER,
+    only: DataFrame | None = None,
+    min_values: int = MIN_LIKELIHOOD_VALUES,
 ) -> DataFrame:
-    """Maximise the exact Gaussian likelihood of each series, or of those whose keys are in ``only``.
+    """Maximise the exact Gaussian likelihood of each series, or of those with keys in ``only``.
 
     The differenced values follow a stationary ARMA model, with a mean only if d is 0. The result
     has ``ar``, ``ma``, ``mse``, ``loglik`` and the columns that forecasting needs. Series that are
     too short or whose differences are constant give no row.
     """
-    rows = series.rows(lags_needed([order])).where(F.col(LENGTH) >= MIN_LIKELIHOOD_VALUES)
+    rows = series.rows(lags_needed([order])).where(F.col(LENGTH) >= min_values)
     return _fit(series, rows if only is None else series.attach(rows, only), _Search(order, True))
 
 
@@ -84,10 +86,20 @@ class _Search(NamedTuple):
     def structure(self) -> Structure:
         return Structure(self.order.p, self.order.q, has_mean=self.order.d == 0)
 
+    @property
+    def reach(self) -> int:
+        """Grid points to each side of the centre, and the factor by which the grid narrows."""
+        return 8 if self.order.q == 1 else 4
+
+    @property
+    def first_spacing(self) -> float:
+        """The spacing at which the grid spans every coefficient."""
+        return np.pi / 2 / self.reach
+
     @property
     def offsets(self) -> np.ndarray:
         """Grid points in units of the spacing, nearest first so that a tie stays at the centre."""
-        points = product(range(-_GRID_REACH, _GRID_REACH + 1), repeat=self.order.q)
+        points = product(range(-self.reach, self.reach + 1), repeat=self.order.q)
         return np.array(sorted(points, key=lambda point: sum(map(abs, point))), dtype=float)
 
     def grid(self, state: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -119,12 +131,12 @@ class _Search(NamedTuple):
             shock = np.sum(weights * ends[:, back : back + p + 1], axis=(1, 2))
             pending[:, : q - back] += ma[:, back:] * shock[:, None]
         # The first grid spans every coefficient, so nothing lies beyond its edge.
-        on_edge = (np.abs(offsets[best]) == _GRID_REACH).any(axis=1)
-        on_edge &= state["spacing"].to_numpy() < _FIRST_SPACING
+        on_edge = (np.abs(offsets[best]) == self.reach).any(axis=1)
+        on_edge &= state["spacing"].to_numpy() < self.first_spacing
         return state.assign(
             ma_angles=list(angles[each, best]),
             ar_angles=list(ar_angles),
-            spacing=state["spacing"] / np.where(on_edge, 1, _GRID_REACH) if q else 0.0,
+            spacing=state["spacing"] / np.where(on_edge, 1, self.reach) if q else 0.0,
             ar=list(ar),
             ma=list(ma),
             mse=squares / count,
@@ -137,42 +149,42 @@ class _Search(NamedTuple):
 
 def _fit(series: Series, rows: DataFrame, search: _Search) -> DataFrame:
     p, d, q = search.order
+    keys, ending = list(series.keys), series.ending(lags_needed([search.order]))
     differenced = rows.where(F.col(POS) > d).withColumn("z", F.expr(difference_term(series, d)))
-    start = {
-        "ma_angles": F.expr(f"array_repeat(0D, {q})"),
-        "ar_angles": F.expr(f"array_repeat(0D, {p})"),
-        "spacing": F.lit(_FIRST_SPACING),
-    }
-    usable = "least < greatest" if search.exact else "true"
+    facts = [*ending, F.min("z").alias("least"), F.max("z").alias("greatest")]
+
+    def begin(per_series: DataFrame) -> DataFrame:
+        usable = per_series.where("least < greatest") if search.exact else per_series
+        return usable.drop("least", "greatest").withColumns(
+            {
+                "ma_angles": F.expr(f"array_repeat(0D, {q})"),
+                "ar_angles": F.expr(f"array_repeat(0D, {p})"),
+                "spacing": F.lit(search.first_spacing),
+            }
+        )
+
     fits = []
     if series.short is not None:
-        whole = series.pack(differenced.where(F.col(BLOCK) == WHOLE), {"z": "z"}).selectExpr(
-            *series.keys,
-            "z",
-            "size(z) AS fit_rows",
-            "array_min(z) AS least",
-            "array_max(z) AS greatest",
-        )
-        fits.append(_fit_short(whole.where(usable).withColumns(start), list(series.keys), search))
+        whole = series.pack(differenced.where(F.col(BLOCK) == WHOLE), ["z"], facts)
+        whole = whole.drop(BLOCK, "first_pos").withColumnRenamed("size", "fit_rows")
+        fits.append(_fit_short(begin(whole), search))
     if series.has_long:
-        in_blocks = differenced.where(F.col(BLOCK) != WHOLE)
-        chunks = materialize(series.pack(in_blocks, {"z": "z"}, CHUNK_ROWS).drop(BLOCK))
-        extents = chunks.groupBy(*series.keys).agg(
-            F.expr("min(array_min(z)) AS least"), F.expr("max(array_max(z)) AS greatest")
-        )
-        state = extents.where(usable).select(*series.keys).withColumns(start)
-        fits.append(_fit_long(chunks, state, list(series.keys), search))
-
-    recent = ", ".join(series.lagged(back) for back in range(lags_needed([search.order])))
-    ends = rows.where(F.col(POS) == F.col(LENGTH)).select(
-        *series.keys,
-        F.col(series.time).alias("last_time"),
-        F.expr(f"CAST(array({recent}) AS array<double>) AS recent"),
-    )
-    return reduce(DataFrame.unionByName, fits).join(ends, list(series.keys))
-
-
-def _fit_short(whole: DataFrame, keys: list[str], search: _Search) -> DataFrame:
+        chunks = series.pack(differenced.where(F.col(BLOCK) != WHOLE), ["z"], facts, CHUNK_ROWS)
+        with cached(chunks):
+            overview = materialize(
+                chunks.groupBy(*keys).agg(
+                    *(F.max(name).alias(name) for name in ("last_time", "recent", "greatest")),
+                    F.min("least").alias("least"),
+                )
+            )
+            state = begin(overview).select(*keys, *_SEARCH_COLUMNS)
+            values = chunks.select(*keys, "first_pos", F.col("size").alias("fit_rows"), "z")
+            fitted = _fit_long(values, state, keys, search, series.long.total)
+        fits.append(fitted.join(overview.drop("least", "greatest"), keys))
+    return reduce(DataFrame.unionByName, fits)
+
+
+def _fit_short(whole: DataFrame, search: _Search) -> DataFrame:
     def converge(state: pd.DataFrame) -> Iterator[pd.DataFrame]:
         for remaining in reversed(range(_MAX_PASSES)):
             _, grids = search.grid(state)
@@ -188,13 +200,15 @@ def _fit_short(whole: DataFrame, keys: list[str], search: _Search) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), _SERIES_PER_STEP):
                 fitted = pd.concat(converge(batch.iloc[at : at + _SERIES_PER_STEP]))
-                yield fitted.drop(columns=["z", "least", "greatest", *_SEARCH_COLUMNS])
+                yield fitted.drop(columns=["z", *_SEARCH_COLUMNS])
 
-    return whole.mapInPandas(fit, f"{_key_schema(whole, keys)}, {_FIT_SCHEMA}")
+    kept = whole.drop("z", "fit_rows", *_SEARCH_COLUMNS).columns
+    return whole.mapInPandas(fit, f"{_key_schema(whole, kept)}, {_FIT_SCHEMA}")
 
 
-def _fit_long(chunks: DataFrame, state: DataFrame, keys: list[str], search: _Search) -> DataFrame:
-    longest = chunks.agg(F.max("first_pos")).first()[0] or 0
+def _fit_long(
+    chunks: DataFrame, state: DataFrame, keys: list[str], search: _Search, longest: int
+) -> DataFrame:
     searching, finished = Lookup(state, keys), []
     for remaining in reversed(range(_MAX_PASSES)):
         state = materialize(_one_pass(searching.join(chunks), keys, search, longest))
@@ -246,8 +260,7 @@ def _one_pass(chunks: DataFrame, keys: list[str], search: _Search, longest: int)
 
     state_schema = f"{_key_schema(chunks, keys)}, {_SEARCH_SCHEMA}"
     summary_schema = f"{state_schema}, {_SUMMARY_SCHEMA}"
-    sized = chunks.withColumn("fit_rows", F.size("z").cast("bigint"))
-    summaries = sized.mapInPandas(summarize_runs, summary_schema)
+    summaries = chunks.mapInPandas(summarize_runs, summary_schema)
     span = CHUNK_ROWS * _MERGE_FAN_IN
     while span < longest:
         neighbours = summaries.withColumn("stretch", F.expr(f"first_pos div {span}"))

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seriesflow.sources.versioned import VersionedFolder
-from seriesflow.workspace import mark_finished
+from seriesflow.workspace import cached, mark_finished
 
 FEATURES = "features"
 
@@ -18,19 +19,29 @@ def assemble_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol=FEATURES).transform(rows)
 
 
+def fit_stages(stages: Sequence[Estimator | Transformer], rows: DataFrame) -> PipelineModel | None:
+    """Fit a pipeline, holding the rows in the cache for its passes; None if there are no rows."""
+    with cached(rows):
+        return None if rows.isEmpty() else Pipeline(stages=list(stages)).fit(rows)
+
+
 def train_regression(
     rows: DataFrame, target: str = "target", exclude: Sequence[str] = ()
-) -> PipelineModel:
-    """Regress ``target`` on all other columns but ``exclude``, with an intercept and no penalty.
-
-    The model's ``transform`` adds a ``prediction`` to rows with the same columns.
-    """
+) -> PipelineModel | None:
+    """Regress ``target`` on all other columns but ``exclude``, with an intercept and no penalty."""
     columns = [name for name in rows.columns if name != target and name not in exclude]
     stages = [
         VectorAssembler(inputCols=columns, outputCol=FEATURES),
         LinearRegression(featuresCol=FEATURES, labelCol=target, solver="normal"),
     ]
-    return Pipeline(stages=stages).fit(rows)
+    return fit_stages(stages, rows.select(*columns, target))
+
+
+def apply_model(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+    """The rows with the model's ``prediction``; none if there is no model."""
+    if model is None:
+        return rows.where(F.lit(False)).withColumn("prediction", F.lit(None).cast("double"))
+    return model.transform(rows)
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -10,15 +10,27 @@ from pyspark.sql import functions as F
 
 from seriesflow.models.arrays import to_vector
 from seriesflow.models.least_squares import Moments, moment_aggregates
-from seriesflow.models.mllib import FEATURES
-from seriesflow.operators.features import DEFAULT_LAGS, Holdout, add_calendar_features
-from seriesflow.operators.series import POS, Series, lag_names
+from seriesflow.models.mllib import FEATURES, fit_stages
+from seriesflow.operators.features import (
+    CALENDAR_COLUMNS,
+    DEFAULT_LAGS,
+    Holdout,
+    add_calendar_features,
+)
+from seriesflow.operators.numbering import POS
+from seriesflow.operators.series import Series, lag_names
 
 # The calendar values that get an indicator term. Hour 0 and Sunday are the baseline.
 CALENDAR_LEVELS = {"hour": range(1, 24), "dayofweek": range(2, 8)}
 
 _INDICATORS = [(part, level) for part, levels in CALENDAR_LEVELS.items() for level in levels]
 
+# Counts this close to the recent level are never clipped, however quiet the junction.
+_LEAST_BAND = 5
+
+# Just enough of a penalty to solve the regression when calendar terms coincide.
+_RIDGE = 1e-4
+
 
 def feature_rows(series: Series, lags: int = DEFAULT_LAGS) -> DataFrame:
     """The values that have ``lags`` predecessors, with those and their calendar features."""
@@ -65,26 +77,31 @@ def train_next_value_model(train: DataFrame, value: str, lags: int = DEFAULT_LAG
     """Learn to predict ``value`` from :func:`feature_rows`; the model adds a ``prediction``.
 
     Series of very different sizes share the model, so calendar terms scale with a row's recent
-    level and large series are weighted down. Lags are clipped to a band around their median, so
-    that a spike or a failed reading is not carried into the next predictions.
+    level and large series are weighted down. Lags are clipped to a band around that level, so that
+    a spike or a failed reading is not carried into the next predictions. With nothing to learn
+    from, the model repeats the last value.
     """
     names = lag_names(lags)
-    typical = f"CAST(sort_array(array({', '.join(names[:3])}))[{min(lags, 3) // 2}] AS double)"
-    band = "(abs(typical) + 5)"
-    terms = {f"clipped_{name}": f"greatest(least({name}, typical + {band}), typical - {band})" for name in names}
-    terms |= {
-        f"{part}_{level}": f"IF({part} = {level}, typical, 0D)" for part, level in _INDICATORS
+    newest = names[:3]
+    level = f"CAST(sort_array(array({', '.join(newest)}))[{len(newest) // 2}] AS double)"
+    band = f"(abs(level) + {_LEAST_BAND})"
+    months = [("month", month) for month in range(2, 13)]
+    terms = {
+        **{f"near_{n}": f"greatest(least({n}, level + {band}), level - {band})" for n in names},
+        **{f"{part}_{at}": f"IF({part} = {at}, level, 0D)" for part, at in _INDICATORS + months},
     }
     statement = (
-        f"SELECT *, 1 / {band} AS weight, {', '.join(f'{sql} AS {n}' for n, sql in terms.items())} "
-        f"FROM (SELECT *, {typical} AS typical FROM __THIS__)"
+        f"SELECT *, 1 / {band} AS weight, {', '.join(f'{t} AS {n}' for n, t in terms.items())} "
+        f"FROM (SELECT *, {level} AS level FROM __THIS__)"
     )
     stages = [
         SQLTransformer(statement=statement),
-        VectorAssembler(inputCols=list(terms), outputCol=FEATURES),
-        LinearRegression(labelCol=value, weightCol="weight", regParam=1e-6, solver="normal"),
+        VectorAssembler(inputCols=[*terms, "year"], outputCol=FEATURES),
+        LinearRegression(labelCol=value, weightCol="weight", regParam=_RIDGE, solver="normal"),
     ]
-    return Pipeline(stages=stages).fit(train)
+    model = fit_stages(stages, train.select(value, *names, *CALENDAR_COLUMNS))
+    repeat_last = "SELECT *, CAST(lag_1 AS double) AS prediction FROM __THIS__"
+    return model or PipelineModel([SQLTransformer(statement=repeat_last)])
 
 
 def _pool(cells: Moments, constants: np.ndarray) -> Moments:

@@ -1,6 +1,6 @@
 """Using ARIMA models that were fitted elsewhere and stored as coefficients."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -13,7 +13,8 @@ from seriesflow.models.arrays import to_matrix
 from seriesflow.models.filtering import open_start_paths
 from seriesflow.models.forecast import DEFAULT_HORIZON, hourly_forecast, recursion_path
 from seriesflow.operators.differencing import difference_term
-from seriesflow.operators.series import BLOCK, LENGTH, POS, WHOLE, Series
+from seriesflow.operators.numbering import POS
+from seriesflow.operators.series import BLOCK, WHOLE, Series
 
 AR_COLUMNS = ("ar1", "ar2", "ar3")
 MA_COLUMNS = ("ma1", "ma2")
@@ -28,6 +29,8 @@ STABLE_RADIUS = 0.9999
 _LEVEL_WEIGHTS = "array(ar[0] + d, ar[1] - d * ar[0], ar[2] - d * ar[1], -d * ar[2])"
 _DEPTH = len(AR_COLUMNS) + 1
 
+_AT_REST = "array(0D, 0D)"
+
 
 def current_models(stored: DataFrame) -> DataFrame:
     """Each junction's latest usable model as ``(junction, model_id, d, constant, ar, ma)``.
@@ -48,23 +51,14 @@ def current_models(stored: DataFrame) -> DataFrame:
 
 def predict_history(series: Series, models: DataFrame) -> DataFrame:
     """``(keys, pos, model_id, actual, prediction)``: each value predicted from those before it."""
-    blocks = _blocks_with_entering_shocks(series, models, actual=series.lagged(0))
     shocks = F.pandas_udf(_block_shocks, "array<double>")("surprise", "ma", "entering")
     return (
-        blocks.withColumn("shock", shocks)
-        .select(
-            *series.keys,
-            "model_id",
-            "first_pos",
-            F.posexplode(F.arrays_zip("actual", "shock")).alias("index", "row"),
-        )
-        .select(
-            *series.keys,
-            F.expr(f"first_pos + index AS {POS}"),
-            "model_id",
-            "row.actual",
-            F.expr("row.actual - row.shock AS prediction"),
-        )
+        _blocks_with_entering_shocks(series, models, keep=[POS, series.value])
+        .withColumn("shock", shocks)
+        .select(*series.keys, "model_id", "d", F.inline(F.arrays_zip(POS, series.value, "shock")))
+        .where(f"{POS} > d")
+        .withColumnRenamed(series.value, "actual")
+        .select(*series.keys, POS, "model_id", "actual", F.expr("actual - shock AS prediction"))
     )
 
 
@@ -72,29 +66,24 @@ def forecast_with_models(
     series: Series, models: DataFrame, horizon: int = DEFAULT_HORIZON
 ) -> DataFrame:
     """``(keys, step, model_id, date_time, forecast)`` for each series that has a model."""
-    keys = list(series.keys)
-    last_shocks = (
-        _blocks_with_entering_shocks(series, models)
-        .groupBy(*keys)
-        .agg(F.max_by(_shocks_after("surprise", "entering"), BLOCK).alias("shocks"))
-    )
     # Before its start a series stays level if differenced, and is 0 if not.
-    lags = [series.lagged(back) for back in range(_DEPTH)]
-    recent = ", ".join(
-        f"coalesce({lag}, d * coalesce({', '.join(reversed(lags))}))" for lag in lags
-    )
-    last_rows = series.attach(series.rows(_DEPTH).where(f"{POS} = {LENGTH}"), models)
-    recursions = last_rows.join(last_shocks, keys, "left").select(
-        *keys,
-        "model_id",
-        "constant",
-        F.col(series.time).alias("last_time"),
-        F.expr(f"{_LEVEL_WEIGHTS} AS weights"),
-        F.expr(f"CAST(array({recent}) AS array<double>) AS recent"),
-        F.expr("array(ma[0] * shocks[0] + ma[1] * shocks[1], ma[1] * shocks[0]) AS pending"),
+    first_value = f"coalesce({', '.join(f'recent[{back}]' for back in reversed(range(_DEPTH)))})"
+    recursions = (
+        _blocks_with_entering_shocks(series, models)
+        .where("recent IS NOT NULL")
+        .withColumn("shocks", _shocks_after("surprise", "entering"))
+        .select(
+            *series.keys,
+            "model_id",
+            "constant",
+            "last_time",
+            F.expr(f"{_LEVEL_WEIGHTS} AS weights"),
+            F.expr(f"transform(recent, value -> coalesce(value, d * {first_value})) AS recent"),
+            F.expr("array(ma[0] * shocks[0] + ma[1] * shocks[1], ma[1] * shocks[0]) AS pending"),
+        )
     )
     forecasts = hourly_forecast(recursions, _DEPTH, horizon)
-    return forecasts.select(*keys, "step", "model_id", "date_time", "forecast")
+    return forecasts.select(*series.keys, "step", "model_id", "date_time", "forecast")
 
 
 def forecast_margins(stored: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
@@ -153,37 +142,34 @@ def _all_finite(numbers: Column) -> Column:
     return F.forall(numbers, lambda number: is_finite(number))
 
 
-def _blocks_with_entering_shocks(series: Series, models: DataFrame, **arrays: str) -> DataFrame:
+def _blocks_with_entering_shocks(
+    series: Series, models: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per block with its model, ``surprise`` array and the two shocks ``entering`` it.
 
     A surprise is what the autoregressive part leaves of a differenced value. For a long series,
     each block first reports what it does to the shocks that enter it; chaining those small reports
     tells every block how it starts.
     """
-    keys = list(series.keys)
     z = [
-        f"coalesce(IF(d = 0, {series.lagged(back)}, {difference_term(series, 1, back)}), 0D)"
+        f"IF(d = 0, {series.lagged(back)}, {difference_term(series, 1, back)})"
         for back in range(_DEPTH)
     ]
-    explained = " + ".join(f"ar[{index}] * {term}" for index, term in enumerate(z[1:]))
-    rows = series.attach(series.rows(_DEPTH), models).where(f"{POS} > d")
-    packed = series.pack(rows, {"surprise": f"{z[0]} - (constant + {explained})", **arrays})
-    blocks = series.attach(packed, models.select(*keys, "model_id", "ma"))
-    at_rest = F.expr("array(0D, 0D)")
+    explained = " + ".join(f"ar[{i}] * coalesce({term}, 0D)" for i, term in enumerate(z[1:]))
+    surprise = F.expr(f"coalesce({z[0]} - (constant + {explained}), 0D)")
+    rows = series.attach(series.rows(_DEPTH), models).withColumn("surprise", surprise)
+    model = [F.first(name).alias(name) for name in models.columns if name not in series.keys]
+    blocks = series.pack(rows, ["surprise", *keep], also=[*model, *series.ending(_DEPTH)])
     if not series.has_long:
-        return blocks.withColumn("entering", at_rest)
+        return blocks.withColumn("entering", F.expr(_AT_REST))
 
     reports = blocks.where(F.col(BLOCK) != WHOLE).select(
-        *keys,
-        BLOCK,
-        "ma",
-        F.size("surprise").alias("size"),
-        _shocks_after("surprise", "array(0D, 0D)").alias("own"),
+        *series.block_keys, "ma", "size", _shocks_after("surprise", _AT_REST).alias("own")
     )
-    schema = reports.select(*keys, BLOCK, F.col("own").alias("entering")).schema.toNullable()
-    entering = reports.groupBy(*keys).applyInPandas(_chain_blocks, schema)
-    return blocks.join(entering.hint("merge"), [*keys, BLOCK], "left").withColumn(
-        "entering", F.coalesce("entering", at_rest)
+    schema = reports.select(*series.block_keys, F.col("own").alias("entering")).schema
+    entering = reports.groupBy(*series.keys).applyInPandas(_chain_blocks, schema.toNullable())
+    return blocks.join(entering.hint("merge"), series.block_keys, "left").withColumn(
+        "entering", F.expr(f"coalesce(entering, {_AT_REST})")
     )
 
 

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesflow.models.arima import (
@@ -10,15 +11,18 @@ from seriesflow.models.arima import (
     OK,
     SEARCH_ORDERS,
     Order,
+    design_matrix,
+    feature_names,
     fit_arima,
     lags_needed,
     prediction_term,
     solved,
 )
 from seriesflow.models.forecast import DEFAULT_HORIZON, forecast_steps
+from seriesflow.models.mllib import apply_model, train_regression
 from seriesflow.operators.features import Holdout
-from seriesflow.operators.series import LENGTH, POS, Series
-from seriesflow.workspace import materialize
+from seriesflow.operators.numbering import LENGTH, POS
+from seriesflow.operators.series import Series
 
 # Orders whose errors differ by no more than this are tied, and the smallest (p, d, q) wins.
 TIE_MARGIN = 1e-4
@@ -36,18 +40,25 @@ def predict_held_out(
     unique fit give no rows.
     """
     models = solved(_fit_training(series, [order], holdout))
-    value = series.lagged(0)
-    rows = (
-        series.attach(
-            _validation_rows(series, [order], holdout),
-            models.select(*series.keys, "constant", "weights"),
-        )
-        .withColumn("one_step", F.expr(prediction_term(series, order.depth)))
-        .withColumn("error", F.expr(f"one_step - {value}"))
-        .drop("constant", "weights")
-    )
-    rows = _accumulate(series, rows, {"error": order.d})
-    return rows.withColumn("prediction", F.expr(f"{value} + error")).drop("error")
+    held_out = series.rows(lags_needed([order])).where(F.col(POS) > holdout.last_train_pos)
+    rows = series.attach(held_out, models.select(*series.keys, "constant", "weights"))
+    miss = F.expr(f"{prediction_term(series, order.depth)} - {series.lagged(0)}")
+    return _with_levels(series, rows, miss, order.d).drop("constant", "weights")
+
+
+def predict_held_out_with_mllib(
+    series: Series, order: Order = DEFAULT_ORDER, holdout: Holdout = STANDARD_HOLDOUT
+) -> tuple[PipelineModel | None, DataFrame]:
+    """:func:`predict_held_out` with one MLlib regression, shared by all series, as second stage.
+
+    Returns that model too. Without a training row there is no model, and there are no predictions.
+    """
+    first, last = holdout.first_train_pos, holdout.last_train_pos
+    design = design_matrix(series, order, first, last)
+    training = design.where(F.col(POS).between(first + order.depth, last))
+    model = train_regression(training.select(*feature_names(order), "target"))
+    predicted = apply_model(model, design.where(F.col(POS) > last))
+    return model, _with_levels(series, predicted, F.expr("prediction - target"), order.d)
 
 
 def held_out_errors(
@@ -78,33 +89,45 @@ def score_orders(
     One pass fits all orders and a second scores them side by side. Orders with equal d and equal
     p + q predict alike, so each such family is scored once.
     """
-    keys = list(series.keys)
-    families = {f"family_{o.d}_{o.depth}": (o.d, o.depth) for o in orders}
-    members = {name: f"d = {d} AND p + d + q = {depth}" for name, (d, depth) in families.items()}
-    models = materialize(
-        _fit_training(series, orders, holdout).select(
-            *keys, "p", "d", "q", "status", F.struct("constant", "weights").alias("model")
-        )
-    )
+    families = {f"family_{order.d}_{order.depth}": order for order in orders}
+    is_member = {name: f"d = {o.d} AND p + d + q = {o.depth}" for name, o in families.items()}
     side_by_side = (
-        solved(models)
-        .groupBy(*keys)
-        .agg(*(F.expr(f"first(IF({test}, model, NULL), true) AS {n}") for n, test in members.items()))
+        _fit_training(series, orders, holdout)
+        .withColumn("model", F.when(F.col("status") == OK, F.struct("constant", "weights")))
+        .groupBy(*series.keys)
+        .agg(
+            F.collect_list(F.struct("p", "d", "q", "status")).alias("fits"),
+            *(F.expr(f"first(IF({is_member[n]}, model, NULL), true) AS {n}") for n in families),
+        )
     )
-    rows = series.attach(_validation_rows(series, orders, holdout), side_by_side).select(
+
+    # A series' last row carries its list of fits, also where there is nothing to validate on.
+    held_out, is_last = F.col(POS) > holdout.last_train_pos, F.col(POS) == F.col(LENGTH)
+    rows = series.attach(series.rows(lags_needed(orders)).where(held_out | is_last), side_by_side)
+    misses = {
+        name: F.expr(f"{prediction_term(series, order.depth, model=name)} - {series.lagged(0)}")
+        for name, order in families.items()
+    }
+    errors = rows.select(
         *series.block_keys,
         POS,
-        *(
-            F.expr(f"{prediction_term(series, depth, model=name)} - {series.lagged(0)} AS {name}")
-            for name, (_, depth) in families.items()
-        ),
+        F.when(is_last, F.col("fits")).alias("fits"),
+        *(F.when(held_out, miss).alias(name) for name, miss in misses.items()),
     )
     if not one_step:
-        rows = _accumulate(series, rows, {name: d for name, (d, _) in families.items()})
-    errors = rows.groupBy(*keys).agg(*(F.expr(f"avg(abs({name})) AS {name}") for name in families))
-    own_family = " ".join(f"WHEN {test} THEN {name}" for name, test in members.items())
-    mae = F.expr(f"CASE WHEN status != '{OK}' THEN NULL {own_family} END AS mae")
-    return models.join(errors, keys, "left").select(*keys, "p", "d", "q", "status", mae)
+        errors = _accumulate(series, errors, {name: order.d for name, order in families.items()})
+
+    own_family = " ".join(f"WHEN {is_member[name]} THEN {name}" for name in families)
+    return (
+        errors.groupBy(*series.keys)
+        .agg(
+            F.first("fits", ignorenulls=True).alias("fits"),
+            *(F.avg(F.abs(name)).alias(name) for name in families),
+        )
+        .select(*series.keys, *families, F.inline("fits"))
+        .withColumn("mae", F.expr(f"CASE WHEN status != '{OK}' THEN NULL {own_family} END"))
+        .drop(*families)
+    )
 
 
 def mark_best(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -165,8 +188,12 @@ def _fit_training(series: Series, orders: Sequence[Order], holdout: Holdout) ->
     )
 
 
-def _validation_rows(series: Series, orders: Sequence[Order], holdout: Holdout) -> DataFrame:
-    return series.rows(lags_needed(orders)).where(F.col(POS) > holdout.last_train_pos)
+def _with_levels(series: Series, rows: DataFrame, miss: Column, d: int) -> DataFrame:
+    """Add ``one_step`` and ``prediction``, given by how much each predicted difference is off."""
+    value = F.col(series.value)
+    rows = rows.withColumn("_miss", miss).withColumn("one_step", value + F.col("_miss"))
+    rows = _accumulate(series, rows, {"_miss": d})
+    return rows.withColumn("prediction", value + F.col("_miss")).drop("_miss")
 
 
 def _accumulate(series: Series, rows: DataFrame, times: dict[str, int]) -> DataFrame:

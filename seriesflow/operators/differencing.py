@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from seriesflow.operators.series import BLOCK, LENGTH, POS, Series, numbered_series
+from seriesflow.operators.numbering import LENGTH, POS
+from seriesflow.operators.series import BLOCK, Series, order_series
 
 
 def difference_term(series: Series, times: int, back: int = 0, as_type: str = "double") -> str:
@@ -57,10 +58,11 @@ def integrate(differences: DataFrame, anchors: DataFrame, keys: list[str], times
 
     Each stage is a running sum on top of that stage's own anchor.
     """
-    series = numbered_series(differences, keys, f"diff_{times}")
+    placed = differences.withColumnRenamed(POS, "_place")
+    series = order_series(placed, keys, ["_place"], f"diff_{times}")
     rows = series.attach(series.rows(), anchors)
     for level in reversed(range(times)):
         name = f"diff_{level}" if level else "level"
         rows = series.running(rows, {name: f"diff_{level + 1}"})
         rows = rows.withColumn(name, F.expr(f"{name} + anchor_{level}")).drop(f"anchor_{level}")
-    return rows.drop(LENGTH, BLOCK)
+    return rows.drop(POS, LENGTH, BLOCK).withColumnRenamed("_place", POS)

@@ -7,8 +7,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.functions.clock import calendar_parts
-from seriesflow.operators.series import BLOCK, LENGTH, POS, Series, all_present, lag_names
+from seriesflow.functions.columns import all_present
+from seriesflow.operators.numbering import LENGTH, POS
+from seriesflow.operators.series import BLOCK, Series, lag_names
 
 DEFAULT_LAGS = 10
 DEFAULT_TRAIN_RATIO = 0.8
@@ -16,10 +17,12 @@ DEFAULT_TRAIN_RATIO = 0.8
 TRAIN = "train"
 VALIDATION = "validation"
 
+CALENDAR_COLUMNS = {"hour": F.hour, "dayofweek": F.dayofweek, "month": F.month, "year": F.year}
+
 
 def add_calendar_features(frame: DataFrame, time: str = "date_time") -> DataFrame:
-    """Add ``hour``, ``dayofweek``, ``month`` and ``year`` of the time column."""
-    return frame.withColumns(calendar_parts(F.col(time)))
+    """Add the time's ``hour`` (0-23), ``dayofweek`` (1 is Sunday), ``month`` and ``year``."""
+    return frame.withColumns({name: part(time) for name, part in CALENDAR_COLUMNS.items()})
 
 
 def lag_features(

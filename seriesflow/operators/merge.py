@@ -1,5 +1,7 @@
 """Merging deliveries of new, late and corrected counts into a history."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,38 +10,45 @@ from seriesflow.schemas import RECORD_COLUMNS
 from seriesflow.workspace import materialize
 
 
-class Delivery:
-    """The winning update of each id in a delivery, ready to be applied to a history.
+@dataclass(frozen=True)
+class Merge:
+    """The outcome of :func:`merge_updates`.
 
-    The winner is the latest received, then the greatest in its other fields, so the order of the
-    updates does not matter. Updates without an id cannot be matched and take no part.
+    ``records`` is the new history, each row with an ``origin`` of history, updated or inserted.
+    ``changes`` has the records that were added (positive ``delta``) or removed (negative).
+    ``without_id`` has the updates that could not be matched and took no part.
     """
 
-    def __init__(self, updates: DataFrame):
-        ranked = F.struct("received_at", "date_time", "junction", "vehicles")
-        self.without_id = updates.where(F.isnull("id"))
-        self.winners = materialize(
-            updates.where(F.isnotnull("id"))
-            .groupBy("id")
-            .agg(F.max(ranked).alias("winner"))
-            .select("id", "winner.date_time", "winner.junction", "winner.vehicles")
-        )
-        self._ids = Lookup(self.winners.select("id"), ["id"])
-
-    def replaced_rows(self, history: DataFrame) -> DataFrame:
-        """The history's rows whose id has an update."""
-        return self._ids.join(history.select(*RECORD_COLUMNS), "left_semi")
-
-    def apply_to(self, history: DataFrame) -> DataFrame:
-        """The merged history, each row with an ``origin`` of history, updated or inserted."""
-        untouched = self._ids.join(history.select(*RECORD_COLUMNS), "left_anti")
-        known = self.replaced_rows(history).selectExpr("id", "'updated' AS origin").distinct()
-        incoming = self.winners.join(known, "id", "left").fillna({"origin": "inserted"})
-        return untouched.withColumn("origin", F.lit("history")).unionByName(incoming)
-
-    def changes_to(self, history: DataFrame) -> DataFrame:
-        """The records that merging adds (positive ``delta``) or removes (negative)."""
-        return row_changes(self.replaced_rows(history), self.winners)
+    records: DataFrame
+    changes: DataFrame
+    without_id: DataFrame
+
+
+def merge_updates(history: DataFrame, updates: DataFrame) -> Merge:
+    """Let each id's winning update replace all of the history's rows with that id.
+
+    The winner is the latest received, then the greatest in its other fields, so the order of the
+    updates does not matter.
+    """
+    history = history.select(*RECORD_COLUMNS)
+    winners = materialize(
+        updates.where(F.isnotnull("id"))
+        .groupBy("id")
+        .agg(F.max(F.struct("received_at", "date_time", "junction", "vehicles")).alias("winner"))
+        .select("id", "winner.date_time", "winner.junction", "winner.vehicles")
+    )
+    ids = Lookup(winners.select("id"), ["id"])
+    replaced = materialize(
+        net_copies(ids.join(history, "left_semi").withColumn("delta", F.lit(-1)), "delta")
+    )
+    known = replaced.select("id", F.lit("updated").alias("origin")).distinct()
+    incoming = winners.join(known, "id", "left").fillna({"origin": "inserted"})
+    untouched = ids.join(history, "left_anti").withColumn("origin", F.lit("history"))
+    return Merge(
+        records=untouched.unionByName(incoming),
+        changes=net_copies(winners.withColumn("delta", F.lit(1)).unionByName(replaced), "delta"),
+        without_id=updates.where(F.isnull("id")),
+    )
 
 
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from seriesflow.operators.series import BLOCK, LENGTH, POS, Series
+from seriesflow.operators.numbering import LENGTH, POS
+from seriesflow.operators.series import BLOCK, Series
 
 
 def pair_by_position(left: Series, right: Series) -> DataFrame:

@@ -2,36 +2,38 @@
 
 A window partitioned by key hands each series to one task, which stalls as soon as one series
 holds a large part of the table. Here only *short* series, those within one task's share of the
-rows, go through such a window whole. A *long* series is range-sorted across the cluster, numbered
-from the sizes of its ranges, and cut by position into blocks. Windows then run per block: a block
-borrows the few rows before it for its lags, and one total per earlier block for running sums.
+rows, go through such a window whole. A *long* series is numbered by a sort across the cluster and
+cut by position into blocks. Windows then run per block: a block borrows the few rows before it for
+its lags, and one total per earlier block for running sums.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.operators.skew import find_hot_keys, shuffle_partitions, task_share
-from seriesflow.workspace import materialize
+from seriesflow.functions.columns import all_present, quoted
+from seriesflow.operators.numbering import LENGTH, POS, Numbered, number_rows
+from seriesflow.operators.skew import find_hot_keys, task_share
 
-# Columns added to a series' rows: position from 1, the series' length, and the row's block.
-POS = "pos"
-LENGTH = "length"
+# The column with a row's block. A short series is one block; those of a long one count from 0.
 BLOCK = "block"
+WHOLE = -1
 
 # The key column that stands in when a whole table is one series.
-ONLY_SERIES = "series"
+ONLY_SERIES = "only_series"
 
-# The block of a short series. The blocks of a long one count from 0.
-WHOLE = -1
+# Blocks are spread by hash, which is even only if every shuffle partition gets several.
+_BLOCKS_PER_PARTITION = 4
 
+# How a block's running value is joined with the one carried over from earlier blocks.
+_WITH_CARRIED = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})"}
 
-def lag_names(count: int, prefix: str = "lag") -> list[str]:
+
+def lag_names(count: int) -> list[str]:
     """``lag_1`` to ``lag_<count>``."""
-    return [f"{prefix}_{steps}" for steps in range(1, count + 1)]
+    return [f"lag_{steps}" for steps in range(1, count + 1)]
 
 
 @dataclass(frozen=True)
@@ -47,16 +49,19 @@ class Series:
     value: str | None
     columns: tuple[str, ...]
     short: DataFrame | None = None
-    long: DataFrame | None = None
-    long_lengths: DataFrame | None = None
+    long: Numbered | None = None
     block_rows: int = 0
-    stored_rows: DataFrame | None = None
 
     @property
     def time(self) -> str:
         """The leading order column."""
         return self.order_by[0]
 
+    @property
+    def is_single(self) -> bool:
+        """Whether the whole table is one series."""
+        return self.keys == (ONLY_SERIES,)
+
     @property
     def has_long(self) -> bool:
         """Whether any series is cut into blocks."""
@@ -68,15 +73,13 @@ class Series:
         return [*self.keys, BLOCK] if self.has_long else list(self.keys)
 
     def lagged(self, steps: int) -> str:
-        """Name of the column of :meth:`rows` that holds the value ``steps`` positions back."""
+        """SQL for the column of :meth:`rows` that holds the value ``steps`` positions back."""
         return f"lag_{steps}" if steps else f"`{self.value}`"
 
     def rows(self, lags: int = 0) -> DataFrame:
         """The rows with ``pos``, ``length``, ``block`` and the value's ``lag_1..lag_<lags>``."""
-        if self.stored_rows is not None and set(lag_names(lags)) <= set(self.stored_rows.columns):
-            return self.stored_rows.select(*self.columns, POS, LENGTH, BLOCK, *lag_names(lags))
         if self.short is None:
-            rows = self.long.withColumn(BLOCK, F.expr(self._block_of(POS)))
+            rows = self.long.rows.withColumn(BLOCK, F.expr(self._block_of(POS)))
             return self.with_lags(rows, self.value, lags) if lags else rows
 
         over = self._over([POS, *self.order_by] if self.has_long else self.order_by)
@@ -84,29 +87,26 @@ class Series:
         length = f"count(1) OVER ({over} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
         rows = self.short.withColumn(BLOCK, F.expr(f"{WHOLE}L"))
         if self.has_long:
-            lent = self.long.withColumn(BLOCK, F.expr(f"explode({self._blocks_reached(lags)})"))
-            rows = rows.unionByName(lent, allowMissingColumns=True)
+            # Both kinds of series share one window; the long ones bring their numbers along.
+            blocks = F.expr(f"explode({self._blocks_reached(lags)})")
+            rows = rows.unionByName(self.long.rows.withColumn(BLOCK, blocks), True)
             position, length = f"coalesce({POS}, {position})", f"coalesce({LENGTH}, {length})"
         windowed = rows.selectExpr(
-            *_quoted(self.columns),
+            *quoted(self.columns),
             f"{position} AS {POS}",
             f"{length} AS {LENGTH}",
             BLOCK,
-            *_lag_terms(self.value, lag_names(lags), over),
+            *_lag_terms(self.value, lags, over),
         )
         return self._without_borrowed(windowed)
 
-    def stored(self, lags: int) -> "Series":
-        """The same series with :meth:`rows` computed once, for work that passes over it often."""
-        return replace(self, stored_rows=materialize(self.rows(lags)))
-
-    def with_lags(self, rows: DataFrame, column: str, lags: int, prefix: str = "lag") -> DataFrame:
-        """Add ``<prefix>_1..<prefix>_<lags>`` of any column to rows with consecutive positions."""
+    def with_lags(self, rows: DataFrame, column: str, lags: int) -> DataFrame:
+        """Add ``lag_1..lag_<lags>`` of any column to rows with consecutive positions."""
         if self.has_long:
             reached = f"IF({BLOCK} = {WHOLE}, array({BLOCK}), {self._blocks_reached(lags)})"
             rows = rows.withColumn(BLOCK, F.expr(f"explode({reached})"))
-        terms = _lag_terms(column, lag_names(lags, prefix), self._over([POS]))
-        return self._without_borrowed(rows.selectExpr("*", *terms))
+        lagged = rows.selectExpr("*", *_lag_terms(column, lags, self._over([POS])))
+        return self._without_borrowed(lagged)
 
     def running(self, rows: DataFrame, columns: Mapping[str, str], how: str = "sum") -> DataFrame:
         """Add the running ``sum`` or ``max`` of columns, given as ``{result: source}``."""
@@ -117,8 +117,8 @@ class Series:
         if not self.has_long:
             return in_block
 
-        earlier = (
-            f"PARTITION BY {', '.join(_quoted(self.keys))} ORDER BY {BLOCK} "
+        earlier_blocks = (
+            f"PARTITION BY {', '.join(quoted(self.keys))} ORDER BY {BLOCK} "
             "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         )
         carried = (
@@ -126,55 +126,70 @@ class Series:
             .groupBy(*self.block_keys)
             .agg(*(F.expr(f"{how}({source}) AS {name}") for name, source in columns.items()))
             .selectExpr(
-                *_quoted(self.block_keys),
-                *(f"{how}({name}) OVER ({earlier}) AS _carried_{name}" for name in columns),
+                *quoted(self.block_keys),
+                *(f"{how}({name}) OVER ({earlier_blocks}) AS _{name}" for name in columns),
             )
         )
-        joined = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})"}[how]
-        return (
-            in_block.join(carried.hint("merge"), self.block_keys, "left")
-            .withColumns({name: F.expr(joined.format(name, f"_carried_{name}")) for name in columns})
-            .drop(*(f"_carried_{name}" for name in columns))
-        )
+        totals = {name: F.expr(_WITH_CARRIED[how].format(name, f"_{name}")) for name in columns}
+        joined = in_block.join(carried.hint("merge"), self.block_keys, "left")
+        return joined.withColumns(totals).select(*in_block.columns)
 
-    def attach(self, rows: DataFrame, table: DataFrame) -> DataFrame:
-        """Inner-join a table with one row per series, such as fitted models, to the rows.
+    def attach(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join a table with at most one row per series, such as fitted models, to the rows.
 
-        The table grows with the data, so it is not broadcast. Its rows are repeated for each block
-        of a long series and meet the series' rows in the partitions where those already are.
+        Unless there is just one series the table grows with the data, so it is not broadcast. Its
+        rows are repeated for each block of a long series and meet the series' rows in the
+        partitions where those already are.
         """
+        if self.is_single:
+            return rows.join(F.broadcast(table), ONLY_SERIES, how)
         if self.has_long:
-            lengths = self.long_lengths.withColumnRenamed(LENGTH, "_long")
+            lengths = self.long.lengths.withColumnRenamed(LENGTH, "_long")
             blocks = f"IF(_long IS NULL, array({WHOLE}L), sequence(0L, {self._block_of('_long')}))"
             table = (
                 table.join(lengths, list(self.keys), "left")
                 .withColumn(BLOCK, F.expr(f"explode({blocks})"))
                 .drop("_long")
             )
-        return rows.join(table.hint("merge"), self.block_keys)
+        return rows.join(table.hint("merge"), self.block_keys, how)
 
     def pack(
-        self, rows: DataFrame, arrays: Mapping[str, str], chunk_rows: int | None = None
+        self,
+        rows: DataFrame,
+        columns: Sequence[str],
+        also: Sequence[Column] = (),
+        chunk_rows: int | None = None,
     ) -> DataFrame:
-        """Gather columns, given as ``{result: source}``, into arrays in series order.
+        """Gather columns into arrays in series order, for recursions that no window can express.
 
-        There is one row, with its ``first_pos``, per block or else per ``chunk_rows`` of a block.
+        There is one row per block, or else per ``chunk_rows`` of a block, so no array grows with
+        the data. The row has its ``first_pos``, its ``size`` and the aggregates in ``also``.
         """
-        fields = ", ".join(f"{source} AS {name}" for name, source in arrays.items())
-        chunk = [F.expr(f"({POS} - 1) div {chunk_rows}")] if chunk_rows else []
+        groups = [*self.keys, BLOCK]
+        if chunk_rows:
+            groups.append(F.expr(f"({POS} - 1) div {chunk_rows} AS _chunk"))
+        fields = F.struct(*dict.fromkeys([POS, *columns]))
+        in_order = F.sort_array(F.collect_list(fields)).alias("_packed")
         return (
-            rows.groupBy(*self.keys, BLOCK, *chunk)
-            .agg(F.expr(f"sort_array(collect_list(struct({POS}, {fields}))) AS _packed"))
-            .selectExpr(
-                *_quoted(self.keys),
-                BLOCK,
-                f"_packed[0].{POS} AS first_pos",
-                *(f"_packed.{name} AS {name}" for name in arrays),
-            )
+            rows.groupBy(*groups)
+            .agg(in_order, F.min(POS).alias("first_pos"), F.count("*").alias("size"), *also)
+            .withColumns({name: F.col("_packed")[name] for name in columns})
+            .drop("_packed", "_chunk")
         )
 
+    def ending(self, depth: int) -> list[Column]:
+        """Aggregates for a series' ``last_time`` and its ``depth`` ``recent`` values, newest first.
+
+        They are null for a group of rows that does not hold the series' last row.
+        """
+        recent = f"CAST(array({', '.join(map(self.lagged, range(depth)))}) AS array<double>)"
+        return [
+            F.expr(f"first(IF({POS} = {LENGTH}, {term}, NULL), true) AS {name}")
+            for name, term in [("last_time", f"`{self.time}`"), ("recent", recent)]
+        ]
+
     def _over(self, order_by: Sequence[str]) -> str:
-        partition, order = ", ".join(_quoted(self.block_keys)), ", ".join(_quoted(order_by))
+        partition, order = ", ".join(quoted(self.block_keys)), ", ".join(quoted(order_by))
         return f"PARTITION BY {partition} ORDER BY {order}"
 
     def _block_of(self, position: str) -> str:
@@ -200,10 +215,11 @@ def order_series(
     """Arrange rows as one series per key, or as a single series if there are no keys.
 
     Nulls sort first, and rows with a null key belong to no series. Rows keep their keys, the first
-    order column, ``value`` and ``keep``; other order columns only break ties. ``bounded`` skips
-    the search for long series where the caller knows there are none, as with one row per hour.
+    order column, ``value`` and ``keep``; other order columns only break ties.
+
+    Long series are found and sorted at once. ``bounded`` skips that where the caller knows there
+    are none, as with one row per hour.
     """
-    spark = frame.sparkSession
     is_single = not keys
     if is_single:
         frame, keys = frame.withColumn(ONLY_SERIES, F.lit(0)), [ONLY_SERIES]
@@ -212,84 +228,27 @@ def order_series(
     series = Series(tuple(keys), tuple(order_by), value, columns)
 
     if is_single:
-        total = frame.count()
-        return _with_long(series, frame, total, task_share(spark, total), few=True)
+        return _with_long(series, frame, few=True)
     if bounded:
         return replace(series, short=frame)
     hot = find_hot_keys(frame, keys)
+    if not hot.complete:
+        return _with_long(series, frame, few=False)
     if not hot.keys:
         return replace(series, short=frame)
-    if not hot.complete:
-        return _with_long(series, frame, math.inf, hot.share, few=False)
-    is_long = hot.predicate(frame, keys)
-    series = replace(series, short=frame.where(~is_long))
-    return _with_long(series, frame.where(is_long), hot.rows, hot.share, few=True)
-
-
-def numbered_series(frame: DataFrame, keys: Sequence[str], value: str) -> Series:
-    """Series whose rows have their ``pos`` already, so that long ones are cut without a sort."""
-    keys = list(keys)
-    lengths = frame.groupBy(*keys).agg(F.max(POS).alias(LENGTH))
-    return Series(
-        tuple(keys),
-        (POS,),
-        value,
-        (*keys, value),
-        long=frame,
-        long_lengths=lengths,
-        block_rows=task_share(frame.sparkSession, frame.count()),
-    )
-
-
-def all_present(columns: Sequence[str]) -> Column:
-    """True where none of the columns is null. Unlike ``dropna``, this reaches a Parquet scan."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in _quoted(columns)))
-
-
-def _with_long(series: Series, frame: DataFrame, rows: float, share: int, few: bool) -> Series:
-    """Number the rows of long series. ``few`` says that the number of series is bounded."""
-    keys = list(series.keys)
-    ranges = max(1, math.ceil(min(rows / share, shuffle_partitions(frame.sparkSession))))
-    # The input partition is the last range key, so that even identical rows can be parted. Range
-    # bounds differ between evaluations, hence the sorted rows are written before they are counted.
-    ranked = materialize(
-        frame.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(ranges, *keys, *series.order_by, "_source")
-        .sortWithinPartitions(*keys, *series.order_by)
-        .selectExpr(
-            *_quoted(series.columns),
-            "spark_partition_id() AS _range",
-            "monotonically_increasing_id() AS _rank",
-        )
-    )
-    pieces = ranked.groupBy(*keys, "_range").agg(
-        F.expr("min(_rank) AS _first"), F.expr("count(1) AS _rows")
-    )
-    whole_series = Window.partitionBy(*keys)
-    before = F.sum("_rows").over(whole_series.orderBy("_range")) - F.col("_rows")
-    offsets = pieces.select(
-        *keys,
-        "_range",
-        (before - F.col("_first") + 1).alias("_shift"),
-        F.sum("_rows").over(whole_series).alias(LENGTH),
-    )
-    # With few series there are at most that many offsets plus one per range.
-    numbered = ranked.join(F.broadcast(offsets) if few else offsets, [*keys, "_range"])
-    lengths = ranked.groupBy(*keys).agg(F.expr(f"count(1) AS {LENGTH}"))
-    return replace(
-        series,
-        long=numbered.selectExpr(*_quoted(series.columns), f"_rank + _shift AS {POS}", LENGTH),
-        long_lengths=F.broadcast(lengths) if few else lengths,
-        block_rows=share,
-    )
-
-
-def _lag_terms(column: str, names: list[str], over: str) -> list[str]:
+    series = replace(series, short=frame.where(~hot.predicate))
+    return _with_long(series, frame.where(hot.predicate), few=True)
+
+
+def _with_long(series: Series, frame: DataFrame, few: bool) -> Series:
+    spark = frame.sparkSession
+    long = number_rows(frame, series.keys, series.order_by, series.columns, few)
+    blocks = _BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return replace(series, long=long, block_rows=task_share(spark, long.total, blocks))
+
+
+def _lag_terms(column: str, lags: int, over: str) -> list[str]:
     return [
         f"lag(`{column}`, {steps}) OVER ({over}) AS {name}"
-        for steps, name in enumerate(names, start=1)
+        for steps, name in enumerate(lag_names(lags), start=1)
     ]
-
-
-def _quoted(names: Sequence[str]) -> list[str]:
-    return [f"`{name}`" for name in names]

@@ -3,89 +3,85 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
-# Session settings and their defaults. A task's share of the rows is kept between the first two;
-# the third is the measured size up to which a lookup table is broadcast.
-MIN_TASK_ROWS = ("spark.seriesflow.minTaskRows", "10000")
-MAX_TASK_ROWS = ("spark.seriesflow.maxTaskRows", "1000000")
-MAX_BROADCAST_BYTES = ("spark.seriesflow.maxBroadcastBytes", str(32 << 20))
+from seriesflow.functions.columns import all_present
 
-MAX_LISTED_KEYS = 1000
 
-# A key big enough to matter to a join shows up in the detection sample about this often.
+class Setting(NamedTuple):
+    """A number that the Spark session may override."""
+
+    key: str
+    default: int
+
+    def value(self, spark: SparkSession) -> int:
+        """The session's value, or else the default."""
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+# A key is never split if it has fewer rows than the first, and always if more than the second.
+MIN_TASK_ROWS = Setting("spark.seriesflow.minTaskRows", 10_000)
+MAX_TASK_ROWS = Setting("spark.seriesflow.maxTaskRows", 500_000)
+
+# The measured size up to which a lookup table is broadcast.
+MAX_BROADCAST_BYTES = Setting("spark.seriesflow.maxBroadcastBytes", 32 << 20)
+
+# The most hot keys that are named one by one in a plan.
+MAX_LISTED_KEYS = Setting("spark.seriesflow.maxListedKeys", 1000)
+
+# Between the limits above, a key is hot if it holds more than one part in this many.
+_HOT_PARTS = 4
+
+# The smallest key that can be hot shows up about this often when sizes are only estimated.
 _SAMPLE_HITS = 200
+
 _BYTES_PER_FIELD = 16
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys with more than ``share`` rows, largest first.
-
-    At most :data:`MAX_LISTED_KEYS` are listed; ``complete`` is false if there are more.
-    """
+    """The keys that are too big for one task. Unless ``complete``, only the biggest are listed."""
 
-    keys: list[Row]
-    rows: int
-    share: int
+    schema: StructType
+    keys: list[tuple]
     complete: bool
 
-    def predicate(self, frame: DataFrame, columns: Sequence[str]) -> Column:
-        """True for the rows of ``frame`` that have a listed key, and never null."""
-        if len(columns) == 1:
-            listed = F.col(columns[0]).isin([key[0] for key in self.keys])
-            return F.isnotnull(columns[0]) & listed
-        key_type = frame.select(*columns).schema.toNullable()
-        literals = [F.struct(*map(F.lit, key)).cast(key_type) for key in self.keys]
-        return F.struct(*columns).isin(literals)
-
+    @property
+    def predicate(self) -> Column:
+        """True for the rows that have a listed key."""
+        if len(self.schema) == 1:
+            return F.col(self.schema.names[0]).isin([key[0] for key in self.keys])
+        literals = [F.struct(*map(F.lit, key)).cast(self.schema) for key in self.keys]
+        return F.struct(*self.schema.names).isin(literals)
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-
-def task_share(spark: SparkSession, total_rows: float = math.inf) -> int:
-    """How many of ``total_rows`` one task should take: an even share, within the set limits."""
-    even = total_rows / spark.sparkContext.defaultParallelism
-    least, most = int(spark.conf.get(*MIN_TASK_ROWS)), int(spark.conf.get(*MAX_TASK_ROWS))
-    return math.ceil(min(max(even, least), most))
+def task_share(spark: SparkSession, rows: float, parts: int) -> int:
+    """The rows per task when ``rows`` are cut into ``parts``, kept within the session's limits."""
+    return min(max(math.ceil(rows / parts), MIN_TASK_ROWS.value(spark)), MAX_TASK_ROWS.value(spark))
 
 
 def find_hot_keys(frame: DataFrame, keys: Sequence[str], estimate: bool = False) -> HotKeys:
-    """Count rows per key and list the keys that exceed one task's share.
+    """Count the rows per key and list the keys that stand out among the largest.
 
     Only the key columns are read, and counts are combined before the shuffle. Where nearly every
     key is unique that saves nothing, so ``estimate`` judges sizes from a sample instead. The
     answer only chooses how rows are distributed, never which rows are processed.
     """
     spark = frame.sparkSession
-    least = task_share(spark, 0)
-    fraction = min(1.0, _SAMPLE_HITS / least) if estimate else 1.0
-    key_rows = frame.select(*keys)
-    if fraction < 1:
-        key_rows = key_rows.sample(fraction, seed=0)
-    # Keys too small to be hot are summed into one row with a null key, which sorts first.
-    candidate = F.when(F.col("count") > least * fraction, F.struct(*keys))
-    sizes = (
-        key_rows.groupBy(*keys)
-        .count()
-        .groupBy(candidate.alias("key"))
-        .agg(F.expr(f"sum(count) / {fraction!r}D AS size"))
-        .orderBy(F.expr("key IS NOT NULL"), F.desc("size"))
-        .take(MAX_LISTED_KEYS + 2)
-    )
-    share = task_share(spark, sum(row["size"] for row in sizes))
-    hot = [row for row in sizes if row["key"] is not None and row["size"] > share]
-    return HotKeys(
-        keys=[row["key"] for row in hot[:MAX_LISTED_KEYS]],
-        rows=int(sum(row["size"] for row in hot)),
-        share=share,
-        complete=len(hot) <= MAX_LISTED_KEYS,
-    )
+    most = MAX_LISTED_KEYS.value(spark)
+    key_rows = frame.select(*keys).where(all_present(keys))
+    fraction = min(1.0, _SAMPLE_HITS / MIN_TASK_ROWS.value(spark)) if estimate else 1.0
+    counted = key_rows.sample(fraction, seed=0) if fraction < 1 else key_rows
+    largest = counted.groupBy(*keys).count().orderBy(F.desc("count")).take(most + 1)
+
+    sizes = {tuple(key): count / fraction for *key, count in largest}
+    limit = task_share(spark, sum(sizes.values()), _HOT_PARTS)
+    hot = [key for key, size in sizes.items() if size > limit]
+    return HotKeys(key_rows.schema.toNullable(), hot[:most], complete=len(hot) <= most)
 
 
 class Lookup:
@@ -100,27 +96,22 @@ class Lookup:
         self.keys = list(keys)
         size = _measure_bytes(table)
         self.is_empty = size == 0
-        self.is_small = size <= int(table.sparkSession.conf.get(*MAX_BROADCAST_BYTES))
+        self.is_small = size <= MAX_BROADCAST_BYTES.value(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to the table as ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        hot = find_hot_keys(rows, self.keys, estimate=True)
-        if not hot.keys:
-            return rows.join(self.table, self.keys, how)
-        is_hot = self._has_null_key() | hot.predicate(rows, self.keys).eqNullSafe(True)
-        in_place = rows.where(is_hot).join(F.broadcast(self.table.where(is_hot)), self.keys, how)
-        return rows.where(~is_hot).join(self.table, self.keys, how).unionByName(in_place)
-
-    def _has_null_key(self) -> Column:
-        return F.expr(" AND ".join(f"`{key}` IS NULL" for key in self.keys))
+        is_hot = find_hot_keys(rows, self.keys, estimate=True).predicate
+        # Null keys match nothing, but a shuffle would still send them all to the same task.
+        stays = ~all_present(self.keys) | is_hot
+        in_place = rows.where(stays).join(F.broadcast(self.table.where(is_hot)), self.keys, how)
+        return rows.where(~stays).join(self.table, self.keys, how).unionByName(in_place)
 
 
 def _measure_bytes(table: DataFrame) -> int:
-    sizes = [f"{_BYTES_PER_FIELD * len(table.columns)}L"] + [
-        f"coalesce(octet_length(`{field.name}`), 0)"
-        for field in table.schema
-        if isinstance(field.dataType, StringType)
-    ]
-    return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+    row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns))
+    for field in table.schema:
+        if isinstance(field.dataType, StringType):
+            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+    return table.agg(F.sum(row_bytes)).first()[0] or 0

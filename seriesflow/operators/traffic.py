@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from seriesflow.operators.series import Series, all_present, order_series
+from seriesflow.functions.columns import all_present
+from seriesflow.operators.series import Series, order_series
 
 BY_JUNCTION = ("junction",)
 WHOLE_NETWORK = ()

@@ -63,7 +63,7 @@ def run_batch_forecast(
     asked = load_csv_lines(test_lines, REQUEST_SCHEMA, f"{output}/test")
 
     depth = lags_needed(orders)
-    series = count_series(history, BY_JUNCTION if by_junction else WHOLE_NETWORK).stored(depth)
+    series = count_series(history, BY_JUNCTION if by_junction else WHOLE_NETWORK)
     scores = store(score_orders(series, orders), f"{output}/scores")
     fitted = fit_chosen(series, best_orders(scores, series.keys), orders, estimator)
     models = store(fitted, f"{output}/models")

@@ -9,7 +9,7 @@ from seriesflow.models.arima import DEFAULT_ORDER, Order
 from seriesflow.models.forecast import DEFAULT_HORIZON, forecast_hours
 from seriesflow.operators.features import DEFAULT_LAGS, lag_features
 from seriesflow.operators.issued import newest_per_time, usable_forecasts
-from seriesflow.operators.merge import Delivery, net_copies, row_changes
+from seriesflow.operators.merge import merge_updates, net_copies, row_changes
 from seriesflow.operators.series import lag_names
 from seriesflow.operators.skew import Lookup
 from seriesflow.operators.traffic import count_series
@@ -51,11 +51,11 @@ class History:
 
         Updates without an id go to ``<folder>/updates_without_id``.
         """
-        version, history, delivery = self.version, self.read(), Delivery(updates)
-        store(delivery.without_id, f"{self.folder}/updates_without_id")
-        changed = delivery.changes_to(history).select("junction").distinct()
+        version, merge = self.version, merge_updates(self.read(), updates)
+        store(merge.without_id, f"{self.folder}/updates_without_id")
+        changed = merge.changes.select("junction").distinct()
         self._changed.add(changed.withColumn("after_version", F.lit(version)))
-        self._records.replace(delivery.apply_to(history))
+        self._records.replace(merge.records)
         return self.read()
 
     def refresh_forecasts(

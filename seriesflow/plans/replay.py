@@ -4,11 +4,11 @@ import logging
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.functions.wire import encode_record
-from seriesflow.operators.series import POS
+from seriesflow.operators.numbering import POS
 from seriesflow.operators.traffic import WHOLE_NETWORK, count_series
 from seriesflow.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 from seriesflow.sources.csv import load_csv_lines
@@ -70,14 +70,12 @@ def run_replay(
     )
 
     count, checksum = _count_and_checksum(records)
+    batches = math.ceil(count / batch_size)
     fingerprint = f"{count}x{checksum:x}x{batch_size}"
     folder = VersionedFolder(spark, f"{output}/batches")
     version = folder.find(fingerprint)
     if version is None or version != folder.current():
-        in_order = sent.repartition("batch_id").sortWithinPartitions("batch_id", POS)
-        writer = in_order.select("batch_id", "line").write.format("text").partitionBy("batch_id")
-        version = folder.publish(writer, fingerprint)
-    batches = math.ceil(count / batch_size)
+        version = folder.publish(_batch_writer(sent, batches), fingerprint)
     log.info("Sent %d records in %d batches to %s.", count, batches, version.path)
     return Replay(sent, version.path, count, batches, fingerprint)
 
@@ -123,6 +121,18 @@ def account_for_batches(received: DataFrame) -> DataFrame:
     )
 
 
+def _batch_writer(sent: DataFrame, batches: int) -> DataFrameWriter:
+    """One file per batch, in a folder whose number is padded so that names sort in batch order."""
+    return (
+        sent.withColumn("batch_id", F.lpad(F.col("batch_id").cast("string"), len(str(batches)), "0"))
+        .repartition("batch_id")
+        .sortWithinPartitions("batch_id", POS)
+        .select("batch_id", "line")
+        .write.format("text")
+        .partitionBy("batch_id")
+    )
+
+
 def _count_and_checksum(records: DataFrame) -> tuple[int, int]:
     """The number of records and a checksum that ignores their order but not their repeats."""
     hashes = F.sum(F.xxhash64(*RECORD_COLUMNS).cast("decimal(28,0)"))

@@ -3,13 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesflow.models.arima import Order
-from seriesflow.models.diagnostics import (
-    autocorrelations,
-    dickey_fuller,
-    find_anomalies,
-    ljung_box,
-)
-from seriesflow.operators.series import POS
+from seriesflow.models.diagnostics import autocorrelations, dickey_fuller, find_anomalies, ljung_box
+from seriesflow.operators.numbering import POS
 from seriesflow.queries.inputs import junction_series
 
 

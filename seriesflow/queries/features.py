@@ -10,7 +10,8 @@ from seriesflow.operators.features import (
     lag_features,
 )
 from seriesflow.operators.grid import interpolate_hours
-from seriesflow.operators.series import POS, lag_names
+from seriesflow.operators.numbering import POS
+from seriesflow.operators.series import lag_names
 from seriesflow.operators.traffic import BY_JUNCTION, WHOLE_NETWORK, record_series
 from seriesflow.queries.inputs import junction_series, network_series
 from seriesflow.schemas import RECORD_COLUMNS

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.functions.clock import hour_from_number, hour_number
+from seriesflow.functions.columns import all_present
 from seriesflow.functions.numbers import is_finite, numbered_elements
 from seriesflow.models.arima import DEFAULT_ORDER, Order
 from seriesflow.models.forecast import forecast_hours, forecast_series, hourly_forecast
 from seriesflow.models.likelihood import fit_by_likelihood
 from seriesflow.models.seasonal import forecast_next_season
 from seriesflow.operators.grid import fill_with_zeros
-from seriesflow.operators.series import all_present, order_series
+from seriesflow.operators.series import order_series
 from seriesflow.queries.inputs import junction_series
 from seriesflow.sources.sinks import publish_forecasts
 from seriesflow.sources.tables import read_table

@@ -12,8 +12,9 @@ from seriesflow.operators.issued import (
     stack_for_chart,
     worst_junctions,
 )
+from seriesflow.operators.numbering import POS
 from seriesflow.operators.pairing import pair_by_position
-from seriesflow.operators.series import POS, order_series
+from seriesflow.operators.series import order_series
 from seriesflow.operators.traffic import BY_JUNCTION, usable_counts
 from seriesflow.schemas import REQUEST_SCHEMA
 from seriesflow.sources.csv import load_csv_lines

@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seriesflow.functions.numbers import numbered_elements
 from seriesflow.models.arima import solved
+from seriesflow.models.mllib import save_model
 from seriesflow.models.validation import (
     backtest,
     best_orders,
     held_out_errors,
     mark_best,
     predict_held_out,
+    predict_held_out_with_mllib,
     refit,
     score_orders,
 )
-from seriesflow.operators.series import POS
+from seriesflow.operators.numbering import POS
 from seriesflow.queries.inputs import junction_series, network_series
 from seriesflow.sources.versioned import store
 from seriesflow.workspace import output_folder
@@ -26,6 +28,16 @@ def validation_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def validation_predictions_network(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Held-out predictions for the whole history as one series, by an MLlib model that is saved."""
+    model, rows = predict_held_out_with_mllib(network_series(spark, data_dir))
+    if model:
+        save_model(spark, model, output_folder(spark, output, "network-model"))
+    return rows.selectExpr(POS, "vehicles AS actual", "prediction", "one_step")
+
+
 def validation_mae_by_junction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each junction's held-out error with ARIMA(2,1,1), next to that of repeating the last count."""
     return held_out_errors(junction_series(spark, data_dir))

@@ -18,8 +18,8 @@ from seriesflow.models.pooled import (
     split_feature_rows,
     train_next_value_model,
 )
-from seriesflow.operators.features import DEFAULT_LAGS, Holdout
-from seriesflow.operators.series import POS
+from seriesflow.operators.features import Holdout
+from seriesflow.operators.numbering import POS
 from seriesflow.queries.inputs import junction_series, network_series
 from seriesflow.sources.versioned import store
 from seriesflow.workspace import output_folder
@@ -38,8 +38,9 @@ def ar_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arima_design_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each junction's regression rows for ARIMA(2,1,1), with a feature vector for MLlib."""
+    names = feature_names(DEFAULT_ORDER)
     design = design_matrix(junction_series(spark, data_dir))
-    with_vector = assemble_features(design, feature_names(DEFAULT_ORDER))
+    with_vector = assemble_features(design.select("junction", POS, "date_time", *names, "target"), names)
     return store(with_vector, output_folder(spark, output, "design")).drop(FEATURES)
 
 
@@ -73,8 +74,7 @@ def lag_calendar_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_value_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save one model for all junctions, and predict their held-out counts a step ahead."""
-    series = junction_series(spark, data_dir).stored(DEFAULT_LAGS)
-    train, validation = split_feature_rows(series, Holdout())
+    train, validation = split_feature_rows(junction_series(spark, data_dir), Holdout())
     model = train_next_value_model(train, "vehicles")
     save_model(spark, model, output_folder(spark, output, "next-value-model"))
     return model.transform(validation).selectExpr(

@@ -43,17 +43,16 @@ def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     A record is a line with exactly as many comma-separated fields as the schema; there is no
     quoting. A field that is empty or does not fit its type is null.
     """
-    is_record = F.size("fields") == len(schema)
     typed = {
-        column_name(field.name): F.when(is_record, parse_as(_field_text(index), field.dataType))
+        column_name(field.name): parse_as(_field_text(index), field.dataType)
         for index, field in enumerate(schema)
     }
+    body = lines.where((F.col("line_no") > 1) & ~is_blank(F.col("line")))
     return (
-        lines.where((F.col("line_no") > 1) & ~is_blank(F.col("line")))
-        .withColumn("fields", F.split("line", ","))
+        _with_fields(body, len(schema))
         .withColumns(typed)
-        .withColumn(STATUS, line_status(F.col("line"), is_record, list(typed)))
-        .drop("fields")
+        .withColumn(STATUS, line_status(F.col("line"), F.col("_is_record"), typed))
+        .select(*lines.columns, *typed, STATUS)
     )
 
 
@@ -73,23 +72,25 @@ def infer_column_types(lines: DataFrame, names: list[str]) -> DataFrame:
     Returns ``(file_id, column_name, inferred_type, filled)``. Only a count and three flags per
     column leave each task.
     """
-    is_record = (F.col("line_no") > 1) & (F.size("fields") == len(names))
-    texts = lines.withColumn("fields", F.split("line", ",")).select(
-        "file_id",
-        *(F.when(is_record, _field_text(index)).alias(name) for index, name in enumerate(names)),
-    )
-    findings = texts.groupBy("file_id").agg(
-        F.array(*(_column_finding(name) for name in names)).alias("findings")
-    )
-    return findings.select("file_id", F.inline("findings"))
+    findings = F.array(*(_column_finding(index, name) for index, name in enumerate(names)))
+    per_file = _with_fields(lines, len(names)).groupBy("file_id").agg(findings.alias("findings"))
+    return per_file.select("file_id", F.inline("findings"))
+
+
+def _with_fields(lines: DataFrame, count: int) -> DataFrame:
+    """Add whether a line ``_is_record`` and, if so, the trimmed fields for :func:`_field_text`."""
+    is_record = (F.col("line_no") > 1) & (F.size("_fields") == count)
+    fields = {f"_field_{i}": F.when(is_record, trim(F.get("_fields", i))) for i in range(count)}
+    split = lines.withColumn("_fields", F.split("line", ","))
+    return split.withColumns({"_is_record": is_record, **fields})
 
 
 def _field_text(index: int) -> Column:
-    return F.nullif(trim(F.get("fields", index)), F.lit(""))
+    return F.nullif(F.col(f"_field_{index}"), F.lit(""))
 
 
-def _column_finding(name: str) -> Column:
-    text = F.col(name)
+def _column_finding(index: int, name: str) -> Column:
+    text = _field_text(index)
     filled = F.count(text)
     inferred = (
         F.when(filled == 0, "string")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.functions.clock import seconds_between
-from seriesflow.functions.wire import decoded_fields, is_one_object, scan_object
-from seriesflow.schemas import RECORD_SCHEMA, column_name
+from seriesflow.functions.wire import IS_OBJECT, decode_records
+from seriesflow.schemas import RECORD_COLUMNS, RECORD_SCHEMA, column_name
 from seriesflow.sources.lines import BLANK, COMPLETE, INCOMPLETE, MALFORMED, STATUS, line_status
 
 # The end state of a session whose sender finished.
@@ -18,18 +18,8 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     A record is a line that is exactly one strict JSON object. A field that is missing or of the
     wrong JSON type is null, and the other fields are kept.
     """
-    is_record = is_one_object(F.col("scanned"))
-    typed = {
-        name: F.when(is_record, value) for name, value in decoded_fields(F.col("scanned")).items()
-    }
-    # Exploding a one-element array keeps later filters from being pushed below the parse, where
-    # each of them would parse the line again.
-    return (
-        lines.withColumn("scanned", F.explode(F.array(scan_object(F.col("line")))))
-        .withColumns(typed)
-        .withColumn(STATUS, line_status(F.col("line"), is_record, list(typed)))
-        .drop("scanned")
-    )
+    status = line_status(F.col("line"), F.col(IS_OBJECT), RECORD_COLUMNS)
+    return decode_records(lines).withColumn(STATUS, status).drop(IS_OBJECT)
 
 
 def unusable_lines(parsed: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
 """Text files as tables of numbered lines, and the statuses that parsing gives those lines."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesflow.functions.columns import all_present
 from seriesflow.functions.text import is_blank
-from seriesflow.operators.series import POS, order_series
+from seriesflow.operators.numbering import POS
+from seriesflow.operators.series import order_series
 from seriesflow.sources.tables import load_input, read_typed
 from seriesflow.workspace import materialize
 
@@ -19,11 +23,10 @@ MALFORMED = "malformed"
 BLANK = "blank"
 
 
-def line_status(line: Column, is_record: Column, fields: list[str]) -> Column:
+def line_status(line: Column, is_record: Column, fields: Iterable[str]) -> Column:
     """The status of a line whose typed ``fields`` have been parsed."""
-    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in fields))
     return (
-        F.when(is_record, F.when(is_complete, COMPLETE).otherwise(INCOMPLETE))
+        F.when(is_record, F.when(all_present(fields), COMPLETE).otherwise(INCOMPLETE))
         .when(is_blank(line), BLANK)
         .otherwise(MALFORMED)
     )

@@ -8,6 +8,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from seriesflow.functions.columns import all_present
 from seriesflow.functions.wire import encode_record
 from seriesflow.schemas import RECORD_COLUMNS
 from seriesflow.sources.versioned import VersionedFolder, store
@@ -73,7 +74,7 @@ class JsonExport:
 
 def export_json_lines(records: DataFrame, path: str) -> JsonExport:
     """Replace the JSON lines at ``path`` with the records that have every field."""
-    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in RECORD_COLUMNS))
+    is_complete = all_present(RECORD_COLUMNS)
     encoded = records.where(is_complete).withColumn("line", encode_record(records))
     writer = encoded.select("line").write.format("text")
     version = VersionedFolder(records.sparkSession, path).publish(writer)

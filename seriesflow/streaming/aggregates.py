@@ -4,6 +4,9 @@ No watermark is set: a record counts however late it is. Each function drains a
 lines, keeps its state and tables in ``folder``, and returns the current result.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,15 +44,8 @@ def first_versions(lines: DataFrame, folder: str) -> DataFrame:
 def hourly_totals(lines: DataFrame, folder: str) -> DataFrame:
     """Readings and vehicles per junction and hour; records equal in all fields count once."""
     records = complete_records(parse_feed_lines(lines)).select(*RECORD_COLUMNS)
-
-    def drop_local_copies(batches):
-        # Streaming deduplication has no combining step of its own, so without this every copy of
-        # a much-repeated record would travel to the same task.
-        for batch in batches:
-            yield batch.drop_duplicates()
-
     totals = (
-        records.mapInPandas(drop_local_copies, records.schema)
+        records.mapInArrow(_drop_nearby_copies, records.schema)
         .dropDuplicates()
         .groupBy("junction", hour_start(F.col("date_time")).alias("hour_start"))
         .agg(F.count("*").alias("readings"), F.sum("vehicles").alias("vehicles"))
@@ -98,6 +94,16 @@ def live_forecast_errors(lines: DataFrame, issued: DataFrame, folder: str) -> Da
     )
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop repeats within each batch of a task's rows.
+
+    Streaming deduplication has no combining step of its own, so without this every copy of a
+    much-repeated record would travel to the same task.
+    """
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, False).aggregate([]).to_batches()
+
+
 def _add_up_by_junction(sums: DataFrame) -> DataFrame:
     totals = [F.sum(name).alias(name) for name in sums.columns if name != "junction"]
     return sums.groupBy("junction").agg(*totals)

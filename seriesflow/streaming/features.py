@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from seriesflow.models.least_squares import SINGULAR_BELOW
 from seriesflow.operators.differencing import difference_term
 from seriesflow.operators.features import DEFAULT_LAGS, lag_features
-from seriesflow.operators.series import LENGTH, POS, lag_names, order_series
+from seriesflow.operators.numbering import LENGTH, POS
+from seriesflow.operators.series import lag_names, order_series
 from seriesflow.sources.feed import parse_feed_lines
 from seriesflow.sources.lines import complete_records
 from seriesflow.sources.versioned import VersionedTable

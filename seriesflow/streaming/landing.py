@@ -19,5 +19,5 @@ def land_lines(lines: DataFrame, folder: str, seconds_per_batch: float | None =
     parsed = without_needless_text(parse_feed_lines(lines.where(~is_blank(F.col("line")))))
     path = f"{folder}/landed"
     writer = parsed.writeStream.format("parquet").partitionBy(STATUS).option("path", path)
-    drain(writer, folder, seconds_per_batch)
+    drain(lines.sparkSession, writer, folder, seconds_per_batch)
     return lines.sparkSession.read.schema(parsed.schema).parquet(path)

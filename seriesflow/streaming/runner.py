@@ -12,7 +12,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from seriesflow.schemas import TABLE_SCHEMAS
 from seriesflow.sources.tables import MissingInput
 from seriesflow.sources.versioned import VersionedTable
-from seriesflow.workspace import exists, scratch_scope
+from seriesflow.workspace import exists, is_on_disk, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +24,16 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For checkpoints on a mounted disk. There the default manager starts several helper processes for
+# every file it renames, and Hadoop keeps checksums of its own.
+_MOUNTED_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream ``(session_id, line_no, received_at, line)`` from a Parquet file or folder."""
@@ -40,24 +50,28 @@ def read_json_lines(spark: SparkSession, path: str, files_per_batch: int | None
 
 
 def drain(
-    writer: DataStreamWriter, folder: str, seconds_per_batch: float | None = None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    folder: str,
+    seconds_per_batch: float | None = None,
 ) -> list[StreamingQueryProgress]:
     """Run a stream over all input that is there, keeping its checkpoint in ``folder``.
 
     Batches follow each other at once, or ``seconds_per_batch`` apart. A failure is raised, so
     nothing that comes after it runs on half of the input. Returns the latest batches' progress.
     """
-    writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
-    if seconds_per_batch is None:
-        query = writer.trigger(availableNow=True).start()
-        finish = query.awaitTermination
-    else:
-        query = writer.trigger(processingTime=f"{seconds_per_batch} seconds").start()
-        finish = query.processAllAvailable
-    try:
-        finish()
-    finally:
-        query.stop()
+    is_paced = seconds_per_batch is not None
+    pace = {"processingTime": f"{seconds_per_batch} seconds"} if is_paced else {"availableNow": True}
+    defaults = _STATE_DEFAULTS | (_MOUNTED_DISK_DEFAULTS if is_on_disk(spark, folder) else {})
+    with _session_defaults(spark, defaults):
+        query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**pace).start()
+        try:
+            if is_paced:
+                query.processAllAvailable()
+            else:
+                query.awaitTermination()
+        finally:
+            query.stop()
     batches = [progress for progress in query.recentProgress if progress.numInputRows]
     for progress in batches:
         log.info(
@@ -83,8 +97,7 @@ def for_each_batch(
         with scratch_scope(rows.sparkSession):
             handle(rows, f"batch{batch_id}")
 
-    with _session_defaults(stream.sparkSession, _STATE_DEFAULTS):
-        drain(stream.writeStream.outputMode("update").foreachBatch(run), folder)
+    drain(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(run), folder)
 
 
 def upsert_aggregate(aggregate: DataFrame, folder: str, name: str, key: list[str]) -> DataFrame:

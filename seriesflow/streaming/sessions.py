@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.functions.clock import seconds_between
-from seriesflow.operators.series import POS, order_series
+from seriesflow.operators.numbering import POS
+from seriesflow.operators.series import order_series
 from seriesflow.operators.skew import Lookup
 from seriesflow.sources.feed import parse_feed_lines
 from seriesflow.sources.lines import all_records, complete_records

@@ -23,6 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_on_disk(spark: SparkSession, path: str) -> bool:
+    """Whether a location is on a mounted disk rather than in HDFS or an object store."""
+    return hadoop_path(spark, path)[0].getUri().getScheme() == "file"
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a folder has the marker that Spark leaves after a complete write."""
     return exists(spark, f"{folder}/_SUCCESS")
@@ -86,6 +91,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while a block passes over them; lost ones are computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the tables that :func:`materialize` made inside the block."""
