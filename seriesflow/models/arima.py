@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.models.arrays import from_matrix, to_matrix, to_vector
+from seriesflow.models.lag_basis import autoregress, basis_rows, basis_terms, level_weights
 from seriesflow.models.least_squares import MOMENT_COLUMNS, Moments, moment_aggregates
 from seriesflow.operators.differencing import difference_term
 from seriesflow.operators.numbering import LENGTH, POS
@@ -54,9 +55,10 @@ def order_grid(ps: Sequence[int], ds: Sequence[int], qs: Sequence[int]) -> tuple
     return tuple(Order(*order) for order in product(ps, ds, qs))
 
 
-# The default order, and the 18 orders that a search tries.
+# The default order, and the values of p, d and q whose 18 combinations a search tries.
 DEFAULT_ORDER = Order(2, 1, 1)
-SEARCH_ORDERS = order_grid((1, 2, 3), (0, 1), (0, 1, 2))
+SEARCH_P, SEARCH_D, SEARCH_Q = (1, 2, 3), (0, 1), (0, 1, 2)
+SEARCH_ORDERS = order_grid(SEARCH_P, SEARCH_D, SEARCH_Q)
 
 
 def lags_needed(orders: Sequence[Order]) -> int:
@@ -161,15 +163,11 @@ def design_matrix(
 def _sum_lag_products(
     series: Series, lags: int, first_pos: int, last_pos: Column | None
 ) -> DataFrame:
-    """Per series and stretch: moments of the rows with all lags, and the values at both ends.
-
-    A row is summed as its previous value and the steps between its lags. Only that first column
-    can be far from zero, which keeps the sums precise whatever the level of the series.
-    """
+    """Per series and stretch: moments of the rows with all lags, and the values at both ends."""
     value = f"CAST({series.lagged(0)} AS double)"
     inside = f"{POS} BETWEEN {first_pos} AND last_pos"
     has_all_lags = f"{POS} BETWEEN {first_pos + lags} AND last_pos"
-    basis = ["CAST(lag_1 AS double)", *(difference_term(series, 1, back) for back in range(lags))]
+    basis = basis_terms(series, lags)
     names = [f"_basis_{index}" for index in range(len(basis))]
 
     def values_at(positions) -> str:
@@ -192,7 +190,7 @@ def _sum_lag_products(
         F.expr("count(_value) AS _values"),
         *moment_aggregates(names),
     ]
-    if series.is_single and not series.long.total:
+    if series.is_empty:
         # An empty table is still one series, and its failed fits are reported like any other.
         zeros = {name: F.lit(0).cast(rows.schema[name].dataType) for name in stretch}
         return rows.agg(*aggregates).withColumns(zeros)
@@ -209,28 +207,19 @@ def _moments_by_depth(batch: pa.RecordBatch) -> dict[int, Moments]:
     by_depth = {lags: Moments.read(batch)}
     for depth in reversed(range(lags)):
         window = head[:, np.maximum(depth - np.arange(lags + 1), 0)]
-        row = np.column_stack([window[:, 1], -np.diff(window)])
-        by_depth[depth] = by_depth[depth + 1].with_row(row, values > depth)
+        by_depth[depth] = by_depth[depth + 1].with_row(basis_rows(window), values > depth)
     return by_depth
 
 
-def _differenced_lags(lags: int, d: int) -> np.ndarray:
-    """Row k holds the basis weights of the d-fold difference k positions back."""
-    values = np.zeros((lags + 1, lags + 1))
-    values[:, 0] = values[0, 1] = 1
-    values[2:, 2:] = -np.tri(lags - 1)
-    return (-1) ** d * np.diff(values, d, axis=0)
-
-
 def _fit_order(by_depth: dict[int, Moments], order: Order, intercept: bool) -> dict[str, pa.Array]:
+    """Regress z on p + q of its lags, then express that in p lags of z and q lags of e."""
     p, d, q = order
-    z = _differenced_lags(max(by_depth), d)
-    moments = by_depth[order.depth]
-    joint = moments.regress(z[0], z[1 : p + q + 1], intercept)
+    lags, moments = max(by_depth), by_depth[order.depth]
+    joint = autoregress(moments, lags, p + q, d, intercept)
     size, unique = len(joint.unique), joint.unique
     ar, ma, offset = joint.slopes.copy(), np.zeros((size, q)), joint.intercept
     if q:
-        first = by_depth[p + d].regress(z[0], z[1 : p + 1], intercept)
+        first = autoregress(by_depth[p + d], lags, p, d, intercept)
         residual = np.column_stack([np.ones(size), -first.slopes])
         # Without its deepest lag a lagged residual adds nothing to the lags of z.
         reaches = np.abs(residual[:, p]) * first.independence > _ZERO_COEFFICIENT
@@ -252,11 +241,3 @@ def _fit_order(by_depth: dict[int, Moments], order: Order, intercept: bool) -> d
         "constant": pa.array(joint.intercept, mask=~unique),
         "weights": from_matrix(level_weights(joint.slopes, d), unique),
     }
-
-
-def level_weights(slopes: np.ndarray, d: int) -> np.ndarray:
-    """Weights on earlier values that equal these slopes on earlier d-fold differences."""
-    polynomial = np.column_stack([np.ones(len(slopes)), -slopes])
-    for _ in range(d):
-        polynomial = np.diff(polynomial, prepend=0, append=0)
-    return -polynomial[:, 1:]

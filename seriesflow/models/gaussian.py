@@ -48,6 +48,12 @@ class Summary(NamedTuple):
     products: np.ndarray
     handover: np.ndarray
 
+    @classmethod
+    def from_flat(cls, products: np.ndarray, handover: np.ndarray, model: Structure) -> "Summary":
+        """The summary whose two parts were flattened to travel as array columns."""
+        side = (model.p + 1) * model.width
+        return cls(products.reshape(-1, side, side), handover.reshape(-1, model.width, model.width))
+
     def then(self, following: "Summary") -> "Summary":
         """The summary of this block followed by another."""
         lags = self.products.shape[-1] // self.handover.shape[-1]
@@ -65,6 +71,10 @@ class Profile(NamedTuple):
     shock_weights: np.ndarray
     ar_angles: np.ndarray
 
+    def take(self, candidates: np.ndarray) -> "Profile":
+        """The fits of some of the candidates."""
+        return Profile(*(part[candidates] for part in self))
+
 
 def lag_polynomial(partial_correlations: np.ndarray) -> np.ndarray:
     """``(1, -c1, -c2, ...)`` by the Levinson recursion; stable if all inputs are within (-1, 1)."""

@@ -1,31 +1,21 @@
 """ARIMA with true moving-average shocks: maximum likelihood and conditional least squares.
 
-The moving-average coefficients are found on a grid that closes in on its best point, which takes
-about five passes over the values. Short series make their passes inside a task, many series at a
-time. For a long series each pass is a Spark job: chunks are summarised in parallel for the whole
-grid, and the summaries are merged up a tree.
+Either fit takes three to five passes over the values. Short series make their passes inside a task,
+many series at a time. For a long series each pass is a Spark job: its chunks are summarised in
+parallel for a whole grid of coefficients, and the summaries are merged up a tree.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import reduce
-from itertools import product
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.models.arima import DEFAULT_ORDER, Order, lags_needed, level_weights
-from seriesflow.models.gaussian import (
-    CHUNK_ROWS,
-    Structure,
-    Summary,
-    conditional_profile,
-    exact_profile,
-    lag_polynomial,
-    summarize,
-)
+from seriesflow.models.arima import DEFAULT_ORDER, Order, lags_needed
+from seriesflow.models.gaussian import CHUNK_ROWS, Summary, summarize
+from seriesflow.models.ma_search import FINEST_SPACING, FIT_FIELDS, MAX_PASSES, STATE_FIELDS, Search
 from seriesflow.operators.differencing import difference_term
 from seriesflow.operators.numbering import LENGTH, POS
 from seriesflow.operators.series import BLOCK, WHOLE, Series
@@ -35,24 +25,18 @@ from seriesflow.workspace import cached, materialize
 # A likelihood is not worth maximising on fewer values than this.
 MIN_LIKELIHOOD_VALUES = 30
 
-# Conditional fits ignore how a series starts, so their shocks must die out.
-MAX_CONDITIONAL_MA = 0.999
+# How many neighbouring summaries one task merges.
+MERGE_FAN_IN = 256
 
-# The grid is laid over angles whose sines give the coefficients, so it is densest near -1 and 1.
-# It is narrowed until its points are closer than this.
-_FINEST_SPACING = 1e-3
-_MAX_PASSES = 25
+# How many short series search side by side, which bounds a task's memory.
+_SERIES_PER_STEP = 128
 
-_SERIES_PER_STEP = 256
-_MERGE_FAN_IN = 256
-
-_SEARCH_SCHEMA = "ma_angles array<double>, ar_angles array<double>, spacing double"
-_FIT_SCHEMA = (
-    "fit_rows bigint, ar array<double>, ma array<double>, mse double, loglik double, "
-    "constant double, weights array<double>, pending array<double>"
-)
-_SUMMARY_SCHEMA = "first_pos bigint, fit_rows bigint, products array<double>, handover array<double>"
-_SEARCH_COLUMNS = ["ma_angles", "ar_angles", "spacing"]
+_SUMMARY_FIELDS = {
+    "first_pos": "bigint",
+    "fit_rows": "bigint",
+    "products": "array<double>",
+    "handover": "array<double>",
+}
 
 
 def fit_by_likelihood(
@@ -68,206 +52,122 @@ def fit_by_likelihood(
     too short or whose differences are constant give no row.
     """
     rows = series.rows(lags_needed([order])).where(F.col(LENGTH) >= min_values)
-    return _fit(series, rows if only is None else series.attach(rows, only), _Search(order, True))
+    chosen = rows if only is None else series.attach(rows, only)
+    return _fit(series, chosen, Search(order, exact=True))
 
 
 def fit_by_squared_shocks(series: Series, order: Order = DEFAULT_ORDER) -> DataFrame:
     """Minimise each series' mean squared shock, taking values and shocks before its start as 0."""
-    return _fit(series, series.rows(lags_needed([order])), _Search(order, False))
-
-
-class _Search(NamedTuple):
-    """The steps of the grid search, on a table with one row per series."""
-
-    order: Order
-    exact: bool
-
-    @property
-    def structure(self) -> Structure:
-        return Structure(self.order.p, self.order.q, has_mean=self.order.d == 0)
-
-    @property
-    def reach(self) -> int:
-        """Grid points to each side of the centre, and the factor by which the grid narrows."""
-        return 8 if self.order.q == 1 else 4
-
-    @property
-    def first_spacing(self) -> float:
-        """The spacing at which the grid spans every coefficient."""
-        return np.pi / 2 / self.reach
-
-    @property
-    def offsets(self) -> np.ndarray:
-        """Grid points in units of the spacing, nearest first so that a tie stays at the centre."""
-        points = product(range(-self.reach, self.reach + 1), repeat=self.order.q)
-        return np.array(sorted(points, key=lambda point: sum(map(abs, point))), dtype=float)
-
-    def grid(self, state: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """Each series' candidates, as angles and as moving-average coefficients."""
-        spacing = state["spacing"].to_numpy()[:, None, None]
-        angles = np.stack(state["ma_angles"].to_list())[:, None] + spacing * self.offsets
-        limit = 1.0 if self.exact else MAX_CONDITIONAL_MA
-        return angles, lag_polynomial(-limit * np.sin(angles))[..., 1:]
-
-    def advance(self, state: pd.DataFrame, summaries: list[Summary]) -> pd.DataFrame:
-        """Move each grid to its best candidate, and narrow it unless that lay on its edge."""
-        (p, d, q), structure, offsets = self.order, self.structure, self.offsets
-        angles, ma = self.grid(state)
-        count = state["fit_rows"].to_numpy(dtype=float)
-        profile = (exact_profile if self.exact else conditional_profile)(
-            np.concatenate([summary.products for summary in summaries]),
-            count.repeat(len(offsets)),
-            structure,
-            np.stack(state["ar_angles"].to_list()).repeat(len(offsets), axis=0),
-        )
-        each = np.arange(len(state))
-        best = profile.deviance.reshape(len(state), -1).argmin(axis=1)
-        deviance, squares, weights, ar_angles = (part[each * len(offsets) + best] for part in profile)
-
-        ends = np.stack([summary.handover[at] for summary, at in zip(summaries, best)])
-        ends, ma, ar = ends[:, structure.inputs :], ma[each, best], -weights[:, 1:, 0]
-        pending = np.zeros((len(state), q))
-        for back in range(q):
-            shock = np.sum(weights * ends[:, back : back + p + 1], axis=(1, 2))
-            pending[:, : q - back] += ma[:, back:] * shock[:, None]
-        # The first grid spans every coefficient, so nothing lies beyond its edge.
-        on_edge = (np.abs(offsets[best]) == self.reach).any(axis=1)
-        on_edge &= state["spacing"].to_numpy() < self.first_spacing
-        return state.assign(
-            ma_angles=list(angles[each, best]),
-            ar_angles=list(ar_angles),
-            spacing=state["spacing"] / np.where(on_edge, 1, self.reach) if q else 0.0,
-            ar=list(ar),
-            ma=list(ma),
-            mse=squares / count,
-            loglik=-(deviance + count * (1 + np.log(2 * np.pi))) / 2,
-            constant=-weights[:, :, 1].sum(axis=1) if structure.has_mean else 0.0,
-            weights=list(level_weights(ar, d)),
-            pending=list(pending),
-        )
+    return _fit(series, series.rows(lags_needed([order])), Search(order, exact=False))
 
 
-def _fit(series: Series, rows: DataFrame, search: _Search) -> DataFrame:
-    p, d, q = search.order
-    keys, ending = list(series.keys), series.ending(lags_needed([search.order]))
+def _fit(series: Series, rows: DataFrame, search: Search) -> DataFrame:
+    keys, d = list(series.keys), search.order.d
     differenced = rows.where(F.col(POS) > d).withColumn("z", F.expr(difference_term(series, d)))
-    facts = [*ending, F.min("z").alias("least"), F.max("z").alias("greatest")]
-
-    def begin(per_series: DataFrame) -> DataFrame:
-        usable = per_series.where("least < greatest") if search.exact else per_series
-        return usable.drop("least", "greatest").withColumns(
-            {
-                "ma_angles": F.expr(f"array_repeat(0D, {q})"),
-                "ar_angles": F.expr(f"array_repeat(0D, {p})"),
-                "spacing": F.lit(search.first_spacing),
-            }
-        )
+    ending = [*keys, "last_time", "recent"]
+    usable = "least < greatest" if search.exact else "true"
+    facts = [
+        *series.ending(lags_needed([search.order])),
+        F.min("z").alias("least"),
+        F.max("z").alias("greatest"),
+    ]
 
     fits = []
     if series.short is not None:
-        whole = series.pack(differenced.where(F.col(BLOCK) == WHOLE), ["z"], facts)
-        whole = whole.drop(BLOCK, "first_pos").withColumnRenamed("size", "fit_rows")
-        fits.append(_fit_short(begin(whole), search))
+        whole = series.pack(differenced.where(F.col(BLOCK) == WHOLE), ["z"], facts).where(usable)
+        fit = F.pandas_udf(lambda z: _fit_in_memory(z, search), _ddl(FIT_FIELDS))
+        fits.append(whole.withColumn("fit", fit("z")).select(*ending, "fit.*"))
     if series.has_long:
         chunks = series.pack(differenced.where(F.col(BLOCK) != WHOLE), ["z"], facts, CHUNK_ROWS)
         with cached(chunks):
-            overview = materialize(
-                chunks.groupBy(*keys).agg(
-                    *(F.max(name).alias(name) for name in ("last_time", "recent", "greatest")),
-                    F.min("least").alias("least"),
-                )
+            per_series = chunks.groupBy(*keys).agg(
+                F.min("least").alias("least"),
+                *(F.max(name).alias(name) for name in ("greatest", "last_time", "recent")),
             )
-            state = begin(overview).select(*keys, *_SEARCH_COLUMNS)
+            endings = materialize(per_series.where(usable).select(*ending))
             values = chunks.select(*keys, "first_pos", F.col("size").alias("fit_rows"), "z")
-            fitted = _fit_long(values, state, keys, search, series.long.total)
-        fits.append(fitted.join(overview.drop("least", "greatest"), keys))
+            fitted = _fit_across_tasks(values, endings.select(*keys), search, series.long.total)
+        fits.append(endings.join(fitted, keys))
     return reduce(DataFrame.unionByName, fits)
 
 
-def _fit_short(whole: DataFrame, search: _Search) -> DataFrame:
-    def converge(state: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        for remaining in reversed(range(_MAX_PASSES)):
-            _, grids = search.grid(state)
-            summaries = [summarize(z, ma, search.structure) for z, ma in zip(state["z"], grids)]
-            state = search.advance(state, summaries)
-            goes_on = (state["spacing"] >= _FINEST_SPACING) & (remaining > 0)
-            yield state[~goes_on]
+def _fit_in_memory(series: pd.Series, search: Search) -> pd.DataFrame:
+    """One row of fit columns for each array of differenced values."""
+    fits = []
+    for at in range(0, len(series), _SERIES_PER_STEP):
+        values = series.iloc[at : at + _SERIES_PER_STEP]
+        state = pd.DataFrame([search.start] * len(values), values.index)
+        state = state.assign(z=values, fit_rows=values.map(len))
+        for passes in range(1, MAX_PASSES + 1):
+            grids = zip(state["z"], search.candidates(state))
+            state = search.advance(state, [summarize(z, ma, search.structure) for z, ma in grids])
+            goes_on = (state["spacing"] >= FINEST_SPACING) & (passes < MAX_PASSES)
+            fits.append(state[~goes_on])
             state = state[goes_on]
             if state.empty:
-                return
-
-    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), _SERIES_PER_STEP):
-                fitted = pd.concat(converge(batch.iloc[at : at + _SERIES_PER_STEP]))
-                yield fitted.drop(columns=["z", *_SEARCH_COLUMNS])
-
-    kept = whole.drop("z", "fit_rows", *_SEARCH_COLUMNS).columns
-    return whole.mapInPandas(fit, f"{_key_schema(whole, kept)}, {_FIT_SCHEMA}")
+                break
+    return pd.concat(fits).loc[series.index, list(FIT_FIELDS)]
 
 
-def _fit_long(
-    chunks: DataFrame, state: DataFrame, keys: list[str], search: _Search, longest: int
+def _fit_across_tasks(
+    chunks: DataFrame, wanted: DataFrame, search: Search, most_rows: int
 ) -> DataFrame:
-    searching, finished = Lookup(state, keys), []
-    for remaining in reversed(range(_MAX_PASSES)):
-        state = materialize(_one_pass(searching.join(chunks), keys, search, longest))
-        goes_on = (F.col("spacing") >= _FINEST_SPACING) & F.lit(remaining > 0)
-        finished.append(state.where(~goes_on).drop(*_SEARCH_COLUMNS))
-        searching = Lookup(state.where(goes_on).select(*keys, *_SEARCH_COLUMNS), keys)
+    """The fits of the series whose keys are ``wanted``. The state is stored after every pass."""
+    keys, fits = wanted.columns, []
+    start = {name: F.lit(value).cast(STATE_FIELDS[name]) for name, value in search.start.items()}
+    searching = Lookup(wanted.withColumns(start), keys)
+    for passes in range(1, MAX_PASSES + 1):
+        state = materialize(_one_pass(searching.join(chunks), keys, search, most_rows))
+        goes_on = (F.col("spacing") >= FINEST_SPACING) & F.lit(passes < MAX_PASSES)
+        fits.append(state.where(~goes_on).select(*keys, *FIT_FIELDS))
+        searching = Lookup(state.where(goes_on).select(*keys, *STATE_FIELDS), keys)
         if searching.is_empty:
             break
-    return reduce(DataFrame.unionByName, finished)
+    return reduce(DataFrame.unionByName, fits)
 
 
-def _one_pass(chunks: DataFrame, keys: list[str], search: _Search, longest: int) -> DataFrame:
+def _one_pass(chunks: DataFrame, keys: list[str], search: Search, most_rows: int) -> DataFrame:
     """Summarise chunks on their series' grid, merge the summaries, and advance each grid."""
-    structure, candidates = search.structure, len(search.offsets)
-
-    def merged(parts: pd.DataFrame) -> Summary:
-        ordered = parts.sort_values("first_pos")
-        side = (structure.p + 1) * structure.width
-        summaries = (
-            Summary(products.reshape(candidates, side, side), handover.reshape(candidates, structure.width, -1))
-            for products, handover in zip(ordered["products"], ordered["handover"])
-        )
-        return reduce(Summary.then, summaries)
 
     def as_row(parts: pd.DataFrame, summary: Summary) -> pd.DataFrame:
-        return parts.iloc[:1][[*keys, *_SEARCH_COLUMNS]].assign(
+        return parts.iloc[:1][[*keys, *STATE_FIELDS]].assign(
             first_pos=parts["first_pos"].min(),
             fit_rows=parts["fit_rows"].sum(),
             products=[summary.products.ravel()],
             handover=[summary.handover.ravel()],
         )
 
+    def merged(parts: pd.DataFrame) -> Summary:
+        flat = parts.sort_values("first_pos")[["products", "handover"]].itertuples(index=False)
+        return reduce(Summary.then, (Summary.from_flat(*part, search.structure) for part in flat))
+
     def summarize_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Chunks that follow each other are merged here, before anything is shuffled.
+        # Chunks that follow each other are summarised as one, before anything is shuffled.
         for batch in batches:
             batch = batch.sort_values([*keys, "first_pos"])
             batch["run"] = batch["first_pos"] - batch["fit_rows"].cumsum() + batch["fit_rows"]
             for _, run in batch.groupby([*keys, "run"]):
-                _, (ma,) = search.grid(run.iloc[:1])
-                yield as_row(run, summarize(np.concatenate(run["z"].to_list()), ma, structure))
+                z, (ma,) = np.concatenate(run["z"].to_list()), search.candidates(run.iloc[:1])
+                yield as_row(run, summarize(z, ma, search.structure))
 
     def merge(parts: pd.DataFrame) -> pd.DataFrame:
         return as_row(parts, merged(parts))
 
     def advance(parts: pd.DataFrame) -> pd.DataFrame:
         summary = merged(parts)
-        state = as_row(parts, summary).drop(columns=["first_pos", "products", "handover"])
-        return search.advance(state, [summary])
+        advanced = search.advance(as_row(parts, summary), [summary])
+        return advanced[[*keys, *STATE_FIELDS, *FIT_FIELDS]]
 
-    state_schema = f"{_key_schema(chunks, keys)}, {_SEARCH_SCHEMA}"
-    summary_schema = f"{state_schema}, {_SUMMARY_SCHEMA}"
+    state_fields = dict(chunks.select(*keys).dtypes) | STATE_FIELDS
+    summary_schema = _ddl(state_fields | _SUMMARY_FIELDS)
     summaries = chunks.mapInPandas(summarize_runs, summary_schema)
-    span = CHUNK_ROWS * _MERGE_FAN_IN
-    while span < longest:
+    span = CHUNK_ROWS * MERGE_FAN_IN
+    while span < most_rows:
         neighbours = summaries.withColumn("stretch", F.expr(f"first_pos div {span}"))
         summaries = neighbours.groupBy(*keys, "stretch").applyInPandas(merge, summary_schema)
-        span *= _MERGE_FAN_IN
-    return summaries.groupBy(*keys).applyInPandas(advance, f"{state_schema}, {_FIT_SCHEMA}")
+        span *= MERGE_FAN_IN
+    return summaries.groupBy(*keys).applyInPandas(advance, _ddl(state_fields | FIT_FIELDS))
 
 
-def _key_schema(frame: DataFrame, keys: list[str]) -> str:
-    return frame.select(*keys).schema.toNullable().toDDL()
+def _ddl(fields: Mapping[str, str]) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in fields.items())

@@ -9,14 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.models.arrays import to_vector
+from seriesflow.models.lag_basis import autoregress, basis_terms
 from seriesflow.models.least_squares import Moments, moment_aggregates
 from seriesflow.models.mllib import FEATURES, fit_stages
-from seriesflow.operators.features import (
-    CALENDAR_COLUMNS,
-    DEFAULT_LAGS,
-    Holdout,
-    add_calendar_features,
-)
+from seriesflow.operators.features import DEFAULT_LAGS, Holdout, add_calendar_features
 from seriesflow.operators.numbering import POS
 from seriesflow.operators.series import Series, lag_names
 
@@ -25,8 +21,10 @@ CALENDAR_LEVELS = {"hour": range(1, 24), "dayofweek": range(2, 8)}
 
 _INDICATORS = [(part, level) for part, levels in CALENDAR_LEVELS.items() for level in levels]
 
-# Counts this close to the recent level are never clipped, however quiet the junction.
-_LEAST_BAND = 5
+# A value counts as at most this many swings away from the recent level. The least swing keeps a
+# stuck detector from getting all the weight.
+_CLIP_SWINGS = 3
+_LEAST_SWING = 2
 
 # Just enough of a penalty to solve the regression when calendar terms coincide.
 _RIDGE = 1e-4
@@ -43,15 +41,13 @@ def regress_on_lags_and_calendar(series: Series, lags: int = DEFAULT_LAGS) -> Da
     Indicators are constant within an hour of the week. Summing only the lag columns, per such
     hour, gives the same normal equations as summing all terms, for a twelfth of the products.
     """
-    columns = [f"CAST({series.lagged(back)} AS double)" for back in range(lags + 1)]
     terms = ["intercept", *lag_names(lags), *(f"{part}_{level}" for part, level in _INDICATORS)]
 
     def solve(table: pa.Table) -> pa.Table:
         cells = table.combine_chunks().to_batches()[0]
         indicators = np.column_stack([to_vector(cells[part]) == lv for part, lv in _INDICATORS])
         pooled = _pool(Moments.read(cells), indicators)
-        each = np.eye(len(terms))
-        fit = pooled.regress(each[0], each[1:], intercept=True)
+        fit = autoregress(pooled, lags, p=lags, d=0, intercept=True)
         coefficients = {
             "term": terms,
             "coefficient": np.append(fit.intercept, fit.slopes),
@@ -59,9 +55,8 @@ def regress_on_lags_and_calendar(series: Series, lags: int = DEFAULT_LAGS) -> Da
         }
         return pa.table(coefficients).slice(0, len(terms) if fit.unique[0] else 0)
 
-    hours_of_week = (
-        feature_rows(series, lags).groupBy(*CALENDAR_LEVELS).agg(*moment_aggregates(columns))
-    )
+    sums = moment_aggregates(basis_terms(series, lags))
+    hours_of_week = feature_rows(series, lags).groupBy(*CALENDAR_LEVELS).agg(*sums)
     schema = "term string, coefficient double, fit_rows bigint"
     return hours_of_week.groupBy().applyInArrow(solve, schema)
 
@@ -76,32 +71,52 @@ def split_feature_rows(series: Series, holdout: Holdout) -> tuple[DataFrame, Dat
 def train_next_value_model(train: DataFrame, value: str, lags: int = DEFAULT_LAGS) -> PipelineModel:
     """Learn to predict ``value`` from :func:`feature_rows`; the model adds a ``prediction``.
 
-    Series of very different sizes share the model, so calendar terms scale with a row's recent
-    level and large series are weighted down. Lags are clipped to a band around that level, so that
-    a spike or a failed reading is not carried into the next predictions. With nothing to learn
-    from, the model repeats the last value.
+    Series of very different sizes share the model, so it learns the change from a row's recent
+    ``level``, with calendar effects and row weights scaled by its recent ``swing``. Changes are
+    clipped, so that a spike or a failed reading neither bends the fit nor is carried into the next
+    predictions. With nothing to learn from, the model predicts the level.
     """
     names = lag_names(lags)
-    newest = names[:3]
-    level = f"CAST(sort_array(array({', '.join(newest)}))[{len(newest) // 2}] AS double)"
-    band = f"(abs(level) + {_LEAST_BAND})"
     months = [("month", month) for month in range(2, 13)]
     terms = {
-        **{f"near_{n}": f"greatest(least({n}, level + {band}), level - {band})" for n in names},
-        **{f"{part}_{at}": f"IF({part} = {at}, level, 0D)" for part, at in _INDICATORS + months},
+        **{f"{name}_change": _clipped_change(name) for name in names},
+        **{f"{part}_{at}": f"IF({part} = {at}, swing, 0D)" for part, at in _INDICATORS + months},
     }
-    statement = (
-        f"SELECT *, 1 / {band} AS weight, {', '.join(f'{t} AS {n}' for n, t in terms.items())} "
-        f"FROM (SELECT *, {level} AS level FROM __THIS__)"
-    )
-    stages = [
-        SQLTransformer(statement=statement),
+    columns = ", ".join(f"{term} AS {name}" for name, term in terms.items())
+    prepare = [
+        SQLTransformer(statement=f"SELECT *, {columns} FROM ({_with_level_and_swing(names)})"),
         VectorAssembler(inputCols=[*terms, "year"], outputCol=FEATURES),
-        LinearRegression(labelCol=value, weightCol="weight", regParam=_RIDGE, solver="normal"),
     ]
-    model = fit_stages(stages, train.select(value, *names, *CALENDAR_COLUMNS))
-    repeat_last = "SELECT *, CAST(lag_1 AS double) AS prediction FROM __THIS__"
-    return model or PipelineModel([SQLTransformer(statement=repeat_last)])
+    examples = (
+        PipelineModel(prepare)
+        .transform(train)
+        .selectExpr(FEATURES, f"{_clipped_change(value)} AS label", "1 / swing AS weight")
+    )
+    learner = LinearRegression(
+        weightCol="weight", predictionCol="change", regParam=_RIDGE, solver="normal"
+    )
+    fitted = fit_stages([learner], examples)
+    learned, prediction = (fitted.stages, "level + change") if fitted else ([], "level")
+    finish = SQLTransformer(statement=f"SELECT *, {prediction} AS prediction FROM __THIS__")
+    return PipelineModel([*prepare, *learned, finish])
+
+
+def _with_level_and_swing(lags: list[str]) -> str:
+    """SQL adding the median of the three newest lags, and the range of all but the extreme ones."""
+
+    def ranked(names: list[str], place: int) -> str:
+        return f"CAST(sort_array(array({', '.join(names)}))[{place}] AS double)"
+
+    newest, skip = lags[:3], int(len(lags) > 3)
+    return (
+        f"SELECT *, {ranked(newest, len(newest) // 2)} AS level, "
+        f"{ranked(lags, len(lags) - 1 - skip)} - {ranked(lags, skip)} + {_LEAST_SWING} AS swing "
+        "FROM __THIS__"
+    )
+
+
+def _clipped_change(name: str) -> str:
+    return f"greatest(least({name} - level, {_CLIP_SWINGS} * swing), -{_CLIP_SWINGS} * swing)"
 
 
 def _pool(cells: Moments, constants: np.ndarray) -> Moments:

@@ -89,11 +89,14 @@ def score_orders(
     One pass fits all orders and a second scores them side by side. Orders with equal d and equal
     p + q predict alike, so each such family is scored once.
     """
+    fits = _fit_training(series, orders, holdout)
+    if series.is_empty:
+        return fits.selectExpr(*series.keys, "p", "d", "q", "status", "CAST(NULL AS double) AS mae")
+
     families = {f"family_{order.d}_{order.depth}": order for order in orders}
     is_member = {name: f"d = {o.d} AND p + d + q = {o.depth}" for name, o in families.items()}
     side_by_side = (
-        _fit_training(series, orders, holdout)
-        .withColumn("model", F.when(F.col("status") == OK, F.struct("constant", "weights")))
+        fits.withColumn("model", F.when(F.col("status") == OK, F.struct("constant", "weights")))
         .groupBy(*series.keys)
         .agg(
             F.collect_list(F.struct("p", "d", "q", "status")).alias("fits"),

@@ -62,6 +62,11 @@ class Series:
         """Whether the whole table is one series."""
         return self.keys == (ONLY_SERIES,)
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether this is a single series without rows; keyed series exist only by their rows."""
+        return self.is_single and not self.long.total
+
     @property
     def has_long(self) -> bool:
         """Whether any series is cut into blocks."""

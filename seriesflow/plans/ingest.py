@@ -1,5 +1,6 @@
 """The receiver job: land the feed, then validate and forecast whatever has arrived whole."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +23,17 @@ from seriesflow.streaming.landing import land_lines
 from seriesflow.streaming.runner import read_feed, read_json_lines
 from seriesflow.workspace import exists, is_finished
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class IngestResult:
-    """What an ingest run wrote: forecasts with their ``mae``, session summaries, the CSV folder."""
+    """What a run wrote: forecasts with their ``mae``, session summaries and the CSV folder."""
 
     forecasts: DataFrame
     summaries: DataFrame
     predictions: str
+    has_model: bool
 
 
 def run_ingest_forecast(
@@ -76,7 +80,10 @@ def run_ingest_forecast(
         predictions = write_forecast_csv(forecasts, output, keys=keys)
     else:
         predictions = write_forecast_csv(forecasts, output, folder_per=keys)
-    return IngestResult(forecasts, summaries, predictions)
+    has_model = not forecasts.isEmpty()
+    if not has_model:
+        log.error("Nothing was forecast: no session in %s has closed with enough records.", feed)
+    return IngestResult(forecasts, summaries, predictions, has_model)
 
 
 def _open_feed(

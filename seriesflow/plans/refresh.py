@@ -125,11 +125,17 @@ class History:
         return table.rows_of(table.add(revise(junctions, before, after), str(version)))
 
 
-def run_refresh(history: DataFrame, updates: DataFrame, state: str) -> DataFrame:
+def run_refresh(
+    history: DataFrame,
+    updates: DataFrame,
+    state: str,
+    order: Order = DEFAULT_ORDER,
+    horizon: int = DEFAULT_HORIZON,
+) -> DataFrame:
     """Merge a delivery into the history kept under ``state`` and return the current forecasts."""
     stored = History(history, state)
     stored.merge(updates)
-    return stored.refresh_forecasts()
+    return stored.refresh_forecasts(order, horizon)
 
 
 def upsert_forecast_runs(issued: DataFrame, folder: str) -> DataFrame:

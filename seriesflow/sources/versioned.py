@@ -71,6 +71,11 @@ class VersionedFolder:
                     break
         return live
 
+    def superseded(self) -> list[str]:
+        """The folders that the current table no longer reads, for a retention job to clear."""
+        oldest_live = min((version.number for version in self.live_versions()), default=0)
+        return [version.path for version in self._newest_first() if version.number < oldest_live]
+
     def _newest_first(self) -> list[Version]:
         matches = map(_VERSION_NAME.fullmatch, reversed(list_names(self.spark, self.path)))
         return [

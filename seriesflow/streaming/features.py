@@ -91,7 +91,7 @@ def _changes_to_sums(revision: Revision) -> DataFrame:
         .agg(
             F.sum("sign").alias("records"),
             *(
-                F.expr(f"coalesce(sum(sign * {exact[a]} * {exact[b]}), 0) AS {name}")
+                F.expr(f"sum(IF({POS} > 3, sign * {exact[a]} * {exact[b]}, 0)) AS {name}")
                 for name, (a, b) in _PRODUCTS.items()
             ),
             *(

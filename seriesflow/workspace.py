@@ -13,7 +13,7 @@ _scratch_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_in_scope",
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system of a location and its path object, for any storage Spark reads."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

@@ -1,6 +1,5 @@
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -43,21 +42,27 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in values:
+@pytest.fixture
+def configure(spark) -> Iterator[Callable[[dict], None]]:
+    """Set session options until the end of the test."""
+    before = {}
+
+    def apply(options: dict) -> None:
+        for key, value in options.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, str(value))
+
+    yield apply
+    for key, value in before.items():
+        if value is None:
             spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
-def tight_limits(spark) -> Iterator[None]:
-    with settings(spark, TIGHT_LIMITS):
-        yield
+def tight_limits(configure) -> None:
+    configure(TIGHT_LIMITS)
 
 
 @pytest.fixture(scope="session")

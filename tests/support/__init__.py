@@ -1 +1,5 @@
 """Test data, comparisons and brute-force versions of the models."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare", "tests.support.likelihood")

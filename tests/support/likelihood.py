@@ -19,8 +19,8 @@ def checked_forecast(
     z = np.diff(np.array(y, dtype=float), d) - mean
     (own, white_noise, *nearby), forecasts = kalman(z, models[:, :p], models[:, p:], steps)
 
-    assert root_radius(ar) < 1 and root_radius(-point[p:]) <= 1 + 1e-6, point
-    assert loglik == pytest.approx(own, rel=1e-5, abs=1e-5), (point, loglik, own)
-    assert own >= white_noise - 1e-9, (point, own, white_noise)
-    assert own >= max(nearby, default=own) - 0.05, (point, own, nearby)
+    assert root_radius(ar) < 1 and root_radius(-point[p:]) <= 1 + 1e-6
+    assert loglik == pytest.approx(own, rel=1e-5, abs=1e-5)
+    assert own >= white_noise - 1e-9
+    assert own >= max(nearby, default=own) - 0.05
     return list(y[-1] + np.cumsum(forecasts[0]) if d else mean + forecasts[0])

@@ -7,6 +7,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from seriesflow.queries.inputs_sql import JUNCTION_SERIES, NETWORK_SERIES
 from seriesflow.schemas import TABLE_SCHEMAS
@@ -20,15 +22,30 @@ ARROW_TYPES = {
 }
 
 
+def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
+    fields = [field.split() for field in schema.split(",")]
+    return pa.table(
+        {
+            name: pa.array([row[index] for row in rows], ARROW_TYPES[kind])
+            for index, (name, kind) in enumerate(fields)
+        }
+    )
+
+
+def frame_of(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
+def text_lines(folder: Path | str) -> list[str]:
+    """The lines of the files that Spark wrote to a folder, in name order."""
+    parts = sorted(Path(folder).glob("part-*"))
+    return [line for part in parts for line in part.read_text().splitlines()]
+
+
 def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
     """Write tuples as one Parquet file with the schema of ``table``."""
-    fields = [field.split() for field in TABLE_SCHEMAS[table].split(",")]
-    columns = {
-        name: pa.array([row[index] for row in rows], ARROW_TYPES[kind])
-        for index, (name, kind) in enumerate(fields)
-    }
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(columns), path)
+    pq.write_table(arrow_table(rows, TABLE_SCHEMAS[table]), path)
 
 
 def write_tables(folder: Path, **rows: list[tuple]) -> "Tables":
@@ -50,6 +67,10 @@ class Tables:
     def arrow(self, sql: str) -> pa.Table:
         return self._connection.sql(sql).to_arrow_table()
 
+    def frame(self, spark: SparkSession, sql: str) -> DataFrame:
+        table = self.arrow(sql)
+        return spark.createDataFrame(table, from_arrow_schema(table.schema, True))
+
     def rows(self, sql: str) -> list[dict]:
         return self.arrow(sql).to_pylist()
 
