@@ -57,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
 
     state = "folder that remembers earlier runs"
     ingest = command("ingest", _ingest, feed="folder of the feed", state=state, output=output)
+    ingest.add_argument("--json-files", action="store_true", help="the feed is a replay's folder")
     ingest.add_argument("--files-per-batch", type=int, help="default: all that are there")
     ingest.add_argument("--seconds-per-batch", type=float, help="default: no pause")
 
@@ -111,6 +112,7 @@ def _ingest(options: argparse.Namespace) -> int | None:
         options.feed,
         options.state,
         options.output,
+        json_files=options.json_files,
         by_junction=options.by_junction,
         order=Order(*options.order),
         horizon=options.horizon,

@@ -27,6 +27,7 @@ from seriesflow.operators.series import Series
 OK = "ok"
 INSUFFICIENT_ROWS = "insufficient_rows"
 SINGULAR = "singular"
+STATUSES = (OK, INSUFFICIENT_ROWS, SINGULAR)
 
 # A first-stage coefficient this small, relative to its rounding error's growth, is zero.
 _ZERO_COEFFICIENT = 1e-13
@@ -104,15 +105,13 @@ def solved(models: DataFrame) -> DataFrame:
     return models.where(F.col("status") == OK)
 
 
-def prediction_term(series: Series, depth: int, back: int = 0, model: str = "") -> str:
+def prediction_term(series: Series, depth: int, back: int = 0) -> str:
     """SQL for a model's prediction of the value ``back`` positions before the row.
 
-    It reads lag columns and the ``constant`` and ``weights`` of an attached model, which are
-    fields of the struct column ``model`` if one is named.
+    It reads lag columns and the ``constant`` and ``weights`` of an attached model.
     """
-    prefix = f"{model}." if model else ""
-    terms = [f"{prefix}weights[{i}] * {series.lagged(back + i + 1)}" for i in range(depth)]
-    return f"({' + '.join([f'{prefix}constant', *terms])})"
+    terms = (f"weights[{i}] * {series.lagged(back + i + 1)}" for i in range(depth))
+    return f"({' + '.join(['constant', *terms])})"
 
 
 def in_sample_residuals(series: Series, order: Order) -> DataFrame:

@@ -1,9 +1,10 @@
 """Checks that guide the choice of an order and show what a fitted model misses."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.models.arima import DEFAULT_ORDER, Order, in_sample_residuals
+from seriesflow.models.lag_basis import basis_terms
 from seriesflow.models.least_squares import moment_aggregates, solve_regressions
 from seriesflow.operators.differencing import difference_term
 from seriesflow.operators.numbering import LENGTH, POS
@@ -26,20 +27,19 @@ def autocorrelations(series: Series, max_lag: int = 24) -> DataFrame:
     """
     value = f"CAST({series.lagged(0)} AS double)"
     rise = f"sum(IF({POS} = {LENGTH}, {value}, 0) - IF({POS} = 1, {value}, 0))"
-    means = (
-        series.rows()
-        .groupBy(*series.keys)
-        .agg(F.expr(f"avg({value}) AS mean_0"), F.expr(f"try_divide({rise}, count(1) - 1) AS mean_1"))
+    rows = series.rows(max_lag + 1)
+    means = rows.groupBy(*series.keys).agg(
+        F.expr(f"avg({value}) AS mean_0"), F.expr(f"try_divide({rise}, count(1) - 1) AS mean_1")
     )
 
-    def lag_products(d: int) -> str:
+    def lag_products(d: int) -> Column:
         centred = [f"({difference_term(series, d, k)} - mean_{d})" for k in range(max_lag + 1)]
-        return f"array({', '.join(f'sum({centred[0]} * {lagged})' for lagged in centred)})"
+        return F.array(*(F.expr(f"sum({centred[0]} * {lagged})") for lagged in centred))
 
     return (
-        series.attach(series.rows(max_lag + 1), means)
+        series.attach(rows, means)
         .groupBy(*series.keys)
-        .agg(F.count("*").alias("n"), F.expr(f"array({lag_products(0)}, {lag_products(1)}) AS by_d"))
+        .agg(F.count("*").alias("n"), F.array(lag_products(0), lag_products(1)).alias("by_d"))
         .select(*series.keys, "n", F.posexplode("by_d").alias("d", "products"))
         .withColumn("lag", F.expr(f"explode(sequence(1, {max_lag}))"))
         .where("lag < n - d")
@@ -52,17 +52,9 @@ def dickey_fuller(series: Series) -> DataFrame:
 
     Both are null where the test regression is too short, not unique or a perfect fit.
     """
-    terms = {
-        "level": "CAST(lag_1 AS double)",
-        "last_step": difference_term(series, 1, back=1),
-        "step": difference_term(series, 1),
-    }
-    moments = (
-        series.rows(2)
-        .select(*series.keys, *(F.expr(f"IF({POS} > 2, {t}, NULL) AS {n}") for n, t in terms.items()))
-        .groupBy(*series.keys)
-        .agg(*moment_aggregates(list(terms)))
-    )
+    previous_value, step, previous_step = basis_terms(series, 2)
+    terms = [f"IF({POS} > 2, {term}, NULL)" for term in (previous_value, previous_step, step)]
+    moments = series.rows(2).groupBy(*series.keys).agg(*moment_aggregates(terms))
     statistic = F.expr(
         f"CASE WHEN fit_rows > 3 AND residual_squares >= {PERFECT_FIT} * fit_rows "
         "THEN slopes[0] / sqrt(slope_variance[0] * residual_squares / (fit_rows - 3)) END"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from seriesflow.models.arima import Order, solved
 from seriesflow.models.likelihood import fit_by_likelihood
-from seriesflow.models.validation import refit
+from seriesflow.models.search import refit
 from seriesflow.operators.series import Series
 
 LEAST_SQUARES = "least-squares"

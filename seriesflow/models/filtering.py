@@ -7,48 +7,35 @@ starting values added later. That is what lets the blocks of one series run in p
 
 import numpy as np
 
+# Coefficients this small no longer change a double that they are added to.
+_NEGLIGIBLE = 1e-18
 
-def invert_moving_average(inputs: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """Solve ``out[t] = inputs[t] - ma . (out[t-1], out[t-2], ...)`` from a zero start.
 
-    ``inputs`` is (models, columns, time) and ``ma`` is (models, q). Each pass doubles the distance
-    at which terms still depend on each other (cyclic reduction), so a few whole-array operations
-    replace the loop over time.
+def invert_moving_average(
+    inputs: np.ndarray, ma: np.ndarray, preceding: np.ndarray | None = None
+) -> np.ndarray:
+    """Solve ``out[t] = inputs[t] - ma . (out[t-1], out[t-2], ...)`` for each row of ``ma``.
+
+    ``preceding`` holds the outputs before the first, newest first; by default they are 0. Each
+    pass doubles the distance at which terms still depend on each other (cyclic reduction), so a
+    few whole-array operations replace the loop over time.
     """
-    out = np.array(inputs, dtype=float)
-    order, length = ma.shape[1], out.shape[-1]
-    polynomial = np.column_stack([np.ones(len(ma)), ma])
-    signs = (-1.0) ** np.arange(order + 1)
-    stride = 1
-    while stride < length and np.abs(polynomial[:, 1:]).max(initial=0) > 1e-18:
-        mirrored = polynomial * signs
-        terms = [
-            mirrored[:, k, None, None] * out[..., : -k * stride] for k in range(1, order + 1)
-        ]
+    (models, order), length = ma.shape, len(inputs)
+    out = np.tile(inputs.astype(float), (models, 1))
+    if preceding is not None:
+        for at in range(min(order, length)):
+            out[:, at] -= ma[:, at:] @ preceding[: order - at]
+
+    polynomial, stride = np.column_stack([np.ones(models), ma]), 1
+    while stride < length and polynomial[:, 1:].any():
+        mirrored = polynomial * (-1.0) ** np.arange(order + 1)
+        terms = [mirrored[:, k, None] * out[:, : -k * stride] for k in range(1, order + 1)]
         for k, term in enumerate(terms, start=1):
-            out[..., k * stride :] += term
-        squared = np.zeros((len(ma), 2 * order + 1))
+            out[:, k * stride :] += term
+        # A polynomial times its mirror image has only even powers.
+        product = np.zeros((models, 2 * order + 1))
         for k in range(order + 1):
-            squared[:, k : k + order + 1] += polynomial[:, k, None] * mirrored
-        polynomial, stride = squared[:, ::2], 2 * stride
-        polynomial[np.abs(polynomial) < 1e-30] = 0
+            product[:, k : k + order + 1] += polynomial[:, k, None] * mirrored
+        polynomial, stride = product[:, ::2], 2 * stride
+        polynomial[np.abs(polynomial) < _NEGLIGIBLE] = 0
     return out
-
-
-def open_start_paths(inputs: np.ndarray, ma: np.ndarray, memory: int) -> np.ndarray:
-    """Filter a block whose ``memory`` preceding outputs are unknown.
-
-    ``inputs`` is (columns, time). The result is (models, columns + memory, memory + time): the
-    path of each input from a zero start, then the path that a 1 in each preceding output, newest
-    first, would add. Every path begins with those preceding positions.
-    """
-    columns, length = inputs.shape
-    driven = np.zeros((len(ma), columns + ma.shape[1], length))
-    driven[:, :columns] = inputs
-    for back in range(ma.shape[1]):
-        reach = ma[:, back : back + length]
-        driven[:, columns + back, : reach.shape[1]] = -reach
-    paths = np.zeros((len(ma), columns + memory, memory + length))
-    paths[:, : driven.shape[1], memory:] = invert_moving_average(driven, ma)
-    paths[:, columns:, :memory] = np.eye(memory)[::-1]
-    return paths

@@ -7,13 +7,13 @@ whole series' summary, the best autoregressive coefficients, mean and variance f
 touching the values again, so only the moving-average part has to be searched (Ljung and Box, 1979).
 """
 
-from functools import reduce
+from functools import cache, reduce
 from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 
-from seriesflow.models.filtering import open_start_paths
+from seriesflow.models.filtering import invert_moving_average
 
 # Values are summarised this many at a time, which keeps the work within the processor's cache.
 CHUNK_ROWS = 4096
@@ -89,15 +89,23 @@ def summarize(values: np.ndarray, ma: np.ndarray, structure: Structure) -> Summa
     """Summarise consecutive values for each row of moving-average coefficients."""
     memory = structure.p + structure.q
 
+    @cache
+    def shared_paths(length: int) -> np.ndarray:
+        """The paths that do not depend on the values. Each begins ``memory`` positions early."""
+        paths = np.zeros((len(ma), structure.width, memory + length))
+        paths[:, structure.inputs :, :memory] = np.eye(memory)[::-1]
+        for path, preceding in enumerate(np.eye(structure.q), start=structure.inputs):
+            paths[:, path, memory:] = invert_moving_average(np.zeros(length), ma, preceding)
+        if structure.has_mean:
+            paths[:, 1, memory:] = invert_moving_average(np.ones(length), ma)
+        return paths
+
     def of_chunk(chunk: np.ndarray) -> Summary:
-        inputs = np.stack([chunk, np.ones_like(chunk)][: structure.inputs])
-        paths = open_start_paths(inputs, ma, memory)
-        lagged = np.hstack(
-            [paths[..., memory - k : memory - k + len(chunk)] for k in range(structure.p + 1)]
-        )
+        paths = shared_paths(len(chunk))
+        paths[:, 0, memory:] = invert_moving_average(chunk, ma)
         handover = np.tile(np.eye(structure.width), (len(ma), 1, 1))
         handover[:, structure.inputs :] = paths[..., ::-1][..., :memory].swapaxes(1, 2)
-        return Summary(lagged @ lagged.swapaxes(1, 2), handover)
+        return Summary(_lag_products(paths, memory, structure.p), handover)
 
     starts = range(0, len(values), CHUNK_ROWS)
     return reduce(Summary.then, (of_chunk(values[at : at + CHUNK_ROWS]) for at in starts))
@@ -157,6 +165,28 @@ def exact_profile(
     )
 
 
+def _lag_products(paths: np.ndarray, start: int, lags: int) -> np.ndarray:
+    """Sums from ``start`` on of the products of every path at every lag with every other.
+
+    Moving both lags back by one only trades the last term of a sum for an earlier one.
+    """
+    end = paths.shape[-1]
+
+    def total(k: int, m: int, first: int, last: int) -> np.ndarray:
+        return paths[..., first - k : last - k] @ paths[..., first - m : last - m].swapaxes(1, 2)
+
+    sums = {}
+    for k, m in product(range(lags + 1), repeat=2):
+        if m < k:
+            sums[k, m] = sums[m, k].swapaxes(1, 2)
+        elif k == 0:
+            sums[k, m] = total(k, m, start, end)
+        else:
+            traded = total(k, m, start, start + 1) - total(k, m, end, end + 1)
+            sums[k, m] = sums[k - 1, m - 1] + traded
+    return np.block([[sums[k, m] for m in range(lags + 1)] for k in range(lags + 1)])
+
+
 def _start_precision(structure: Structure) -> np.ndarray:
     """The inverse covariance of the values before the series, per pair of polynomial terms.
 

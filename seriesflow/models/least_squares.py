@@ -30,7 +30,8 @@ def moment_aggregates(columns: Sequence[str]) -> list[Column]:
     """
     sums = ", ".join(f"sum({name})" for name in columns)
     products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(columns, 2))
-    terms = [f"count({columns[0]})", f"array({sums})", f"array({products})", f"var_pop({columns[0]})"]
+    first = columns[0]
+    terms = [f"count({first})", f"array({sums})", f"array({products})", f"var_pop({first})"]
     return [F.expr(f"{term} AS {name}") for term, name in zip(terms, MOMENT_COLUMNS)]
 
 
@@ -77,7 +78,7 @@ class Moments(NamedTuple):
     def regress(self, target: np.ndarray, features: np.ndarray, intercept: bool) -> Regression:
         """Regress one linear combination of the columns on others, each given by its weights."""
         mean = self.sums / np.maximum(self.count, 1)[:, None]
-        gram = self.scatter if intercept else self.scatter + self.count[:, None, None] * _outer(mean)
+        gram = self.scatter + (0 if intercept else self.count[:, None, None] * _outer(mean))
         gram = np.where(np.isfinite(gram).all(axis=(1, 2), keepdims=True), gram, 0.0)
 
         # A feature is scaled by the size of its ingredients, not by its own. One that cancels to

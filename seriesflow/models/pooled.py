@@ -21,6 +21,9 @@ CALENDAR_LEVELS = {"hour": range(1, 24), "dayofweek": range(2, 8)}
 
 _INDICATORS = [(part, level) for part, levels in CALENDAR_LEVELS.items() for level in levels]
 
+# The length of each calendar cycle, and how many sine waves describe it in the next-value model.
+_CYCLES = {"hour": (24, 4), "dayofweek": (7, 1), "month": (12, 1)}
+
 # A value counts as at most this many swings away from the recent level. The least swing keeps a
 # stuck detector from getting all the weight.
 _CLIP_SWINGS = 3
@@ -77,10 +80,12 @@ def train_next_value_model(train: DataFrame, value: str, lags: int = DEFAULT_LAG
     predictions. With nothing to learn from, the model predicts the level.
     """
     names = lag_names(lags)
-    months = [("month", month) for month in range(2, 13)]
-    terms = {
-        **{f"{name}_change": _clipped_change(name) for name in names},
-        **{f"{part}_{at}": f"IF({part} = {at}, swing, 0D)" for part, at in _INDICATORS + months},
+    terms = {f"{name}_change": _clipped_change(name) for name in names}
+    terms |= {
+        f"{part}_{wave}_{k}": f"swing * {wave}(2 * pi() * {k} * {part} / {period})"
+        for part, (period, harmonics) in _CYCLES.items()
+        for k in range(1, harmonics + 1)
+        for wave in ("sin", "cos")
     }
     columns = ", ".join(f"{term} AS {name}" for name, term in terms.items())
     prepare = [

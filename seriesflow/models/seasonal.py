@@ -1,6 +1,8 @@
 """Forecasts that keep the daily cycle: an autoregression on the change since the day before."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesflow.functions.clock import HOURS_PER_DAY, hour_from_number
@@ -12,40 +14,27 @@ from seriesflow.operators.grid import hourly_means
 def forecast_next_season(
     records: DataFrame, lags: int = 2, season: int = HOURS_PER_DAY
 ) -> DataFrame:
-    """``(junction, step, date_time, forecast)`` for the ``season`` hours after each junction's last.
+    """``(junction, step, date_time, forecast)`` for the ``season`` hours after a junction's last.
 
     Lags go by the clock, not by position, so an outage does not shift the cycle. A forecast is
     null where the hour one season earlier has no count. The windows run over hourly means, whose
     number per junction is bounded by the calendar.
     """
-    in_time = Window.partitionBy("junction").orderBy("hour")
-
-    def earlier(name: str, hours: int):
-        return F.max(name).over(in_time.rangeBetween(-hours, -hours))
+    previous = {f"change_{hours}": _earlier("change", hours) for hours in range(1, lags + 1)}
+    changes = (
+        hourly_means(records)
+        .withColumn("change", F.col("vehicles") - _earlier("vehicles", season))
+        .withColumns(previous)
+        .withColumn("age", F.max("hour").over(Window.partitionBy("junction")) - F.col("hour"))
+    )
 
-    previous = {f"change_{k}": earlier("change", k) for k in range(1, lags + 1)}
     terms = [*previous, "change"]
     has_all = " AND ".join(f"{name} IS NOT NULL" for name in terms)
-    recent = ", ".join(f"max(IF(age = {back}, change, NULL))" for back in range(lags))
-    last_hour = F.max("hour").over(in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    moments = (
-        hourly_means(records)
-        .withColumns(
-            {
-                "change": F.col("vehicles") - earlier("vehicles", season),
-                "age": last_hour - F.col("hour"),
-            }
-        )
-        .withColumns(previous)
-        .groupBy("junction")
-        .agg(
-            F.max("hour").alias("last_hour"),
-            F.expr(f"array({recent}) AS recent"),
-            F.array(
-                *(F.expr(f"max(IF(age = {age}, vehicles, NULL))") for age in reversed(range(season)))
-            ).alias("last_season"),
-            *moment_aggregates([f"IF({has_all}, {name}, NULL)" for name in terms]),
-        )
+    moments = changes.groupBy("junction").agg(
+        F.max("hour").alias("last_hour"),
+        _at_ages("change", range(lags)).alias("recent"),
+        _at_ages("vehicles", reversed(range(season))).alias("last_season"),
+        *moment_aggregates([f"IF({has_all}, {name}, NULL)" for name in terms]),
     )
     models = (
         solve_regressions(moments, intercept=False)
@@ -58,3 +47,14 @@ def forecast_next_season(
         hour_from_number(F.expr("last_hour + step")).alias("date_time"),
         F.expr("last_season[step - 1] + forecast AS forecast"),
     )
+
+
+def _earlier(name: str, hours: int) -> Column:
+    """The column exactly so many hours earlier at the same junction, or null."""
+    that_hour = Window.partitionBy("junction").orderBy("hour").rangeBetween(-hours, -hours)
+    return F.max(name).over(that_hour)
+
+
+def _at_ages(name: str, ages: Iterable[int]) -> Column:
+    """An aggregate of the column's values so many hours before the junction's last."""
+    return F.array(*(F.expr(f"max(IF(age = {age}, {name}, NULL))") for age in ages))

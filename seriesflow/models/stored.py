@@ -1,6 +1,6 @@
 """Using ARIMA models that were fitted elsewhere and stored as coefficients."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.functions.numbers import coefficient_array, is_finite
 from seriesflow.models.arrays import to_matrix
-from seriesflow.models.filtering import open_start_paths
+from seriesflow.models.filtering import invert_moving_average
 from seriesflow.models.forecast import DEFAULT_HORIZON, hourly_forecast, recursion_path
 from seriesflow.operators.differencing import difference_term
 from seriesflow.operators.numbering import POS
@@ -191,20 +191,13 @@ def _chain_blocks(reports: pd.DataFrame) -> pd.DataFrame:
     return reports.drop(columns=["ma", "size", "own"]).assign(entering=entering)
 
 
-def _block_shocks(
-    batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]],
-) -> Iterator[pd.Series]:
-    for batch in batches:
-        yield pd.Series(
-            [
-                np.append(1.0, entering) @ open_start_paths(surprise[None], ma[None], 2)[0, :, 2:]
-                for surprise, ma, entering in zip(*batch)
-            ]
-        )
+def _block_shocks(surprises: pd.Series, ma: pd.Series, entering: pd.Series) -> pd.Series:
+    blocks = zip(surprises, ma, entering)
+    return pd.Series([invert_moving_average(x, row[None], start)[0] for x, row, start in blocks])
 
 
 def _root_radius(coefficients: pa.Array) -> pa.Array:
-    """Largest modulus among the roots of x^n - c1 x^(n-1) - ... - cn; null unless all are finite."""
+    """Largest modulus of a root of x^n - c1 x^(n-1) - ... - cn; null unless every c is finite."""
     first_row = to_matrix(coefficients)
     size, degree = first_row.shape
     finite = np.isfinite(first_row).all(axis=1)

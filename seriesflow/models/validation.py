@@ -1,15 +1,13 @@
-"""Scoring ARIMA orders on held-out values, and choosing among them."""
+"""Testing an ARIMA order on values that its fit has not seen."""
 
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.models.arima import (
     DEFAULT_ORDER,
-    OK,
-    SEARCH_ORDERS,
     Order,
     design_matrix,
     feature_names,
@@ -24,12 +22,15 @@ from seriesflow.operators.features import Holdout
 from seriesflow.operators.numbering import LENGTH, POS
 from seriesflow.operators.series import Series
 
-# Orders whose errors differ by no more than this are tied, and the smallest (p, d, q) wins.
-TIE_MARGIN = 1e-4
-
 STANDARD_HOLDOUT = Holdout()
 
 
+def fit_training(series: Series, orders: Sequence[Order], holdout: Holdout) -> DataFrame:
+    """:func:`fit_arima` on each series' training values."""
+    first, last = holdout.first_train_pos, holdout.last_train_pos
+    return fit_arima(series, orders, first_pos=first, last_pos=last)
+
+
 def predict_held_out(
     series: Series, order: Order = DEFAULT_ORDER, holdout: Holdout = STANDARD_HOLDOUT
 ) -> DataFrame:
@@ -39,8 +40,8 @@ def predict_held_out(
     the predicted differences from the end of training, so its errors accumulate. Series without a
     unique fit give no rows.
     """
-    models = solved(_fit_training(series, [order], holdout))
-    held_out = series.rows(lags_needed([order])).where(F.col(POS) > holdout.last_train_pos)
+    models = solved(fit_training(series, [order], holdout))
+    held_out = series.rows_after(holdout.last_train_pos, lags_needed([order]))
     rows = series.attach(held_out, models.select(*series.keys, "constant", "weights"))
     miss = F.expr(f"{prediction_term(series, order.depth)} - {series.lagged(0)}")
     return _with_levels(series, rows, miss, order.d).drop("constant", "weights")
@@ -78,83 +79,6 @@ def held_out_errors(
     )
 
 
-def score_orders(
-    series: Series,
-    orders: Sequence[Order] = SEARCH_ORDERS,
-    holdout: Holdout = STANDARD_HOLDOUT,
-    one_step: bool = False,
-) -> DataFrame:
-    """``(keys, p, d, q, status, mae)`` for every series and order; failed fits have a null error.
-
-    One pass fits all orders and a second scores them side by side. Orders with equal d and equal
-    p + q predict alike, so each such family is scored once.
-    """
-    fits = _fit_training(series, orders, holdout)
-    if series.is_empty:
-        return fits.selectExpr(*series.keys, "p", "d", "q", "status", "CAST(NULL AS double) AS mae")
-
-    families = {f"family_{order.d}_{order.depth}": order for order in orders}
-    is_member = {name: f"d = {o.d} AND p + d + q = {o.depth}" for name, o in families.items()}
-    side_by_side = (
-        fits.withColumn("model", F.when(F.col("status") == OK, F.struct("constant", "weights")))
-        .groupBy(*series.keys)
-        .agg(
-            F.collect_list(F.struct("p", "d", "q", "status")).alias("fits"),
-            *(F.expr(f"first(IF({is_member[n]}, model, NULL), true) AS {n}") for n in families),
-        )
-    )
-
-    # A series' last row carries its list of fits, also where there is nothing to validate on.
-    held_out, is_last = F.col(POS) > holdout.last_train_pos, F.col(POS) == F.col(LENGTH)
-    rows = series.attach(series.rows(lags_needed(orders)).where(held_out | is_last), side_by_side)
-    misses = {
-        name: F.expr(f"{prediction_term(series, order.depth, model=name)} - {series.lagged(0)}")
-        for name, order in families.items()
-    }
-    errors = rows.select(
-        *series.block_keys,
-        POS,
-        F.when(is_last, F.col("fits")).alias("fits"),
-        *(F.when(held_out, miss).alias(name) for name, miss in misses.items()),
-    )
-    if not one_step:
-        errors = _accumulate(series, errors, {name: order.d for name, order in families.items()})
-
-    own_family = " ".join(f"WHEN {is_member[name]} THEN {name}" for name in families)
-    return (
-        errors.groupBy(*series.keys)
-        .agg(
-            F.first("fits", ignorenulls=True).alias("fits"),
-            *(F.avg(F.abs(name)).alias(name) for name in families),
-        )
-        .select(*series.keys, *families, F.inline("fits"))
-        .withColumn("mae", F.expr(f"CASE WHEN status != '{OK}' THEN NULL {own_family} END"))
-        .drop(*families)
-    )
-
-
-def mark_best(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``best``, true for each series' smallest order among those tied for the lowest error."""
-    orders_of_series = Window.partitionBy(*keys)
-    tied = F.col("mae") <= F.min("mae").over(orders_of_series) + TIE_MARGIN
-    place = F.count_if("best").over(orders_of_series.orderBy("p", "d", "q"))
-    return scores.withColumn("best", tied.eqNullSafe(True)).withColumn(
-        "best", F.col("best") & (place == 1)
-    )
-
-
-def best_orders(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``(keys, p, d, q, mae)`` of the winning order of each series that has a solvable one."""
-    return mark_best(scores, keys).where("best").select(*keys, "p", "d", "q", "mae")
-
-
-def refit(
-    series: Series, chosen: DataFrame, orders: Sequence[Order] = SEARCH_ORDERS, drift: bool = True
-) -> DataFrame:
-    """Fit each series' chosen order, one of ``orders``, to all of its values."""
-    return fit_arima(series, orders, drift).join(chosen, [*series.keys, "p", "d", "q"])
-
-
 def backtest(
     series: Series, folds: int, order: Order = DEFAULT_ORDER, horizon: int = DEFAULT_HORIZON
 ) -> DataFrame:
@@ -174,7 +98,7 @@ def backtest(
         F.expr("recent[0] AS naive"),
         "forecast",
     )
-    actual = series.rows().where(f"{POS} > {LENGTH} - {folds * horizon}")
+    actual = series.rows_after(F.col(LENGTH) - folds * horizon, lags_needed([order]))
     return (
         forecasts.join(actual.select(*keys, POS, series.value), [*keys, POS])
         .groupBy(*keys, "fold", "train_rows")
@@ -185,21 +109,7 @@ def backtest(
     )
 
 
-def _fit_training(series: Series, orders: Sequence[Order], holdout: Holdout) -> DataFrame:
-    return fit_arima(
-        series, orders, first_pos=holdout.first_train_pos, last_pos=holdout.last_train_pos
-    )
-
-
-def _with_levels(series: Series, rows: DataFrame, miss: Column, d: int) -> DataFrame:
-    """Add ``one_step`` and ``prediction``, given by how much each predicted difference is off."""
-    value = F.col(series.value)
-    rows = rows.withColumn("_miss", miss).withColumn("one_step", value + F.col("_miss"))
-    rows = _accumulate(series, rows, {"_miss": d})
-    return rows.withColumn("prediction", value + F.col("_miss")).drop("_miss")
-
-
-def _accumulate(series: Series, rows: DataFrame, times: dict[str, int]) -> DataFrame:
+def accumulate_errors(series: Series, rows: DataFrame, times: dict[str, int]) -> DataFrame:
     """Turn columns of one-step errors into errors of the level, by a running sum per difference.
 
     True differences add up to the true level, so what predicted differences add up to misses it by
@@ -208,3 +118,11 @@ def _accumulate(series: Series, rows: DataFrame, times: dict[str, int]) -> DataF
     for stage in range(max(times.values())):
         rows = series.running(rows, {name: name for name, d in times.items() if d > stage})
     return rows
+
+
+def _with_levels(series: Series, rows: DataFrame, miss: Column, d: int) -> DataFrame:
+    """Add ``one_step`` and ``prediction``, given by how much each predicted difference is off."""
+    value = F.col(series.value)
+    rows = rows.withColumn("_miss", miss).withColumn("one_step", value + F.col("_miss"))
+    rows = accumulate_errors(series, rows, {"_miss": d})
+    return rows.withColumn("prediction", value + F.col("_miss")).drop("_miss")

@@ -1,5 +1,6 @@
 """Differencing a series and undoing it."""
 
+from collections.abc import Sequence
 from math import comb
 
 from pyspark.sql import DataFrame
@@ -36,33 +37,30 @@ def difference(series: Series, times: int) -> DataFrame:
     return rows.select(*series.columns, POS, *map(F.expr, terms))
 
 
-def differences_and_anchors(
-    differenced: DataFrame, keys: list[str], value: str, times: int
-) -> tuple[DataFrame, DataFrame]:
-    """Split the result of :func:`difference` into the two tables that :func:`integrate` needs.
+def differences_and_anchors(series: Series, times: int) -> DataFrame:
+    """The least that :func:`integrate` needs to rebuild the series.
 
-    They are the highest differences and, per series, the value and each lower difference at the
-    last position that has no highest difference yet.
+    That is ``diff_<times>`` from position ``times + 1`` on. The row before those holds the anchors
+    instead: the value as ``anchor_0`` and each lower difference as ``anchor_1`` and so on.
     """
-    highest = differenced.where(F.col(POS) > times).select(*keys, POS, f"diff_{times}")
-    anchors = differenced.where(F.col(POS) == times).select(
-        *keys,
-        F.col(value).alias("anchor_0"),
-        *(F.col(f"diff_{level}").alias(f"anchor_{level}") for level in range(1, times)),
-    )
-    return highest, anchors
+    is_anchor = F.col(POS) == times
+    sources = [series.value, *(f"diff_{level}" for level in range(1, times))]
+    anchors = {f"anchor_{k}": F.when(is_anchor, F.col(name)) for k, name in enumerate(sources)}
+    rows = difference(series, times).where(F.col(POS) >= times).withColumns(anchors)
+    return rows.select(*series.keys, POS, f"diff_{times}", *anchors)
 
 
-def integrate(differences: DataFrame, anchors: DataFrame, keys: list[str], times: int) -> DataFrame:
-    """Rebuild the lower differences and the ``level`` of each series from its highest differences.
+def integrate(differences: DataFrame, keys: Sequence[str], times: int) -> DataFrame:
+    """Rebuild the lower differences and the ``level`` from :func:`differences_and_anchors`.
 
-    Each stage is a running sum on top of that stage's own anchor.
+    Each stage is a running sum that starts with that stage's own anchor.
     """
+    anchors = [f"anchor_{level}" for level in range(times)]
     placed = differences.withColumnRenamed(POS, "_place")
-    series = order_series(placed, keys, ["_place"], f"diff_{times}")
-    rows = series.attach(series.rows(), anchors)
+    series = order_series(placed, keys, ["_place"], f"diff_{times}", keep=anchors)
+    rows = series.rows()
     for level in reversed(range(times)):
         name = f"diff_{level}" if level else "level"
-        rows = series.running(rows, {name: f"diff_{level + 1}"})
-        rows = rows.withColumn(name, F.expr(f"{name} + anchor_{level}")).drop(f"anchor_{level}")
-    return rows.drop(POS, LENGTH, BLOCK).withColumnRenamed("_place", POS)
+        rows = series.running(rows, {name: f"coalesce(anchor_{level}, diff_{level + 1})"})
+    restored = rows.where(F.col("_place") > times).drop(POS, LENGTH, BLOCK, *anchors)
+    return restored.withColumnRenamed("_place", POS)

@@ -58,7 +58,7 @@ class Holdout:
 
     @property
     def last_train_pos(self) -> Column:
-        """Position of the last training value, in integer arithmetic so that no cut is off by one."""
+        """Position of the last training value; integer arithmetic keeps the cut exact."""
         share = Fraction(self.train_ratio).limit_denominator(10**6)
         remaining = f"greatest({LENGTH} - {self.warm_up}, 0)"
         return F.expr(f"{self.warm_up} + ({remaining} * {share.numerator}) div {share.denominator}")

@@ -6,7 +6,7 @@ however many rows the key had.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesflow.functions.clock import hour_from_number, hour_number
@@ -61,8 +61,8 @@ def fill_with_zeros(
     keys: Sequence[str],
     period: str,
     value: str,
-    first: Column | None = None,
-    last: Column | None = None,
+    first: int | None = None,
+    last: int | None = None,
 ) -> DataFrame:
     """Give each key a row for every integer ``period``, with a ``value`` of 0 where it had none.
 
@@ -71,8 +71,8 @@ def fill_with_zeros(
     """
     in_time = Window.partitionBy(*keys).orderBy(period)
     own = F.col(period)
-    start = own if first is None else F.when(F.row_number().over(in_time) == 1, first).otherwise(own)
-    end = F.coalesce(F.lead(own).over(in_time) - 1, own if last is None else last)
+    start = F.coalesce(F.when(F.row_number().over(in_time) == 1, first), own)
+    end = F.coalesce(F.lead(own).over(in_time) - 1, F.lit(last), own)
     spans = totals.withColumns({"_start": start, "_end": end})
     return explode_range(spans, "_period", F.col("_start"), F.col("_end")).select(
         *keys,

@@ -30,11 +30,11 @@ def newest_run(issued: DataFrame) -> DataFrame:
 
 
 def newest_per_time(forecasts: DataFrame) -> DataFrame:
-    """Per junction and time, the latest forecast and the union of the rows' ``runs``."""
+    """Per junction and time, the latest of :func:`usable_forecasts` and their number."""
     return forecasts.groupBy("junction", "date_time").agg(
         F.max_by("forecast", "issued_at").alias("forecast"),
         F.max("issued_at").alias("issued_at"),
-        F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"),
+        F.count("*").alias("versions"),
     )
 
 
@@ -60,11 +60,12 @@ def forecast_errors(issued: DataFrame, records: DataFrame) -> DataFrame:
     The actual is the junction's mean count in that clock hour, or null. Forecasts cover days and
     the history years, so the history is read only for the hours that were forecast.
     """
-    hour = hour_number(F.col("date_time"))
+    time = F.col("date_time")
+    hour = hour_number(time)
     first, last = issued.agg(F.min(hour), F.max(hour) + 1).first()
     start, end = (hour_from_number(F.lit(number).cast("bigint")) for number in (first, last))
-    actuals = hourly_means(records.where((F.col("date_time") >= start) & (F.col("date_time") < end)))
-    lead = seconds_between(F.col("issued_at"), F.col("date_time")) / SECONDS_PER_HOUR
+    actuals = hourly_means(records.where((time >= start) & (time < end)))
+    lead = seconds_between(F.col("issued_at"), time) / SECONDS_PER_HOUR
     return (
         usable_forecasts(issued)
         .withColumn("hour", hour)
@@ -121,7 +122,7 @@ def worst_junctions(errors: DataFrame, places: int) -> DataFrame:
 
     Errors are compared at six decimals, so the order of summation cannot decide a place.
     """
-    ranking = F.struct((-F.round("mae", 6)).alias("rank"), "junction", "pairs", "mae", "mean_actual")
+    rank = (-F.round("mae", 6)).alias("rank")
     return (
         _matched(errors)
         .groupBy("junction")
@@ -130,7 +131,7 @@ def worst_junctions(errors: DataFrame, places: int) -> DataFrame:
             F.avg(F.abs("error")).alias("mae"),
             F.avg("actual").alias("mean_actual"),
         )
-        .select(ranking.alias("entry"))
+        .select(F.struct(rank, "junction", "pairs", "mae", "mean_actual").alias("entry"))
         .orderBy("entry")
         .limit(places)
         .agg(F.sort_array(F.collect_list("entry")).alias("entries"))

@@ -15,7 +15,7 @@ LENGTH = "length"
 
 @dataclass(frozen=True)
 class Numbered:
-    """The ``rows`` with ``pos`` and ``length``, each group's ``lengths``, and the rows' ``total``."""
+    """The ``rows`` with ``pos`` and ``length``, the groups' ``lengths``, and their ``total``."""
 
     rows: DataFrame
     lengths: DataFrame
@@ -29,7 +29,7 @@ def number_rows(
     columns: Sequence[str],
     few_groups: bool,
 ) -> Numbered:
-    """Number each group's rows in order, keeping ``columns``, without any task seeing a group whole.
+    """Number each group's rows in order, keeping ``columns``; no task sees a whole group.
 
     The rows are range-sorted across the cluster. A row's position is its place in its range plus
     its group's rows in earlier ranges. That takes one offset per group and one per range, which

@@ -27,6 +27,8 @@ ONLY_SERIES = "only_series"
 # Blocks are spread by hash, which is even only if every shuffle partition gets several.
 _BLOCKS_PER_PARTITION = 4
 
+_WHOLE_FRAME = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 # How a block's running value is joined with the one carried over from earlier blocks.
 _WITH_CARRIED = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})"}
 
@@ -83,28 +85,37 @@ class Series:
 
     def rows(self, lags: int = 0) -> DataFrame:
         """The rows with ``pos``, ``length``, ``block`` and the value's ``lag_1..lag_<lags>``."""
+        if self.short is None and not lags:
+            return self.long.rows.withColumn(BLOCK, F.expr(self._block_of(POS)))
+
+        rows = self._in_blocks(lags)
+        # Columns after pos decide nothing in a long series. Naming them keeps them from being
+        # pruned, so that all passes over the rows within a query can reuse one shuffle.
+        over = self._over([name for name in (POS, LENGTH, *self.order_by) if name in rows.columns])
+        numbers = {
+            POS: f"CAST(row_number() OVER ({over}) AS bigint)",
+            LENGTH: f"count(1) OVER ({over} {_WHOLE_FRAME})",
+        }
         if self.short is None:
-            rows = self.long.rows.withColumn(BLOCK, F.expr(self._block_of(POS)))
-            return self.with_lags(rows, self.value, lags) if lags else rows
-
-        over = self._over([POS, *self.order_by] if self.has_long else self.order_by)
-        position = f"CAST(row_number() OVER ({over}) AS bigint)"
-        length = f"count(1) OVER ({over} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-        rows = self.short.withColumn(BLOCK, F.expr(f"{WHOLE}L"))
-        if self.has_long:
-            # Both kinds of series share one window; the long ones bring their numbers along.
-            blocks = F.expr(f"explode({self._blocks_reached(lags)})")
-            rows = rows.unionByName(self.long.rows.withColumn(BLOCK, blocks), True)
-            position, length = f"coalesce({POS}, {position})", f"coalesce({LENGTH}, {length})"
+            numbers = {name: name for name in numbers}
+        elif self.has_long:
+            numbers = {name: f"coalesce({name}, {term})" for name, term in numbers.items()}
         windowed = rows.selectExpr(
             *quoted(self.columns),
-            f"{position} AS {POS}",
-            f"{length} AS {LENGTH}",
+            *(f"{term} AS {name}" for name, term in numbers.items()),
             BLOCK,
             *_lag_terms(self.value, lags, over),
         )
         return self._without_borrowed(windowed)
 
+    def rows_after(self, position: Column, lags: int) -> DataFrame:
+        """The :meth:`rows` beyond ``position``, which is an expression of ``length``."""
+        series = self
+        if self.short is None:
+            needed = self.long.rows.where(F.col(POS) > position - lags)
+            series = replace(self, long=replace(self.long, rows=needed))
+        return series.rows(lags).where(F.col(POS) > position)
+
     def with_lags(self, rows: DataFrame, column: str, lags: int) -> DataFrame:
         """Add ``lag_1..lag_<lags>`` of any column to rows with consecutive positions."""
         if self.has_long:
@@ -193,6 +204,14 @@ class Series:
             for name, term in [("last_time", f"`{self.time}`"), ("recent", recent)]
         ]
 
+    def _in_blocks(self, lags: int) -> DataFrame:
+        """Every row in its block, and again in each later block that needs it as a lag."""
+        short = None if self.short is None else self.short.withColumn(BLOCK, F.expr(f"{WHOLE}L"))
+        if not self.has_long:
+            return short
+        long = self.long.rows.withColumn(BLOCK, F.expr(f"explode({self._blocks_reached(lags)})"))
+        return long if short is None else short.unionByName(long, allowMissingColumns=True)
+
     def _over(self, order_by: Sequence[str]) -> str:
         partition, order = ", ".join(quoted(self.block_keys)), ", ".join(quoted(order_by))
         return f"PARTITION BY {partition} ORDER BY {order}"

@@ -49,12 +49,12 @@ def finish_summary(partial: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def summarize(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Size, time range, number of junctions and range of counts; each measure skips its own nulls."""
+    """Size, time range, junctions and range of counts; each measure skips its own nulls."""
     return finish_summary(partial_summary(records, by), by)
 
 
 def summarize_junctions(records: DataFrame) -> DataFrame:
-    """Each junction's series in figures, with the last time and value that a forecast starts from."""
+    """Each junction's series in figures, with its last time and value."""
     return (
         usable_counts(records)
         .groupBy("junction")

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from seriesflow.models.arima import SEARCH_ORDERS, Order, lags_needed
 from seriesflow.models.estimators import LEAST_SQUARES, check_estimator, fit_chosen
 from seriesflow.models.forecast import forecast_requests
-from seriesflow.models.validation import best_orders, score_orders
+from seriesflow.models.search import mark_best, score_orders
 from seriesflow.operators.issued import stack_for_chart
 from seriesflow.operators.series import Series, order_series
 from seriesflow.operators.traffic import BY_JUNCTION, WHOLE_NETWORK, count_series
-from seriesflow.schemas import RECORD_SCHEMA, REQUEST_SCHEMA
+from seriesflow.schemas import RECORD_SCHEMA, REQUEST_COLUMNS, REQUEST_SCHEMA
 from seriesflow.sources.csv import load_csv_lines
 from seriesflow.sources.lines import FILE_ORDER, all_records, complete_records, read_lines
 from seriesflow.sources.sinks import write_submission
@@ -22,6 +22,7 @@ from seriesflow.sources.versioned import store
 
 log = logging.getLogger(__name__)
 
+_REQUEST = FILE_ORDER + REQUEST_COLUMNS
 _CHOICE = ("p", "d", "q", "mae")
 
 
@@ -44,6 +45,7 @@ def run_batch_forecast(
     train: str,
     test: str,
     output: str,
+    *,
     by_junction: bool = False,
     estimator: str = LEAST_SQUARES,
     orders: Sequence[Order] = SEARCH_ORDERS,
@@ -64,18 +66,15 @@ def run_batch_forecast(
 
     depth = lags_needed(orders)
     series = count_series(history, BY_JUNCTION if by_junction else WHOLE_NETWORK)
-    scores = store(score_orders(series, orders), f"{output}/scores")
-    fitted = fit_chosen(series, best_orders(scores, series.keys), orders, estimator)
-    models = store(fitted, f"{output}/models")
+    scores = store(mark_best(score_orders(series, orders), series.keys), f"{output}/scores")
+    chosen = scores.where("best").select(*series.keys, *_CHOICE)
+    models = store(fit_chosen(series, chosen, orders, estimator), f"{output}/models")
     has_model = not models.isEmpty()
     if not has_model:
         log.error("No order could be fitted to %s; %s/scores has the reasons.", train, output)
 
     forecasts = forecast_requests(_request_series(asked, by_junction), models, depth, _CHOICE)
-    predictions = store(
-        forecasts.select(*FILE_ORDER, "id", "date_time", "junction", "forecast", *_CHOICE),
-        f"{output}/predictions",
-    )
+    predictions = store(forecasts.select(*_REQUEST, "forecast", *_CHOICE), f"{output}/predictions")
     answered = predictions.where(F.isnotnull("forecast") & F.isnotnull("date_time"))
     store(stack_for_chart(history, answered, ["junction"]), f"{output}/chart")
     predictions = predictions.withColumnRenamed("forecast", "vehicles")
@@ -84,7 +83,7 @@ def run_batch_forecast(
 
 
 def _request_series(asked: DataFrame, by_junction: bool) -> Series:
-    keep = [*FILE_ORDER, "id", "date_time", "junction"]
     if by_junction:
-        return order_series(complete_records(asked), BY_JUNCTION, ["date_time", *FILE_ORDER], keep=keep)
-    return order_series(all_records(asked), WHOLE_NETWORK, FILE_ORDER, keep=keep)
+        in_time = ["date_time", *FILE_ORDER]
+        return order_series(complete_records(asked), BY_JUNCTION, in_time, keep=_REQUEST)
+    return order_series(all_records(asked), WHOLE_NETWORK, FILE_ORDER, keep=_REQUEST)

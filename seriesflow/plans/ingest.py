@@ -11,6 +11,7 @@ from seriesflow.models.estimators import LEAST_SQUARES, check_estimator, fit_cho
 from seriesflow.models.forecast import DEFAULT_HORIZON, hourly_forecast
 from seriesflow.models.validation import held_out_errors
 from seriesflow.operators.issued import stack_for_chart
+from seriesflow.operators.series import Series
 from seriesflow.operators.skew import Lookup
 from seriesflow.operators.summaries import summarize
 from seriesflow.operators.traffic import count_series
@@ -21,7 +22,7 @@ from seriesflow.sources.tables import read_table, table_path
 from seriesflow.sources.versioned import store
 from seriesflow.streaming.landing import land_lines
 from seriesflow.streaming.runner import read_feed, read_json_lines
-from seriesflow.workspace import exists, is_finished
+from seriesflow.workspace import is_finished
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +42,8 @@ def run_ingest_forecast(
     feed: str,
     state: str,
     output: str,
+    *,
+    json_files: bool = False,
     by_junction: bool = False,
     order: Order = DEFAULT_ORDER,
     horizon: int = DEFAULT_HORIZON,
@@ -50,30 +53,25 @@ def run_ingest_forecast(
 ) -> IngestResult:
     """Land new feed lines under ``state`` and forecast from the sessions that have closed.
 
-    ``feed`` is a folder with the tables ``feed_lines`` and ``feed_sessions``. Any other folder is
-    read as the JSON lines files of one session, which has closed once it has a ``_SUCCESS`` file;
-    that is what the replay job writes. Open and broken sessions are landed but never trained on.
+    ``feed`` is a folder with the tables ``feed_lines`` and ``feed_sessions``. With ``json_files``
+    it instead holds the JSON lines files of one session, as the replay job writes them, which has
+    closed once there is a ``_SUCCESS`` file. Open and broken sessions are landed but never trained
+    on.
 
     Each session is one series, or with ``by_junction`` each junction across sessions. Under
     ``output``, a run replaces the tables ``summaries``, ``forecasts`` and ``chart``, and adds CSV
     files in ``predictions/<run stamp>``.
     """
     check_estimator(estimator)
-    lines, closed = _open_feed(spark, feed, files_per_batch)
+    lines, closed = _open_feed(spark, feed, json_files, files_per_batch)
     landed = land_lines(lines, state, seconds_per_batch)
     arrived = Lookup(closed, ["session_id"]).join(landed, "left_semi")
     summaries = store(summarize(all_records(arrived), ["session_id"]), f"{output}/summaries")
 
     keys = ["junction" if by_junction else "session_id"]
     records = complete_records(arrived)
-    series = count_series(records, keys)
-    errors = held_out_errors(series, order).select(*keys, "mae")
-    validated = errors.withColumns({name: F.lit(part) for name, part in order._asdict().items()})
-    models = fit_chosen(series, validated, [order], estimator)
-    steps = hourly_forecast(models, lags_needed([order]), horizon)
-    forecasts = store(
-        steps.select(*keys, "step", "date_time", "forecast", "mae"), f"{output}/forecasts"
-    )
+    forecasts = validate_and_forecast(count_series(records, keys), order, horizon, estimator)
+    forecasts = store(forecasts, f"{output}/forecasts")
 
     store(stack_for_chart(records, forecasts, keys), f"{output}/chart")
     if by_junction:
@@ -86,14 +84,31 @@ def run_ingest_forecast(
     return IngestResult(forecasts, summaries, predictions, has_model)
 
 
+def validate_and_forecast(
+    series: Series,
+    order: Order = DEFAULT_ORDER,
+    horizon: int = DEFAULT_HORIZON,
+    estimator: str = LEAST_SQUARES,
+) -> DataFrame:
+    """``(keys, step, date_time, forecast, mae)`` for each series on which both fits work.
+
+    The error is measured on held-out values, and the forecast comes from a refit on all of them.
+    """
+    errors = held_out_errors(series, order).select(*series.keys, "mae")
+    validated = errors.withColumns({name: F.lit(part) for name, part in order._asdict().items()})
+    models = fit_chosen(series, validated, [order], estimator)
+    steps = hourly_forecast(models, lags_needed([order]), horizon)
+    return steps.select(*series.keys, "step", "date_time", "forecast", "mae")
+
+
 def _open_feed(
-    spark: SparkSession, feed: str, files_per_batch: int | None
+    spark: SparkSession, feed: str, json_files: bool, files_per_batch: int | None
 ) -> tuple[DataFrame, DataFrame]:
     """The stream of lines, and the sessions that had closed before it is read.
 
     A session that closes later may have lines that this run does not see.
     """
-    if exists(spark, table_path(feed, "feed_lines")):
+    if not json_files:
         closed = closed_sessions(read_table(spark, feed, "feed_sessions"))
         return read_feed(spark, table_path(feed, "feed_lines"), files_per_batch), closed
     closed = spark.range(int(is_finished(spark, feed))).toDF("session_id")

@@ -1,4 +1,4 @@
-"""Recurring jobs: merge deliveries into stored tables and update what depends on them."""
+"""The recurring job that merges deliveries into the history and updates what depends on it."""
 
 from collections.abc import Callable
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from seriesflow.models.arima import DEFAULT_ORDER, Order
 from seriesflow.models.forecast import DEFAULT_HORIZON, forecast_hours
 from seriesflow.operators.features import DEFAULT_LAGS, lag_features
-from seriesflow.operators.issued import newest_per_time, usable_forecasts
 from seriesflow.operators.merge import merge_updates, net_copies, row_changes
 from seriesflow.operators.series import lag_names
 from seriesflow.operators.skew import Lookup
@@ -42,7 +41,7 @@ class History:
         return current.number if current else 0
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The records of a version, by default the current one, with their ``origin`` in its merge."""
+        """The records of a version, by default the current one, each with its ``origin``."""
         version = self.version if version is None else version
         return self._records.read(as_of=version) if version else self._initial
 
@@ -86,7 +85,7 @@ class History:
         return VersionedTable(self.spark, path, combine=lambda rows: net_copies(rows, "copies"))
 
     def refresh_lag_table(self, lags: int = DEFAULT_LAGS) -> DataFrame:
-        """Bring :meth:`lag_table` up to date and return the rows that changed, with their ``delta``."""
+        """Bring :meth:`lag_table` up to date and return the changed rows with their ``delta``."""
 
         def features(records: DataFrame) -> DataFrame:
             rows = lag_features(count_series(records, keep=["id"]), lags)
@@ -96,7 +95,8 @@ class History:
             return features(records).withColumn("copies", F.lit(1).cast("bigint"))
 
         def revise(_: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-            return row_changes(features(before), features(after)).withColumnRenamed("delta", "copies")
+            changes = row_changes(features(before), features(after))
+            return changes.withColumnRenamed("delta", "copies")
 
         written = self._catch_up(self.lag_table(lags), build, revise)
         return written.withColumnRenamed("copies", "delta")
@@ -136,20 +136,3 @@ def run_refresh(
     stored = History(history, state)
     stored.merge(updates)
     return stored.refresh_forecasts(order, horizon)
-
-
-def upsert_forecast_runs(issued: DataFrame, folder: str) -> DataFrame:
-    """Fold forecast files into ``<folder>/latest``, the newest forecast per junction and time.
-
-    Each row remembers which runs gave it a value, so runs can be loaded in any order and any
-    number of times.
-    """
-    key = ["junction", "date_time"]
-    table = VersionedTable(issued.sparkSession, f"{folder}/latest", key=key)
-    incoming = usable_forecasts(issued).withColumn("runs", F.array("issued_at"))
-    if table.current():
-        stored = table.read().join(incoming.select(*key).distinct(), key, "left_semi")
-        incoming = incoming.unionByName(stored)
-    table.add(newest_per_time(incoming))
-    versions = F.size("runs").cast("bigint").alias("versions")
-    return table.read().select(*key, "forecast", "issued_at", versions)

@@ -3,17 +3,19 @@
 import logging
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.functions.wire import encode_record
 from seriesflow.operators.numbering import POS
+from seriesflow.operators.skew import MAX_TASK_ROWS
 from seriesflow.operators.traffic import WHOLE_NETWORK, count_series
 from seriesflow.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 from seriesflow.sources.csv import load_csv_lines
 from seriesflow.sources.lines import complete_records, read_lines
-from seriesflow.sources.versioned import VersionedFolder
+from seriesflow.sources.versioned import VersionedFolder, store
 from seriesflow.streaming.landing import land_lines
 from seriesflow.streaming.runner import read_json_lines
 
@@ -28,15 +30,28 @@ class DeliveryMismatch(RuntimeError):
     """The records received are not the records sent."""
 
 
+class Tally(NamedTuple):
+    """The number of records, and a checksum that ignores their order but not their repeats."""
+
+    records: int
+    checksum: int
+
+    @classmethod
+    def of(cls, records: DataFrame) -> "Tally":
+        """Add up a table of records."""
+        hashes = F.sum(F.xxhash64(*RECORD_COLUMNS).cast("decimal(28,0)"))
+        count, total = records.agg(F.count("*"), hashes).first()
+        return cls(count, int(total or 0) % 2**64)
+
+
 @dataclass(frozen=True)
 class Replay:
     """What was sent: each record with its batch and ``line``, and the folder of batch files."""
 
     sent: DataFrame
     folder: str
-    records: int
     batches: int
-    fingerprint: str
+    tally: Tally
 
 
 def run_replay(
@@ -48,9 +63,9 @@ def run_replay(
 ) -> Replay:
     """Write the complete records as one JSON lines file per batch, under ``<output>/batches``.
 
-    Batches are written in parallel. The pace is recorded as each batch's ``due_seconds`` and kept
-    by the receiver's trigger, so no executor sleeps. Lines that cannot be used stay in
-    ``<output>/train``. Replaying the same records again writes no batch a second time.
+    Batches are written in parallel and no executor sleeps: the pace is recorded in the table
+    ``<output>/schedule``, and a receiver keeps it with its trigger. Lines that cannot be used stay
+    in ``<output>/train``. Replaying the same records again writes no batch a second time.
     """
     if batch_size < 1 or seconds_per_batch < 0:
         raise ValueError("The batch size must be positive and the pause must not be negative.")
@@ -69,15 +84,16 @@ def run_replay(
         )
     )
 
-    count, checksum = _count_and_checksum(records)
-    batches = math.ceil(count / batch_size)
-    fingerprint = f"{count}x{checksum:x}x{batch_size}"
+    tally = Tally.of(records)
+    batches = math.ceil(tally.records / batch_size)
+    content = f"{tally.records}x{tally.checksum:x}x{batch_size}"
     folder = VersionedFolder(spark, f"{output}/batches")
-    version = folder.find(fingerprint)
-    if version is None or version != folder.current():
-        version = folder.publish(_batch_writer(sent, batches), fingerprint)
-    log.info("Sent %d records in %d batches to %s.", count, batches, version.path)
-    return Replay(sent, version.path, count, batches, fingerprint)
+    version = folder.current()
+    if version is None or version.label != content:
+        version = folder.publish(_batch_writer(sent, batches), content)
+    store(_schedule(spark, tally.records, batch_size, seconds_per_batch), f"{output}/schedule")
+    log.info("Sent %d records in %d batches to %s.", tally.records, batches, version.path)
+    return Replay(sent, version.path, batches, tally)
 
 
 def receive_replay(
@@ -98,33 +114,32 @@ def receive_replay(
         seconds_per_batch,
     )
     received = complete_records(landed)
-    count, checksum = _count_and_checksum(received)
-    if not replay.fingerprint.startswith(f"{count}x{checksum:x}x"):
-        raise DeliveryMismatch(f"Sent {replay.records} records but received {count}, or others.")
+    tally = Tally.of(received)
+    if tally != replay.tally:
+        raise DeliveryMismatch(
+            f"Sent {replay.tally.records} records but received {tally.records}, "
+            f"with checksums {replay.tally.checksum:x} and {tally.checksum:x}."
+        )
     return received
 
 
 def account_for_batches(received: DataFrame) -> DataFrame:
     """Per batch, the records, distinct ids and junctions, time range and vehicles that arrived."""
-    # A batch's size is bounded, so gathering it first lets both distinct counts share one shuffle.
-    return (
-        received.repartition("batch_id")
-        .groupBy("batch_id")
-        .agg(
-            F.count("*").alias("records"),
-            F.size(F.collect_set("id")).cast("bigint").alias("ids"),
-            F.size(F.collect_set("junction")).cast("bigint").alias("junctions"),
-            F.min("date_time").alias("first_time"),
-            F.max("date_time").alias("last_time"),
-            F.sum("vehicles").alias("vehicles"),
-        )
+    return received.groupBy("batch_id").agg(
+        F.count("*").alias("records"),
+        F.count_distinct("id").alias("ids"),
+        F.count_distinct("junction").alias("junctions"),
+        F.min("date_time").alias("first_time"),
+        F.max("date_time").alias("last_time"),
+        F.sum("vehicles").alias("vehicles"),
     )
 
 
 def _batch_writer(sent: DataFrame, batches: int) -> DataFrameWriter:
     """One file per batch, in a folder whose number is padded so that names sort in batch order."""
+    padded = F.lpad(F.col("batch_id").cast("string"), len(str(batches)), "0")
     return (
-        sent.withColumn("batch_id", F.lpad(F.col("batch_id").cast("string"), len(str(batches)), "0"))
+        sent.withColumn("batch_id", padded)
         .repartition("batch_id")
         .sortWithinPartitions("batch_id", POS)
         .select("batch_id", "line")
@@ -133,8 +148,14 @@ def _batch_writer(sent: DataFrame, batches: int) -> DataFrameWriter:
     )
 
 
-def _count_and_checksum(records: DataFrame) -> tuple[int, int]:
-    """The number of records and a checksum that ignores their order but not their repeats."""
-    hashes = F.sum(F.xxhash64(*RECORD_COLUMNS).cast("decimal(28,0)"))
-    count, total = records.agg(F.count("*"), hashes).first()
-    return count, int(total or 0) % 2**64
+def _schedule(spark: SparkSession, records: int, batch_size: int, seconds: float) -> DataFrame:
+    """When each batch is due, and how far the replay has come once it is out."""
+    tasks = 1 + records // batch_size // MAX_TASK_ROWS.value(spark)
+    batch_id = F.expr(f"id div {batch_size}")
+    so_far = F.least(F.col("id") + batch_size, F.lit(records))
+    return spark.range(0, records, batch_size, tasks).select(
+        batch_id.alias("batch_id"),
+        (batch_id * seconds).alias("due_seconds"),
+        so_far.alias("records_sent"),
+        (100 * so_far / records).alias("percent_sent"),
+    )

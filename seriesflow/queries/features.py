@@ -68,12 +68,9 @@ def difference_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restore_levels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each junction's second differences and anchors, and rebuild its counts from them."""
-    folder, keys = output_folder(spark, output, "differences"), list(BY_JUNCTION)
-    differenced = difference(junction_series(spark, data_dir), times=2)
-    differences, anchors = differences_and_anchors(differenced, keys, "vehicles", times=2)
-    restored = integrate(
-        store(differences, f"{folder}/differences"), store(anchors, f"{folder}/anchors"), keys, 2
-    )
+    differences = differences_and_anchors(junction_series(spark, data_dir), times=2)
+    stored = store(differences, output_folder(spark, output, "differences"))
+    restored = integrate(stored, BY_JUNCTION, times=2)
     return restored.select("junction", POS, "diff_2", "diff_1", "level")
 
 

@@ -47,11 +47,11 @@ def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The next 24 hours of event volume per type, by ARIMA(2,1,1) on an hourly grid that all share."""
+    """The next 24 hours of event volume per type, by ARIMA(2,1,1) on a shared hourly grid."""
     events = read_table(spark, data_dir, "events").where(all_present(["ts", "event_type"]))
     hour = hour_number(F.col("ts"))
     totals = events.groupBy("event_type", hour.alias("hour")).agg(F.count("*").alias("events"))
-    first, last = (F.lit(end).cast("bigint") for end in events.agg(F.min(hour), F.max(hour)).first())
+    first, last = events.agg(F.min(hour), F.max(hour)).first()
     hours = fill_with_zeros(totals, ["event_type"], "hour", "events", first, last)
     series = order_series(hours, ["event_type"], ["hour"], "events", bounded=True)
     time = hour_from_number(F.expr("last_time + step")).alias("date_time")
@@ -59,7 +59,7 @@ def events_hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supplier_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each supplier's shipped quantity for the 24 days after its last, by an AR(3) on daily sums."""
+    """Each supplier's daily shipped quantity for the 24 days after its last, by an AR(3)."""
     totals = (
         read_table(spark, data_dir, "lineitem")
         .where(all_present(["l_suppkey", "l_shipdate"]) & is_finite("l_quantity"))

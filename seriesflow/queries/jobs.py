@@ -42,7 +42,7 @@ def batch_forecast_by_junction(
 def ingest_train_forecast(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Take in the feed, then validate ARIMA(2,1,1) and forecast 24 hours for each closed session."""
+    """Take in the feed, then validate ARIMA(2,1,1) and forecast 24 hours per closed session."""
     folder = output_folder(spark, output, "ingest")
     return run_ingest_forecast(spark, data_dir, f"{folder}/state", folder).forecasts
 

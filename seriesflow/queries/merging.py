@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesflow.operators.merge import unknown_records
-from seriesflow.plans.refresh import History, upsert_forecast_runs
+from seriesflow.plans.forecast_table import upsert_forecast_runs
+from seriesflow.plans.refresh import History
 from seriesflow.sources.tables import read_table
 from seriesflow.workspace import output_folder
 
@@ -33,7 +34,7 @@ def subtract_known_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_latest_forecasts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Fold all runs' forecast files into a stored table of the newest value per junction and time."""
+    """Fold all forecast files into a stored table of the newest value per junction and time."""
     issued = read_table(spark, data_dir, "issued_forecasts")
     return upsert_forecast_runs(issued, output_folder(spark, output, "forecasts"))
 

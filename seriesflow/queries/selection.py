@@ -5,15 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from seriesflow.functions.numbers import numbered_elements
 from seriesflow.models.arima import solved
 from seriesflow.models.mllib import save_model
+from seriesflow.models.search import best_orders, mark_best, refit, score_orders
 from seriesflow.models.validation import (
     backtest,
-    best_orders,
     held_out_errors,
-    mark_best,
     predict_held_out,
     predict_held_out_with_mllib,
-    refit,
-    score_orders,
 )
 from seriesflow.operators.numbering import POS
 from seriesflow.queries.inputs import junction_series, network_series
@@ -22,7 +19,7 @@ from seriesflow.workspace import output_folder
 
 
 def validation_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each junction's held-out counts as ARIMA(2,1,1) predicts them, accumulated and step by step."""
+    """Each junction's held-out counts as ARIMA(2,1,1) predicts them, accumulated and by step."""
     return predict_held_out(junction_series(spark, data_dir)).selectExpr(
         "junction", POS, "vehicles AS actual", "prediction", "one_step"
     )
@@ -39,7 +36,7 @@ def validation_predictions_network(
 
 
 def validation_mae_by_junction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each junction's held-out error with ARIMA(2,1,1), next to that of repeating the last count."""
+    """Each junction's held-out error with ARIMA(2,1,1) and with repeating the last count."""
     return held_out_errors(junction_series(spark, data_dir))
 
 
@@ -55,7 +52,7 @@ def order_search_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_order_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each junction's best order by one-step error, which does not punish differenced models' drift."""
+    """Each junction's best order by one-step error, which forgives differenced models' drift."""
     series = junction_series(spark, data_dir)
     return best_orders(score_orders(series, one_step=True), series.keys)
 

@@ -62,7 +62,7 @@ def stream_hourly_totals(
 
 
 def stream_lag_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each record's ten lags at its junction, revised when a late record takes its place in time."""
+    """Each record's ten lags at its junction, revised when a late record takes its place."""
     return live_lag_features(_feed(spark, data_dir), output_folder(spark, output, "live-lags"))
 
 

@@ -40,8 +40,8 @@ def arima_design_matrix(spark: SparkSession, data_dir: str, output: str | None =
     """Store each junction's regression rows for ARIMA(2,1,1), with a feature vector for MLlib."""
     names = feature_names(DEFAULT_ORDER)
     design = design_matrix(junction_series(spark, data_dir))
-    with_vector = assemble_features(design.select("junction", POS, "date_time", *names, "target"), names)
-    return store(with_vector, output_folder(spark, output, "design")).drop(FEATURES)
+    rows = assemble_features(design.select("junction", POS, "date_time", *names, "target"), names)
+    return store(rows, output_folder(spark, output, "design")).drop(FEATURES)
 
 
 def arima_fit_by_junction(
@@ -62,7 +62,7 @@ def arima_fit_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arima_iterated_fit_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ARIMA(2,1,1) with true moving-average shocks for the whole history, by least squared shocks."""
+    """ARIMA(2,1,1) for the whole history, iterated until its true squared shocks are least."""
     model = fit_by_squared_shocks(network_series(spark, data_dir))
     return model.select("fit_rows", *_coefficients(DEFAULT_ORDER), "mse")
 
@@ -73,7 +73,7 @@ def lag_calendar_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_value_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train and save one model for all junctions, and predict their held-out counts a step ahead."""
+    """Train and save one model for all junctions, and predict held-out counts a step ahead."""
     train, validation = split_feature_rows(junction_series(spark, data_dir), Holdout())
     model = train_next_value_model(train, "vehicles")
     save_model(spark, model, output_folder(spark, output, "next-value-model"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from seriesflow.functions.columns import all_present
@@ -74,13 +74,13 @@ class JsonExport:
 
 def export_json_lines(records: DataFrame, path: str) -> JsonExport:
     """Replace the JSON lines at ``path`` with the records that have every field."""
-    is_complete = all_present(RECORD_COLUMNS)
-    encoded = records.where(is_complete).withColumn("line", encode_record(records))
-    writer = encoded.select("line").write.format("text")
+    is_complete, line, tally = all_present(RECORD_COLUMNS), encode_record(records), Observation()
+    counted = records.observe(tally, F.count_if(~is_complete).alias("left_out"))
+    writer = counted.where(is_complete).select(line).write.format("text")
     version = VersionedFolder(records.sparkSession, path).publish(writer)
-    left_out = records.where(~is_complete).count()
+    left_out = tally.get["left_out"]
     log.info("Exported JSON lines to %s; left out %d rows with nulls.", version.path, left_out)
-    return JsonExport(encoded, version.path, left_out)
+    return JsonExport(records.where(is_complete).withColumn("line", line), version.path, left_out)
 
 
 def _run_folder(output: str, run_time: datetime) -> str:

@@ -34,9 +34,8 @@ def first_versions(lines: DataFrame, folder: str) -> DataFrame:
         complete_records(parse_feed_lines(lines))
         .groupBy("id")
         .agg(F.min(arrival).alias("first"), F.count("*").alias("copies"))
-        .select(
-            "id", "first.date_time", "first.junction", "first.vehicles", "first.session_id", "copies"
-        )
+        .select("id", "first.*", "copies")
+        .select(*RECORD_COLUMNS, "session_id", "copies")
     )
     return upsert_aggregate(firsts, folder, "records", ["id"])
 

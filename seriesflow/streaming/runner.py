@@ -22,6 +22,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # For checkpoints on a mounted disk. There the default manager starts several helper processes for
@@ -43,7 +44,9 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
     return _limited(spark, reader, path, files_per_batch).load(pattern)
 
 
-def read_json_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def read_json_lines(
+    spark: SparkSession, path: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the ``line`` of text files in a folder, with any ``name=value`` subfolder columns."""
     reader = _limited(spark, spark.readStream.format("text"), path, files_per_batch)
     return reader.option("lineSep", "\n").load(path).withColumnRenamed("value", "line")
@@ -60,13 +63,13 @@ def drain(
     Batches follow each other at once, or ``seconds_per_batch`` apart. A failure is raised, so
     nothing that comes after it runs on half of the input. Returns the latest batches' progress.
     """
-    is_paced = seconds_per_batch is not None
-    pace = {"processingTime": f"{seconds_per_batch} seconds"} if is_paced else {"availableNow": True}
+    paced = seconds_per_batch is not None
+    pace = {"processingTime": f"{seconds_per_batch} seconds"} if paced else {"availableNow": True}
     defaults = _STATE_DEFAULTS | (_MOUNTED_DISK_DEFAULTS if is_on_disk(spark, folder) else {})
     with _session_defaults(spark, defaults):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**pace).start()
         try:
-            if is_paced:
+            if paced:
                 query.processAllAvailable()
             else:
                 query.awaitTermination()

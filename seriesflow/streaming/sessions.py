@@ -71,13 +71,15 @@ def arrival_disorder(lines: DataFrame, folder: str) -> DataFrame:
         rows = series.running(series.rows(), {"latest": "date_time"}, how="max")
         rows = series.attach(rows, revision.settled_total("date_time", "max", "before"))
         delay = seconds_between(F.col("date_time"), F.greatest("latest", "before")).cast("bigint")
-        late.add(rows.select("session_id", "line_no", delay.alias("delay")).where("delay > 0"), label)
+        late.add(rows.where(delay > 0).select("session_id", "line_no", delay.alias("delay")), label)
 
     records = complete_records(parse_feed_lines(lines)).select("session_id", "line_no", "date_time")
     stored = revise_on_arrival(records, folder, "session_id", ["line_no"], measure)
 
-    delays = late.read().groupBy("session_id").agg(
-        F.count("*").alias("late_records"), F.max("delay").alias("max_delay_seconds")
+    delays = (
+        late.read()
+        .groupBy("session_id")
+        .agg(F.count("*").alias("late_records"), F.max("delay").alias("max_delay_seconds"))
     )
     totals = stored.groupBy("session_id").agg(F.count("*").alias("records"))
     return totals.join(delays, "session_id", "left").fillna(0)

@@ -23,7 +23,8 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
-        metafunc.parametrize("tables", metafunc.config.getoption("tables").split(","), indirect=True)
+        names = metafunc.config.getoption("tables").split(",")
+        metafunc.parametrize("tables", names, indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,9 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

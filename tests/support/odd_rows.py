@@ -302,8 +302,9 @@ def _events(rng: random.Random) -> list[tuple]:
 
 
 def _line_items(rng: random.Random) -> list[tuple]:
+    suppliers = [0, 1, 1, 2, None]
     rows = [
-        (rng.choice([0, 1, 1, 2, None]), START + rng.uniform(0, 2000) * HOUR, rng.randint(1, 99) / 4)
+        (rng.choice(suppliers), START + rng.uniform(0, 2000) * HOUR, rng.randint(1, 99) / 4)
         for _ in range(300)
     ]
     rows += [(1, START - 500 * HOUR, quantity) for quantity in (None, math.nan, math.inf)]

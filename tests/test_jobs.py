@@ -11,7 +11,8 @@ from seriesflow.models.forecast import forecast_hours, hourly_forecast
 from seriesflow.models.likelihood import fit_by_likelihood
 from seriesflow.operators.features import lag_features
 from seriesflow.operators.traffic import count_series
-from seriesflow.plans.refresh import History, run_refresh, upsert_forecast_runs
+from seriesflow.plans.forecast_table import upsert_forecast_runs
+from seriesflow.plans.refresh import History, run_refresh
 from seriesflow.plans.replay import DeliveryMismatch, receive_replay, run_replay
 from seriesflow.queries import jobs
 from seriesflow.queries.inputs_sql import FEED_RECORDS
@@ -22,7 +23,7 @@ from seriesflow.sources.versioned import VersionedTable
 from tests.support import brute_force
 from tests.support.compare import assert_table
 from tests.support.odd_rows import HOUR, START, csv_line, hourly_records, traffic
-from tests.support.tables import text_lines
+from tests.support.tables import counts, text_lines
 
 COUNTS = traffic(random.Random(9), 100)
 RECORDS = hourly_records(4, COUNTS)
@@ -89,7 +90,7 @@ def test_a_missing_input_stops_with_a_message(run, tmp_path, caplog):
     assert f"Input not found: {tmp_path}/none.csv" in caplog.text
 
 
-def test_sender_and_receiver_from_the_command_line(run, train, tmp_path, caplog):
+def test_sender_and_receiver_from_the_command_line(spark, run, train, tmp_path, caplog):
     send = f"replay --train {train} --output {tmp_path}/sent --batch-size 40"
     _, folder = run(send)
     batches = [text_lines(path) for path in sorted(Path(folder).glob("batch_id=*"))]
@@ -97,8 +98,11 @@ def test_sender_and_receiver_from_the_command_line(run, train, tmp_path, caplog)
     assert [json.loads(line)["Vehicles"] for batch in batches for line in batch] == COUNTS
     assert "Sent 100 records in 3 batches" in caplog.text
     assert run(send) == (0, folder)
+    schedule = stored(spark, tmp_path / "sent/schedule").collect()
+    assert sorted(schedule) == [(0, 0, 40, 40), (1, 5, 80, 80), (2, 10, 100, 100)]
 
-    receive = f"ingest --feed {folder} --state {tmp_path}/state --output {tmp_path} --horizon 2"
+    locations = f"--feed {folder} --state {tmp_path}/state --output {tmp_path}"
+    receive = f"ingest {locations} --json-files --horizon 2"
     marker = Path(folder) / "_SUCCESS"
     marker.unlink()
     assert run(receive)[0] == cli.NO_MODEL
@@ -126,11 +130,18 @@ def test_receiver_reports_closed_sessions_and_can_use_the_likelihood(spark, awkw
     summaries = awkward.arrow(f"FROM ({STREAM_RUNNING_SUMMARY}) {closed}")
     assert_table(stored(spark, tmp_path / "summaries"), summaries)
 
-    records = awkward.frame(spark, f"WITH {FEED_RECORDS} FROM complete_feed {closed}")
-    models = fit_by_likelihood(count_series(records, ["session_id"]))
+    arrived = f"WITH {FEED_RECORDS} FROM complete_feed {closed}"
+    in_order = f"{arrived} ORDER BY session_id, date_time, id, junction, vehicles"
+    validated = [
+        session
+        for session, records in awkward.grouped(in_order, "session_id").items()
+        if brute_force.validate(counts(records)).status == "ok"
+    ]
+    models = fit_by_likelihood(count_series(awkward.frame(spark, arrived), ["session_id"]))
+    expected = hourly_forecast(models.where(models.session_id.isin(validated)), depth=4)
     columns = ["session_id", "step", "date_time", "forecast"]
-    assert forecasts.count() == 3 * 24
-    assert_table(forecasts.select(columns), hourly_forecast(models, 4).select(columns).toArrow())
+    assert forecasts.count() == 24 * len(validated) > 0
+    assert_table(forecasts.select(columns), expected.select(columns).toArrow())
 
 
 def test_a_refresh_that_is_stopped_or_repeated_ends_like_a_fresh_run(spark, awkward, tmp_path):

@@ -10,7 +10,7 @@ from seriesflow.models.forecast import forecast_series, forecast_steps
 from seriesflow.models.likelihood import fit_by_likelihood, fit_by_squared_shocks
 from seriesflow.models.mllib import train_regression
 from seriesflow.models.pooled import split_feature_rows, train_next_value_model
-from seriesflow.models.validation import best_orders, score_orders
+from seriesflow.models.search import best_orders, score_orders
 from seriesflow.operators.features import Holdout
 from seriesflow.operators.skew import MIN_TASK_ROWS
 from seriesflow.operators.traffic import count_series
@@ -44,7 +44,8 @@ def test_autoregression_by_hand(spark):
 
 def test_orders_outside_the_usual_grid_are_fitted_and_scored_too(spark):
     orders, series = order_grid([1, 5], [0, 2], [0, 3]), as_series(spark, COUNTS)
-    fits = {(r.p, r.d, r.q): [r.intercept, *r.ar, *r.ma] for r in fit_arima(series, orders).collect()}
+    models = fit_arima(series, orders).collect()
+    fits = {(r.p, r.d, r.q): [r.intercept, *r.ar, *r.ma] for r in models}
     scores = {(r.p, r.d, r.q): r.mae for r in score_orders(series, orders).collect()}
     for order in orders:
         assert fits[order] == pytest.approx(brute_force.fit(COUNTS, order).second)

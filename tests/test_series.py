@@ -73,8 +73,7 @@ def test_differences_by_hand(spark):
 @pytest.mark.parametrize("times", [1, 2, 3])
 def test_integrating_undoes_differencing(spark, times):
     values = [10, 12, 15, 11, 18, 20]
-    differenced = difference(hand_series(spark, values), times)
-    restored = integrate(*differences_and_anchors(differenced, ["key"], "y", times), ["key"], times)
+    restored = integrate(differences_and_anchors(hand_series(spark, values), times), ["key"], times)
     assert [row.level for row in restored.orderBy("pos").collect()] == values[times:]
 
 

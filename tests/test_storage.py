@@ -69,7 +69,8 @@ def test_each_forecast_run_gets_its_own_stamped_folder(spark, tmp_path):
 
 
 def test_a_submission_is_standard_csv_in_the_given_order(spark, tmp_path):
-    rows = frame_of(spark, [(2, 'a,"b"', None), (1, "007", 2.5)], "n int, id string, vehicles double")
+    schema = "n int, id string, vehicles double"
+    rows = frame_of(spark, [(2, 'a,"b"', None), (1, "007", 2.5)], schema)
     lines = text_lines(write_submission(rows, tmp_path, ["n"]))
     assert list(csv.reader(lines)) == [["ID", "Vehicles"], ["007", "2.5"], ['a,"b"', ""]]
 
