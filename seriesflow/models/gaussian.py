@@ -18,7 +18,10 @@ from seriesflow.models.filtering import invert_moving_average
 # Values are summarised this many at a time, which keeps the work within the processor's cache.
 CHUNK_ROWS = 4096
 
-_MAX_PARTIAL_CORRELATION = 0.9999
+# Partial correlations keep one part in the series' length away from -1 and 1, within these bounds.
+# The values cannot tell anything closer from a unit root, and the likelihood loses precision there.
+_STATIONARY_MARGIN = (1e-6, 1e-3)
+
 _NEWTON_STEPS = 40
 _NEWTON_PROBE = 1e-3
 _STEP_FRACTIONS = np.array([0, 1, 0.5, 0.1, 0.01])
@@ -132,9 +135,10 @@ def exact_profile(
     p, width = structure.p, structure.width
     by_lag_pair = products.reshape(-1, p + 1, width, p + 1, width).swapaxes(2, 3)
     forms = (by_lag_pair + _start_precision(structure)).reshape(len(products), -1, width * width)
+    limit = 1 - np.clip(1 / count, *_STATIONARY_MARGIN)
 
     def quadratic_form(which: np.ndarray, angles: np.ndarray):
-        correlations = _MAX_PARTIAL_CORRELATION * np.tanh(angles)
+        correlations = limit[which, None, None] * np.tanh(angles)
         polynomial = lag_polynomial(correlations)
         pairs = (polynomial[..., :, None] * polynomial[..., None, :]).reshape(*angles.shape[:2], -1)
         return correlations, polynomial, (pairs @ forms[which]).reshape(*pairs.shape[:2], width, -1)

@@ -28,6 +28,9 @@ MAX_CONDITIONAL_MA = 0.999
 FINEST_SPACING = 1e-3
 MAX_PASSES = 25
 
+# Deviances this close differ only by rounding.
+_TIE = 1e-7
+
 # Where a series' search stands, and the best fit that it has found.
 STATE_FIELDS = {"ma_angles": "array<double>", "ar_angles": "array<double>", "spacing": "double"}
 FIT_FIELDS = {
@@ -90,7 +93,8 @@ class Search(NamedTuple):
             np.stack(state["ar_angles"].to_list()).repeat(len(offsets), axis=0),
         )
         each = np.arange(len(state))
-        chosen = profiles.deviance.reshape(len(state), -1).argmin(axis=1)
+        deviance = profiles.deviance.reshape(len(state), -1)
+        chosen = np.argmax(deviance <= deviance.min(axis=1, keepdims=True) + _TIE, axis=1)
         best = profiles.take(each * len(offsets) + chosen)
         ar, ma = -best.shock_weights[:, 1:, 0], self.candidates(state)[each, chosen]
         handovers = np.stack([summary.handover[at] for summary, at in zip(summaries, chosen)])
