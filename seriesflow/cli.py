@@ -64,6 +64,8 @@ def _parser() -> argparse.ArgumentParser:
     tables = {"history": "Parquet table of counts", "updates": "Parquet table of the delivery"}
     refresh = command("refresh", _refresh, **tables, state=state)
 
+    for job in (batch, replay):
+        job.add_argument("--lenient", action="store_true", help="allow quotes and other time forms")
     for job in (batch, ingest):
         job.add_argument("--by-junction", action="store_true", help="one series per junction")
         job.add_argument("--estimator", choices=ESTIMATORS, default=LEAST_SQUARES)
@@ -92,6 +94,7 @@ def _batch(options: argparse.Namespace) -> int | None:
         by_junction=options.by_junction,
         estimator=options.estimator,
         orders=order_grid(options.p, options.d, options.q),
+        lenient=options.lenient,
     )
     print(result.submission)
     return None if result.has_model else NO_MODEL
@@ -100,7 +103,12 @@ def _batch(options: argparse.Namespace) -> int | None:
 def _replay(options: argparse.Namespace) -> None:
     """Send training CSV files in time order as batches of JSON lines."""
     replay = run_replay(
-        _session(), options.train, options.output, options.batch_size, options.seconds_per_batch
+        _session(),
+        options.train,
+        options.output,
+        batch_size=options.batch_size,
+        seconds_per_batch=options.seconds_per_batch,
+        lenient=options.lenient,
     )
     print(replay.folder)
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.functions.numbers import coefficient_array, is_finite
+from seriesflow.functions.numbers import coefficient_array, is_finite, numbered_elements
 from seriesflow.models.arrays import to_matrix
 from seriesflow.models.filtering import invert_moving_average
 from seriesflow.models.forecast import DEFAULT_HORIZON, hourly_forecast, recursion_path
@@ -163,14 +163,16 @@ def _blocks_with_entering_shocks(
     if not series.has_long:
         return blocks.withColumn("entering", F.expr(_AT_REST))
 
-    reports = blocks.where(F.col(BLOCK) != WHOLE).select(
-        *series.block_keys, "ma", "size", _shocks_after("surprise", _AT_REST).alias("own")
-    )
-    schema = reports.select(*series.block_keys, F.col("own").alias("entering")).schema
-    entering = reports.groupBy(*series.keys).applyInPandas(_chain_blocks, schema.toNullable())
-    return blocks.join(entering.hint("merge"), series.block_keys, "left").withColumn(
-        "entering", F.expr(f"coalesce(entering, {_AT_REST})")
+    numbers = [*numbered_elements("ma", 2), *numbered_elements("shock", 2)]
+    reports = (
+        blocks.where(F.col(BLOCK) != WHOLE)
+        .withColumn("shock", _shocks_after("surprise", _AT_REST))
+        .select(*series.block_keys, "size", *numbers)
     )
+    schema = reports.select(*series.block_keys, "shock1", "shock2").schema.toNullable()
+    entering = reports.groupBy(*series.keys).applyInPandas(_chain_blocks, schema)
+    chained = blocks.join(entering.hint("merge"), series.block_keys, "left")
+    return chained.withColumn("entering", coefficient_array("shock1", "shock2"))
 
 
 def _shocks_after(surprises: str, entering: str) -> Column:
@@ -182,13 +184,16 @@ def _shocks_after(surprises: str, entering: str) -> Column:
 
 
 def _chain_blocks(reports: pd.DataFrame) -> pd.DataFrame:
+    """Turn the shocks that leave each block from a start at rest into those that enter it."""
     reports = reports.sort_values(BLOCK)
-    step = np.vstack([-reports["ma"].iloc[0], [1.0, 0.0]])
-    across = {size: np.linalg.matrix_power(step, size) for size in set(reports["size"])}
-    entering = [np.zeros(2)]
-    for size, own in zip(reports["size"][:-1], reports["own"]):
-        entering.append(own + across[size] @ entering[-1])
-    return reports.drop(columns=["ma", "size", "own"]).assign(entering=entering)
+    own, sizes = reports[["shock1", "shock2"]].to_numpy(), reports["size"].to_numpy()
+    step = np.vstack([-reports[["ma1", "ma2"]].to_numpy()[0], [1.0, 0.0]])
+    across = {size: np.linalg.matrix_power(step, size) for size in np.unique(sizes)}
+    entering = np.zeros_like(own)
+    for block in range(len(own) - 1):
+        entering[block + 1] = own[block] + across[sizes[block]] @ entering[block]
+    reports[["shock1", "shock2"]] = entering
+    return reports.drop(columns=["size", "ma1", "ma2"])
 
 
 def _block_shocks(surprises: pd.Series, ma: pd.Series, entering: pd.Series) -> pd.Series:

@@ -1,7 +1,5 @@
 """Merging deliveries of new, late and corrected counts into a history."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,46 +7,49 @@ from seriesflow.operators.skew import Lookup
 from seriesflow.schemas import RECORD_COLUMNS
 from seriesflow.workspace import materialize
 
+# What a merge did with a row: left it in the history, took it out, or put it in.
+FATE = "fate"
+KEPT = "kept"
+REPLACED = "replaced"
+DELIVERED = "delivered"
 
-@dataclass(frozen=True)
-class Merge:
-    """The outcome of :func:`merge_updates`.
-
-    ``records`` is the new history, each row with an ``origin`` of history, updated or inserted.
-    ``changes`` has the records that were added (positive ``delta``) or removed (negative).
-    ``without_id`` has the updates that could not be matched and took no part.
-    """
-
-    records: DataFrame
-    changes: DataFrame
-    without_id: DataFrame
 
+def merge_updates(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """Let each id's winning update replace the history's rows with that id, in one pass over them.
 
-def merge_updates(history: DataFrame, updates: DataFrame) -> Merge:
-    """Let each id's winning update replace all of the history's rows with that id.
-
-    The winner is the latest received, then the greatest in its other fields, so the order of the
-    updates does not matter.
+    Returns all old rows and the winners, each with its ``fate``. The winner is the latest received,
+    then the greatest in its other fields, so the order of the updates does not matter. Updates
+    without an id cannot be matched and take no part.
     """
-    history = history.select(*RECORD_COLUMNS)
     winners = materialize(
         updates.where(F.isnotnull("id"))
         .groupBy("id")
         .agg(F.max(F.struct("received_at", "date_time", "junction", "vehicles")).alias("winner"))
         .select("id", "winner.date_time", "winner.junction", "winner.vehicles")
     )
-    ids = Lookup(winners.select("id"), ["id"])
-    replaced = materialize(
-        net_copies(ids.join(history, "left_semi").withColumn("delta", F.lit(-1)), "delta")
-    )
-    known = replaced.select("id", F.lit("updated").alias("origin")).distinct()
-    incoming = winners.join(known, "id", "left").fillna({"origin": "inserted"})
-    untouched = ids.join(history, "left_anti").withColumn("origin", F.lit("history"))
-    return Merge(
-        records=untouched.unionByName(incoming),
-        changes=net_copies(winners.withColumn("delta", F.lit(1)).unionByName(replaced), "delta"),
-        without_id=updates.where(F.isnull("id")),
+    ids = Lookup(winners.select("id", F.lit(True).alias("has_update")), ["id"])
+    old = ids.join(history.select(*RECORD_COLUMNS), "left").select(
+        *RECORD_COLUMNS, F.when(F.col("has_update"), REPLACED).otherwise(KEPT).alias(FATE)
     )
+    return old.unionByName(winners.withColumn(FATE, F.lit(DELIVERED)))
+
+
+def merged_records(merge: DataFrame) -> DataFrame:
+    """The history after :func:`merge_updates`."""
+    return merge.where(F.col(FATE) != REPLACED).select(*RECORD_COLUMNS)
+
+
+def with_origins(merge: DataFrame) -> DataFrame:
+    """:func:`merged_records`, each with an ``origin`` of history, updated or inserted."""
+    known = _rows_that_were(REPLACED, merge).select("id", F.lit("updated").alias("origin"))
+    delivered = _rows_that_were(DELIVERED, merge).join(known.distinct(), "id", "left")
+    kept = _rows_that_were(KEPT, merge).withColumn("origin", F.lit("history"))
+    return kept.unionByName(delivered.fillna({"origin": "inserted"}))
+
+
+def record_changes(merge: DataFrame) -> DataFrame:
+    """The records that a merge added or removed; an unchanged resend is neither."""
+    return row_changes(_rows_that_were(REPLACED, merge), _rows_that_were(DELIVERED, merge))
 
 
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -77,3 +78,7 @@ def unknown_records(delivered: DataFrame, history: DataFrame) -> DataFrame:
     )
     distinct = marked.groupBy(*RECORD_COLUMNS).agg(F.max("known").alias("known"))
     return distinct.where("NOT known").drop("known")
+
+
+def _rows_that_were(fate: str, merge: DataFrame) -> DataFrame:
+    return merge.where(F.col(FATE) == fate).select(*RECORD_COLUMNS)

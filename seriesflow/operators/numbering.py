@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesflow.operators.skew import Lookup
 from seriesflow.workspace import materialize
 
 # The columns that numbering adds: a row's position from 1, and the size of its group.
@@ -22,55 +23,55 @@ class Numbered:
     total: int
 
 
-def number_rows(
+def sort_and_number(
     frame: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str],
     columns: Sequence[str],
     few_groups: bool,
 ) -> Numbered:
-    """Number each group's rows in order, keeping ``columns``; no task sees a whole group.
+    """Range-sort the rows across the cluster and number them per group, keeping ``columns``."""
+    # The input partition is the last range key, so that even identical rows can be parted.
+    ranges = (
+        frame.withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(*keys, *order_by, "_source")
+        .sortWithinPartitions(*keys, *order_by)
+        .select(*columns)
+    )
+    return number_pieces(ranges, keys, F.spark_partition_id(), few_groups)
+
 
-    The rows are range-sorted across the cluster. A row's position is its place in its range plus
-    its group's rows in earlier ranges. That takes one offset per group and one per range, which
-    are broadcast if the caller knows that there are only ``few_groups``.
+def number_pieces(
+    frame: DataFrame, keys: Sequence[str], piece: Column, few_groups: bool = False
+) -> Numbered:
+    """Number groups that lie in ascending pieces, each of which is in order within one task.
+
+    A row's position is its place in its piece plus the rows in earlier pieces, so no task sees a
+    whole group. Pieces can differ from one evaluation to the next, hence the rows are written
+    before they are counted. ``few_groups`` promises a small bound on the number of groups, so that
+    their offsets, one per piece, can be broadcast without being measured.
     """
-    ranked = _sort_into_ranges(frame, [*keys, *order_by], columns)
-    whole_group = Window.partitionBy(*keys)
+    ranked = materialize(
+        frame.withColumns({"_piece": piece, "_rank": F.monotonically_increasing_id()})
+    )
+    pieces, whole_group = [*keys, "_piece"], Window.partitionBy(*keys)
     offsets = (
-        ranked.groupBy(*keys, "_range")
+        ranked.groupBy(*pieces)
         .agg(F.min("_rank").alias("_first"), F.count("*").alias("_rows"))
-        .withColumn("_before", F.sum("_rows").over(whole_group.orderBy("_range")) - F.col("_rows"))
+        .withColumn("_before", F.sum("_rows").over(whole_group.orderBy("_piece")) - F.col("_rows"))
         .withColumn(LENGTH, F.sum("_rows").over(whole_group))
     )
     if few_groups:
         known = offsets.toArrow()
         offsets = F.broadcast(frame.sparkSession.createDataFrame(known))
-        total = sum(known["_rows"].to_pylist())
+        rows, total = ranked.join(offsets, pieces), sum(known["_rows"].to_pylist())
     else:
-        offsets, total = materialize(offsets), ranked.count()
+        offsets = materialize(offsets)
+        rows, total = Lookup(offsets, pieces).join(ranked), ranked.count()
 
     position = F.expr("_before + _rank - _first + 1").alias(POS)
     return Numbered(
-        rows=ranked.join(offsets, [*keys, "_range"]).select(*columns, position, LENGTH),
+        rows=rows.select(*frame.columns, position, LENGTH),
         lengths=offsets.where("_before = 0").select(*keys, LENGTH),
         total=total,
     )
-
-
-def _sort_into_ranges(frame: DataFrame, order_by: list[str], columns: Sequence[str]) -> DataFrame:
-    """The sorted rows with their ``_range`` and a ``_rank`` that counts up within it.
-
-    The input partition is the last range key, so that even identical rows can be parted. Range
-    bounds differ from one evaluation to the next, hence the rows are written before they are used.
-    """
-    return materialize(
-        frame.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*order_by, "_source")
-        .sortWithinPartitions(*order_by)
-        .select(
-            *columns,
-            F.spark_partition_id().alias("_range"),
-            F.monotonically_increasing_id().alias("_rank"),
-        )
-    )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.functions.columns import all_present, quoted
-from seriesflow.operators.numbering import LENGTH, POS, Numbered, number_rows
+from seriesflow.operators.numbering import LENGTH, POS, Numbered, sort_and_number
 from seriesflow.operators.skew import find_hot_keys, task_share
 
 # The column with a row's block. A short series is one block; those of a long one count from 0.
@@ -266,7 +266,7 @@ def order_series(
 
 def _with_long(series: Series, frame: DataFrame, few: bool) -> Series:
     spark = frame.sparkSession
-    long = number_rows(frame, series.keys, series.order_by, series.columns, few)
+    long = sort_and_number(frame, series.keys, series.order_by, series.columns, few)
     blocks = _BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     return replace(series, long=long, block_rows=task_share(spark, long.total, blocks))
 

@@ -15,8 +15,8 @@ from seriesflow.operators.issued import stack_for_chart
 from seriesflow.operators.series import Series, order_series
 from seriesflow.operators.traffic import BY_JUNCTION, WHOLE_NETWORK, count_series
 from seriesflow.schemas import RECORD_SCHEMA, REQUEST_COLUMNS, REQUEST_SCHEMA
-from seriesflow.sources.csv import load_csv_lines
-from seriesflow.sources.lines import FILE_ORDER, all_records, complete_records, read_lines
+from seriesflow.sources.csv import open_csv
+from seriesflow.sources.lines import FILE_ORDER, all_records, complete_records
 from seriesflow.sources.sinks import write_submission
 from seriesflow.sources.versioned import store
 
@@ -49,20 +49,23 @@ def run_batch_forecast(
     by_junction: bool = False,
     estimator: str = LEAST_SQUARES,
     orders: Sequence[Order] = SEARCH_ORDERS,
+    lenient: bool = False,
 ) -> BatchResult:
     """Choose an ARIMA order by validation error, refit it, and forecast the test rows.
 
     By default all training records form one series, and the k-th test record in file order gets
     its k-th forecast. With ``by_junction`` each junction has its own order and model, and its
-    complete test records are taken in time order. ``estimator`` is used for the final fit.
+    complete test records are taken in time order. ``estimator`` is used for the final fit, and
+    ``lenient`` is as for :class:`CsvLines`.
 
     Under ``output``, a run replaces the tables ``train`` and ``test`` (with the lines set aside),
     ``scores``, ``models``, ``predictions`` and ``chart``, and the CSV ``submission``.
     """
     check_estimator(estimator)
-    train_lines, test_lines = read_lines(spark, train), read_lines(spark, test)
-    history = complete_records(load_csv_lines(train_lines, RECORD_SCHEMA, f"{output}/train"))
-    asked = load_csv_lines(test_lines, REQUEST_SCHEMA, f"{output}/test")
+    train_lines = open_csv(spark, train, RECORD_SCHEMA, lenient)
+    test_lines = open_csv(spark, test, REQUEST_SCHEMA, lenient)
+    history = complete_records(train_lines.load(f"{output}/train"))
+    asked = test_lines.load(f"{output}/test")
 
     depth = lags_needed(orders)
     series = count_series(history, BY_JUNCTION if by_junction else WHOLE_NETWORK)

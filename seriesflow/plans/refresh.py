@@ -1,6 +1,7 @@
 """The recurring job that merges deliveries into the history and updates what depends on it."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,54 +9,59 @@ from pyspark.sql import functions as F
 from seriesflow.models.arima import DEFAULT_ORDER, Order
 from seriesflow.models.forecast import DEFAULT_HORIZON, forecast_hours
 from seriesflow.operators.features import DEFAULT_LAGS, lag_features
-from seriesflow.operators.merge import merge_updates, net_copies, row_changes
+from seriesflow.operators.merge import (
+    FATE,
+    KEPT,
+    merge_updates,
+    merged_records,
+    net_copies,
+    record_changes,
+    row_changes,
+    with_origins,
+)
 from seriesflow.operators.series import lag_names
 from seriesflow.operators.skew import Lookup
 from seriesflow.operators.traffic import count_series
 from seriesflow.schemas import RECORD_COLUMNS
 from seriesflow.sources.versioned import VersionedTable, store
+from seriesflow.workspace import materialize
 
 
 class History:
     """A stored history of counts, and the forecasts and lag features derived from it.
 
-    Until the first merge the history is ``initial``, which is read where it lies. Each merge notes
-    the junctions it changes and then writes the next version of ``<folder>/records``. A derived
-    table is labelled with the version it reflects and catches up by reworking only the junctions
-    noted since, so a run that is stopped between any two writes can simply be started again.
+    Until the first merge the history is ``initial``, which is read where it lies. Each merge writes
+    the next version of ``<folder>/records``, partitioned by ``fate``, so one commit holds both the
+    new history and what changed. A derived table is labelled with the version it reflects and
+    catches up by reworking only the junctions changed since. A run that is stopped between any two
+    writes can therefore simply be started again.
     """
 
     def __init__(self, initial: DataFrame, folder: str):
         self.spark = initial.sparkSession
         self.folder = folder
-        self._initial = initial.select(*RECORD_COLUMNS, F.lit("history").alias("origin"))
-        self._records = VersionedTable(self.spark, f"{folder}/records", self._initial.schema)
-        self._changed = VersionedTable(
-            self.spark, f"{folder}/changed_junctions", "junction bigint, after_version int"
-        )
+        self._initial = initial.select(*RECORD_COLUMNS, F.lit(KEPT).alias(FATE))
+        self._merges = VersionedTable(self.spark, f"{folder}/records", self._initial.schema)
 
     @property
     def version(self) -> int:
         """Number of the current version; 0 before the first merge."""
-        current = self._records.current()
+        current = self._merges.current()
         return current.number if current else 0
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The records of a version, by default the current one, each with its ``origin``."""
+        """The records of a version, by default the current one."""
         version = self.version if version is None else version
-        return self._records.read(as_of=version) if version else self._initial
+        return merged_records(self._merges.read(as_of=version) if version else self._initial)
 
     def merge(self, updates: DataFrame) -> DataFrame:
-        """Upsert a delivery by id and return the merged records.
+        """Upsert a delivery by id and return the merged records with their ``origin``.
 
         Updates without an id go to ``<folder>/updates_without_id``.
         """
-        version, merge = self.version, merge_updates(self.read(), updates)
-        store(merge.without_id, f"{self.folder}/updates_without_id")
-        changed = merge.changes.select("junction").distinct()
-        self._changed.add(changed.withColumn("after_version", F.lit(version)))
-        self._records.replace(merge.records)
-        return self.read()
+        store(updates.where(F.isnull("id")), f"{self.folder}/updates_without_id")
+        merge = merge_updates(self.read(), updates)
+        return with_origins(store(merge, self._merges.path, partition_by=[FATE]))
 
     def refresh_forecasts(
         self, order: Order = DEFAULT_ORDER, horizon: int = DEFAULT_HORIZON
@@ -109,21 +115,28 @@ class History:
     ) -> DataFrame:
         """Update a derived table and return the rows written.
 
-        A new table gets ``build(records)``. A stale one gets ``revise(junctions, before, after)``
-        for the junctions that changed, with their records then and now.
+        A stale table gets ``revise(junctions, before, after)`` for the junctions that changed, with
+        their records then and now. One that is new, or whose version of the history has been
+        cleared away, gets ``build(records)``.
         """
         version, reflected = self.version, table.current()
-        if reflected is None:
+        since = int(reflected.label) if reflected else None
+        if since not in self._readable_versions():
             return table.rows_of(table.replace(build(self.read()), str(version)))
-        since = int(reflected.label)
         if since == version:
             return table.read().limit(0)
-        noted = self._changed.read().where(F.col("after_version") >= since)
-        junctions = noted.where(F.isnotnull("junction")).select("junction").distinct()
+        merges = map(self._merges.rows_of, self._merges.versions_after(since))
+        changes = record_changes(reduce(DataFrame.unionByName, merges))
+        junctions = materialize(changes.select("junction").dropna().distinct())
         changed = Lookup(junctions, ["junction"])
         before, after = (changed.join(self.read(at), "left_semi") for at in (since, version))
         return table.rows_of(table.add(revise(junctions, before, after), str(version)))
 
+    def _readable_versions(self) -> set[int]:
+        """The versions from which every later merge is still stored."""
+        numbers = {version.number for version in self._merges.versions_after(0)}
+        return numbers | {0} if min(numbers, default=1) == 1 else numbers
+
 
 def run_refresh(
     history: DataFrame,

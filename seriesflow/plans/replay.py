@@ -13,8 +13,8 @@ from seriesflow.operators.numbering import POS
 from seriesflow.operators.skew import MAX_TASK_ROWS
 from seriesflow.operators.traffic import WHOLE_NETWORK, count_series
 from seriesflow.schemas import RECORD_COLUMNS, RECORD_SCHEMA
-from seriesflow.sources.csv import load_csv_lines
-from seriesflow.sources.lines import complete_records, read_lines
+from seriesflow.sources.csv import open_csv
+from seriesflow.sources.lines import complete_records
 from seriesflow.sources.versioned import VersionedFolder, store
 from seriesflow.streaming.landing import land_lines
 from seriesflow.streaming.runner import read_json_lines
@@ -58,8 +58,10 @@ def run_replay(
     spark: SparkSession,
     train: str,
     output: str,
+    *,
     batch_size: int = DEFAULT_BATCH_SIZE,
     seconds_per_batch: float = DEFAULT_SECONDS_PER_BATCH,
+    lenient: bool = False,
 ) -> Replay:
     """Write the complete records as one JSON lines file per batch, under ``<output>/batches``.
 
@@ -69,8 +71,8 @@ def run_replay(
     """
     if batch_size < 1 or seconds_per_batch < 0:
         raise ValueError("The batch size must be positive and the pause must not be negative.")
-    parsed = load_csv_lines(read_lines(spark, train), RECORD_SCHEMA, f"{output}/train")
-    records = complete_records(parsed)
+    lines = open_csv(spark, train, RECORD_SCHEMA, lenient)
+    records = complete_records(lines.load(f"{output}/train"))
     batch_id = F.expr(f"({POS} - 1) div {batch_size}")
     sent = (
         count_series(records, WHOLE_NETWORK, keep=RECORD_COLUMNS)

@@ -17,7 +17,7 @@ from seriesflow.operators.pairing import pair_by_position
 from seriesflow.operators.series import order_series
 from seriesflow.operators.traffic import BY_JUNCTION, usable_counts
 from seriesflow.schemas import REQUEST_SCHEMA
-from seriesflow.sources.csv import load_csv_lines
+from seriesflow.sources.csv import CsvLines
 from seriesflow.sources.lines import FILE_ORDER, complete_records
 from seriesflow.sources.sinks import write_submission
 from seriesflow.sources.tables import read_table
@@ -41,7 +41,7 @@ def submission_by_position(
     """Pair each junction's test records with its newest forecasts by position, as a submission."""
     folder = output_folder(spark, output, "submission")
     lines = read_table(spark, data_dir, "test_lines")
-    requests = complete_records(load_csv_lines(lines, REQUEST_SCHEMA, f"{folder}/test"))
+    requests = complete_records(CsvLines(lines, REQUEST_SCHEMA).load(f"{folder}/test"))
     forecasts = newest_run(read_table(spark, data_dir, "issued_forecasts"))
     pairs = pair_by_position(
         order_series(requests, BY_JUNCTION, FILE_ORDER, keep=["id"]),

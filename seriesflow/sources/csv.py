@@ -1,5 +1,7 @@
 """CSV input: training records and forecast requests."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,11 +15,66 @@ from seriesflow.functions.text import (
     trim,
 )
 from seriesflow.schemas import RECORD_SCHEMA, column_name
-from seriesflow.sources.lines import STATUS, line_status, without_needless_text
-from seriesflow.sources.tables import load_input
+from seriesflow.sources.lines import STATUS, line_status, read_text_lines, without_needless_text
+from seriesflow.sources.tables import MissingInput, load_input, read_typed
 from seriesflow.sources.versioned import store
 
 
+@dataclass(frozen=True)
+class CsvLines:
+    """CSV files that may be dirty, as ``(file_id, line_no, line)``, and how to read their records.
+
+    ``header`` names the columns of the files, by default the schema's fields in order. Values must
+    have exactly their declared form, and there is no quoting. ``lenient`` instead allows quotes
+    and whatever Spark can cast, such as a time without seconds.
+    """
+
+    lines: DataFrame
+    schema: StructType
+    header: tuple[str, ...] = ()
+    lenient: bool = False
+
+    def parse(self) -> DataFrame:
+        """Add the schema's typed columns and a ``status`` to the non-blank lines after each header.
+
+        A record is a line with as many fields as the header. A field that is empty or does not fit
+        its type is null.
+        """
+        header = [column_name(name) for name in self.header or self.schema.names]
+        types = {column_name(field.name): field.dataType for field in self.schema}
+        texts = {name: _field_text(header.index(name)) for name in types}
+        typed = {
+            name: text.try_cast(types[name]) if self.lenient else parse_as(text, types[name])
+            for name, text in texts.items()
+        }
+        body = self.lines.where((F.col("line_no") > 1) & ~is_blank(F.col("line")))
+        return (
+            _with_fields(body, len(header), quoted=self.lenient)
+            .withColumns(typed)
+            .withColumn(STATUS, line_status(F.col("line"), F.col("_is_record"), typed))
+            .select(*self.lines.columns, *typed, STATUS)
+        )
+
+    def load(self, path: str) -> DataFrame:
+        """Parse the lines into a table at ``path`` and return it.
+
+        The table is partitioned by ``status``, so one scan and one commit produce both the typed
+        records and the quarantine of malformed lines with their file, number and text.
+        """
+        return store(without_needless_text(self.parse()), path, partition_by=[STATUS])
+
+
+def open_csv(spark: SparkSession, path: str, schema: StructType, lenient: bool = False) -> CsvLines:
+    """Open CSV files that share a header, whose columns may come in any order.
+
+    A path that ends in ``.parquet`` is instead a table of lines with the schema's fields in order.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        return CsvLines(read_typed(spark, path, "train_lines"), schema, lenient=lenient)
+    header = _read_header(spark, path, schema)
+    return CsvLines(read_text_lines(spark, path), schema, header, lenient)
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = RECORD_SCHEMA
 ) -> DataFrame:
@@ -25,45 +82,16 @@ def read_csv(
 
     ``schema=None`` infers the types instead, which costs a second scan and turns ids made of
     digits into numbers. Either way a time column, if there is one, becomes the zoneless
-    ``date_time``. For files that may be dirty use :func:`load_csv_lines`.
+    ``date_time``.
     """
     reader = spark.read.format("csv").options(header=True, mode="FAILFAST")
-    if schema is None:
-        inferred = load_input(reader.option("inferSchema", True), path).schema
-        schema = StructType()
-        for field in inferred:
-            is_time = column_name(field.name) == "date_time"
-            schema.add(field.name, "timestamp_ntz" if is_time else field.dataType)
-    return load_input(reader.schema(schema), path).toDF(*map(column_name, schema.names))
-
-
-def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the schema's typed columns and a ``status`` to the non-blank lines after each header.
-
-    A record is a line with exactly as many comma-separated fields as the schema; there is no
-    quoting. A field that is empty or does not fit its type is null.
-    """
-    typed = {
-        column_name(field.name): parse_as(_field_text(index), field.dataType)
-        for index, field in enumerate(schema)
-    }
-    body = lines.where((F.col("line_no") > 1) & ~is_blank(F.col("line")))
-    return (
-        _with_fields(body, len(schema))
-        .withColumns(typed)
-        .withColumn(STATUS, line_status(F.col("line"), F.col("_is_record"), typed))
-        .select(*lines.columns, *typed, STATUS)
-    )
-
-
-def load_csv_lines(lines: DataFrame, schema: StructType, path: str) -> DataFrame:
-    """Parse CSV lines into a table at ``path`` and return it.
-
-    The table is partitioned by ``status``, so one scan and one commit produce both the typed
-    records and the quarantine of malformed lines with their file, number and text.
-    """
-    parsed = without_needless_text(parse_csv_lines(lines, schema))
-    return store(parsed, path, partition_by=[STATUS])
+    schema = schema or load_input(reader.option("inferSchema", True), path).schema
+    types = {column_name(field.name): field.dataType for field in schema}
+    in_file_order = StructType()
+    for name in _read_header(spark, path, schema):
+        kind = "timestamp_ntz" if name == "date_time" else types.get(name, "string")
+        in_file_order.add(name, kind)
+    return load_input(reader.schema(in_file_order), path).select(*types)
 
 
 def infer_column_types(lines: DataFrame, names: list[str]) -> DataFrame:
@@ -77,12 +105,29 @@ def infer_column_types(lines: DataFrame, names: list[str]) -> DataFrame:
     return per_file.select("file_id", F.inline("findings"))
 
 
-def _with_fields(lines: DataFrame, count: int) -> DataFrame:
+def _read_header(spark: SparkSession, path: str, schema: StructType) -> tuple[str, ...]:
+    """The files' columns under their table names; all of the schema's must be among them."""
+    names = load_input(spark.read.format("csv").option("header", True), path).columns
+    header = tuple(column_name(name.strip()) for name in names)
+    missing = [name for name in schema.names if column_name(name) not in header]
+    if missing:
+        raise MissingInput(f"The header of {path} lacks {', '.join(missing)}.")
+    return header
+
+
+def _with_fields(lines: DataFrame, count: int, quoted: bool = False) -> DataFrame:
     """Add whether a line ``_is_record`` and, if so, the trimmed fields for :func:`_field_text`."""
-    is_record = (F.col("line_no") > 1) & (F.size("_fields") == count)
-    fields = {f"_field_{i}": F.when(is_record, trim(F.get("_fields", i))) for i in range(count)}
-    split = lines.withColumn("_fields", F.split("line", ","))
-    return split.withColumns({"_is_record": is_record, **fields})
+    names, cut = [f"_field_{index}" for index in range(count)], F.col("_cut")
+    if quoted:
+        texts = ", ".join(f"{name} string" for name in [*names, "_misfit"])
+        split = F.from_csv("line", texts, {"escape": '"', "columnNameOfCorruptRecord": "_misfit"})
+        fits, fields = cut["_misfit"].isNull(), [cut[name] for name in names]
+    else:
+        split = F.split("line", ",")
+        fits, fields = F.size(cut) == count, [F.get(cut, index) for index in range(count)]
+    is_record = (F.col("line_no") > 1) & fits
+    trimmed = {name: F.when(is_record, trim(field)) for name, field in zip(names, fields)}
+    return lines.withColumn("_cut", split).withColumns({"_is_record": is_record, **trimmed})
 
 
 def _field_text(index: int) -> Column:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from seriesflow.functions.columns import all_present
 from seriesflow.functions.text import is_blank
-from seriesflow.operators.numbering import POS
+from seriesflow.operators.numbering import POS, number_pieces
 from seriesflow.operators.series import order_series
-from seriesflow.sources.tables import load_input, read_typed
-from seriesflow.workspace import materialize
+from seriesflow.operators.skew import Lookup
+from seriesflow.sources.tables import load_input
 
 FILE_ORDER = ("file_id", "line_no")
 
@@ -47,29 +47,15 @@ def complete_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col(STATUS) == COMPLETE).drop("line", STATUS)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_id, line_no, line)`` from text files, or from a ``.parquet`` table of such rows."""
-    if path.rstrip("/").endswith(".parquet"):
-        return read_typed(spark, path, "train_lines")
-    return read_text_lines(spark, path)
-
-
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Number text files by path and their lines by position, both from 1.
+    """``(file_id, line_no, line)``: text files numbered by path and their lines by position.
 
-    A large file is read in splits by many tasks. Within a split the row id rises with the line's
-    position, so split and row id order a file without any task seeing all of it.
+    A large file is read in splits by many tasks, and is neither sorted nor seen whole by any.
     """
-    text = load_input(spark.read.format("text").option("lineSep", "\n"), path)
-    located = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line"),
-        )
+    text = load_input(spark.read.format("text").option("lineSep", "\n"), path).selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS line"
     )
-    files = order_series(located.select("file").distinct(), [], ["file"]).rows()
-    by_file = order_series(located, ["file"], ["split", "row_id"], keep=["line"])
-    lines = by_file.attach(by_file.rows(), files.select("file", F.col(POS).alias("file_id")))
+    numbered = number_pieces(text, ["file"], F.col("split"))
+    files = order_series(numbered.lengths, [], ["file"]).rows()
+    lines = Lookup(files.select("file", F.col(POS).alias("file_id")), ["file"]).join(numbered.rows)
     return lines.select("file_id", F.col(POS).alias("line_no"), "line")

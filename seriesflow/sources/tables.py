@@ -7,7 +7,7 @@ from seriesflow.schemas import TABLE_SCHEMAS
 
 
 class MissingInput(FileNotFoundError):
-    """An input location does not exist."""
+    """An input location, or a column that it must have, does not exist."""
 
 
 def load_input(reader: DataFrameReader, path: str) -> DataFrame:

@@ -71,6 +71,11 @@ class VersionedFolder:
                     break
         return live
 
+    def versions_after(self, number: int) -> list[Version]:
+        """The finished versions with a higher number, newest first."""
+        later = (version for version in self._newest_first() if version.number > number)
+        return list(filter(self._is_finished, later))
+
     def superseded(self) -> list[str]:
         """The folders that the current table no longer reads, for a retention job to clear."""
         oldest_live = min((version.number for version in self.live_versions()), default=0)

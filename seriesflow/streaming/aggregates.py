@@ -18,6 +18,7 @@ from seriesflow.sources.feed import parse_feed_lines
 from seriesflow.sources.lines import all_records, complete_records
 from seriesflow.sources.versioned import VersionedTable
 from seriesflow.streaming.runner import for_each_batch, upsert_aggregate
+from seriesflow.workspace import cached
 
 
 def session_summaries(lines: DataFrame, folder: str) -> DataFrame:
@@ -83,7 +84,8 @@ def live_forecast_errors(lines: DataFrame, issued: DataFrame, folder: str) -> Da
         sums.add(_add_up_by_junction(errors), label)
 
     records = complete_records(parse_feed_lines(lines)).select("junction", "date_time", "vehicles")
-    for_each_batch(records, folder, add_batch)
+    with cached(forecasts):
+        for_each_batch(records, folder, add_batch)
     return sums.read().selectExpr(
         "junction",
         "records",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from seriesflow.operators.skew import Lookup
 from seriesflow.sources.versioned import VersionedTable
 from seriesflow.streaming.runner import for_each_batch
+from seriesflow.workspace import materialize
 
 IS_NEW = "is_new"
 
@@ -39,7 +40,8 @@ class Revision:
         # Spark applies a small row-number limit within each task before it shuffles.
         backwards = Window.partitionBy(self.key).orderBy(*map(F.desc, self.order_by))
         ranked = self.settled.withColumn("_back", F.row_number().over(backwards))
-        return self.reopened.unionByName(ranked.where(F.col("_back") <= rows).drop("_back"))
+        context = materialize(ranked.where(F.col("_back") <= rows).drop("_back"))
+        return self.reopened.unionByName(context)
 
     def settled_total(self, term: str, how: str, name: str) -> DataFrame:
         """For every touched series, the ``sum`` or ``max`` of a term over its settled records."""
@@ -61,21 +63,33 @@ def revise_on_arrival(
     Returns all records stored so far.
     """
     stored = VersionedTable(records.sparkSession, f"{folder}/records", records.schema)
-    lead = order_by[0]
 
     def handle(batch: DataFrame, label: str) -> None:
         version = stored.add(batch.sortWithinPartitions(key), label)
         new = stored.rows_of(version).withColumn(IS_NEW, F.lit(True))
         reopened, settled = new, None
         if stored.live_versions(as_of=version.number - 1):
-            # Files are sorted by key, so this range lets the scan skip most untouched series.
-            lowest, highest = new.agg(F.min(key), F.max(key)).first()
             earlier = stored.read(as_of=version.number - 1).withColumn(IS_NEW, F.lit(False))
-            cuts = Lookup(new.groupBy(key).agg(F.min(lead).alias("_cut")), [key])
-            touched = cuts.join(earlier.where(F.col(key).between(lowest, highest)))
-            reopened = new.unionByName(touched.where(f"{lead} >= _cut").drop("_cut"))
-            settled = touched.where(f"{lead} < _cut").drop("_cut")
+            reopened, settled = _cut_at_new_records(earlier, new, key, order_by[0])
         revise(Revision(key, tuple(order_by), reopened, settled), label)
 
     for_each_batch(records, folder, handle)
     return stored.read()
+
+
+def _cut_at_new_records(
+    earlier: DataFrame, new: DataFrame, key: str, place: str
+) -> tuple[DataFrame, DataFrame]:
+    """The reopened and the settled records of the series that have new ones.
+
+    Files are written batch by batch and sorted by key, so the batch's own bounds on key and
+    ``place`` let the scans skip what cannot be affected.
+    """
+    # The earliest place travels as text, because a datetime literal would be given a time zone.
+    lowest, highest, text = new.agg(F.min(key), F.max(key), F.min(place).cast("string")).first()
+    earliest = F.lit(text).cast(new.schema[place].dataType)
+    cuts = Lookup(new.groupBy(key).agg(F.min(place).alias("_cut")), [key])
+    touched = cuts.join(earlier.where(F.col(key).between(lowest, highest)))
+    is_settled = F.col(place) < F.col("_cut")
+    unsettled = materialize(touched.where((F.col(place) >= earliest) & ~is_settled).drop("_cut"))
+    return new.unionByName(unsettled), touched.where(is_settled).drop("_cut")

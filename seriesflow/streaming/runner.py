@@ -7,12 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from seriesflow.schemas import TABLE_SCHEMAS
 from seriesflow.sources.tables import MissingInput
 from seriesflow.sources.versioned import VersionedTable
-from seriesflow.workspace import exists, is_on_disk, scratch_scope
+from seriesflow.workspace import exists, is_local, is_on_disk, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -57,16 +56,15 @@ def drain(
     writer: DataStreamWriter,
     folder: str,
     seconds_per_batch: float | None = None,
-) -> list[StreamingQueryProgress]:
+) -> None:
     """Run a stream over all input that is there, keeping its checkpoint in ``folder``.
 
     Batches follow each other at once, or ``seconds_per_batch`` apart. A failure is raised, so
-    nothing that comes after it runs on half of the input. Returns the latest batches' progress.
+    nothing that comes after it runs on half of the input. The latest batches' speed is logged.
     """
     paced = seconds_per_batch is not None
     pace = {"processingTime": f"{seconds_per_batch} seconds"} if paced else {"availableNow": True}
-    defaults = _STATE_DEFAULTS | (_MOUNTED_DISK_DEFAULTS if is_on_disk(spark, folder) else {})
-    with _session_defaults(spark, defaults):
+    with _stream_defaults(spark, folder):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**pace).start()
         try:
             if paced:
@@ -75,8 +73,7 @@ def drain(
                 query.awaitTermination()
         finally:
             query.stop()
-    batches = [progress for progress in query.recentProgress if progress.numInputRows]
-    for progress in batches:
+    for progress in filter(lambda batch: batch.numInputRows, query.recentProgress):
         log.info(
             "Batch %d: %d lines in %.1f s (%.0f per second).",
             progress.batchId,
@@ -84,7 +81,6 @@ def drain(
             progress.batchDuration / 1000,
             progress.processedRowsPerSecond,
         )
-    return batches
 
 
 def for_each_batch(
@@ -127,7 +123,12 @@ def _limited(
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Within the block, fill in the streaming options that the session leaves unset."""
+    defaults = _STATE_DEFAULTS | (_MOUNTED_DISK_DEFAULTS if is_on_disk(spark, folder) else {})
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

@@ -1,16 +1,19 @@
 """The results of the end-to-end jobs against the same steps done in memory."""
 
-import math
-
 from seriesflow.queries import jobs
 from seriesflow.queries.inputs_sql import FEED_RECORDS, IS_COMPLETE, TEST_RECORDS, TRAIN_RECORDS
 from seriesflow.queries.merging_sql import MERGED_HISTORY
+from seriesflow.sources.versioned import VersionedTable
 from tests.support import brute_force
 from tests.support.compare import assert_rows
+from tests.support.likelihood import checked_forecast
 from tests.support.odd_rows import HOUR
 from tests.support.tables import counts
 
 HOURLY_COLUMNS = "step int, date_time timestamp_ntz, forecast double"
+SUBMISSION_COLUMNS = (
+    "file_id bigint, line_no bigint, id string, vehicles double, p int, d int, q int, mae double"
+)
 COMPLETE_TRAINING = f"WITH {TRAIN_RECORDS} FROM train_records WHERE {IS_COMPLETE}"
 IN_TIME = "date_time, id NULLS FIRST, junction, vehicles"
 
@@ -40,22 +43,19 @@ def network_submission(tables):
 
 
 def test_batch_forecast_submission(spark, tables):
-    assert_rows(
-        jobs.batch_forecast_submission(spark, tables.path),
-        "file_id bigint, line_no bigint, id string, vehicles double, p int, d int, q int, "
-        "mae double",
-        network_submission(tables),
-    )
-
-
-def test_likelihood_submission_answers_every_request_with_the_searched_order(spark, tables):
-    result = jobs.likelihood_batch_submission(spark, tables.path)
-    assert_rows(
-        result.drop("vehicles"),
-        "file_id bigint, line_no bigint, id string, p int, d int, q int, mae double",
-        (row[:3] + row[4:] for row in network_submission(tables)),
-    )
-    assert all(math.isfinite(row.vehicles) for row in result.collect())
+    result = jobs.batch_forecast_submission(spark, tables.path)
+    assert_rows(result, SUBMISSION_COLUMNS, network_submission(tables))
+
+
+def test_likelihood_submission_continues_a_maximum_of_the_searched_order(spark, tables, tmp_path):
+    result = jobs.likelihood_batch_submission(spark, tables.path, tmp_path)
+    rows, forecasts = network_submission(tables), []
+    for fit in VersionedTable(spark, tmp_path / "models").read().collect():
+        y = counts(tables.rows(f"{COMPLETE_TRAINING} ORDER BY {IN_TIME}"))
+        mean = fit.constant / (1 - sum(fit.ar))
+        forecasts = checked_forecast(y, fit.ar, fit.ma, fit.loglik, len(rows), fit.d, mean)
+    expected = [(*row[:3], value, *row[4:]) for row, value in zip(rows, forecasts, strict=True)]
+    assert_rows(result, SUBMISSION_COLUMNS, expected)
 
 
 def test_batch_forecast_by_junction(spark, tables):

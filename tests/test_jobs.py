@@ -2,6 +2,7 @@
 
 import json
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -25,6 +26,7 @@ from tests.support.compare import assert_table
 from tests.support.odd_rows import HOUR, START, csv_line, hourly_records, traffic
 from tests.support.tables import counts, text_lines
 
+HEADER = "ID,DateTime,Junction,Vehicles"
 COUNTS = traffic(random.Random(9), 100)
 RECORDS = hourly_records(4, COUNTS)
 
@@ -38,7 +40,7 @@ def write_csv(path: Path, header: str, rows: list[tuple]) -> Path:
 def train(tmp_path) -> Path:
     # The last line is broken on purpose.
     rows = [*reversed(RECORDS), ("no record",)]
-    return write_csv(tmp_path / "train.csv", "ID,DateTime,Junction,Vehicles", rows)
+    return write_csv(tmp_path / "train.csv", HEADER, rows)
 
 
 @pytest.fixture
@@ -79,7 +81,7 @@ def test_batch_job_from_csv_files_and_its_rerun(spark, run, train, requests, tmp
 
 
 def test_batch_job_reports_when_no_order_fits(run, requests, tmp_path, caplog):
-    stuck = write_csv(tmp_path / "stuck.csv", "header", hourly_records(4, [7] * 50))
+    stuck = write_csv(tmp_path / "stuck.csv", HEADER, hourly_records(4, [7] * 50))
     status, _ = run(f"batch --train {stuck} --test {requests} --output {tmp_path} --by-junction")
     assert status == cli.NO_MODEL
     assert "No order could be fitted" in caplog.text
@@ -157,7 +159,7 @@ def test_a_refresh_that_is_stopped_or_repeated_ends_like_a_fresh_run(spark, awkw
     assert_table(run_refresh(history, updates, tmp_path), forecast_hours(series).toArrow())
 
     state = History(history, tmp_path)
-    assert_table(state.read().drop("origin"), records.toArrow())
+    assert_table(state.read(), records.toArrow())
     assert not state.refresh_lag_table().isEmpty()
     assert state.refresh_lag_table().isEmpty()
     expected = lag_features(series).drop("pos")
@@ -165,6 +167,17 @@ def test_a_refresh_that_is_stopped_or_repeated_ends_like_a_fresh_run(spark, awkw
     assert_table(state.lag_table().read().select(expected.columns), expected.toArrow())
 
 
+def test_forecasts_are_rebuilt_once_their_history_has_been_cleared(spark, awkward, tmp_path):
+    state = History(read_table(spark, awkward.path, "traffic_counts"), tmp_path)
+    updates = read_table(spark, awkward.path, "count_updates")
+    state.refresh_forecasts()
+    state.merge(updates)
+    state.merge(updates)
+    for folder in VersionedTable(spark, tmp_path / "records").superseded():
+        shutil.rmtree(folder)
+    assert_table(state.refresh_forecasts(), forecast_hours(count_series(state.read())).toArrow())
+
+
 def test_forecast_runs_can_be_loaded_in_any_order_and_twice(spark, awkward, tmp_path):
     issued = read_table(spark, awkward.path, "issued_forecasts")
     is_new = "day(issued_at) > 9"

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from seriesflow.functions.text import parse_time
 from seriesflow.functions.wire import IS_OBJECT, decode_records, encode_record
-from seriesflow.schemas import RECORD_COLUMNS, REQUEST_SCHEMA, TABLE_SCHEMAS
-from seriesflow.sources.csv import read_csv
-from seriesflow.sources.lines import read_lines
+from seriesflow.schemas import RECORD_COLUMNS, RECORD_SCHEMA, REQUEST_SCHEMA, TABLE_SCHEMAS
+from seriesflow.sources.csv import open_csv, read_csv
+from seriesflow.sources.lines import read_text_lines
 from seriesflow.sources.tables import MissingInput
 from tests.support.odd_rows import ODD_IDS, ODD_JSON_LINES, START, json_line
 from tests.support.tables import frame_of
@@ -88,18 +88,42 @@ def test_strict_time_parsing_fails_the_job(spark):
 
 def test_clean_csv_is_read_by_schema_or_by_inference(spark, tmp_path):
     path = tmp_path / "test.csv"
-    path.write_text("ID,Datetime,Junction\n007,2024-03-10 02:30:00,4\n")
+    path.write_text("Datetime,Junction,ID\n2024-03-10 02:30:00,4,007\n")
     fields = {"date_time": datetime(2024, 3, 10, 2, 30), "junction": 4}
     assert read_csv(spark, str(path), REQUEST_SCHEMA).first().asDict() == {"id": "007", **fields}
     assert read_csv(spark, str(path), schema=None).first().asDict() == {"id": 7, **fields}
 
 
+def test_columns_are_found_by_header_and_quotes_need_the_lenient_reader(spark, tmp_path):
+    path, time = tmp_path / "train.csv", datetime(2024, 3, 10, 2, 30)
+    path.write_text(
+        "\ufeffDateTime, junction,Note,Vehicles,ID\r\n"
+        "2024-03-10 02:30:00,4,,15,007\r\n"
+        '2024-03-10T02:30,4,"wet, dark",16,"a""b"\r\n'
+        "2024-03-10 02:30:00,4,17\r\n"
+    )
+
+    def parsed(lenient):
+        rows = open_csv(spark, str(path), RECORD_SCHEMA, lenient).parse().orderBy("line_no")
+        return rows.select(*RECORD_COLUMNS, "status").collect()
+
+    plain, malformed = ("007", time, 4, 15, "complete"), (None, None, None, None, "malformed")
+    assert parsed(lenient=False) == [plain, malformed, malformed]
+    assert parsed(lenient=True) == [plain, ('a"b', time, 4, 16, "complete"), malformed]
+
+
+def test_a_missing_column_is_named(spark, tmp_path):
+    (tmp_path / "train.csv").write_text("ID,DateTime,Junction\n")
+    with pytest.raises(MissingInput, match="lacks Vehicles"):
+        open_csv(spark, str(tmp_path), RECORD_SCHEMA)
+
+
 def test_text_files_keep_their_line_numbers_when_read_in_splits(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 0})
     files = {"a.csv": [f"line {n}\r" if n % 9 else "" for n in range(200)], "b.csv": ["x", "y"]}
     for name, lines in files.items():
         (tmp_path / name).write_bytes("\n".join(lines).encode())
-    assert sorted(read_lines(spark, str(tmp_path)).collect()) == [
+    assert sorted(read_text_lines(spark, str(tmp_path)).collect()) == [
         (file_id, *line)
         for file_id, lines in enumerate(files.values(), 1)
         for line in enumerate(lines, 1)
@@ -109,4 +133,4 @@ def test_text_files_keep_their_line_numbers_when_read_in_splits(spark, configure
 @pytest.mark.parametrize("name", ["train.csv", "train_lines.parquet"])
 def test_a_missing_input_is_named(spark, tmp_path, name):
     with pytest.raises(MissingInput, match=name):
-        read_lines(spark, f"{tmp_path}/{name}")
+        open_csv(spark, f"{tmp_path}/{name}", RECORD_SCHEMA)
