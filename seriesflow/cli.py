@@ -20,7 +20,8 @@ from seriesflow.sources.versioned import store
 
 log = logging.getLogger("seriesflow")
 
-NO_MODEL, MISSING_INPUT = 1, 2
+# Exit statuses, apart from those of a crash (1) and a usage error (2).
+MISSING_INPUT, NO_MODEL = 3, 4
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -86,7 +86,7 @@ def _fit(series: Series, rows: DataFrame, search: Search) -> DataFrame:
             )
             endings = materialize(per_series.where(usable).select(*ending))
             values = chunks.select(*keys, "first_pos", F.col("size").alias("fit_rows"), "z")
-            fitted = _fit_across_tasks(values, endings.select(*keys), search, series.long.total)
+            fitted = _fit_across_tasks(values, endings.select(*keys), search, series.long_rows)
         fits.append(endings.join(fitted, keys))
     return reduce(DataFrame.unionByName, fits)
 

@@ -24,9 +24,8 @@ def usable_forecasts(issued: DataFrame) -> DataFrame:
 
 def newest_run(issued: DataFrame) -> DataFrame:
     """The distinct rows of each junction's most recent run, with or without a forecast."""
-    run = ["junction", "issued_at"]
-    newest = issued.groupBy("junction").agg(F.max("issued_at").alias("issued_at"))
-    return Lookup(newest, run).join(issued, "left_semi").distinct()
+    newest = Lookup(issued.groupBy("junction").agg(F.max("issued_at").alias("last")), ["junction"])
+    return newest.join(issued).where("issued_at = last").select(*issued.columns).distinct()
 
 
 def newest_per_time(forecasts: DataFrame) -> DataFrame:

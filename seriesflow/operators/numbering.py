@@ -6,21 +6,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesflow.operators.skew import Lookup
+from seriesflow.operators.skew import MIN_TASK_ROWS, Lookup, shuffle_partitions
 from seriesflow.workspace import materialize
 
 # The columns that numbering adds: a row's position from 1, and the size of its group.
 POS = "pos"
 LENGTH = "length"
 
+# A range becomes a file, so it is not made smaller than this many of the smallest tasks.
+_TASKS_PER_RANGE = 4
+
 
 @dataclass(frozen=True)
 class Numbered:
-    """The ``rows`` with ``pos`` and ``length``, the groups' ``lengths``, and their ``total``."""
+    """The ``rows`` with their ``pos`` and ``length``, and one row of ``lengths`` per group."""
 
     rows: DataFrame
     lengths: DataFrame
-    total: int
 
 
 def sort_and_number(
@@ -28,17 +30,21 @@ def sort_and_number(
     keys: Sequence[str],
     order_by: Sequence[str],
     columns: Sequence[str],
+    row_count: int,
     few_groups: bool,
 ) -> Numbered:
     """Range-sort the rows across the cluster and number them per group, keeping ``columns``."""
-    # The input partition is the last range key, so that even identical rows can be parted.
-    ranges = (
+    # Even identical rows must be parted. So the input partition is the last range key, and ranges
+    # are sized by rows: Spark would merge them by bytes, and copies compress to almost nothing.
+    spark = frame.sparkSession
+    worthwhile = row_count // (_TASKS_PER_RANGE * MIN_TASK_ROWS.value(spark))
+    ranges = max(2, min(worthwhile, shuffle_partitions(spark)))
+    in_order = (
         frame.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*keys, *order_by, "_source")
+        .repartitionByRange(ranges, *keys, *order_by, "_source")
         .sortWithinPartitions(*keys, *order_by)
-        .select(*columns)
     )
-    return number_pieces(ranges, keys, F.spark_partition_id(), few_groups)
+    return number_pieces(in_order.select(*columns), keys, F.spark_partition_id(), few_groups)
 
 
 def number_pieces(
@@ -62,16 +68,14 @@ def number_pieces(
         .withColumn(LENGTH, F.sum("_rows").over(whole_group))
     )
     if few_groups:
-        known = offsets.toArrow()
-        offsets = F.broadcast(frame.sparkSession.createDataFrame(known))
-        rows, total = ranked.join(offsets, pieces), sum(known["_rows"].to_pylist())
+        offsets = F.broadcast(frame.sparkSession.createDataFrame(offsets.toArrow()))
+        rows = ranked.join(offsets, pieces)
     else:
         offsets = materialize(offsets)
-        rows, total = Lookup(offsets, pieces).join(ranked), ranked.count()
+        rows = Lookup(offsets, pieces).join(ranked)
 
     position = F.expr("_before + _rank - _first + 1").alias(POS)
     return Numbered(
         rows=rows.select(*frame.columns, position, LENGTH),
         lengths=offsets.where("_before = 0").select(*keys, LENGTH),
-        total=total,
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.functions.columns import all_present, quoted
 from seriesflow.operators.numbering import LENGTH, POS, Numbered, sort_and_number
-from seriesflow.operators.skew import find_hot_keys, task_share
+from seriesflow.operators.skew import find_hot_keys, shuffle_partitions, task_share
 
 # The column with a row's block. A short series is one block; those of a long one count from 0.
 BLOCK = "block"
@@ -52,6 +52,7 @@ class Series:
     columns: tuple[str, ...]
     short: DataFrame | None = None
     long: Numbered | None = None
+    long_rows: int = 0
     block_rows: int = 0
 
     @property
@@ -67,7 +68,7 @@ class Series:
     @property
     def is_empty(self) -> bool:
         """Whether this is a single series without rows; keyed series exist only by their rows."""
-        return self.is_single and not self.long.total
+        return self.is_single and not self.long_rows
 
     @property
     def has_long(self) -> bool:
@@ -252,23 +253,26 @@ def order_series(
     series = Series(tuple(keys), tuple(order_by), value, columns)
 
     if is_single:
-        return _with_long(series, frame, few=True)
+        return _with_long(series, frame, frame.count(), few=True)
     if bounded:
         return replace(series, short=frame)
     hot = find_hot_keys(frame, keys)
     if not hot.complete:
-        return _with_long(series, frame, few=False)
+        return _with_long(series, frame, frame.count(), few=False)
     if not hot.keys:
         return replace(series, short=frame)
     series = replace(series, short=frame.where(~hot.predicate))
-    return _with_long(series, frame.where(hot.predicate), few=True)
+    return _with_long(series, frame.where(hot.predicate), hot.row_count, few=True)
 
 
-def _with_long(series: Series, frame: DataFrame, few: bool) -> Series:
+def _with_long(series: Series, frame: DataFrame, row_count: int, few: bool) -> Series:
     spark = frame.sparkSession
-    long = sort_and_number(frame, series.keys, series.order_by, series.columns, few)
-    blocks = _BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return replace(series, long=long, block_rows=task_share(spark, long.total, blocks))
+    return replace(
+        series,
+        long=sort_and_number(frame, series.keys, series.order_by, series.columns, row_count, few),
+        long_rows=row_count,
+        block_rows=task_share(spark, row_count, _BLOCKS_PER_PARTITION * shuffle_partitions(spark)),
+    )
 
 
 def _lag_terms(column: str, lags: int, over: str) -> list[str]:

@@ -48,6 +48,7 @@ class HotKeys:
 
     schema: StructType
     keys: list[tuple]
+    row_count: int
     complete: bool
 
     @property
@@ -59,6 +60,12 @@ class HotKeys:
         return F.struct(*self.schema.names).isin(literals)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle before any are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_share(spark: SparkSession, rows: float, parts: int) -> int:
     """The rows per task when ``rows`` are cut into ``parts``, kept within the session's limits."""
     return min(max(math.ceil(rows / parts), MIN_TASK_ROWS.value(spark)), MAX_TASK_ROWS.value(spark))
@@ -81,7 +88,8 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str], estimate: bool = False)
     sizes = {tuple(key): count / fraction for *key, count in largest}
     limit = task_share(spark, sum(sizes.values()), _HOT_PARTS)
     hot = [key for key, size in sizes.items() if size > limit]
-    return HotKeys(key_rows.schema.toNullable(), hot[:most], complete=len(hot) <= most)
+    row_count = round(sum(sizes[key] for key in hot[:most]))
+    return HotKeys(key_rows.schema.toNullable(), hot[:most], row_count, complete=len(hot) <= most)
 
 
 class Lookup:

@@ -60,8 +60,9 @@ class History:
         Updates without an id go to ``<folder>/updates_without_id``.
         """
         store(updates.where(F.isnull("id")), f"{self.folder}/updates_without_id")
-        merge = merge_updates(self.read(), updates)
-        return with_origins(store(merge, self._merges.path, partition_by=[FATE]))
+        base = self.version
+        written = self._merges.replace(merge_updates(self.read(base), updates), str(base), [FATE])
+        return with_origins(self._merges.rows_of(written))
 
     def refresh_forecasts(
         self, order: Order = DEFAULT_ORDER, horizon: int = DEFAULT_HORIZON
@@ -121,10 +122,11 @@ class History:
         """
         version, reflected = self.version, table.current()
         since = int(reflected.label) if reflected else None
-        if since not in self._readable_versions():
-            return table.rows_of(table.replace(build(self.read()), str(version)))
         if since == version:
             return table.read().limit(0)
+        if since is None or not self._can_replay_from(since):
+            return table.rows_of(table.replace(build(self.read()), str(version)))
+
         merges = map(self._merges.rows_of, self._merges.versions_after(since))
         changes = record_changes(reduce(DataFrame.unionByName, merges))
         junctions = materialize(changes.select("junction").dropna().distinct())
@@ -132,10 +134,11 @@ class History:
         before, after = (changed.join(self.read(at), "left_semi") for at in (since, version))
         return table.rows_of(table.add(revise(junctions, before, after), str(version)))
 
-    def _readable_versions(self) -> set[int]:
-        """The versions from which every later merge is still stored."""
-        numbers = {version.number for version in self._merges.versions_after(0)}
-        return numbers | {0} if min(numbers, default=1) == 1 else numbers
+    def _can_replay_from(self, version: int) -> bool:
+        """Whether a version is still stored, and so is the merge whose label names it as base."""
+        stored = self._merges.versions_after(version - 1)
+        is_stored = version == 0 or any(merge.number == version for merge in stored)
+        return is_stored and any(merge.label == str(version) for merge in stored)
 
 
 def run_refresh(

@@ -114,10 +114,12 @@ class VersionedTable(VersionedFolder):
         self.key = tuple(key)
         self._combine = combine or self._newest_per_key
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> Version:
-        """Make ``rows`` the whole table."""
+    def replace(
+        self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
+    ) -> Version:
+        """Make ``rows`` the whole table. A partitioned table can only be replaced, not added to."""
         self.schema = rows.schema
-        return self.publish(rows.write.format("parquet"), label)
+        return self.publish(rows.write.format("parquet").partitionBy(*partition_by), label)
 
     def add(self, rows: DataFrame, label: str | None = None) -> Version:
         """Append or upsert ``rows``, unless a write with this label has already finished."""
@@ -161,7 +163,5 @@ class VersionedTable(VersionedFolder):
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return them as read from there."""
-    spark = rows.sparkSession
-    writer = rows.write.format("parquet").partitionBy(*partition_by)
-    version = VersionedFolder(spark, path).publish(writer)
-    return spark.read.schema(rows.schema).parquet(version.path).select(*rows.columns)
+    table = VersionedTable(rows.sparkSession, path)
+    return table.rows_of(table.replace(rows, partition_by=partition_by)).select(*rows.columns)

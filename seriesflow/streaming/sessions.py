@@ -20,12 +20,12 @@ def ingest_progress(
 ) -> DataFrame:
     """Elapsed seconds and records per second at each ``every``-th record of a known session.
 
-    Only the milestones are stored. They meet ``sessions`` when read, so a session that is
-    registered after its lines have come still gets its rows.
+    The stream keeps only the milestones. They meet ``sessions`` at the end of each run, in the
+    table ``<folder>/metrics``, so a session that is registered after its lines still gets its rows.
     """
     milestones = VersionedTable(
         lines.sparkSession,
-        f"{folder}/progress",
+        f"{folder}/milestones",
         "session_id bigint, records bigint, line_no bigint, received_at timestamp_ntz",
         key=["session_id", "records"],
     )
@@ -44,13 +44,14 @@ def ingest_progress(
     seconds = seconds_between(F.col("opened_at"), F.col("received_at")).cast("double")
     rate = F.when(seconds > 0, F.col("records") / seconds).otherwise(0.0)
     opened = Lookup(sessions.select("session_id", "opened_at"), ["session_id"])
-    return opened.join(milestones.read()).select(
+    metrics = opened.join(milestones.read()).select(
         "session_id",
         "records",
         "line_no",
         seconds.alias("seconds"),
         rate.alias("records_per_second"),
     )
+    return store(metrics, f"{folder}/metrics")
 
 
 def arrival_disorder(lines: DataFrame, folder: str) -> DataFrame:

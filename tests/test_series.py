@@ -60,6 +60,7 @@ def test_no_block_outgrows_a_task_even_if_all_rows_are_equal(spark, configure):
     copies = spark.range(0, 1000, numPartitions=4).selectExpr("1 AS key", "0 AS t", "5 AS y")
     series = order_series(copies, ["key"], ["t"], "y")
     blocks = series.pack(series.rows(), ["pos"]).collect()
+    assert len(series.long.rows.inputFiles()) == 4
     assert max(block.size for block in blocks) <= 50
     assert sorted(pos for block in blocks for pos in block.pos) == list(range(1, 1001))
 
