@@ -139,7 +139,7 @@ def _with_arrays(stored: DataFrame) -> DataFrame:
 
 
 def _all_finite(numbers: Column) -> Column:
-    return F.forall(numbers, lambda number: is_finite(number))
+    return F.forall(numbers, is_finite)
 
 
 def _blocks_with_entering_shocks(

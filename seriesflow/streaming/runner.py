@@ -40,14 +40,14 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
     reader = spark.readStream.format("parquet").schema(TABLE_SCHEMAS["feed_lines"])
     # A stream wants a folder or a pattern; a pattern with one choice also admits a single file.
     pattern = re.sub(r"[^/]+$", lambda name: f"{{{name[0]}}}", path.rstrip("/"))
-    return _limited(spark, reader, path, files_per_batch).load(pattern)
+    return _for_files(spark, reader, path, files_per_batch).load(pattern)
 
 
 def read_json_lines(
     spark: SparkSession, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the ``line`` of text files in a folder, with any ``name=value`` subfolder columns."""
-    reader = _limited(spark, spark.readStream.format("text"), path, files_per_batch)
+    reader = _for_files(spark, spark.readStream.format("text"), path, files_per_batch)
     return reader.option("lineSep", "\n").load(path).withColumnRenamed("value", "line")
 
 
@@ -114,11 +114,13 @@ def upsert_aggregate(aggregate: DataFrame, folder: str, name: str, key: list[str
     return table.read()
 
 
-def _limited(
+def _for_files(
     spark: SparkSession, reader: DataStreamReader, path: str, files_per_batch: int | None
 ) -> DataStreamReader:
     if not exists(spark, path):
         raise MissingInput(f"Input not found: {path}")
+    # By default Spark silently skips a file that is dated a week before the newest it has seen.
+    reader = reader.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

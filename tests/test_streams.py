@@ -1,5 +1,6 @@
 """Arrival order, batch cuts and restarts do not change what the streams end up with."""
 
+import os
 import random
 from pathlib import Path
 
@@ -28,7 +29,7 @@ def forget_last_commit(output: Path) -> None:
 
 
 def run_in_parts(spark, query, folder: Path):
-    """Deliver a third of the lines in order and the rest shuffled, with a stop in between."""
+    """Deliver early lines first and the rest shuffled; the last file is old and follows a stop."""
     tables, data, output = odd_tables(), folder / "data", folder / "output"
     for name in ("feed_sessions", "issued_forecasts"):
         write_rows(data / f"{name}.parquet", name, tables[name])
@@ -38,8 +39,10 @@ def run_in_parts(spark, query, folder: Path):
     random.Random(2).shuffle(rest)
 
     for number, part in enumerate([sorted(early), rest[::2], rest[1::2]]):
-        write_rows(data / "feed_lines.parquet" / f"part-{number}.parquet", "feed_lines", part)
+        file = data / "feed_lines.parquet" / f"part-{number}.parquet"
+        write_rows(file, "feed_lines", part)
         if number == 2:
+            os.utime(file, (START.timestamp(), START.timestamp()))
             forget_last_commit(output)
         result = query(spark, str(data), str(output))
     return result
