@@ -1,6 +1,6 @@
 """ARIMA with true moving-average shocks: maximum likelihood and conditional least squares.
 
-Either fit takes three to five passes over the values. Short series make their passes inside a task,
+Either fit takes two to five passes over the values. Short series make their passes inside a task,
 many series at a time. For a long series each pass is a Spark job: its chunks are summarised in
 parallel for a whole grid of coefficients, and the summaries are merged up a tree.
 """

@@ -62,8 +62,14 @@ class Search(NamedTuple):
 
     @property
     def reach(self) -> int:
-        """Grid points to each side of the centre, and the factor by which the grid narrows."""
-        return 8 if self.order.q == 1 else 4
+        """Grid points to each side of the centre, and the factor by which the grid narrows.
+
+        A finer grid takes fewer passes and tells rival optima apart, so it is as fine as the cost
+        of its points allows.
+        """
+        if self.order.q > 1:
+            return 4
+        return 8 if self.exact else 20
 
     @property
     def offsets(self) -> np.ndarray:

@@ -52,7 +52,7 @@ def predict_held_out_with_mllib(
 ) -> tuple[PipelineModel | None, DataFrame]:
     """:func:`predict_held_out` with one MLlib regression, shared by all series, as second stage.
 
-    Returns that model too. Without a training row there is no model, and there are no predictions.
+    Returns that model too. With too few training rows there is no model and no prediction.
     """
     first, last = holdout.first_train_pos, holdout.last_train_pos
     design = design_matrix(series, order, first, last)

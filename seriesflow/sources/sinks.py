@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.functions.columns import all_present
 from seriesflow.functions.wire import encode_record
+from seriesflow.operators.skew import shuffle_partitions
 from seriesflow.schemas import RECORD_COLUMNS
 from seriesflow.sources.versioned import VersionedFolder, store
 from seriesflow.workspace import exists
@@ -19,6 +20,9 @@ log = logging.getLogger(__name__)
 # Run stamps read yyyyMMdd_HHmmss.
 RUN_STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
+# With a small file per series, writing takes time per file, not per byte, so tasks get few rows.
+_FILED_ROWS_PER_TASK = 2400
+
 
 def write_forecast_csv(
     forecasts: DataFrame,
@@ -32,8 +36,8 @@ def write_forecast_csv(
     Columns in ``folder_per`` name subfolders instead of fields. Every run keeps its own files: a
     stamp that is taken moves on by a second. Returns the run's folder.
     """
-    run_time = run_time or datetime.now(UTC)
-    while exists(forecasts.sparkSession, _run_folder(output, run_time)):
+    spark, run_time = forecasts.sparkSession, run_time or datetime.now(UTC)
+    while exists(spark, _run_folder(output, run_time)):
         run_time += timedelta(seconds=1)
     rows = forecasts.select(
         *folder_per,
@@ -41,6 +45,9 @@ def write_forecast_csv(
         F.col("date_time").cast("string").alias("DateTime"),
         F.col("forecast").alias("Forecast"),
     )
+    if folder_per:
+        tasks = min(2 + rows.count() // _FILED_ROWS_PER_TASK, shuffle_partitions(spark))
+        rows = rows.repartition(tasks, *folder_per)
     folder = _run_folder(output, run_time)
     _csv_writer(rows.sortWithinPartitions(rows.columns)).partitionBy(*folder_per).save(folder)
     return folder

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from seriesflow.models import likelihood
 from seriesflow.models.arima import Order, design_matrix, fit_arima, order_grid
 from seriesflow.models.forecast import forecast_series, forecast_steps
 from seriesflow.models.likelihood import fit_by_likelihood, fit_by_squared_shocks
@@ -104,8 +105,10 @@ def test_iterated_fits_recover_a_true_moving_average(spark, fit):
 
 
 @pytest.mark.parametrize("order", [(1, 0, 0), (0, 1, 1), (1, 0, 2), (3, 1, 2)], ids=str)
-def test_likelihood_fits_agree_with_a_kalman_filter(spark, configure, order):
+def test_likelihood_fits_agree_with_a_kalman_filter(spark, configure, monkeypatch, order):
     configure({MIN_TASK_ROWS.key: 150})
+    monkeypatch.setattr(likelihood, "CHUNK_ROWS", 64)
+    monkeypatch.setattr(likelihood, "MERGE_FAN_IN", 4)
     long_and_short = simulate([0.7], [0.4, -0.2], 500), COUNTS
     series = as_series(spark, *long_and_short)
     assert series.has_long
