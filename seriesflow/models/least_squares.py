@@ -21,6 +21,9 @@ MOMENT_COLUMNS = ("_count", "_sums", "_products", "_variance")
 # A system scaled to a unit diagonal whose least eigenvalue is below this has no unique solution.
 SINGULAR_BELOW = 1e-11
 
+# What is left of the target's squares is only rounding noise if it is less than this part of them.
+_NOISE_PART = 1e-13
+
 
 def moment_aggregates(columns: Sequence[str]) -> list[Column]:
     """The aggregates that :meth:`Moments.read` takes, for double columns that are null together.
@@ -94,11 +97,13 @@ class Moments(NamedTuple):
         covariance = features @ gram @ target
         slopes = np.linalg.solve(system, (covariance / scale)[..., None])[..., 0] / scale
         offset = mean @ target - np.sum(mean @ features.T * slopes, axis=1)
+        squares = gram @ target @ target
+        unexplained = squares - np.sum(slopes * covariance, axis=1)
         return Regression(
             unique=unique,
             intercept=offset if intercept else np.zeros_like(offset),
             slopes=slopes,
-            residual_squares=np.maximum(gram @ target @ target - np.sum(slopes * covariance, 1), 0),
+            residual_squares=np.where(unexplained > _NOISE_PART * abs(squares), unexplained, 0.0),
             slope_variance=np.diagonal(np.linalg.inv(system), axis1=1, axis2=2) / scale**2,
             independence=independence,
         )

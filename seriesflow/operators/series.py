@@ -249,6 +249,8 @@ def order_series(
     if is_single:
         frame, keys = frame.withColumn(ONLY_SERIES, F.lit(0)), [ONLY_SERIES]
     columns = tuple(dict.fromkeys([*keys, order_by[0], *filter(None, [value]), *keep]))
+    if taken := {POS, LENGTH, BLOCK} & {*columns, *order_by}:
+        raise ValueError(f"A series adds columns of its own named {sorted(taken)}; rename them.")
     frame = frame.select(*dict.fromkeys([*columns, *order_by])).where(all_present(keys))
     series = Series(tuple(keys), tuple(order_by), value, columns)
 

@@ -25,7 +25,7 @@ class Setting(NamedTuple):
 
 # A key is never split if it has fewer rows than the first, and always if more than the second.
 MIN_TASK_ROWS = Setting("spark.seriesflow.minTaskRows", 10_000)
-MAX_TASK_ROWS = Setting("spark.seriesflow.maxTaskRows", 500_000)
+MAX_TASK_ROWS = Setting("spark.seriesflow.maxTaskRows", 1_000_000)
 
 # The measured size up to which a lookup table is broadcast.
 MAX_BROADCAST_BYTES = Setting("spark.seriesflow.maxBroadcastBytes", 32 << 20)

@@ -72,6 +72,7 @@ ODD_JSON_LINES = [
             '1, "Junction": 77, "DateTime": "2999-12-31 23:59:59"}',
             '1, "Junction": 77, "DateTime": "1500-01-01 00:00:01"}',
             '1, "extra": {"Vehicles": 9, "text": "NaN,]"}}',
+            '1, "extra": "' + 'long \\"note\\" ' * 5000 + '"}',
         ]
     ),
 ]
@@ -168,6 +169,7 @@ def _complete_records(rng: random.Random) -> list[tuple]:
 def _history(rng: random.Random) -> list[tuple]:
     records = _complete_records(rng)
     records += hourly_records(10, traffic(rng, 90, level=INT_MAX - 100))
+    records += hourly_records(15, [70_001, 3, 412_345] * 11 + [70_001])
     records += hourly_records(11, [INT_MAX, -INT_MAX - 1, INT_MAX])
     records += hourly_records(12, traffic(rng, 60) + [900, -1] + traffic(rng, 60))
     records += [("late", START + timedelta(hours=26, seconds=59.999999), 2, 33)]

@@ -56,7 +56,8 @@ def damaged(rng, line):
 def test_feed_lines_are_read_as_a_strict_json_parser_reads_them(spark):
     rng = random.Random(3)
     intact = ODD_JSON_LINES + [json_line(("7268812", START, 7, 12))] * 40
-    lines = intact + [damaged(rng, rng.choice(intact)) for _ in range(30_000)]
+    short = [line for line in intact if len(line) < 200]
+    lines = intact + [damaged(rng, rng.choice(short)) for _ in range(30_000)]
     decoded = decode_records(frame_of(spark, [(line,) for line in lines], "line string"))
     rows = decoded.select("line", IS_OBJECT, *RECORD_COLUMNS).collect()
     assert [row for row in rows if row[1:] != decode_in_python(row.line)][:5] == []

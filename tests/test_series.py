@@ -65,6 +65,11 @@ def test_no_block_outgrows_a_task_even_if_all_rows_are_equal(spark, configure):
     assert sorted(pos for block in blocks for pos in block.pos) == list(range(1, 1001))
 
 
+def test_a_column_that_would_be_overwritten_is_refused(spark):
+    with pytest.raises(ValueError, match="length"):
+        order_series(spark.range(3).withColumn("length", F.lit(1)), [], ["id"], "length")
+
+
 def test_differences_by_hand(spark):
     rows = difference(hand_series(spark), 2).orderBy("pos").collect()
     assert [row.diff_1 for row in rows] == [None, 2, 3, -4, 7, 2]
