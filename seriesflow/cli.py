@@ -15,6 +15,7 @@ from seriesflow.plans.ingest import run_ingest_forecast
 from seriesflow.plans.refresh import run_refresh
 from seriesflow.plans.replay import DEFAULT_BATCH_SIZE, DEFAULT_SECONDS_PER_BATCH, run_replay
 from seriesflow.queries.catalog import all_queries
+from seriesflow.session import session_builder
 from seriesflow.sources.tables import MissingInput, read_typed
 from seriesflow.sources.versioned import store
 
@@ -82,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("seriesflow").getOrCreate()
+    return session_builder().getOrCreate()
 
 
 def _batch(options: argparse.Namespace) -> int | None:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from seriesflow.operators.skew import MAX_BROADCAST_BYTES, MIN_TASK_ROWS
+from seriesflow.session import session_builder
 from tests.support.odd_rows import odd_tables
 from tests.support.tables import Tables, write_tables
 
@@ -30,13 +31,11 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "4g")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.sql.ui.explainMode", "simple")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
