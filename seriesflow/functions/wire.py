@@ -10,15 +10,13 @@ from seriesflow.schemas import RECORD_SCHEMA, column_name
 
 IS_OBJECT = "is_object"
 
-# A line as senders write it: the four fields in order, with no escapes. Cut at its quotes, it has
-# each field's text in the piece numbered below.
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
-_PLAIN_INTEGER = r"-?(?:0|[1-9][0-9]*+)"
+# A line as senders write it: the four fields in order, with no escapes.
+_PLAIN_STRING = r'"([^"\\\x00-\x1f]*+)"'
+_PLAIN_INTEGER = r"(-?(?:0|[1-9][0-9]*+))"
 _USUAL_LINE = (
     rf'\A\{{"ID": ?{_PLAIN_STRING}, ?"DateTime": ?{_PLAIN_STRING}, ?'
     rf'"Junction": ?{_PLAIN_INTEGER}, ?"Vehicles": ?{_PLAIN_INTEGER}\}}\z'
 )
-_USUAL_PIECE = {"ID": 3, "DateTime": 7, "Junction": 10, "Vehicles": 12}
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'("(?:[^"\\]++|\\.)*+)("?)'
@@ -47,13 +45,12 @@ def decode_records(lines: DataFrame) -> DataFrame:
     A field that is missing or of the wrong JSON type is null, and the others are kept. Lines in
     the usual layout are cut apart directly; only the rest pay for the JSON parser.
     """
-    line, pieces, scanned = F.col("line"), F.col("_pieces"), F.col("_scanned")
+    usual, scanned = F.col("_usual"), F.col("_scanned")
+    is_usual = F.element_at(usual, -1) != ""
     is_one_object = F.get(scanned, 0).isNotNull() & F.get(scanned, 1)[_END_FIELD].isNotNull()
     texts = {
-        f"_{field.name}": F.when(pieces.isNotNull(), _usual_text(pieces, field)).when(
-            is_one_object, _scanned_text(scanned, field)
-        )
-        for field in RECORD_SCHEMA
+        f"_{field.name}": F.when(is_usual, usual[index]).when(is_one_object, _text(scanned, field))
+        for index, field in enumerate(RECORD_SCHEMA)
     }
     typed = [
         parse_as(F.col(text), field.dataType).alias(column_name(field.name))
@@ -62,16 +59,16 @@ def decode_records(lines: DataFrame) -> DataFrame:
     # Unfolding a one-element array keeps later filters from being pushed below the parse, where
     # each of them would parse the line again.
     return (
-        lines.withColumn("_pieces", F.when(line.rlike(_USUAL_LINE), F.split(line, '"')))
-        .withColumn("_scanned", F.when(pieces.isNull(), _scan(line)))
-        .withColumns({IS_OBJECT: pieces.isNotNull() | is_one_object, **texts})
+        lines.withColumn("_usual", _usual_texts(F.col("line")))
+        .withColumn("_scanned", F.when(~is_usual, _scan(F.col("line"))))
+        .withColumns({IS_OBJECT: is_usual | is_one_object, **texts})
         .select(*lines.columns, F.inline(F.array(F.struct(IS_OBJECT, *typed))))
     )
 
 
-def _usual_text(pieces: Column, field: StructField) -> Column:
-    piece = pieces[_USUAL_PIECE[field.name]]
-    return F.btrim(piece, F.lit(":, }")) if isinstance(field.dataType, IntegralType) else piece
+def _usual_texts(line: Column) -> Column:
+    """The texts of a usual line's fields. For any other line they are all empty."""
+    return F.split(F.regexp_replace(line, f"{_USUAL_LINE}|(?s).+", '$1"$2"$3"$4'), '"')
 
 
 def _scan(line: Column) -> Column:
@@ -89,7 +86,8 @@ def _scan(line: Column) -> Column:
     return F.from_json(listed, f"array<struct<{fields}>>", _STRICT_JSON)
 
 
-def _scanned_text(scanned: Column, field: StructField) -> Column:
+def _text(scanned: Column, field: StructField) -> Column:
+    """A scanned field's text. A string keeps its mark where a number is due, and so fails."""
     token = F.get(scanned, 0)[field.name + _STRING_MARK]
     if isinstance(field.dataType, IntegralType):
         return token
