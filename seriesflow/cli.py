@@ -116,7 +116,7 @@ def _replay(options: argparse.Namespace) -> None:
 
 
 def _ingest(options: argparse.Namespace) -> int | None:
-    """Take in a feed of JSON lines and forecast from the sessions that have closed."""
+    """Take in a feed of JSON lines and forecast from the sessions that have newly closed."""
     result = run_ingest_forecast(
         _session(),
         options.feed,
@@ -131,7 +131,7 @@ def _ingest(options: argparse.Namespace) -> int | None:
         seconds_per_batch=options.seconds_per_batch,
     )
     print(result.predictions)
-    return None if result.has_model else NO_MODEL
+    return NO_MODEL if result.forecasts.isEmpty() else None
 
 
 def _refresh(options: argparse.Namespace) -> None:

@@ -102,6 +102,23 @@ def forecast_requests(
     return answered.select(*requests.keys, F.inline(F.arrays_zip(*asked, "forecast")), *carry)
 
 
+def gather_steps(
+    forecasts: DataFrame, keys: Sequence[str], revised: DataFrame | None = None
+) -> DataFrame:
+    """One row per series with all its ``steps``, so that an upsert replaces a forecast whole.
+
+    A series whose keys are in ``revised`` gets a row even without steps, which voids its old ones.
+    """
+    step = F.struct(*(name for name in forecasts.columns if name not in keys))
+    gathered = forecasts.groupBy(*keys).agg(F.sort_array(F.collect_list(step)).alias("steps"))
+    return gathered if revised is None else revised.join(gathered, list(keys), "left")
+
+
+def unfold_steps(gathered: DataFrame) -> DataFrame:
+    """Undo :func:`gather_steps`."""
+    return gathered.select("*", F.inline("steps")).drop("steps")
+
+
 def _run_path(runs: DataFrame, depth: int) -> Column:
     if "pending" not in runs.columns:
         return recursion_path(depth, "_steps", "_start")

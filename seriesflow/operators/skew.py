@@ -75,7 +75,7 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str], estimate: bool = False)
     """Count the rows per key and list the keys that stand out among the largest.
 
     Only the key columns are read, and counts are combined before the shuffle. Where nearly every
-    key is unique that saves nothing, so ``estimate`` judges sizes from a sample instead. The
+    key is unique that saves nothing, so ``estimate`` takes sizes from a sample instead. The
     answer only chooses how rows are distributed, never which rows are processed.
     """
     spark = frame.sparkSession

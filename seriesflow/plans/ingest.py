@@ -1,14 +1,16 @@
-"""The receiver job: land the feed, then validate and forecast whatever has arrived whole."""
+"""The receiver job: land the feed, then validate and forecast whatever has newly arrived whole."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.models.arima import DEFAULT_ORDER, Order, lags_needed
 from seriesflow.models.estimators import LEAST_SQUARES, check_estimator, fit_chosen
-from seriesflow.models.forecast import DEFAULT_HORIZON, hourly_forecast
+from seriesflow.models.forecast import DEFAULT_HORIZON, gather_steps, hourly_forecast, unfold_steps
 from seriesflow.models.validation import held_out_errors
 from seriesflow.operators.issued import stack_for_chart
 from seriesflow.operators.series import Series
@@ -19,22 +21,23 @@ from seriesflow.sources.feed import closed_sessions
 from seriesflow.sources.lines import all_records, complete_records
 from seriesflow.sources.sinks import write_forecast_csv
 from seriesflow.sources.tables import read_table, table_path
-from seriesflow.sources.versioned import store
+from seriesflow.sources.versioned import VersionedTable, store
 from seriesflow.streaming.landing import land_lines
 from seriesflow.streaming.runner import read_feed, read_json_lines
-from seriesflow.workspace import is_finished
+from seriesflow.workspace import is_finished, materialize
 
 log = logging.getLogger(__name__)
 
+SESSION = "session_id"
+JUNCTION = "junction"
+
 
 @dataclass(frozen=True)
 class IngestResult:
-    """What a run wrote: forecasts with their ``mae``, session summaries and the CSV folder."""
+    """Every series' current forecast with its ``mae``, and the CSV folder of those of this run."""
 
     forecasts: DataFrame
-    summaries: DataFrame
     predictions: str
-    has_model: bool
 
 
 def run_ingest_forecast(
@@ -51,37 +54,22 @@ def run_ingest_forecast(
     files_per_batch: int | None = None,
     seconds_per_batch: float | None = None,
 ) -> IngestResult:
-    """Land new feed lines under ``state`` and forecast from the sessions that have closed.
+    """Land new feed lines under ``state`` and forecast from the sessions that have newly closed.
 
     ``feed`` is a folder with the tables ``feed_lines`` and ``feed_sessions``. With ``json_files``
     it instead holds the JSON lines files of one session, as the replay job writes them, which has
     closed once there is a ``_SUCCESS`` file. Open and broken sessions are landed but never trained
-    on.
+    on. Each session is one series, or with ``by_junction`` each junction across sessions.
 
-    Each session is one series, or with ``by_junction`` each junction across sessions. Under
-    ``output``, a run replaces the tables ``summaries``, ``forecasts`` and ``chart``, and adds CSV
-    files in ``predictions/<run stamp>``.
+    Under ``output``, a run upserts the tables ``summaries`` and ``forecasts``. The forecasts that
+    it made also go to ``predictions/<run stamp>`` as CSV, and with their counts to ``chart``. Other
+    model settings need another ``output``.
     """
     check_estimator(estimator)
     lines, closed = _open_feed(spark, feed, json_files, files_per_batch)
     landed = land_lines(lines, state, seconds_per_batch)
-    arrived = Lookup(closed, ["session_id"]).join(landed, "left_semi")
-    summaries = store(summarize(all_records(arrived), ["session_id"]), f"{output}/summaries")
-
-    keys = ["junction" if by_junction else "session_id"]
-    records = complete_records(arrived)
-    forecasts = validate_and_forecast(count_series(records, keys), order, horizon, estimator)
-    forecasts = store(forecasts, f"{output}/forecasts")
-
-    store(stack_for_chart(records, forecasts, keys), f"{output}/chart")
-    if by_junction:
-        predictions = write_forecast_csv(forecasts, output, keys=keys)
-    else:
-        predictions = write_forecast_csv(forecasts, output, folder_per=keys)
-    has_model = not forecasts.isEmpty()
-    if not has_model:
-        log.error("Nothing was forecast: no session in %s has closed with enough records.", feed)
-    return IngestResult(forecasts, summaries, predictions, has_model)
+    forecast = partial(validate_and_forecast, order=order, horizon=horizon, estimator=estimator)
+    return _publish(landed, closed, JUNCTION if by_junction else SESSION, forecast, output)
 
 
 def validate_and_forecast(
@@ -111,6 +99,46 @@ def _open_feed(
     if not json_files:
         closed = closed_sessions(read_table(spark, feed, "feed_sessions"))
         return read_feed(spark, table_path(feed, "feed_lines"), files_per_batch), closed
-    closed = spark.range(int(is_finished(spark, feed))).toDF("session_id")
+    closed = spark.range(int(is_finished(spark, feed)), numPartitions=1).toDF(SESSION)
     lines = read_json_lines(spark, feed, files_per_batch)
-    return lines.selectExpr("0L AS session_id", "line"), closed
+    return lines.selectExpr(f"0L AS {SESSION}", "line"), closed
+
+
+def _publish(
+    landed: DataFrame,
+    closed: DataFrame,
+    key: str,
+    forecast: Callable[[Series], DataFrame],
+    output: str,
+) -> IngestResult:
+    """Bring the outputs up to date with the closed sessions that they do not cover yet.
+
+    Sessions are noted as covered only at the very end, so a run that stops is simply done again.
+    """
+    spark = landed.sparkSession
+    covered = VersionedTable(spark, f"{output}/covered_sessions", closed.schema)
+    summaries = VersionedTable(spark, f"{output}/summaries", key=[SESSION])
+    forecasts = VersionedTable(spark, f"{output}/forecasts", key=[key])
+
+    new_sessions = closed.join(covered.read(), SESSION, "left_anti")
+    arrived = _only(new_sessions, landed)
+    summaries.add(summarize(all_records(arrived), [SESSION]))
+
+    records, revised = complete_records(arrived), None
+    if key != SESSION and covered.current():
+        # A series that spans sessions is refitted with its records from the earlier ones.
+        revised = materialize(records.select(key).distinct())
+        records = _only(revised, complete_records(_only(closed, landed)))
+    written = forecasts.add(gather_steps(forecast(count_series(records, [key])), [key], revised))
+    made = unfold_steps(forecasts.rows_of(written))
+
+    store(stack_for_chart(records, made, [key]), f"{output}/chart")
+    predictions = write_forecast_csv(made, output, [key], folder_per_series=key == SESSION)
+    covered.add(new_sessions)
+    if made.isEmpty():
+        log.warning("Nothing was forecast: no session has newly closed with enough records.")
+    return IngestResult(unfold_steps(forecasts.read()), predictions)
+
+
+def _only(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    return Lookup(keys, keys.columns).join(rows, "left_semi")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.models.arima import DEFAULT_ORDER, Order
-from seriesflow.models.forecast import DEFAULT_HORIZON, forecast_hours
+from seriesflow.models.forecast import DEFAULT_HORIZON, forecast_hours, gather_steps, unfold_steps
 from seriesflow.operators.features import DEFAULT_LAGS, lag_features
 from seriesflow.operators.merge import (
     FATE,
@@ -21,7 +21,7 @@ from seriesflow.operators.merge import (
 )
 from seriesflow.operators.series import lag_names
 from seriesflow.operators.skew import Lookup
-from seriesflow.operators.traffic import count_series
+from seriesflow.operators.traffic import BY_JUNCTION, count_series
 from seriesflow.schemas import RECORD_COLUMNS
 from seriesflow.sources.versioned import VersionedTable, store
 from seriesflow.workspace import materialize
@@ -57,7 +57,8 @@ class History:
     def merge(self, updates: DataFrame) -> DataFrame:
         """Upsert a delivery by id and return the merged records with their ``origin``.
 
-        Updates without an id go to ``<folder>/updates_without_id``.
+        Deliveries count in the order of their merges. Updates without an id go to
+        ``<folder>/updates_without_id``.
         """
         store(updates.where(F.isnull("id")), f"{self.folder}/updates_without_id")
         base = self.version
@@ -67,24 +68,16 @@ class History:
     def refresh_forecasts(
         self, order: Order = DEFAULT_ORDER, horizon: int = DEFAULT_HORIZON
     ) -> DataFrame:
-        """Bring ``<folder>/forecasts`` up to date and return every junction's forecast.
+        """Bring ``<folder>/forecasts`` up to date and return every junction's forecast."""
 
-        The table has one row per junction, so an upsert replaces a forecast whole, and empties it
-        for a junction that can no longer be fitted.
-        """
-
-        def forecast(records: DataFrame) -> DataFrame:
-            steps = F.sort_array(F.collect_list(F.struct("step", "date_time", "forecast")))
+        def forecast(records: DataFrame, junctions: DataFrame | None = None) -> DataFrame:
             forecasts = forecast_hours(count_series(records), order, horizon)
-            return forecasts.groupBy("junction").agg(steps.alias("steps"))
-
-        def revise(junctions: DataFrame, _: DataFrame, after: DataFrame) -> DataFrame:
-            return junctions.join(forecast(after), "junction", "left")
+            return gather_steps(forecasts, BY_JUNCTION, revised=junctions)
 
         name = "forecasts/arima_{}_{}_{}_for_{}h".format(*order, horizon)
-        table = VersionedTable(self.spark, f"{self.folder}/{name}", key=["junction"])
-        self._catch_up(table, forecast, revise)
-        return table.read().select("junction", F.inline("steps"))
+        table = VersionedTable(self.spark, f"{self.folder}/{name}", key=BY_JUNCTION)
+        self._catch_up(table, forecast, lambda junctions, _, after: forecast(after, junctions))
+        return unfold_steps(table.read())
 
     def lag_table(self, lags: int = DEFAULT_LAGS) -> VersionedTable:
         """The stored lag features. A row stands for ``copies`` equal rows."""

@@ -19,7 +19,8 @@ def refresh_lag_features(
 ) -> DataFrame:
     """Apply a delivery to the stored lag table and return the rows that it adds or removes."""
     history = _history(spark, data_dir, output)
-    history.refresh_lag_table()
+    if history.lag_table().current() is None:
+        history.refresh_lag_table()
     history.merge(read_table(spark, data_dir, "count_updates"))
     return history.refresh_lag_table()
 

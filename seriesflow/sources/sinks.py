@@ -27,29 +27,28 @@ _FILED_ROWS_PER_TASK = 2400
 def write_forecast_csv(
     forecasts: DataFrame,
     output: str,
-    keys: Sequence[str] = (),
-    folder_per: Sequence[str] = (),
+    keys: Sequence[str],
+    folder_per_series: bool = False,
     run_time: datetime | None = None,
 ) -> str:
     """Write ``<Keys>,DateTime,Forecast`` CSV to ``<output>/predictions/<run stamp>``.
 
-    Columns in ``folder_per`` name subfolders instead of fields. Every run keeps its own files: a
-    stamp that is taken moves on by a second. Returns the run's folder.
+    With ``folder_per_series`` the keys name subfolders instead of fields. Every run keeps its own
+    files: a stamp that is taken moves on by a second. Returns the run's folder.
     """
     spark, run_time = forecasts.sparkSession, run_time or datetime.now(UTC)
     while exists(spark, _run_folder(output, run_time)):
         run_time += timedelta(seconds=1)
-    rows = forecasts.select(
-        *folder_per,
-        *(F.col(key).alias(key.capitalize()) for key in keys),
-        F.col("date_time").cast("string").alias("DateTime"),
-        F.col("forecast").alias("Forecast"),
-    )
-    if folder_per:
-        tasks = min(2 + rows.count() // _FILED_ROWS_PER_TASK, shuffle_partitions(spark))
-        rows = rows.repartition(tasks, *folder_per)
     folder = _run_folder(output, run_time)
-    _csv_writer(rows.sortWithinPartitions(rows.columns)).partitionBy(*folder_per).save(folder)
+
+    time = F.col("date_time").cast("string").alias("DateTime")
+    rows = forecasts.select(*keys, time, F.col("forecast").alias("Forecast"))
+    if folder_per_series:
+        tasks = min(2 + rows.count() // _FILED_ROWS_PER_TASK, shuffle_partitions(spark))
+        rows, subfolders = rows.repartition(tasks, *keys), keys
+    else:
+        rows, subfolders = rows.withColumnsRenamed({key: key.capitalize() for key in keys}), []
+    _csv_writer(rows.sortWithinPartitions(rows.columns)).partitionBy(*subfolders).save(folder)
     return folder
 
 

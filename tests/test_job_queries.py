@@ -1,5 +1,10 @@
 """The results of the end-to-end jobs against the same steps done in memory."""
 
+from unittest.mock import Mock
+
+import pytest
+
+from seriesflow.plans import ingest
 from seriesflow.queries import jobs
 from seriesflow.queries.inputs_sql import FEED_RECORDS, IS_COMPLETE, TEST_RECORDS, TRAIN_RECORDS
 from seriesflow.queries.merging_sql import MERGED_HISTORY
@@ -7,8 +12,8 @@ from seriesflow.sources.versioned import VersionedTable
 from tests.support import brute_force
 from tests.support.compare import assert_rows
 from tests.support.likelihood import checked_forecast
-from tests.support.odd_rows import HOUR
-from tests.support.tables import counts
+from tests.support.odd_rows import HOUR, odd_tables
+from tests.support.tables import counts, write_rows, write_tables
 
 HOURLY_COLUMNS = "step int, date_time timestamp_ntz, forecast double"
 SUBMISSION_COLUMNS = (
@@ -109,6 +114,29 @@ def test_ingest_forecast_by_junction(spark, tables):
     )
 
 
+@pytest.mark.parametrize(
+    ("query", "key"),
+    [(jobs.ingest_train_forecast, "session_id"), (jobs.ingest_forecast_by_junction, "junction")],
+)
+def test_receiver_catches_up_on_sessions_that_close_later(
+    spark, awkward, tmp_path, monkeypatch, query, key
+):
+    tables, data, output = odd_tables(), tmp_path / "data", tmp_path / "output"
+    sessions = tables["feed_sessions"]
+    write_tables(data, **tables | {"feed_sessions": [row for row in sessions if row[0] != 2]})
+    query(spark, str(data), output)
+
+    write_rows(data / "feed_sessions.parquet", "feed_sessions", sessions)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(ingest, "write_forecast_csv", Mock(side_effect=OSError))
+        query(spark, str(data), output)
+    columns = f"{key} bigint, {HOURLY_COLUMNS}, mae double"
+    assert_rows(query(spark, str(data), output), columns, ingested_forecasts(awkward, key))
+    if key == "session_id":
+        published = [path.name for path in sorted(output.glob("predictions/*/session_id=*"))]
+        assert published == ["session_id=1", "session_id=2"]
+
+
 def test_refresh_forecasts_after_updates(spark, tables):
     merged = tables.grouped(
         f"WITH {MERGED_HISTORY} FROM merged WHERE COLUMNS(* EXCLUDE (id)) IS NOT NULL "

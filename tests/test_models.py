@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from seriesflow.models import likelihood
-from seriesflow.models.arima import Order, design_matrix, fit_arima, order_grid
+from seriesflow.models.arima import SEARCH_ORDERS, Order, design_matrix, fit_arima, order_grid
+from seriesflow.models.estimators import LIKELIHOOD, fit_chosen
 from seriesflow.models.forecast import forecast_series, forecast_steps
 from seriesflow.models.likelihood import fit_by_likelihood, fit_by_squared_shocks
 from seriesflow.models.mllib import train_regression
@@ -119,3 +120,14 @@ def test_likelihood_fits_agree_with_a_kalman_filter(spark, configure, monkeypatc
         mean = fit.constant / (1 - sum(fit.ar))
         expected = checked_forecast(y, fit.ar, fit.ma, fit.loglik, 70, order[1], mean)
         assert [row.forecast for row in rows] == pytest.approx(expected, rel=1e-6)
+
+
+def test_each_series_gets_the_likelihood_fit_of_its_own_chosen_order(spark):
+    values, orders = [COUNTS, COUNTS[::-1], COUNTS], {0: (1, 0, 1), 1: (2, 1, 0)}
+    rows = [(junction, *order) for junction, order in orders.items()]
+    chosen = frame_of(spark, rows, "junction bigint, p int, d int, q int")
+    fits = fit_chosen(as_series(spark, *values), chosen, SEARCH_ORDERS, LIKELIHOOD).collect()
+    assert sorted((fit.junction, len(fit.ar), fit.d, len(fit.ma)) for fit in fits) == rows
+    for fit in fits:
+        mean = fit.constant / (1 - sum(fit.ar))
+        checked_forecast(values[fit.junction], fit.ar, fit.ma, fit.loglik, 1, fit.d, mean)
