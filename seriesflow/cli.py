@@ -5,8 +5,6 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from seriesflow.models.arima import DEFAULT_ORDER, SEARCH_D, SEARCH_P, SEARCH_Q, Order, order_grid
 from seriesflow.models.estimators import ESTIMATORS, LEAST_SQUARES
 from seriesflow.models.forecast import DEFAULT_HORIZON
@@ -15,7 +13,7 @@ from seriesflow.plans.ingest import run_ingest_forecast
 from seriesflow.plans.refresh import run_refresh
 from seriesflow.plans.replay import DEFAULT_BATCH_SIZE, DEFAULT_SECONDS_PER_BATCH, run_replay
 from seriesflow.queries.catalog import all_queries
-from seriesflow.session import session_builder
+from seriesflow.session import open_session
 from seriesflow.sources.tables import MissingInput, read_typed
 from seriesflow.sources.versioned import store
 
@@ -82,14 +80,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _session() -> SparkSession:
-    return session_builder().getOrCreate()
-
-
 def _batch(options: argparse.Namespace) -> int | None:
     """Search ARIMA orders on training CSV files and forecast every test row."""
     result = run_batch_forecast(
-        _session(),
+        open_session(),
         options.train,
         options.test,
         options.output,
@@ -105,7 +99,7 @@ def _batch(options: argparse.Namespace) -> int | None:
 def _replay(options: argparse.Namespace) -> None:
     """Send training CSV files in time order as batches of JSON lines."""
     replay = run_replay(
-        _session(),
+        open_session(),
         options.train,
         options.output,
         batch_size=options.batch_size,
@@ -118,7 +112,7 @@ def _replay(options: argparse.Namespace) -> None:
 def _ingest(options: argparse.Namespace) -> int | None:
     """Take in a feed of JSON lines and forecast from the sessions that have newly closed."""
     result = run_ingest_forecast(
-        _session(),
+        open_session(),
         options.feed,
         options.state,
         options.output,
@@ -136,7 +130,7 @@ def _ingest(options: argparse.Namespace) -> int | None:
 
 def _refresh(options: argparse.Namespace) -> None:
     """Merge a delivery of counts into the stored history and update the forecasts."""
-    spark = _session()
+    spark = open_session()
     history = read_typed(spark, options.history, "traffic_counts")
     updates = read_typed(spark, options.updates, "count_updates")
     run_refresh(history, updates, options.state, Order(*options.order), options.horizon).show()
@@ -146,9 +140,9 @@ def _query(options: argparse.Namespace) -> None:
     """Run a named query and show its first rows."""
     query = all_queries()[options.name]
     if "output" in inspect.signature(query).parameters:
-        result = query(_session(), options.data, options.output)
+        result = query(open_session(), options.data, options.output)
     else:
-        result = query(_session(), options.data)
+        result = query(open_session(), options.data)
         result = store(result, options.output) if options.output else result
     result.show()
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from seriesflow.functions.columns import all_present
 
@@ -53,10 +53,11 @@ class HotKeys:
 
     @property
     def predicate(self) -> Column:
-        """True for the rows that have a listed key."""
+        """True for the rows that have a listed key. A key with a null in it matches nothing."""
+        keys = [key for key in self.keys if None not in key]
         if len(self.schema) == 1:
-            return F.col(self.schema.names[0]).isin([key[0] for key in self.keys])
-        literals = [F.struct(*map(F.lit, key)).cast(self.schema) for key in self.keys]
+            return F.col(self.schema.names[0]).isin([key[0] for key in keys])
+        literals = [F.struct(*map(F.lit, key)).cast(self.schema) for key in keys]
         return F.struct(*self.schema.names).isin(literals)
 
 
@@ -80,7 +81,7 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str], estimate: bool = False)
     """
     spark = frame.sparkSession
     most = MAX_LISTED_KEYS.value(spark)
-    key_rows = frame.select(*keys).where(all_present(keys))
+    key_rows = frame.select(*keys)
     fraction = min(1.0, _SAMPLE_HITS / MIN_TASK_ROWS.value(spark)) if estimate else 1.0
     counted = key_rows.sample(fraction, seed=0) if fraction < 1 else key_rows
     largest = counted.groupBy(*keys).count().orderBy(F.desc("count")).take(most + 1)
@@ -102,24 +103,34 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = table
         self.keys = list(keys)
-        size = _measure_bytes(table)
-        self.is_empty = size == 0
-        self.is_small = size <= MAX_BROADCAST_BYTES.value(table.sparkSession)
+        numeric = [key for key in keys if isinstance(table.schema[key].dataType, IntegralType)]
+        spans = (F.array(F.min(key), F.max(key)) for key in numeric)
+        size, *found = table.agg(F.sum(_row_bytes(table)), *spans).first()
+        self.is_empty = size is None
+        self.is_small = (size or 0) <= MAX_BROADCAST_BYTES.value(table.sparkSession)
+        self._key_spans = dict(zip(numeric, found))
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to the table as ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+        if how in ("inner", "left_semi"):
+            # A scan can then skip the files that lie outside the table's keys.
+            for key, span in self._key_spans.items():
+                rows = rows.where(F.col(key).between(*span))
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        is_hot = find_hot_keys(rows, self.keys, estimate=True).predicate
+        hot = find_hot_keys(rows, self.keys, estimate=True)
+        if not hot.keys:
+            return rows.join(self.table, self.keys, how)
         # Null keys match nothing, but a shuffle would still send them all to the same task.
-        stays = ~all_present(self.keys) | is_hot
-        in_place = rows.where(stays).join(F.broadcast(self.table.where(is_hot)), self.keys, how)
+        stays = ~all_present(self.keys) | hot.predicate
+        for_hot_keys = F.broadcast(self.table.where(hot.predicate))
+        in_place = rows.where(stays).join(for_hot_keys, self.keys, how)
         return rows.where(~stays).join(self.table, self.keys, how).unionByName(in_place)
 
 
-def _measure_bytes(table: DataFrame) -> int:
+def _row_bytes(table: DataFrame) -> Column:
     row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns))
     for field in table.schema:
         if isinstance(field.dataType, StringType):
             row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    return row_bytes

@@ -1,16 +1,34 @@
 """A Spark session that suits the library. Any other session gives the same results."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 # A job is dozens of short stages with wide plans, and a stream repeats them for every batch. So
-# keep their generated code, and spend no time on describing each plan and column for debugging.
-_OPTIONS = {
+# keep their generated code, and spend no time on noting where each column was made.
+_FIXED_AT_START = {
     "spark.sql.codegen.cache.maxEntries": "5000",
-    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_DEFAULTS = {
+    # A shuffled count takes about 17 bytes, so this is a million rows for a task to sort.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.ui.explainMode": "simple",
+}
+
+
+def open_session(options: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or start a session; ``options`` or the cluster set master, memory and partitions."""
+    builder = SparkSession.builder.appName("seriesflow")
+    spark = builder.config(map={**_FIXED_AT_START, **(options or {})}).getOrCreate()
+    fill_in_defaults(spark, _DEFAULTS)
+    return spark
+
 
-def session_builder() -> SparkSession.Builder:
-    """A builder that leaves the master, memory and partitions to the caller or the cluster."""
-    return SparkSession.builder.appName("seriesflow").config(map=_OPTIONS)
+def fill_in_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Set the options that the session leaves unset, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset

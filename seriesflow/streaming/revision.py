@@ -86,10 +86,9 @@ def _cut_at_new_records(
     ``place`` let the scans skip what cannot be affected.
     """
     # The earliest place travels as text, because a datetime literal would be given a time zone.
-    lowest, highest, text = new.agg(F.min(key), F.max(key), F.min(place).cast("string")).first()
+    text = new.agg(F.min(place).cast("string")).first()[0]
     earliest = F.lit(text).cast(new.schema[place].dataType)
-    cuts = Lookup(new.groupBy(key).agg(F.min(place).alias("_cut")), [key])
-    touched = cuts.join(earlier.where(F.col(key).between(lowest, highest)))
+    touched = Lookup(new.groupBy(key).agg(F.min(place).alias("_cut")), [key]).join(earlier)
     is_settled = F.col(place) < F.col("_cut")
     unsettled = materialize(touched.where((F.col(place) >= earliest) & ~is_settled).drop("_cut"))
     return new.unionByName(unsettled), touched.where(is_settled).drop("_cut")

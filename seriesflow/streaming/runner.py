@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from seriesflow.schemas import TABLE_SCHEMAS
+from seriesflow.session import fill_in_defaults
 from seriesflow.sources.tables import MissingInput
 from seriesflow.sources.versioned import VersionedTable
 from seriesflow.workspace import exists, is_local, is_on_disk, scratch_scope
@@ -131,9 +132,7 @@ def _stream_defaults(spark: SparkSession, folder: str) -> Iterator[None]:
     if is_local(spark):
         # State partitions are never coalesced, and Spark's 200 are too many for one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    unset = fill_in_defaults(spark, defaults)
     try:
         yield
     finally:

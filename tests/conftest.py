@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from seriesflow.operators.skew import MAX_BROADCAST_BYTES, MIN_TASK_ROWS
-from seriesflow.session import session_builder
+from seriesflow.session import open_session
 from tests.support.odd_rows import odd_tables
 from tests.support.tables import Tables, write_tables
 
@@ -30,15 +30,15 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = (
-        session_builder()
-        .master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = open_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.driver.memory": "4g",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

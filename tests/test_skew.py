@@ -15,9 +15,9 @@ def skewed(spark, configure):
 
 
 @pytest.mark.parametrize("estimate", [False, True])
-def test_only_the_hot_key_is_listed(skewed, estimate):
+def test_only_the_hot_keys_are_listed(skewed, estimate):
     hot = find_hot_keys(skewed, ["key"], estimate)
-    assert (hot.keys, hot.complete) == ([("hot",)], True)
+    assert (set(hot.keys), hot.complete) == ({("hot",), (None,)}, True)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
