@@ -1,124 +1,96 @@
 """Lag features and a model per junction, kept current as records arrive in any order."""
 
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriesflow.functions.columns import all_present
 from seriesflow.models.least_squares import SINGULAR_BELOW
-from seriesflow.operators.differencing import difference_term
-from seriesflow.operators.features import DEFAULT_LAGS, lag_features
-from seriesflow.operators.numbering import LENGTH, POS
-from seriesflow.operators.series import lag_names, order_series
+from seriesflow.operators.features import DEFAULT_LAGS
+from seriesflow.operators.series import lag_names
 from seriesflow.sources.feed import parse_feed_lines
 from seriesflow.sources.lines import complete_records
 from seriesflow.sources.versioned import VersionedTable
-from seriesflow.streaming.revision import IS_NEW, Revision, revise_on_arrival
+from seriesflow.streaming.lagged import IN_ORDER, LaggedRecords
+from seriesflow.streaming.runner import for_each_batch
 
-_TIME_ORDER = ("date_time", "id", "vehicles")
+# A record's difference is z0, and the two differences before it are z1 and z2.
+_VALUES = ["vehicles", *lag_names(3)]
+_DIFFERENCES = {
+    f"z{back}": f"CAST({later} AS decimal(10,0)) - {earlier}"
+    for back, (later, earlier) in enumerate(pairwise(_VALUES))
+}
 
-# Sums of products of a difference (0) and its two lags (1, 2). They are exact decimals, because a
-# late record is handled by taking earlier terms out again.
-_PRODUCTS = {f"z{a}{b}": (a, b) for a, b in combinations_with_replacement(range(3), 2)}
+# Their sums of products are exact decimals, because a late record takes earlier terms out again.
+_PRODUCTS = {f"{a}_{b}": f"{a} * {b}" for a, b in combinations_with_replacement(_DIFFERENCES, 2)}
+_SUMS = ["records", *_PRODUCTS]
+
+_MODEL_SCHEMA = ", ".join(
+    [
+        "junction bigint, records bigint",
+        *(f"{name} decimal(38,0)" for name in _PRODUCTS),
+        "ar1 double, ar2 double, next_value double",
+    ]
+)
 
 
 def live_lag_features(lines: DataFrame, folder: str, lags: int = DEFAULT_LAGS) -> DataFrame:
     """Each record that has ``lags`` predecessors at its junction, with their counts."""
-    line = ["session_id", "line_no"]
-    order_by = [*_TIME_ORDER, *line]
-    columns = [*line, "junction", "date_time", "vehicles", *lag_names(lags)]
-    features = VersionedTable(
-        lines.sparkSession,
-        f"{folder}/features",
-        "session_id bigint, line_no bigint, junction bigint, date_time timestamp_ntz, "
-        + ", ".join(f"{name} int" for name in ["vehicles", *lag_names(lags)]),
-        key=line,
+    lagged = LaggedRecords(lines.sparkSession, folder, lags)
+    for_each_batch(complete_records(parse_feed_lines(lines)), folder, lagged.add)
+    return (
+        lagged.table.read()
+        .where(all_present(lag_names(lags)))
+        .select("session_id", "line_no", "junction", "date_time", "vehicles", *lag_names(lags))
     )
 
-    def relag(revision: Revision, label: str) -> None:
-        rows = revision.with_context(lags)
-        series = order_series(rows, ["junction"], order_by, "vehicles", keep=line)
-        features.add(lag_features(series, lags).select(*columns), label)
-
-    records = complete_records(parse_feed_lines(lines)).select("junction", *order_by)
-    revise_on_arrival(records, folder, "junction", order_by, relag)
-    return features.read()
-
 
 def live_models(lines: DataFrame, folder: str) -> DataFrame:
     """Each junction's ARIMA(2,1,0) coefficients and the ``next_value`` they predict.
 
-    The model table keeps the regression's sums. A batch adds the terms of the reopened records as
+    The model table keeps the regression's sums. A batch adds the terms of the reworked records as
     they now stand and subtracts them as they stood, so settled history is not summed again.
     """
-    models = VersionedTable(
-        lines.sparkSession,
-        f"{folder}/models",
-        "junction bigint, records bigint, "
-        + "".join(f"{name} decimal(38,0), " for name in _PRODUCTS)
-        + "ar1 double, ar2 double, next_value double",
-        key=["junction"],
-    )
+    lagged = LaggedRecords(lines.sparkSession, folder, lags=len(_DIFFERENCES))
+    models = VersionedTable(lines.sparkSession, f"{folder}/models", _MODEL_SCHEMA, ["junction"])
 
-    def refit(revision: Revision, label: str) -> None:
-        if models.find(label):
-            return
-        sums = _changes_to_sums(revision)
-        if revision.settled is not None:
-            totals = ["records", *_PRODUCTS]
-            stored = models.read().select("junction", F.struct(*totals).alias("stored"))
+    def refit(batch: DataFrame, label: str) -> None:
+        sums = _changes_to_sums(*lagged.add(batch, label))
+        if models.current():
+            stored = models.read().select("junction", F.struct(*_SUMS).alias("stored"))
             sums = sums.join(stored, "junction", "left").withColumns(
-                {name: F.expr(f"{name} + coalesce(stored.{name}, 0)") for name in totals}
+                {name: F.expr(f"{name} + coalesce(stored.{name}, 0)") for name in _SUMS}
             )
         models.add(_solve(sums), label)
 
-    records = complete_records(parse_feed_lines(lines)).select("junction", *_TIME_ORDER)
-    revise_on_arrival(records, folder, "junction", _TIME_ORDER, refit)
+    for_each_batch(complete_records(parse_feed_lines(lines)), folder, refit)
     return models.read().drop(*_PRODUCTS)
 
 
-def _changes_to_sums(revision: Revision) -> DataFrame:
-    """Per touched junction, what the batch adds to each sum, and where the series now ends."""
-    signs = F.expr(f"explode(IF({IS_NEW}, array(1), array(1, -1)))")
-    both_states = revision.with_context(3).withColumn("sign", signs)
-    series = order_series(both_states, ["junction", "sign"], _TIME_ORDER, "vehicles")
-    z = [difference_term(series, 1, back, "bigint") for back in range(3)]
-    exact = [f"CAST({term} AS decimal(10,0))" for term in z]
-    last = {"last_value": "vehicles", "last_z0": z[0], "last_z1": z[1]}
+def _changes_to_sums(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per touched junction, what the batch adds to each sum, and its ``last`` record."""
+    signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+    products = (
+        F.expr(f"sum(IF(z2 IS NULL, 0, sign * {product})) AS {name}")
+        for name, product in _PRODUCTS.items()
+    )
+    last = F.max(F.struct("sign", *IN_ORDER, "z0", "z1")).alias("last")
     return (
-        series.rows(3)
+        signed.withColumns({name: F.expr(term) for name, term in _DIFFERENCES.items()})
         .groupBy("junction")
-        .agg(
-            F.sum("sign").alias("records"),
-            *(
-                F.expr(f"sum(IF({POS} > 3, sign * {exact[a]} * {exact[b]}, 0)) AS {name}")
-                for name, (a, b) in _PRODUCTS.items()
-            ),
-            *(
-                F.expr(f"max(IF(sign = 1 AND {POS} = {LENGTH}, {term}, NULL)) AS {name}")
-                for name, term in last.items()
-            ),
-        )
+        .agg(F.sum("sign").alias("records"), *products, last)
     )
 
 
 def _solve(sums: DataFrame) -> DataFrame:
     """Solve each junction's two normal equations by Cramer's rule."""
-    z01, z02, z11, z12, z22 = (
-        F.col(name).cast("double") for name in ("z01", "z02", "z11", "z12", "z22")
-    )
+    _, z01, z02, z11, z12, z22 = (F.col(name).cast("double") for name in _PRODUCTS)
     determinant = z11 * z22 - z12 * z12
     unique = determinant > SINGULAR_BELOW * z11 * z22
-    return sums.withColumns(
-        {
-            "ar1": F.when(unique, (z01 * z22 - z02 * z12) / determinant),
-            "ar2": F.when(unique, (z02 * z11 - z01 * z12) / determinant),
-        }
-    ).select(
-        "junction",
-        "records",
-        *_PRODUCTS,
-        "ar1",
-        "ar2",
-        F.expr("last_value + ar1 * last_z0 + ar2 * last_z1 AS next_value"),
-    )
+    coefficients = {
+        "ar1": F.when(unique, (z01 * z22 - z02 * z12) / determinant),
+        "ar2": F.when(unique, (z02 * z11 - z01 * z12) / determinant),
+    }
+    next_value = F.expr("last.vehicles + ar1 * last.z0 + ar2 * last.z1 AS next_value")
+    return sums.withColumns(coefficients).select("junction", *_SUMS, *coefficients, next_value)

@@ -1,15 +1,14 @@
 """What a batch of records changes in series that are kept in order.
 
-Lags, positions and running maxima depend on order, and a late record can land anywhere. Keyed
-stream state would put a whole series in one task, so the records are kept in a table instead. A
-batch then reworks, with the ordinary series operators, only the series it touches and only from
-its earliest record in each.
+Positions, lags and running maxima depend on order, and a late record can land anywhere. A batch
+affects only the series that it touches, and only from its earliest record in each: the *cut*.
+Stored records from the cut on are *reopened*, and those before it are *settled*.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.operators.skew import Lookup
@@ -17,78 +16,66 @@ from seriesflow.sources.versioned import VersionedTable
 from seriesflow.streaming.runner import for_each_batch
 from seriesflow.workspace import materialize
 
-IS_NEW = "is_new"
+
+class Cuts:
+    """Where a batch of new records cuts each series, by the leading order column ``place``.
+
+    Files are written batch by batch and sorted by key, so the batch's bounds on key and place let
+    a scan skip the files that cannot be affected.
+    """
+
+    def __init__(self, new: DataFrame, key: str, place: str):
+        self.lookup = Lookup(new.groupBy(key).agg(F.min(place).alias("_cut")), [key])
+        self._place = F.col(place)
+        # The earliest place travels as text, because a datetime literal would get a time zone.
+        earliest = new.agg(F.min(place).cast("string")).first()[0]
+        self._earliest = F.lit(earliest).cast(new.schema[place].dataType)
+
+    def reopened(self, stored: DataFrame) -> DataFrame:
+        """The stored records from their series' cut on."""
+        recent = stored.where(self._place >= self._earliest)
+        return self.lookup.join(recent).where(self._place >= F.col("_cut")).drop("_cut")
+
+    def settled(self, stored: DataFrame) -> DataFrame:
+        """The stored records of the touched series before their cut."""
+        return self.lookup.join(stored).where(self._place < F.col("_cut")).drop("_cut")
 
 
 @dataclass(frozen=True)
 class Revision:
-    """The touched series, cut at each one's earliest new record.
-
-    ``reopened`` has the new records and the stored ones from the cut on, told apart by ``is_new``.
-    ``settled`` has the stored records before the cut, and is None while nothing is stored.
-    """
+    """A batch's new and reopened ``records``, and the ``settled`` ones if anything is stored."""
 
     key: str
-    order_by: tuple[str, ...]
-    reopened: DataFrame
-    settled: DataFrame | None
-
-    def with_context(self, rows: int) -> DataFrame:
-        """The reopened records, preceded by the last ``rows`` settled records of each series."""
-        if self.settled is None:
-            return self.reopened
-        # Spark applies a small row-number limit within each task before it shuffles.
-        backwards = Window.partitionBy(self.key).orderBy(*map(F.desc, self.order_by))
-        ranked = self.settled.withColumn("_back", F.row_number().over(backwards))
-        context = materialize(ranked.where(F.col("_back") <= rows).drop("_back"))
-        return self.reopened.unionByName(context)
+    records: DataFrame
+    settled: DataFrame | None = None
 
     def settled_total(self, term: str, how: str, name: str) -> DataFrame:
         """For every touched series, the ``sum`` or ``max`` of a term over its settled records."""
-        terms = self.reopened.selectExpr(self.key, f"IF(false, {term}, NULL) AS {name}")
+        terms = self.records.selectExpr(self.key, f"IF(false, {term}, NULL) AS {name}")
         if self.settled is not None:
             terms = terms.union(self.settled.selectExpr(self.key, term))
         return terms.groupBy(self.key).agg(F.expr(f"{how}({name}) AS {name}"))
 
 
 def revise_on_arrival(
-    records: DataFrame,
-    folder: str,
-    key: str,
-    order_by: Sequence[str],
-    revise: Callable[[Revision, str], object],
+    records: DataFrame, folder: str, key: str, place: str, revise: Callable[[Revision, str], object]
 ) -> DataFrame:
     """Drain a stream into ``<folder>/records``, calling ``revise(revision, label)`` per batch.
 
-    Returns all records stored so far.
+    This suits series that end, such as sessions, because a touched series' settled records are
+    read again. Returns all records stored so far.
     """
     stored = VersionedTable(records.sparkSession, f"{folder}/records", records.schema)
 
     def handle(batch: DataFrame, label: str) -> None:
         version = stored.add(batch.sortWithinPartitions(key), label)
-        new = stored.rows_of(version).withColumn(IS_NEW, F.lit(True))
-        reopened, settled = new, None
+        new = stored.rows_of(version)
+        revision = Revision(key, new)
         if stored.live_versions(as_of=version.number - 1):
-            earlier = stored.read(as_of=version.number - 1).withColumn(IS_NEW, F.lit(False))
-            reopened, settled = _cut_at_new_records(earlier, new, key, order_by[0])
-        revise(Revision(key, tuple(order_by), reopened, settled), label)
+            cuts, earlier = Cuts(new, key, place), stored.read(as_of=version.number - 1)
+            reopened = materialize(cuts.reopened(earlier))
+            revision = Revision(key, new.unionByName(reopened), cuts.settled(earlier))
+        revise(revision, label)
 
     for_each_batch(records, folder, handle)
     return stored.read()
-
-
-def _cut_at_new_records(
-    earlier: DataFrame, new: DataFrame, key: str, place: str
-) -> tuple[DataFrame, DataFrame]:
-    """The reopened and the settled records of the series that have new ones.
-
-    Files are written batch by batch and sorted by key, so the batch's own bounds on key and
-    ``place`` let the scans skip what cannot be affected.
-    """
-    # The earliest place travels as text, because a datetime literal would be given a time zone.
-    text = new.agg(F.min(place).cast("string")).first()[0]
-    earliest = F.lit(text).cast(new.schema[place].dataType)
-    touched = Lookup(new.groupBy(key).agg(F.min(place).alias("_cut")), [key]).join(earlier)
-    is_settled = F.col(place) < F.col("_cut")
-    unsettled = materialize(touched.where((F.col(place) >= earliest) & ~is_settled).drop("_cut"))
-    return new.unionByName(unsettled), touched.where(is_settled).drop("_cut")

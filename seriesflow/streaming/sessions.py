@@ -31,7 +31,7 @@ def ingest_progress(
     )
 
     def renumber(revision: Revision, label: str) -> None:
-        series = order_series(revision.reopened, ["session_id"], ["line_no"], keep=["received_at"])
+        series = order_series(revision.records, ["session_id"], ["line_no"], keep=["received_at"])
         numbered = series.attach(series.rows(), revision.settled_total("1", "sum", "before"))
         reached = numbered.selectExpr(
             "session_id", f"coalesce(before, 0) + {POS} AS records", "line_no", "received_at"
@@ -39,7 +39,7 @@ def ingest_progress(
         milestones.add(reached.where(F.col("records") % every == 0), label)
 
     records = all_records(parse_feed_lines(lines)).select("session_id", "line_no", "received_at")
-    revise_on_arrival(records, folder, "session_id", ["line_no"], renumber)
+    revise_on_arrival(records, folder, "session_id", "line_no", renumber)
 
     seconds = seconds_between(F.col("opened_at"), F.col("received_at")).cast("double")
     rate = F.when(seconds > 0, F.col("records") / seconds).otherwise(0.0)
@@ -68,14 +68,14 @@ def arrival_disorder(lines: DataFrame, folder: str) -> DataFrame:
     )
 
     def measure(revision: Revision, label: str) -> None:
-        series = order_series(revision.reopened, ["session_id"], ["line_no"], "date_time")
+        series = order_series(revision.records, ["session_id"], ["line_no"], "date_time")
         rows = series.running(series.rows(), {"latest": "date_time"}, how="max")
         rows = series.attach(rows, revision.settled_total("date_time", "max", "before"))
         delay = seconds_between(F.col("date_time"), F.greatest("latest", "before")).cast("bigint")
         late.add(rows.where(delay > 0).select("session_id", "line_no", delay.alias("delay")), label)
 
     records = complete_records(parse_feed_lines(lines)).select("session_id", "line_no", "date_time")
-    stored = revise_on_arrival(records, folder, "session_id", ["line_no"], measure)
+    stored = revise_on_arrival(records, folder, "session_id", "line_no", measure)
 
     delays = (
         late.read()

@@ -8,14 +8,17 @@ import pytest
 
 from seriesflow.queries import streams, streams_sql
 from seriesflow.queries.inputs_sql import FEED_RECORDS
+from seriesflow.schemas import TABLE_SCHEMAS
+from seriesflow.sources import versioned
 from seriesflow.sources.lines import MALFORMED
 from seriesflow.sources.tables import MissingInput
+from seriesflow.streaming.lagged import LaggedRecords
 from seriesflow.streaming.landing import land_lines
 from seriesflow.streaming.runner import for_each_batch, read_json_lines
 from tests.support import brute_force
 from tests.support.compare import assert_rows, assert_table
-from tests.support.odd_rows import START, json_line, odd_tables
-from tests.support.tables import counts, write_rows
+from tests.support.odd_rows import HOUR, START, json_line, odd_tables
+from tests.support.tables import counts, frame_of, write_rows
 
 RESTATED = [name.lower() for name in vars(streams_sql) if name.startswith("STREAM_")]
 
@@ -74,6 +77,22 @@ def test_model_update_with_late_lines_and_a_restart(spark, awkward, tmp_path):
     assert_current_models(run_in_parts(spark, streams.stream_model_update, tmp_path), awkward)
 
 
+def test_lags_stay_right_through_small_batches_replays_and_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_DELTAS", 2)
+    schema = "session_id bigint, line_no bigint, " + TABLE_SCHEMAS["traffic_counts"]
+    lagged, hours = LaggedRecords(spark, str(tmp_path), lags=2), []
+    for number, batch in enumerate([[5], [6, 9], [], [10], [7], [1]]):
+        rows = frame_of(spark, [(1, h, "a", START + h * HOUR, 4, h) for h in batch], schema)
+        for _ in range(1 + number % 2):
+            before, after = lagged.add(rows, f"batch{number}")
+        reopened = [hour for hour in hours if batch and hour >= batch[0]]
+        assert (before.count(), after.count()) == (len(reopened), len(reopened + batch))
+
+        hours = sorted(hours + batch)
+        stored = lagged.table.read().select("vehicles", "lag_1", "lag_2").collect()
+        assert sorted(stored) == list(zip(hours, [None, *hours], [None, None, *hours]))
+
+
 @pytest.fixture
 def json_files(tmp_path) -> str:
     # Made up for the test: three records among blank and broken lines, the last without a line end.
