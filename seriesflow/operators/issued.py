@@ -57,7 +57,7 @@ def forecast_errors(issued: DataFrame, records: DataFrame) -> DataFrame:
     """Each usable forecast with its ``lead_hours``, ``actual`` and ``error`` (forecast - actual).
 
     The actual is the junction's mean count in that clock hour, or null. Forecasts cover days and
-    the history years, so the history is read only for the hours that were forecast.
+    the history years, so only the hours that were forecast are aggregated and shuffled.
     """
     time = F.col("date_time")
     hour = hour_number(time)

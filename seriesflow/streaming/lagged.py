@@ -11,18 +11,20 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesflow.functions.clock import hour_number
 from seriesflow.operators.series import lag_names, order_series
 from seriesflow.operators.skew import Lookup
 from seriesflow.sources.versioned import Version, VersionedTable
 from seriesflow.streaming.revision import Cuts
 from seriesflow.workspace import materialize
 
-# The order of a junction's records. The line that a record came in settles the last ties.
-IN_ORDER = ("date_time", "id", "vehicles", "session_id", "line_no")
+# The order of a junction's records; the line that a record came in settles the last ties. Cuts go
+# by the hour's number, because Spark does not skip Parquet files by a zoneless timestamp.
+IN_ORDER = ("hour", "date_time", "id", "vehicles", "session_id", "line_no")
 
 _RECORD = (
-    "junction bigint, date_time timestamp_ntz, id string, vehicles int, session_id bigint, "
-    "line_no bigint"
+    "junction bigint, hour bigint, date_time timestamp_ntz, id string, vehicles int, "
+    "session_id bigint, line_no bigint"
 )
 
 
@@ -32,8 +34,8 @@ class LaggedRecords:
     def __init__(self, spark: SparkSession, folder: str, lags: int):
         self._lags = lag_names(lags)
         schema = ", ".join([_RECORD, *(f"{name} int" for name in self._lags)])
-        # Junction and time are part of the key so that filters on them reach the files.
-        key = ["junction", "date_time", "session_id", "line_no"]
+        # Junction and hour are part of the key so that filters on them reach the files.
+        key = ["junction", "hour", "session_id", "line_no"]
         self.table = VersionedTable(spark, f"{folder}/features", schema, key)
         self._last = VersionedTable(spark, f"{folder}/last_records", schema, ["junction"])
 
@@ -41,11 +43,12 @@ class LaggedRecords:
         """Upsert a batch once, and return the reworked records as they stood and as they stand."""
         done = self.table.find(label)
         earlier = self.table.live_versions(as_of=done.number - 1 if done else None)
-        new = materialize(batch.select("junction", *IN_ORDER))
+        hourly = batch.withColumn("hour", hour_number(F.col("date_time")))
+        new = materialize(hourly.select("junction", *IN_ORDER))
 
         rows, before = new.withColumn("_back", F.lit(0)), self.table.read().limit(0)
         if earlier:
-            cuts = Cuts(new, "junction", "date_time")
+            cuts = Cuts(new, "junction", "hour")
             before = materialize(cuts.reopened(self.table.read(as_of=earlier[0].number)))
             rows = rows.unionByName(before.drop(*self._lags).withColumn("_back", F.lit(0)))
             preceding = self._preceding(before, cuts.lookup, earlier[0])

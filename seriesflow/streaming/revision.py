@@ -18,7 +18,7 @@ from seriesflow.workspace import materialize
 
 
 class Cuts:
-    """Where a batch of new records cuts each series, by the leading order column ``place``.
+    """Where a batch of new records cuts each series, by its leading integer column ``place``.
 
     Files are written batch by batch and sorted by key, so the batch's bounds on key and place let
     a scan skip the files that cannot be affected.
@@ -27,9 +27,7 @@ class Cuts:
     def __init__(self, new: DataFrame, key: str, place: str):
         self.lookup = Lookup(new.groupBy(key).agg(F.min(place).alias("_cut")), [key])
         self._place = F.col(place)
-        # The earliest place travels as text, because a datetime literal would get a time zone.
-        earliest = new.agg(F.min(place).cast("string")).first()[0]
-        self._earliest = F.lit(earliest).cast(new.schema[place].dataType)
+        self._earliest = new.agg(F.min(place)).first()[0]
 
     def reopened(self, stored: DataFrame) -> DataFrame:
         """The stored records from their series' cut on."""

@@ -51,6 +51,6 @@ def test_a_summary_does_not_read_the_ids(spark, awkward, executed_plan):
     assert "ReadSchema: struct<date_time:timestamp_ntz,junction:bigint,vehicles:int>" in plan
 
 
-def test_only_the_forecast_hours_of_the_history_are_read(spark, awkward, executed_plan):
+def test_the_history_is_narrowed_to_the_forecast_hours_at_the_scan(spark, awkward, executed_plan):
     plan = executed_plan(issued.issued_forecast_mae(spark, awkward.path))
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(date_time,2024", plan)
