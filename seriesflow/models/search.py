@@ -10,6 +10,7 @@ from seriesflow.models.validation import STANDARD_HOLDOUT, accumulate_errors, fi
 from seriesflow.operators.features import Holdout
 from seriesflow.operators.numbering import LENGTH, POS
 from seriesflow.operators.series import Series
+from seriesflow.workspace import materialize
 
 # Orders whose errors differ by no more than this are tied, and the smallest (p, d, q) wins.
 TIE_MARGIN = 1e-4
@@ -29,6 +30,9 @@ def score_orders(
     """
     families = {_family(order): order for order in orders}
     models = _side_by_side(fit_training(series, orders, holdout), series.keys, orders)
+    if series.is_single:
+        # Its passes share no shuffle anyway, and this way the models are solved only once.
+        models = materialize(models)
     if series.is_empty:
         scored = models.withColumns(dict.fromkeys(families, F.lit(None).cast("double")))
     else:
