@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, StringType, StructType
 
 from seriesflow.functions.columns import all_present
 
@@ -129,8 +129,17 @@ class Lookup:
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns))
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return row_bytes
+    return sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    content = F.lit(0)
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(
+            value, F.expr("0L"), lambda total, item: total + _value_bytes(item, kind.elementType)
+        )
+    return _BYTES_PER_FIELD + F.coalesce(content, F.expr("0L"))
