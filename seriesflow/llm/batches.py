@@ -25,6 +25,7 @@ def text_udf(start: Callable[[], Callable[..., pa.Array]], returns: str) -> Call
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         worker = None
+        _keep_freed_memory()
         for batch in batches:
             worker = worker or start()
             texts = batch.field(0)
@@ -42,7 +43,9 @@ def group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return np.unique(np.concatenate([run_bounds(batch[key].to_numpy()) for key in keys]))
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """A sorted partition's rows in batches that never part a group."""
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
@@ -112,3 +115,12 @@ def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
 def structs(**fields: np.ndarray | pa.Array | list) -> pa.Array:
     """One Arrow struct per row of equally long fields."""
     return pa.StructArray.from_arrays([pa.array(field) for field in fields.values()], list(fields))
+
+
+def _keep_freed_memory() -> None:
+    """Spare each slice the page faults of fresh memory.
+
+    Once glibc has seen a block of nearly 32 MB freed, it reuses smaller ones instead of returning
+    them to the system.
+    """
+    np.empty(31 << 20, np.uint8)

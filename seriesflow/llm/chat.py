@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from seriesflow.llm.batches import SLICE_BYTES, chunks
 from seriesflow.llm.columns import WHITE_SPACE, text_of
-from seriesflow.llm.vocabulary import Encoder, Vocabulary
+from seriesflow.llm.vocabulary import Encoder, Texts, Vocabulary
 from seriesflow.operators.series import order_series
 
 # The ChatML markers around a message. Their ids are the first two after the vocabulary's own.
@@ -81,7 +81,7 @@ def _render(
 ) -> Iterator[pa.RecordBatch]:
     encoder, ready, ready_size = None, [], 0
     for batch in batches:
-        encoder = encoder or vocabulary.encoder()
+        encoder = encoder or vocabulary.encoder(plain=True)
         for rows in chunks(batch["n_bytes"].to_numpy(), SLICE_BYTES):
             for example in _examples(batch[rows].to_pylist(), encoder):
                 ready.append(example)
@@ -98,7 +98,7 @@ def _examples(parts: list[dict], encoder: Encoder) -> Iterator[dict]:
     turns = list(chain.from_iterable(part["turns"] for part in parts))
     headers = {_header(turn["speaker"], own) for turn in turns for own in (False, True)}
     texts = list({"\n", *headers, *(turn["text"] for turn in turns)})
-    ids, offsets = encoder.encode(texts)
+    ids, offsets = encoder.encode(Texts(pa.array(texts)))
     ids_of = dict(zip(texts, np.split(ids, offsets[1:-1])))
     start, end = np.array([[encoder.size], [encoder.size + 1]], np.int32)
 

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from seriesflow.llm.batches import SLICE_BYTES, chunks, lists, structs, text_udf, utf8_bytes
 from seriesflow.llm.bloom import BloomFilter
@@ -27,7 +28,12 @@ WINDOW_WORDS = 10
 SHINGLE_WORDS = 4
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_PROBES = "n_words bigint, probes array<struct<shingle bigint, position int, lead int, context binary>>"
+
+# A shingle of a text, its position in words, and a context that begins ``lead`` words early.
+_PROBE = pa.struct(
+    {"shingle": pa.int64(), "position": pa.int32(), "lead": pa.int32(), "context": pa.binary()}
+)
+_PROBES = f"n_words bigint, probes array<{from_arrow_type(_PROBE).simpleString()}>"
 
 
 def find_contamination(
@@ -77,7 +83,8 @@ def drop_contaminated(
     _, hits = _join(docs, items, window, containment, id_col, text_col)
     key = unused_name(docs, "_doc")
     contaminated = Lookup(hits.select(F.col("doc").alias(key)), [key])
-    return contaminated.join(docs.withColumn(key, document_key(id_col, text_col)), "left_anti").drop(key)
+    keyed = docs.withColumn(key, document_key(id_col, text_col))
+    return contaminated.join(keyed, "left_anti").drop(key)
 
 
 def _join(
@@ -131,8 +138,11 @@ def _windows(items: DataFrame, window: int, containment: float) -> DataFrame:
 def _prefixes(windows: DataFrame, texts: DataFrame, widths: list[int]) -> DataFrame:
     """Each window's rarest shingles: one more than an occurrence may lack."""
     hashed = text_udf(lambda: _window_shingles, "array<bigint>")(F.array_join("words", " "))
-    tokens = windows.withColumn("shingles", hashed)
-    tokens = materialize(tokens.select("*", F.posexplode("shingles").alias("offset", "shingle")).drop("shingles"))
+    tokens = materialize(
+        windows.withColumn("shingles", hashed)
+        .select("*", F.posexplode("shingles").alias("offset", "shingle"))
+        .drop("shingles")
+    )
     count = partial(_count_shingles, BloomFilter(tokens.select("shingle")), widths)
     counts = texts.select("text").mapInArrow(count, "shingle bigint, count bigint")
     frequencies = materialize(counts.groupBy("shingle").agg(F.sum("count").alias("frequency")))
@@ -148,7 +158,8 @@ def _prefixes(windows: DataFrame, texts: DataFrame, widths: list[int]) -> DataFr
 
 def _verified(matches: DataFrame) -> DataFrame:
     """The matches whose window fits into the document there and is contained in that passage."""
-    passage = F.regexp_extract_all(F.col("context").cast("string"), F.lit(_WORD), 0)
+    context = F.regexp_extract_all(F.col("context").cast("string"), F.lit(_WORD), 0)
+    passage = F.slice(context, F.expr("greatest(lead - offset, 0) + 1"), F.size("words"))
     in_place = F.filter(
         F.expr("sequence(1, size(words) - width + 1)"),
         lambda at: F.slice("words", at, "width") == F.slice("passage", at, "width"),
@@ -158,7 +169,7 @@ def _verified(matches: DataFrame) -> DataFrame:
         .withColumn("start", F.col("position") - F.col("offset"))
         .withColumn("end", F.col("start") + F.size("words"))
         .where("start >= 0 AND end <= n_words")
-        .withColumn("passage", F.slice(passage, F.expr("greatest(lead - offset, 0) + 1"), F.size("words")))
+        .withColumn("passage", passage)
         .where((F.col("passage") == F.col("words")) | (F.size(in_place) >= F.col("needed")))
         .select("doc", "window", "start", "end")
     )
@@ -215,5 +226,4 @@ def _probes(wanted: BloomFilter, widths: list[int], window: int, texts: pa.Array
         columns = (rows, begins, ends, found[hits].view(np.int64), positions, leads)
         for row, begin, end, *probe in zip(*(column.tolist() for column in columns)):
             probes[row].append((*probe, words.data[begin:end].tobytes()))
-    fields = {"shingle": pa.int64(), "position": pa.int32(), "lead": pa.int32(), "context": pa.binary()}
-    return structs(n_words=words.counts, probes=pa.array(probes, pa.list_(pa.struct(fields))))
+    return structs(n_words=words.counts, probes=pa.array(probes, pa.list_(_PROBE)))

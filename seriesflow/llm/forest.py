@@ -127,4 +127,5 @@ class Forest:
         return (1 - self.recall) / 3
 
     def _least_sum(self, chances: np.ndarray | list[float], terms: int) -> int:
-        return int(np.sum(reduce(np.convolve, [chances] * terms, np.ones(1)).cumsum() <= self._miss))
+        of_sum = reduce(np.convolve, [chances] * terms, np.ones(1))
+        return int(np.sum(of_sum.cumsum() <= self._miss))

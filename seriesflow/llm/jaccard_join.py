@@ -99,7 +99,9 @@ def _linked_texts(rows: DataFrame, forest: Forest, width: int, block_bytes: int)
     contents = wanted.join(rows.drop("id"), "left_semi").dropDuplicates(["digest"])
     links = materialize(tiles.verify(candidates.join(contents, "digest"), forest, width))
 
-    totals = links.groupBy("node").agg(F.sum("links").alias("links"), F.max("similarity").alias("best"))
+    totals = links.groupBy("node").agg(
+        F.sum("links").alias("links"), F.max("similarity").alias("best")
+    )
     roots = connected_components(links.where("node != other").select("node", "other"))
     linked = materialize(
         texts.join(totals, "node", "left")
@@ -116,7 +118,11 @@ def _linked_texts(rows: DataFrame, forest: Forest, width: int, block_bytes: int)
     first = F.min(F.struct(F.isnull("first_id").alias("nameless"), "first_id", "digest"))
     classes = Lookup(materialize(linked.groupBy("root").agg(first.alias("lead"))), ["root"])
     return classes.join(linked).selectExpr(
-        "digest", "lead.first_id AS class_id", "lead.digest = digest AS leads", "n_links", "similarity"
+        "digest",
+        "lead.first_id AS class_id",
+        "lead.digest = digest AS leads",
+        "n_links",
+        "similarity",
     )
 
 

@@ -32,7 +32,8 @@ class Pieces:
         ids = list(range(len(model)))
         is_byte = np.array(model.is_byte(ids))
         is_marker = np.any([model.is_control(ids), model.is_unknown(ids), model.is_unused(ids)], 0)
-        if is_byte.sum() != 256 or model.normalize(_PROBE) != f" {_PROBE}".replace(" ", _SPACE_MARK):
+        is_lossless = model.normalize(_PROBE) == f" {_PROBE}".replace(" ", _SPACE_MARK)
+        if is_byte.sum() != 256 or not is_lossless:
             raise ValueError("The model must have byte fallback and keep texts as they are.")
         surfaces = [piece.replace(_SPACE_MARK, " ").encode() for piece in model.id_to_piece(ids)]
         byte_ids = np.flatnonzero(is_byte)
@@ -155,7 +156,7 @@ class Lattice:
             draws = draws - np.exp(log_p)
             piece = self.pieces.shorter.take(piece)
             going = np.flatnonzero((draws > 0) & (piece != NO_PIECE))
-            rows, nodes, piece, draws = (column.take(going) for column in (rows, nodes, piece, draws))
+            rows, nodes, piece, draws = (own.take(going) for own in (rows, nodes, piece, draws))
             log_p = self._through(nodes, piece) - self._total.take(nodes)
             chosen[rows], chosen_log_p[rows] = piece, log_p
         return chosen, chosen_log_p

@@ -96,14 +96,15 @@ class LicenseModel:
             lambda total, own: F.zip_with(total, own, lambda left, right: left + right),
         )
 
+        def share_held(pairs: Column) -> Column:
+            return F.size(F.array_intersect(pairs, grams)) / F.size(pairs)
+
         def describe(scores: Column) -> Column:
             top = F.array_max(scores)
             best = F.array_position(scores, top) - 1
             odds = F.aggregate(scores, F.lit(0.0), lambda total, score: total + F.exp(score - top))
             templates = _constant(self.template_pairs, "array<array<array<int>>>")[best]
-            similarity = F.array_max(
-                F.transform(templates, lambda own: F.size(F.array_intersect(own, grams)) / F.size(own))
-            )
+            similarity = F.array_max(F.transform(templates, share_held))
             finding = F.struct(
                 number.alias("paragraph"),
                 F.lit(self.classes)[best].alias("family"),
@@ -141,7 +142,7 @@ def train_license_model(
     pairs = [[sorted(_pairs(numbered[text])) for text in templates[name]] for name in families]
     grams = sorted(set(chain(words.values(), *map(_pairs, numbered.values()))))
 
-    sampled = ([words.get(word) for word in own] for own in _background(docs, max_background, text_col))
+    sampled = (list(map(words.get, own)) for own in _background(docs, max_background, text_col))
     prose = [own for own in sampled if not _resembles(_pairs(own), chain(*pairs))]
     sources = [(0, text) for text in DECOYS]
     sources += [(at, text) for at, name in enumerate(families, start=1) for text in templates[name]]
@@ -151,13 +152,14 @@ def train_license_model(
     weights, intercepts = fit_logistic(features, labels, len(families) + 1, ~held_out, _PENALTY)
     scores = (features.times(weights) + intercepts)[held_out]
     sharpness, offsets = _calibration(scores, labels[held_out])
+    is_right = (scores * sharpness + offsets).argmax(axis=1) == labels[held_out]
     return LicenseModel(
         classes=[UNKNOWN, *families],
         words=words,
         weights=dict(zip(grams, (weights * sharpness).round(3).tolist())),
         intercepts=(intercepts * sharpness + offsets).round(3).tolist(),
         template_pairs=[[], *pairs],
-        held_out_accuracy=float(np.mean((scores * sharpness + offsets).argmax(1) == labels[held_out])),
+        held_out_accuracy=float(is_right.mean()),
     )
 
 

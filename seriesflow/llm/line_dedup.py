@@ -64,8 +64,8 @@ def drop_seen_lines(
     for run in runs.live:
         unseen = _merge_anti_join(unseen, runs.read(run).where(F.col("first_batch") < batch_id))
     runs.add(_counts(lines), batch_id)
-    blank = lines.where("blank").select("doc", "line_no")
-    return _rebuild(docs, blank.union(unseen.select("first.doc", "first.line_no")), id_col, text_col)
+    kept = lines.where("blank").select("id", "doc", "line_no").union(unseen.select("first.*"))
+    return _rebuild(docs, kept, id_col, text_col)
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

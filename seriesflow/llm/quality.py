@@ -16,9 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.llm.batches import lists, offsets_of, owners, ranges, structs, tally, text_udf, utf8_bytes
+from seriesflow.llm.batches import (
+    lists,
+    offsets_of,
+    owners,
+    ranges,
+    structs,
+    tally,
+    text_udf,
+    utf8_bytes,
+)
 from seriesflow.llm.columns import WHITE_SPACE, text_of, with_fields
-from seriesflow.llm.vocabulary import Encoder, Vocabulary
+from seriesflow.llm.vocabulary import Encoder, Texts, Vocabulary
 from seriesflow.llm.words import NOT_SPACE, Words, shingles
 
 MIN_WORDS = 10
@@ -39,7 +48,7 @@ class Band(NamedTuple):
     min_entropy: float
 
 
-# Wide bands for vocabularies of 30,000 to 50,000 tokens, which know some scripts better than others.
+# Wide bands for vocabularies of 30,000 to 50,000 tokens, which know some scripts only poorly.
 SCRIPT_BANDS = {
     "latin": Band(1.5, 7.0, 0.25, 4.7),
     "greek": Band(0.8, 6.0, 0.40, 3.5),
@@ -116,7 +125,9 @@ def judge_quality(
             band.min_chars_per_token, band.max_chars_per_token
         ),
         "byte_share": lambda own: own.byte_share > band.max_byte_share,
-        "entropy": lambda own: (own.n_tokens >= MIN_ENTROPY_TOKENS) & (own.entropy < band.min_entropy),
+        "entropy": lambda own: (
+            (own.n_tokens >= MIN_ENTROPY_TOKENS) & (own.entropy < band.min_entropy)
+        ),
     }
     faults = (F.when(F.forall("fertility", test), name) for name, test in outside.items())
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
@@ -148,7 +159,7 @@ def fit_language_bands(
         return quartiles[side] + width * (quartiles[side] - quartiles[1 - side])
 
     sides = [("chars_per_token", 0), ("chars_per_token", 1), ("byte_share", 1), ("entropy", 0)]
-    fences = {name: side for name, side in zip(Band._fields, sides)}
+    fences = dict(zip(Band._fields, sides))
     per_vocabulary = rows.groupBy("language", "vocabulary").agg(
         F.count("*").alias("docs"), *(fence(*side).alias(name) for name, side in fences.items())
     )
@@ -165,34 +176,35 @@ def _band_table(bands: Mapping[str, Band]) -> Column:
 
 
 def _measure(encoders: dict[str, Encoder], texts: pa.Array) -> pa.Array:
-    strings, n_chars = texts.to_pylist(), pc.utf8_length(texts).to_numpy()
+    cut, n_chars = Texts(texts), pc.utf8_length(texts).to_numpy()
     data, bounds = utf8_bytes(texts)
-    byte_counts = np.array([np.bincount(own, minlength=256) for own in np.split(data, bounds[1:-1])])
+    each_text = np.split(data, bounds[1:-1])
+    byte_counts = np.array([np.bincount(own, minlength=256) for own in each_text])
     letters = [byte_counts[:, leads].sum(axis=1) for leads in _LEAD_BYTES.values()]
     words = Words.of(texts, NOT_SPACE, lower=False)
 
-    fertility = [_fertility(name, encoder, strings, n_chars) for name, encoder in encoders.items()]
+    fertility = [_fertility(name, encoder, cut, n_chars) for name, encoder in encoders.items()]
     by_text = np.arange(len(encoders) * len(texts)).reshape(len(encoders), -1).T.ravel()
     offsets = np.arange(len(texts) + 1) * len(encoders)
     return structs(
         n_words=words.counts,
         word_chars=n_chars - byte_counts[:, list(WHITE_SPACE.encode())].sum(axis=1),
         n_symbols=byte_counts[:, list(SYMBOLS)].sum(axis=1),
-        n_dup_lines=list(map(_duplicate_lines, strings)),
+        n_dup_lines=list(map(_duplicate_lines, texts.to_pylist())),
         n_repeat_words=_repeated_words(words),
         script=pa.array(list(_LEAD_BYTES)).take(np.argmax(letters, axis=0)),
         fertility=lists(offsets, pa.concat_arrays(fertility).take(by_text)),
     )
 
 
-def _fertility(name: str, encoder: Encoder, texts: list[str], n_chars: np.ndarray) -> pa.Array:
+def _fertility(name: str, encoder: Encoder, texts: Texts, n_chars: np.ndarray) -> pa.Array:
     ids, offsets = encoder.encode(texts)
     n_tokens = np.diff(offsets)
     rows, tokens, counts = tally(owners(offsets), ids)
-    equal_pairs = np.bincount(rows, counts * (counts - 1), len(texts))
-    n_bytes = np.bincount(rows, counts * encoder.is_byte[tokens], len(texts))
+    equal_pairs = np.bincount(rows, counts * (counts - 1), len(n_tokens))
+    n_bytes = np.bincount(rows, counts * encoder.is_byte[tokens], len(n_tokens))
     return structs(
-        vocabulary=[name] * len(texts),
+        vocabulary=[name] * len(n_tokens),
         n_tokens=n_tokens,
         chars_per_token=n_chars / np.maximum(n_tokens, 1),
         byte_share=n_bytes / np.maximum(n_tokens, 1),

@@ -7,7 +7,9 @@ _WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 FREQUENT_LINE_REMOVAL = rf"""
 WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
-lines AS (SELECT doc_id, unnest(lines) AS text, generate_subscripts(lines, 1) AS line_no FROM split),
+lines AS (
+    SELECT doc_id, unnest(lines) AS text, generate_subscripts(lines, 1) AS line_no FROM split
+),
 keyed AS (
     SELECT *, regexp_replace({_LOWERED}, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key
     FROM lines

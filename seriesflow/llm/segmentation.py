@@ -49,7 +49,7 @@ def sample_segmentations(
 
     - ``sample``: the order of drawing, from 0;
     - ``ids`` and ``n_tokens``: the pieces, without begin or end markers;
-    - ``log_probability``: of this segmentation among all of the text's, with scores times ``alpha``;
+    - ``log_probability``: among all of the text's segmentations, with scores times ``alpha``;
     - ``log_inclusion``: the log chance of its being drawn given the best key that was not. Weights
       of ``exp(log_probability - log_inclusion)`` make sums over the samples unbiased;
     - ``round_trip``: whether the ids decode to exactly the text.

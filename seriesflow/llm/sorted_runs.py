@@ -55,9 +55,7 @@ class SortedRuns:
         if not self.live or batch_id > self.live[-1].last:
             own = counts.withColumn("first_batch", F.lit(batch_id).cast("bigint"))
             self.live.append(self._write(own, 0, batch_id, batch_id))
-        while len(due := self.live[-self.fanout :]) == self.fanout and due[0].level == due[-1].level:
-            merged = self._write(self.merged(due), due[0].level + 1, due[0].first, due[-1].last)
-            self.live[-self.fanout :] = [merged]
+        self._compact()
 
     def merged(self, runs: list[Run]) -> DataFrame:
         """One row per hash, with the totals of those runs."""
@@ -83,6 +81,14 @@ class SortedRuns:
         """The folders that are no longer read, for a retention job to clear."""
         return [run.path for run in self._listed() if run not in self.live]
 
+    def _compact(self) -> None:
+        """Levels never rise from older runs to newer ones, so only the newest can be due."""
+        while len(due := self.live[-self.fanout :]) == self.fanout:
+            if due[0].level != due[-1].level:
+                break
+            merged = self._write(self.merged(due), due[0].level + 1, due[0].first, due[-1].last)
+            self.live[-self.fanout :] = [merged]
+
     def _write(self, rows: DataFrame, level: int, first: int, last: int) -> Run:
         name = f"level{level}-batches{first}-{last}-buckets{self.buckets}-{uuid.uuid4().hex}"
         run, table = Run(level, first, last, self.buckets, f"{self.path}/{name}"), _table_name()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.llm.batches import text_udf
 from seriesflow.llm.columns import digest, text_of
-from seriesflow.llm.vocabulary import Vocabulary
+from seriesflow.llm.vocabulary import Texts, Vocabulary
 from seriesflow.operators.skew import Lookup
 from seriesflow.sources.versioned import VersionedTable
 from seriesflow.workspace import materialize
@@ -53,7 +53,7 @@ def count_tokens(
     )
     counts = distinct.where(~is_miss).select("digest", "n_tokens", F.lit(True).alias("was_cached"))
     if tally.get["misses"]:
-        # Texts meet the shorter of two lists, so they seldom have to move, be the cache cold or warm.
+        # Texts meet the shorter of two lists, so they seldom move, be the cache cold or warm.
         is_cold = tally.get["skips"] < tally.get["misses"]
         listed = Lookup(distinct.where(needs_skipping if is_cold else is_miss), ["digest"])
         is_chosen = F.isnull("copies") | (is_miss & (F.col("chosen") == F.xxhash64("id")))
@@ -74,7 +74,7 @@ def _normalised(text: Column, vocabulary: Vocabulary) -> Column:
 def _encoded(misses: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def start():
         encoder = vocabulary.encoder()
-        return lambda texts: pa.array(np.diff(encoder.encode(texts.to_pylist())[1]))
+        return lambda texts: pa.array(np.diff(encoder.encode(Texts(texts))[1]))
 
     n_tokens = text_udf(start, "bigint")(F.col("content")).alias("n_tokens")
     # Rows that repeat both id and text are all chosen, but only one count may be stored.

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesflow.llm.batches import lists, offsets_of, owners, structs, tally, text_udf
@@ -26,10 +26,9 @@ MAX_EXAMPLES = 20_000
 MAX_FEATURES = 1000
 
 # Everyday English words of abuse. They only sort texts already labelled toxic into kinds.
-INSULTS = (
-    "bastard", "clown", "creep", "cretin", "disgusting", "dumb", "fool", "freak", "idiot",
-    "imbecile", "jerk", "loser", "moron", "pathetic", "scum", "stupid", "trash", "ugly",
-    "worthless",
+INSULTS = tuple(
+    "bastard clown creep cretin disgusting dumb fool freak idiot imbecile jerk loser moron "
+    "pathetic scum stupid trash ugly worthless".split()
 )
 
 # Besides whole words, their first so many bytes are features, which catch inflected forms.
@@ -116,22 +115,14 @@ def train_chain(
     null label leaves the example out for that category, and a category without examples is never
     predicted. Spark counts and ranks the features; only the chosen ones are gathered for the fits.
     """
-    labels = [F.col(name).cast("boolean").cast("int") for name in categories]
-    distinct = (
-        examples.select(text_of(text_col).alias("text"), F.array(*labels).alias("labels"))
-        .groupBy("text")
-        .agg(F.array(*(F.max(F.col("labels")[at]) for at in range(len(labels)))).alias("labels"))
-    )
-    sample = materialize(distinct.withColumn("fold", F.pmod(F.hash("text"), folds)))
-    if sample.count() > max_examples:
-        chosen = bounded_sample(sample.select(digest(F.col("text")).alias("key")), "key", max_examples)
-        sample = sample.join(F.broadcast(materialize(chosen)), digest(F.col("text")) == F.col("key"), "left_semi")
+    sample = _distinct_sample(examples, categories, max_examples, text_col)
+    sample = sample.withColumn("fold", F.pmod(F.hash("text"), folds))
     telling = _telling_features(_with_features(sample), len(categories), folds, max_features)
     known = np.array(sorted({feature for own in telling.values() for feature in own}), np.int64)
-    table = _with_features(sample, known).withColumn("text", F.xxhash64("text")).toArrow().sort_by("text")
+    table = _with_features(sample, known).drop("text").toArrow().sort_by("digest")
 
     features = table["features"].combine_chunks()
-    found = owners(offsets_of(pc.list_value_length(features).to_numpy())), features.flatten().to_numpy()
+    found = pc.list_parent_indices(features).to_numpy(), features.flatten().to_numpy()
     truths = pc.list_flatten(table["labels"]).fill_null(-1).to_numpy().reshape(-1, len(categories))
     fold_of = table["fold"].to_numpy()
     chain, earlier = Chain({}, {}), np.zeros((len(table), 0))
@@ -147,6 +138,16 @@ def train_chain(
     return chain
 
 
+def _distinct_sample(
+    examples: DataFrame, categories: Sequence[str], max_examples: int, text_col: str
+) -> DataFrame:
+    labels = F.array(*(F.max(F.col(name).cast("boolean").cast("int")) for name in categories))
+    by_text = examples.groupBy(text_of(text_col).alias("text")).agg(labels.alias("labels"))
+    distinct = materialize(by_text.withColumn("digest", digest(F.col("text"))))
+    chosen = bounded_sample(distinct.select("digest"), "digest", max_examples)
+    return distinct.join(F.broadcast(chosen), "digest")
+
+
 def _telling_features(
     sample: DataFrame, categories: int, folds: int, max_features: int
 ) -> dict[tuple[int, int], dict[int, float]]:
@@ -156,15 +157,12 @@ def _telling_features(
     exceeds the log of the number of features, which chance alone hardly achieves.
     """
     cases = [(at, fold) for at in range(categories) for fold in range(folds + 1)]
-
-    def counts(names: tuple[str, str]) -> Column:
-        labels = (F.when(F.col("fold") != fold, F.col("labels")[at]) for at, fold in cases)
-        return F.array(*(F.struct(F.count(own).alias(names[0]), F.count_if(own == 1).alias(names[1])) for own in labels))
-
-    totals = sample.agg(counts(("size", "positives"))).first()[0]
-    rates = F.lit([(row.positives + 0.5) / (row.size + 1) for row in totals])
-    by_feature = sample.select("fold", "labels", F.explode("features").alias("feature")).groupBy("feature")
-    counted = materialize(by_feature.agg(counts(("texts", "hits")).alias("cases")))
+    labels = (f"IF(fold != {fold}, labels[{at}], NULL)" for at, fold in cases)
+    tallies = (f"struct(count({own}) AS texts, count_if({own} = 1) AS hits)" for own in labels)
+    counts = F.expr(f"array({', '.join(tallies)}) AS cases")
+    rates = F.lit([(hits + 0.5) / (texts + 1) for texts, hits in sample.agg(counts).first().cases])
+    occurrences = sample.select("fold", "labels", F.explode("features").alias("feature"))
+    counted = materialize(occurrences.groupBy("feature").agg(counts))
     evidence = (
         "hits * ln(hits / (texts * rate)) "
         "+ IF(texts > hits, (texts - hits) * ln((texts - hits) / (texts * (1 - rate))), 0)"
@@ -201,7 +199,9 @@ def _fit(
     return Link(features, np.diff(weights)[:, 0] * scales, float(np.diff(intercepts)[0]))
 
 
-def _inputs(known: np.ndarray, rows: np.ndarray, features: np.ndarray, earlier: np.ndarray) -> SparseRows:
+def _inputs(
+    known: np.ndarray, rows: np.ndarray, features: np.ndarray, earlier: np.ndarray
+) -> SparseRows:
     """A column for each of the sorted ``known`` features, then those of ``earlier``."""
     is_known = np.isin(features, known)
     earlier_rows, earlier_columns = np.indices(earlier.shape)

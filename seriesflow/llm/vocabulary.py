@@ -6,18 +6,19 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cached_property, partial
 from importlib import metadata
-from itertools import chain, count, islice
+from itertools import chain, compress, count
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 import tiktoken
 import tokenizers
 from pyspark.sql import SparkSession
 
-from seriesflow.llm.batches import offsets_of, ranges
+from seriesflow.llm.batches import binaries, offsets_of, ranges, utf8_bytes
 from seriesflow.llm.columns import WHITE_SPACE
 
 # The largest tokenizer file that is broadcast.
@@ -27,14 +28,19 @@ MAX_FILE_BYTES = 64 << 20
 MAX_REMEMBERED_TOKENS = 2_500_000
 
 # The published pattern by which tiktoken rank files of the GPT-2 family split a text.
-_RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_RANK_FILE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece", ".tiktoken": "tiktoken"}
 
-# SentencePiece writes a space as U+2581.
-_LONE_SPACE = re.compile(r" (?<=[^\s▁] )(?=[^\s▁])")
+# A text is cut only at a space between bytes that cannot belong to white space of any script, or
+# to U+2581, which SentencePiece writes for a space.
+_MAY_END_WORD = ~np.isin(range(256), [*range(0x21), 0x81, 0xFF])
+_MAY_BEGIN_WORD = ~np.isin(range(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, 0xFF])
 _SPANS_WORDS = re.compile(r"[^\s▁][ ▁]")
 
+# A text's first word follows no space, and is marked with this byte instead. UTF-8 never has it.
+_FIRST = 0xFF
+
 _PROBE = "It's one of the 12 (small)  tests,\n né? Yes\t- it is."
 
 
@@ -59,11 +65,14 @@ class Vocabulary:
         """The file as a SentencePiece model."""
         return sentencepiece.SentencePieceProcessor(model_proto=self._content.value)
 
-    def encoder(self) -> "Encoder":
-        """An encoder that adds no special tokens and neither truncates nor pads."""
+    def encoder(self, plain: bool = False) -> "Encoder":
+        """An encoder that adds no special tokens and neither truncates nor pads.
+
+        A JSON file finds its special tokens inside texts, unless these are to be ``plain``.
+        """
         if self.library == "sentencepiece":
             return self._piece_encoder()
-        return self._rank_encoder() if self.library == "tiktoken" else self._json_encoder()
+        return self._rank_encoder() if self.library == "tiktoken" else self._json_encoder(plain)
 
     def _piece_encoder(self) -> "Encoder":
         model = self.processor()
@@ -75,17 +84,18 @@ class Vocabulary:
         lines = map(bytes.split, self._content.value.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         encoding = tiktoken.Encoding(
-            self.name, pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            self.name, pat_str=_RANK_FILE_SPLIT, mergeable_ranks=ranks, special_tokens={}
         )
         tokens = [token.decode(errors="replace") for token in sorted(ranks, key=ranks.get)]
         return Encoder(lambda texts: list(map(encoding.encode_ordinary, texts)), tokens)
 
-    def _json_encoder(self) -> "Encoder":
+    def _json_encoder(self, plain: bool) -> "Encoder":
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = tokenizers.Tokenizer.from_buffer(self._content.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = plain
 
         def encode(texts: list[str]) -> list[list[int]]:
             return [row.ids for row in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -124,31 +134,25 @@ class Encoder:
         expected, *found = self._encode([_PROBE, *spaced])
         return all(ids == expected for ids in found)
 
-    def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: "Texts") -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets that part them."""
+        if self._lead is None:
+            return _flattened(self._encode(texts.whole.to_pylist()))
         if len(self._ids) + len(self._numbers) > MAX_REMEMBERED_TOKENS:
             self._forget()
-        parts = [self._cut(text) for text in texts]
+        distinct, occurrences, first_words = texts.words
         known = len(self._numbers)
-        words = np.fromiter(map(self._numbers.__getitem__, chain.from_iterable(parts)), np.int64)
-        self._learn(list(islice(reversed(self._numbers), len(self._numbers) - known))[::-1])
-        starts = self._offsets[words]
-        lengths = self._offsets[words + 1] - starts
-        first_words = offsets_of([len(part) for part in parts])
-        return self._ids[ranges(starts, lengths)], offsets_of(lengths)[first_words]
-
-    def _cut(self, text: str) -> list:
-        # The first word follows no space, so it is told from the others by being a tuple.
-        parts = [text] if self._lead is None else _LONE_SPACE.split(text)
-        parts[0] = (parts[0],)
-        return parts
-
-    def _learn(self, words: list) -> None:
-        texts = [word[0] if isinstance(word, tuple) else self._lead + word for word in words]
-        encoded = self._encode(texts) if texts else []
-        ends = len(self._ids) + np.cumsum([len(ids) for ids in encoded], dtype=np.int64)
-        self._offsets = np.concatenate([self._offsets, ends])
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(encoded), np.int32)])
+        numbers = np.fromiter(map(self._numbers.__getitem__, distinct), np.int64, len(distinct))
+        is_new = (numbers >= known).tolist()
+        new = [_as_text(word, self._lead) for word in compress(distinct, is_new)]
+        ids, offsets = _flattened(self._encode(new) if new else [])
+        self._offsets = np.concatenate([self._offsets, len(self._ids) + offsets[1:]])
+        self._ids = np.concatenate([self._ids, ids])
+
+        starts = self._offsets.take(numbers)
+        lengths = (self._offsets.take(numbers + 1) - starts).take(occurrences)
+        places = ranges(starts.take(occurrences), lengths)
+        return self._ids.take(places), offsets_of(lengths)[first_words]
 
     def _forget(self) -> None:
         self._numbers = defaultdict(count().__next__)
@@ -156,6 +160,35 @@ class Encoder:
         self._offsets = np.zeros(1, np.int64)
 
     def _restores_cut_space(self, lead: str) -> bool:
-        first, *rest = _LONE_SPACE.split(_PROBE)
-        whole, *parts = self._encode([_PROBE, first, *(lead + word for word in rest)])
+        words = [_as_text(word, lead) for word in Texts(pa.array([_PROBE])).words[0]]
+        whole, *parts = self._encode([_PROBE, *words])
         return whole == list(chain.from_iterable(parts))
+
+
+class Texts:
+    """Texts to encode, which are cut into words once however many encoders see them."""
+
+    def __init__(self, whole: pa.Array):
+        self.whole = whole
+
+    @cached_property
+    def words(self) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """The distinct words, the number of each occurrence, and each text's first occurrence."""
+        data, bounds = utf8_bytes(self.whole)
+        data, bounds = np.insert(data, bounds, _FIRST), bounds + np.arange(len(bounds))
+        spaces = np.flatnonzero(data == ord(" "))
+        before, after = data.take(spaces - 1), data.take(spaces + 1)
+        lone = spaces[_MAY_END_WORD.take(before) & _MAY_BEGIN_WORD.take(after)]
+        cuts = np.insert(lone, lone.searchsorted(bounds), bounds)
+        words = binaries(data, cuts).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        return distinct, words.indices.to_numpy().astype(np.int64), cuts.searchsorted(bounds)
+
+
+def _as_text(word: bytes, lead: str) -> str:
+    return word[1:].decode() if word[0] == _FIRST or not lead else word.decode()
+
+
+def _flattened(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    offsets = offsets_of(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+    return np.fromiter(chain.from_iterable(encoded), np.int32, offsets[-1]), offsets
