@@ -86,8 +86,8 @@ TEMPLATES = {
     ),
     "public-domain": (
         "This is free and unencumbered software released into the public domain.",
-        "This work is dedicated to the public domain",
-        "This work is marked with CC0 1.0 Universal",
+        "dedicated to the public domain",
+        "marked with CC0 1.0 Universal",
         "SPDX-License-Identifier: CC0",
     ),
 }

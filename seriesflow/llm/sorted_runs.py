@@ -34,7 +34,7 @@ class SortedRuns:
 
     Every batch adds a run of level 0, and ``fanout`` runs of a level are merged into one of the
     next. A hash is thus rewritten only a logarithmic number of times. All runs have the same
-    sorted buckets, so Spark merges and joins them without shuffling them again. ``buckets`` is
+    sorted buckets, so Spark merge-joins them without shuffling them first. ``buckets`` is
     fixed by the first run, by default at the session's shuffle partitions.
 
     A run counts once it is completely written, and no run is ever changed or removed.
@@ -58,12 +58,14 @@ class SortedRuns:
         self._compact()
 
     def merged(self, runs: list[Run]) -> DataFrame:
-        """One row per hash, with the totals of those runs."""
+        """One row per hash, with the totals of those runs.
+
+        They are merge-joined from the newest on, so the oldest and largest is never shuffled.
+        Aggregating their union would be shorter, but Spark 4.1 does not line up its buckets.
+        """
         if not runs:
             return self.spark.createDataFrame([], _SCHEMA).limit(0)
-        totals = [F.sum(name).alias(name) for name in ("n_docs", "n_lines")]
-        rows = reduce(DataFrame.union, map(self.read, runs))
-        return rows.groupBy(*HASH).agg(*totals, F.min("first_batch").alias("first_batch"))
+        return reduce(_merge, map(self.read, reversed(runs)))
 
     def read(self, run: Run) -> DataFrame:
         """A run's rows. Only a catalog entry can tell Spark of buckets, so one is made briefly."""
@@ -103,5 +105,14 @@ class SortedRuns:
         return [Run(*map(int, match.groups()), f"{self.path}/{match[0]}") for match in matches]
 
 
+def _merge(newer: DataFrame, older: DataFrame) -> DataFrame:
+    both = newer.alias("newer").join(older.alias("older").hint("merge"), list(HASH), "full")
+    return both.selectExpr(
+        *HASH,
+        *(f"zeroifnull(newer.{n}) + zeroifnull(older.{n}) AS {n}" for n in ("n_docs", "n_lines")),
+        "least(newer.first_batch, older.first_batch) AS first_batch",
+    )
+
+
 def _table_name() -> str:
     return f"line_run_{uuid.uuid4().hex}"
