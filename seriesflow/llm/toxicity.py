@@ -15,10 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesflow.llm.batches import lists, offsets_of, owners, structs, tally, text_udf
+from seriesflow.llm.batches import lists, offsets_of, owners, ranges, structs, tally, text_udf
 from seriesflow.llm.columns import bounded_sample, digest, text_of, with_fields
 from seriesflow.llm.logistic import SparseRows, fit_logistic
-from seriesflow.llm.words import ALPHANUMERIC, Words, mix
+from seriesflow.llm.words import ALPHANUMERIC, Words
 from seriesflow.workspace import materialize
 
 # Training reads at most this many labelled texts, and each model keeps at most so many features.
@@ -32,7 +32,7 @@ INSULTS = tuple(
 )
 
 # Besides whole words, their first so many bytes are features, which catch inflected forms.
-_STEM_BYTES = (4, 6, 8)
+_STEM_BYTES = (4, 6, 8, 10, 12)
 
 _PENALTY = 1.0
 
@@ -222,13 +222,14 @@ def _with_features(sample: DataFrame, known: np.ndarray | None = None) -> DataFr
 
 
 def _features(texts: pa.Array, known: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a row and the 31-bit hash of one of its words or stems."""
+    """Rows with their features: an even hash per word or stem, and the odd one if that recurs."""
     words = Words.of(texts, ALPHANUMERIC)
-    lengths, word_rows = words.ends - words.starts, owners(words.offsets)
-    stems = [mix(words.heads(width)[lengths >= width]) for width in _STEM_BYTES]
-    rows = np.concatenate([word_rows, *(word_rows[lengths >= width] for width in _STEM_BYTES)])
-    features = (np.concatenate([words.hashes(), *stems]) >> 33).view(np.int64)
+    parts = [words, *map(words.stems, _STEM_BYTES)]
+    rows = np.concatenate([owners(part.offsets) for part in parts])
+    features = (np.concatenate([part.hashes() for part in parts]) >> 34 << 1).view(np.int64)
     if known is not None:
-        is_known = np.asarray(pc.is_in(features, pa.array(known)))
+        is_known = np.asarray(pc.is_in(features, pa.array(known & ~1)))
         rows, features = rows[is_known], features[is_known]
-    return tally(rows, features)[:2]
+    rows, features, counts = tally(rows, features)
+    copies = np.minimum(counts, 2)
+    return np.repeat(rows, copies), ranges(features, copies)

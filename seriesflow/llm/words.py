@@ -60,14 +60,17 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
-    def heads(self, width: int) -> np.ndarray:
-        """Each word's first ``width`` bytes, eight at most, as a number."""
-        return self._load(self.starts, np.minimum(self.ends - self.starts, width))
+    def stems(self, width: int) -> "Words":
+        """The first ``width`` bytes of the words that have more."""
+        longer = np.flatnonzero(self.ends - self.starts > width)
+        starts = self.starts.take(longer)
+        return Words(self.data, starts, starts + width, longer.searchsorted(self.offsets))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         lengths = self.ends - self.starts
-        hashes = mix(self.heads(8) + lengths.astype(np.uint64) * GOLDEN)
+        heads = self._load(self.starts, np.minimum(lengths, 8))
+        hashes = mix(heads + lengths.astype(np.uint64) * GOLDEN)
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _SHORT_WORD, 8):
             more = self._load(self.starts[longer] + done, np.minimum(lengths[longer] - done, 8))
