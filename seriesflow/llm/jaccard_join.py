@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.llm import tiles
 from seriesflow.llm.batches import binaries, offsets_of, run_bounds, structs, text_udf
+from seriesflow.llm.cliques import find_cliques
 from seriesflow.llm.columns import digest, text_of, unused_name
 from seriesflow.llm.components import connected_components
 from seriesflow.llm.forest import Forest
@@ -34,13 +35,14 @@ def jaccard_join(
 
     Words are parted by white space and have A-Z lower-cased. A shingle is ``width`` consecutive
     words; a text with fewer, even a null or empty one, is a single shingle. The forest proposes
-    pairs of distinct texts, and every link is verified on the texts themselves.
+    pairs of distinct texts, and every link is verified on the texts themselves. Exact copies and
+    cliques of close copies cost work in proportion to their number, not to their pairs.
 
     Returns for each row its id and
 
     - ``class_id``: the least id that it is connected with through links, its own included;
-    - ``n_links``: the number of other rows that it is linked with, exact copies included;
-    - ``similarity``: that of its closest link, or null if it has none.
+    - ``n_links``: the number of other rows that it is linked with;
+    - ``n_copies``: how many of those have exactly its text.
 
     Every row is a document, so repeated rows are copies of each other. A row without an id is
     linked like any other but names no class.
@@ -55,7 +57,7 @@ def jaccard_join(
             F.col("id").alias(id_col),
             F.coalesce("class_id", "id").alias("class_id"),
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
-            "similarity",
+            F.coalesce("n_copies", F.lit(0)).alias("n_copies"),
         )
     )
 
@@ -88,20 +90,8 @@ def drop_near_duplicates(
 def _linked_texts(rows: DataFrame, forest: Forest, width: int, block_bytes: int) -> DataFrame:
     """One row for each distinct text that has a copy or a link; one per class ``leads`` it."""
     texts = _distinct_texts(rows, forest, width)
-    members = (
-        texts.join(forest.trees_entered(texts), "node")
-        .withColumn("branches", forest.branches())
-        .drop("first_id", "signature", "entered")
-    )
-    dealt = tiles.deal_into_tiles(materialize(members), block_bytes)
-    candidates = materialize(tiles.with_candidates(dealt, forest))
-    wanted = Lookup(materialize(candidates.select("digest").distinct()), ["digest"])
-    contents = wanted.join(rows.drop("id"), "left_semi").dropDuplicates(["digest"])
-    links = materialize(tiles.verify(candidates.join(contents, "digest"), forest, width))
-
-    totals = links.groupBy("node").agg(
-        F.sum("links").alias("links"), F.max("similarity").alias("best")
-    )
+    links = _links(rows, texts, forest, width, block_bytes)
+    totals = links.groupBy("node").agg(F.sum("links").alias("links"))
     roots = connected_components(links.where("node != other").select("node", "other"))
     linked = materialize(
         texts.join(totals, "node", "left")
@@ -112,7 +102,7 @@ def _linked_texts(rows: DataFrame, forest: Forest, width: int, block_bytes: int)
             "first_id",
             "coalesce(root, node) AS root",
             "copies - 1 + coalesce(links, 0) AS n_links",
-            "IF(copies > 1, 1D, best) AS similarity",
+            "copies - 1 AS n_copies",
         )
     )
     first = F.min(F.struct(F.isnull("first_id").alias("nameless"), "first_id", "digest"))
@@ -122,8 +112,32 @@ def _linked_texts(rows: DataFrame, forest: Forest, width: int, block_bytes: int)
         "lead.first_id AS class_id",
         "lead.digest = digest AS leads",
         "n_links",
-        "similarity",
+        "n_copies",
+    )
+
+
+def _links(
+    rows: DataFrame, texts: DataFrame, forest: Forest, width: int, block_bytes: int
+) -> DataFrame:
+    """Partial counts of each ``node``'s ``links``, with an ``other`` node of its class."""
+
+    def with_text(wanted: DataFrame) -> DataFrame:
+        contents = needed.join(rows.drop("id"), "left_semi").dropDuplicates(["digest"])
+        return wanted.join(contents, "digest")
+
+    members = materialize(
+        texts.join(forest.trees_entered(texts), "node")
+        .withColumn("branches", forest.branches())
+        .drop("first_id", "signature", "entered")
     )
+    needed = Lookup(members.select("digest"), ["digest"])
+    cliques = members.selectExpr("node", "node AS clique", "copies AS links").limit(0)
+    if (crowds := tiles.in_crowds(members, block_bytes)) is not None:
+        cliques = find_cliques(materialize(with_text(crowds)), forest.threshold, width)
+
+    dealt = tiles.deal_into_tiles(members.join(cliques.drop("links"), "node", "left"), block_bytes)
+    verified = tiles.verify(with_text(tiles.with_candidates(dealt, forest)), forest, width)
+    return materialize(verified.union(cliques))
 
 
 def _distinct_texts(rows: DataFrame, forest: Forest, width: int) -> DataFrame:

@@ -28,7 +28,8 @@ from seriesflow.llm.forest import Forest, matrix
 from seriesflow.operators.skew import Lookup
 from seriesflow.workspace import materialize
 
-TILE = ("branch", "tree", "low_block", "high_block")
+_BRANCH = ("branch", "tree")
+TILE = (*_BRANCH, "low_block", "high_block")
 
 # Shorter texts count as this long, which bounds the number of texts in a block as well.
 _LEAST_BYTES = 2048
@@ -37,21 +38,51 @@ _PAIRS_AT_ONCE = 1 << 16
 _WORDS_AT_ONCE = 1 << 18
 
 
+def in_crowds(members: DataFrame, block_bytes: int) -> DataFrame | None:
+    """The members of branches that exceed a block, with those ``crowds``; None without any."""
+    placed = _placed(members)
+    sizes = placed.groupBy(*_BRANCH).agg(F.sum("weight").alias("total"), F.count("*").alias("size"))
+    crowded = Lookup(materialize(sizes.where(F.col("total") > block_bytes)), _BRANCH)
+    if crowded.is_empty:
+        return None
+    crowds = F.collect_list(F.struct("size", F.xxhash64(*_BRANCH).alias("crowd"))).alias("crowds")
+    return crowded.join(placed).groupBy("digest", "node", "copies").agg(crowds)
+
+
 def deal_into_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
-    """A copy of each member for every tile of its ``branches`` that its block is part of."""
-    placed = members.select("*", F.posexplode("branches").alias("tree", "branch"))
-    placed = placed.where("branch != 0")
-    blocks = F.ceil(F.sum(F.greatest("n_bytes", F.lit(_LEAST_BYTES))) / block_bytes)
-    crowded = placed.groupBy("tree", "branch").agg(blocks.alias("blocks")).where("blocks > 1")
+    """A copy of each member for every tile of its ``branches`` that its block is part of.
+
+    The members of a branch's largest ``clique`` get blocks of their own, which face only the
+    ``open`` blocks of the others.
+    """
+    placed = _placed(members)
+    in_clique = F.when(F.isnotnull("clique"), F.struct("weight", "clique"))
+    layouts = (
+        placed.groupBy(*_BRANCH, "clique")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy(*_BRANCH)
+        .agg(F.sum("weight").alias("total"), F.max(in_clique).alias("largest"))
+        .where(f"total > {block_bytes}")
+        .selectExpr(
+            *_BRANCH,
+            "largest.clique AS settled",
+            f"ceil((total - zeroifnull(largest.weight)) / {block_bytes}) AS open",
+            f"ceil(zeroifnull(largest.weight) / {block_bytes}) AS closed",
+        )
+    )
+    draw = "xxhash64(node, tree)"
+    block = f"IF(clique = settled, open + pmod({draw}, closed), pmod({draw}, open))"
     return (
-        Lookup(materialize(crowded), ["tree", "branch"])
+        Lookup(materialize(layouts), _BRANCH)
         .join(placed, "left")
-        .fillna({"blocks": 1})
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("facing", F.expr("explode(sequence(0L, blocks - 1))"))
+        .fillna({"open": 1, "closed": 0})
+        .where("open > 0")
+        .withColumn("block", F.expr(block))
+        .selectExpr("*", "explode(sequence(0L, open + IF(block < open, closed, 0) - 1)) AS facing")
         .withColumn("low_block", F.least("block", "facing"))
         .withColumn("high_block", F.greatest("block", "facing"))
-        .drop("blocks", "facing", "n_bytes")
+        .withColumn("clique", F.coalesce("clique", "node"))
+        .drop("settled", "open", "closed", "facing", "n_bytes", "weight")
     )
 
 
@@ -71,8 +102,8 @@ def with_candidates(tiles: DataFrame, forest: Forest) -> DataFrame:
 def verify(tiles: DataFrame, forest: Forest, width: int) -> DataFrame:
     """Compare the candidates' real shingle sets.
 
-    Returns per tile and linked ``node``: the ``links`` to copies of its partners, its best
-    ``similarity``, and the least ``other`` node that it is connected with inside the tile.
+    Returns per tile and linked ``node``: the ``links`` to copies of its partners outside its
+    clique, and the least ``other`` node that it is connected with inside the tile.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,8 +111,13 @@ def verify(tiles: DataFrame, forest: Forest, width: int) -> DataFrame:
             tiles = (batch[begin:end] for begin, end in pairwise(group_bounds(batch, TILE)))
             yield pa.concat_batches([_verify_tile(tile, forest, width) for tile in tiles])
 
-    schema = "node bigint, other bigint, links bigint, similarity double"
-    return _by_tile(tiles).mapInArrow(compare, schema)
+    return _by_tile(tiles).mapInArrow(compare, "node bigint, other bigint, links bigint")
+
+
+def _placed(members: DataFrame) -> DataFrame:
+    weight = F.greatest("n_bytes", F.lit(_LEAST_BYTES)).alias("weight")
+    placed = members.select("*", weight, F.posexplode("branches").alias("tree", "branch"))
+    return placed.where("branch != 0")
 
 
 def _by_tile(tiles: DataFrame) -> DataFrame:
@@ -89,7 +125,7 @@ def _by_tile(tiles: DataFrame) -> DataFrame:
 
 
 def _candidates(batch: pa.RecordBatch, forest: Forest) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of rows that share a tile, meet in no earlier tree, and may be similar."""
+    """The pairs of rows that share a tile but no clique or earlier branch, and may be similar."""
     rows = np.arange(len(batch))
     tile_bounds, block_bounds = group_bounds(batch, TILE), group_bounds(batch, [*TILE, "block"])
     one_block = batch["low_block"].to_numpy() == batch["high_block"].to_numpy()
@@ -97,7 +133,7 @@ def _candidates(batch: pa.RecordBatch, forest: Forest) -> Iterator[tuple[np.ndar
     partners = tile_bounds[1:][owners(tile_bounds)] - first
     trees, sizes = batch["tree"].to_numpy(), batch["n_shingles"].to_numpy()
     branches = batch["branches"].flatten().to_numpy().reshape(len(batch), -1).T.copy()
-    sketches = matrix(batch["sketch"], np.uint8)
+    sketches, cliques = matrix(batch["sketch"], np.uint8), batch["clique"].to_numpy()
 
     for part in chunks(partners, _PAIRS_AT_ONCE):
         left, right = np.repeat(rows[part], partners[part]), ranges(first[part], partners[part])
@@ -105,7 +141,8 @@ def _candidates(batch: pa.RecordBatch, forest: Forest) -> Iterator[tuple[np.ndar
             met = (tree < trees[left]) & (branch[left] == branch[right]) & (branch[left] != 0)
             left, right = left[~met], right[~met]
         ratio = np.minimum(sizes[left], sizes[right]) / np.maximum(sizes[left], sizes[right])
-        left, right = left[ratio >= forest.threshold], right[ratio >= forest.threshold]
+        is_open = (ratio >= forest.threshold) & (cliques[left] != cliques[right])
+        left, right = left[is_open], right[is_open]
         close = (sketches[left] == sketches[right]).sum(axis=1) >= forest.least_agreement
         yield left[close], right[close]
 
@@ -113,22 +150,20 @@ def _candidates(batch: pa.RecordBatch, forest: Forest) -> Iterator[tuple[np.ndar
 def _verify_tile(tile: pa.RecordBatch, forest: Forest, width: int) -> pa.RecordBatch:
     sizes, bits = _shingle_sets(tile["text"], width)
     copies, nodes = tile["copies"].to_numpy(), tile["node"].to_numpy()
-    links, best, group = np.zeros(len(tile), np.int64), np.zeros(len(tile)), np.arange(len(tile))
+    links, group = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for left, right in _candidates(tile, forest):
         shared = np.zeros(len(left), np.int64)
         for part in chunks(np.full(len(left), bits.shape[1]), _WORDS_AT_ONCE):
             shared[part] = np.bitwise_count(bits[left[part]] & bits[right[part]]).sum(axis=1)
-        similarity = shared / (sizes[left] + sizes[right] - shared)
-        linked = similarity >= forest.threshold
-        left, right, similarity = left[linked], right[linked], similarity[linked]
-        for own, partner in ((left, right), (right, left)):
-            np.add.at(links, own, copies[partner])
-            np.maximum.at(best, own, similarity)
+        linked = shared / (sizes[left] + sizes[right] - shared) >= forest.threshold
+        left, right = left[linked], right[linked]
+        np.add.at(links, left, copies[right])
+        np.add.at(links, right, copies[left])
         group = _merge_groups(group, left, right)
 
     least = nodes.copy()
     np.minimum.at(least, group, nodes)
-    found = {"node": nodes, "other": least[group], "links": links, "similarity": best}
+    found = {"node": nodes, "other": least[group], "links": links}
     return pa.record_batch(found).filter(links > 0)
 
 
