@@ -8,25 +8,31 @@ either, and nothing that an earlier run wrote is ever changed or removed.
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seriesflow.workspace import is_finished, list_names
+from seriesflow.operators.skew import Lookup
+from seriesflow.workspace import folder_bytes, is_finished, list_names
 
-# Reading merges every delta since the last full version, so their number is kept below this.
+# Reading merges all live versions, so their number is kept within this.
 MAX_DELTAS = 50
 
-_VERSION_NAME = re.compile(r"v(\d+)-(full|delta)(?:-(.+))?")
+_VERSION_NAME = re.compile(r"v(\d+)-(?:(full)|delta|since(\d+))(?:-(.+))?")
+
+# The entry of a stored column's metadata that marks it as part of the table's key.
+_KEY_MARK = "seriesflow.key"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One write: the whole table if ``full``, else rows added to the versions before it."""
+    """One write, which stands for the versions from number ``since`` on: from 0 if it is full."""
 
     number: int
-    full: bool
+    since: int
     label: str | None
     path: str
 
@@ -37,6 +43,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._finished: set[Version] = set()
 
     def current(self) -> Version | None:
         """The newest finished version, if there is one."""
@@ -47,58 +54,60 @@ class VersionedFolder:
         labelled = (version for version in self._newest_first() if version.label == label)
         return next(filter(self._is_finished, labelled), None)
 
-    def next_version(self, label: str | None = None, full: bool = True) -> Version:
-        """Where the next write goes: past every earlier one, finished or not."""
-        number = 1 + max((version.number for version in self._newest_first()), default=0)
-        name = "-".join(filter(None, [f"v{number:08d}", "full" if full else "delta", label]))
-        return Version(number, full, label, f"{self.path}/{name}")
+    def next_version(self, label: str | None = None, since: int | None = 0) -> Version:
+        """Where the next write goes: past every earlier one, finished or not.
+
+        By default it is the whole table. With ``since=None`` it only adds to what is there.
+        """
+        number = 1 + next((version.number for version in self._newest_first()), 0)
+        kind = {0: "full", None: "delta"}.get(since, f"since{since}")
+        name = "-".join(filter(None, [f"v{number:08d}", kind, label]))
+        return Version(number, number if since is None else since, label, f"{self.path}/{name}")
 
     def publish(
-        self, writer: DataFrameWriter, label: str | None = None, full: bool = True
+        self, writer: DataFrameWriter, label: str | None = None, since: int | None = 0
     ) -> Version:
         """Save a configured writer's rows as the next version."""
-        version = self.next_version(label, full)
+        version = self.next_version(label, since)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(version.path)
+        self._finished.add(version)
         return version
 
     def live_versions(self, as_of: int | None = None) -> list[Version]:
-        """The last full version and the deltas after it, newest first."""
+        """The finished versions that no later one stands for, newest first."""
         live = []
         for version in self._newest_first():
             if (as_of is None or version.number <= as_of) and self._is_finished(version):
                 live.append(version)
-                if version.full:
-                    break
+                as_of = version.since - 1
         return live
 
-    def versions_after(self, number: int) -> list[Version]:
-        """The finished versions with a higher number, newest first."""
-        later = (version for version in self._newest_first() if version.number > number)
-        return list(filter(self._is_finished, later))
-
     def superseded(self) -> list[str]:
         """The folders that the current table no longer reads, for a retention job to clear."""
-        oldest_live = min((version.number for version in self.live_versions()), default=0)
-        return [version.path for version in self._newest_first() if version.number < oldest_live]
+        live = self.live_versions()
+        older = (own for own in self._newest_first() if live and own.number < live[0].number)
+        return [version.path for version in older if version not in live]
 
     def _newest_first(self) -> list[Version]:
         matches = map(_VERSION_NAME.fullmatch, reversed(list_names(self.spark, self.path)))
         return [
-            Version(int(match[1]), match[2] == "full", match[3], f"{self.path}/{match[0]}")
-            for match in matches
-            if match
+            Version(int(number), 0 if full else int(since or number), label, f"{self.path}/{name}")
+            for name, number, full, since, label in (m.group(*range(5)) for m in matches if m)
         ]
 
     def _is_finished(self, version: Version) -> bool:
-        return is_finished(self.spark, version.path)
+        if version not in self._finished and is_finished(self.spark, version.path):
+            self._finished.add(version)
+        return version in self._finished
 
 
 class VersionedTable(VersionedFolder):
     """A Parquet table that can be replaced, appended to or, given a ``key``, upserted.
 
-    Appends and upserts write only their own rows; the newest row of each key wins when the table
-    is read. ``combine`` replaces that rule with another reduction of the rows of all versions.
-    ``schema`` is needed only to read a table that has never been written.
+    Appends and upserts write only their own rows. When the table is read, the newest row of each
+    key wins or, if keys are not ``unique``, all rows of the newest write that has the key. The key
+    is stored with the rows, so readers need not name it. ``combine`` replaces these rules with
+    another reduction. ``schema`` is needed only to read a table that has never been written.
     """
 
     def __init__(
@@ -108,33 +117,35 @@ class VersionedTable(VersionedFolder):
         schema: StructType | str | None = None,
         key: Sequence[str] = (),
         combine: Callable[[DataFrame], DataFrame] | None = None,
+        unique: bool = True,
     ):
         super().__init__(spark, path)
         self.schema = schema
-        self.key = tuple(key)
+        self._marks = dict.fromkeys(key, "row" if unique else "group")
         self._combine = combine or self._newest_per_key
 
     def replace(
         self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
     ) -> Version:
         """Make ``rows`` the whole table. A partitioned table can only be replaced, not added to."""
-        self.schema = rows.schema
-        return self.publish(rows.write.format("parquet").partitionBy(*partition_by), label)
+        return self.publish(self._writer(rows).partitionBy(*partition_by), label)
 
     def add(self, rows: DataFrame, label: str | None = None) -> Version:
         """Append or upsert ``rows``, unless a write with this label has already finished."""
-        self.schema = rows.schema
+        writer = self._writer(rows)
         done = label and self.find(label)
         if done:
             return done
-        live = self.live_versions()
-        if len(live) >= MAX_DELTAS:
-            self.replace(self.read(), live[0].label)
-        return self.publish(rows.write.format("parquet"), label, full=False)
+        if len(live := self.live_versions()) >= MAX_DELTAS:
+            self._compact(live)
+        return self.publish(writer, label, since=None)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table now, or as it was after the version numbered ``as_of``."""
-        versions = self.live_versions(as_of)
+        return self.merged(self.live_versions(as_of))
+
+    def merged(self, versions: Sequence[Version]) -> DataFrame:
+        """The table that those versions alone would make."""
         if not versions:
             if self.schema is None:
                 raise FileNotFoundError(f"No finished version in {self.path}")
@@ -147,20 +158,63 @@ class VersionedTable(VersionedFolder):
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
         return reader.parquet(*(version.path for version in versions))
 
+    def _compact(self, live: list[Version]) -> None:
+        """Merge the newest versions, taking in an older one only once they together outweigh it.
+
+        A large base is thus left alone, and a row is rewritten a logarithmic number of times.
+        """
+        sizes = [folder_bytes(self.spark, version.path) for version in live]
+        newer = list(accumulate(sizes))
+        oldest = max((at for at in range(1, len(live)) if sizes[at] <= newer[at - 1]), default=1)
+        merged = self.merged(live[: oldest + 1])
+        self.publish(self._writer(merged), live[0].label, live[oldest].since)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        self.schema = rows.schema
+        for field in rows.schema:
+            if (mark := self._marks.get(field.name, "")) != field.metadata.get(_KEY_MARK, ""):
+                rows = rows.withMetadata(field.name, field.metadata | {_KEY_MARK: mark})
+        return rows.write.format("parquet")
+
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
-        if not self.key:
+        marks = self._marks
+        if not marks and self.schema is None:
+            marks = {field.name: field.metadata.get(_KEY_MARK) for field in rows.schema}
+        key = [name for name, mark in marks.items() if mark]
+        if not key:
             return rows
         number = F.regexp_extract("_metadata.file_path", r"/v(\d+)-[^/]+/[^/]+$", 1).cast("int")
-        others = F.struct(*(name for name in rows.columns if name not in self.key))
+        if "group" in marks.values():
+            numbered = rows.withColumn("_version", number)
+            newest = numbered.groupBy(*key).agg(F.max("_version").alias("_newest"))
+            return Lookup(newest, key).join(numbered).where("_version = _newest")[rows.columns]
+        others = F.struct(*(name for name in rows.columns if name not in key))
         return (
-            rows.select(*self.key, others.alias("row"), number.alias("version"))
-            .groupBy(*self.key)
+            rows.select(*key, others.alias("row"), number.alias("version"))
+            .groupBy(*key)
             .agg(F.max_by("row", "version").alias("row"))
-            .select(*self.key, "row.*")
+            .select(*key, "row.*")
             .select(*rows.columns)
         )
 
 
+class StreamTable(VersionedTable):
+    """A table that one run of a stream has to itself, and so lists only once for all batches."""
+
+    def publish(
+        self, writer: DataFrameWriter, label: str | None = None, since: int | None = 0
+    ) -> Version:
+        self._listed.insert(0, super().publish(writer, label, since))
+        return self._listed[0]
+
+    @cached_property
+    def _listed(self) -> list[Version]:
+        return super()._newest_first()
+
+    def _newest_first(self) -> list[Version]:
+        return self._listed
+
+
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return them as read from there."""
     table = VersionedTable(rows.sparkSession, path)

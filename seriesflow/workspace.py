@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ _scratch_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_in_scope",
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system of a location and its path object, for any storage Spark reads."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -47,6 +47,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, location = hadoop_path(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file of a few lines, which is not worth a Spark job."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs all of its tasks in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

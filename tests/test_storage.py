@@ -4,6 +4,7 @@ import csv
 import json
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from seriesflow.schemas import TABLE_SCHEMAS
 from seriesflow.sources import versioned
 from seriesflow.sources.sinks import export_json_lines, write_forecast_csv, write_submission
-from seriesflow.sources.versioned import VersionedTable, store
+from seriesflow.sources.versioned import StreamTable, VersionedTable, store
 from seriesflow.workspace import materialize, scratch_scope
 from tests.support.odd_rows import START
 from tests.support.tables import frame_of, text_lines
@@ -41,6 +42,26 @@ def test_upserts_win_by_key_and_are_compacted(spark, tmp_path, monkeypatch):
     assert len(table.live_versions()) <= 3
 
 
+def test_many_small_batches_never_rewrite_a_large_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "list_names", listing := Mock(wraps=versioned.list_names))
+    table = StreamTable(spark, tmp_path, key=["id"])
+    base = table.add(spark.range(0, 50_000, 1, 1).withColumn("value", F.xxhash64("id")))
+    for batch in range(100):
+        table.add(spark.range(batch, batch + 1, 1, 1).selectExpr("id", "0L AS value"), str(batch))
+    assert listing.call_count == 1
+
+    reader = VersionedTable(spark, tmp_path)
+    assert base in reader.live_versions() and len(reader.live_versions()) <= versioned.MAX_DELTAS
+    assert reader.read().selectExpr("count(1)", "count_if(value = 0)").first() == (50_000, 100)
+
+
+def test_an_upsert_can_replace_all_rows_of_a_key(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path, key=["key"], unique=False)
+    table.add(frame_of(spark, [(1, "a"), (1, "b"), (2, "c"), (2, "c")], PAIRS))
+    table.add(frame_of(spark, [(1, "d")], PAIRS))
+    assert sorted(VersionedTable(spark, tmp_path).read().collect()) == [(1, "d"), *[(2, "c")] * 2]
+
+
 def test_a_labelled_append_happens_once(spark, tmp_path):
     table = VersionedTable(spark, tmp_path)
     for label in ["first", "first", "second"]:
