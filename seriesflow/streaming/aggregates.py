@@ -4,9 +4,8 @@ No watermark is set: a record counts however late it is. Each function drains a
 lines, keeps its state and tables in ``folder``, and returns the current result.
 """
 
-from collections.abc import Iterator
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +15,8 @@ from seriesflow.operators.summaries import finish_summary, partial_summary
 from seriesflow.schemas import RECORD_COLUMNS
 from seriesflow.sources.feed import parse_feed_lines
 from seriesflow.sources.lines import all_records, complete_records
-from seriesflow.sources.versioned import VersionedTable
-from seriesflow.streaming.runner import for_each_batch, upsert_aggregate
+from seriesflow.sources.versioned import StreamTable
+from seriesflow.streaming.runner import add_changes, for_each_batch, upsert_aggregate
 from seriesflow.workspace import cached
 
 
@@ -42,15 +41,31 @@ def first_versions(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def hourly_totals(lines: DataFrame, folder: str) -> DataFrame:
-    """Readings and vehicles per junction and hour; records equal in all fields count once."""
-    records = complete_records(parse_feed_lines(lines)).select(*RECORD_COLUMNS)
-    totals = (
-        records.mapInArrow(_drop_nearby_copies, records.schema)
-        .dropDuplicates()
-        .groupBy("junction", hour_start(F.col("date_time")).alias("hour_start"))
-        .agg(F.count("*").alias("readings"), F.sum("vehicles").alias("vehicles"))
+    """Readings and vehicles per junction and hour; records equal in all fields count once.
+
+    Copies are merged by an aggregation, which unlike streaming deduplication combines them before
+    the shuffle. A record is new if only one batch has brought it, and each batch adds the sums of
+    its new records to the table.
+    """
+    key = ["junction", "hour_start"]
+    totals = StreamTable(
+        lines.sparkSession,
+        f"{folder}/totals",
+        "junction bigint, hour_start timestamp_ntz, readings bigint, vehicles bigint",
+        combine=partial(_add_up, key),
     )
-    return upsert_aggregate(totals, folder, "totals", ["junction", "hour_start"])
+
+    def add_batch(touched: DataFrame, label: str) -> None:
+        start = hour_start(F.col("date_time")).alias("hour_start")
+        new = touched.where("first_seen = last_seen").withColumn("readings", F.lit(1))
+        sums = _add_up(key, new.select("junction", start, "readings", "vehicles"))
+        add_changes(totals, sums, label)
+
+    # In a stream this is the batch's own time, which stays the same when the batch is replayed.
+    records = complete_records(parse_feed_lines(lines)).withColumn("seen", F.current_timestamp())
+    seen = F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen")
+    for_each_batch(records.groupBy(*RECORD_COLUMNS).agg(*seen), folder, add_batch)
+    return totals.read()
 
 
 def live_forecast_errors(lines: DataFrame, issued: DataFrame, folder: str) -> DataFrame:
@@ -60,11 +75,11 @@ def live_forecast_errors(lines: DataFrame, issued: DataFrame, folder: str) -> Da
     a busy junction and hour is not a hot join key.
     """
     forecasts = newest_per_hour(issued)
-    sums = VersionedTable(
+    sums = StreamTable(
         lines.sparkSession,
         f"{folder}/error_sums",
         "junction bigint, records bigint, matched bigint, error double, miss double",
-        combine=_add_up_by_junction,
+        combine=partial(_add_up, ["junction"]),
     )
 
     def add_batch(records: DataFrame, label: str) -> None:
@@ -81,7 +96,7 @@ def live_forecast_errors(lines: DataFrame, issued: DataFrame, folder: str) -> Da
                 "records * abs(forecast - vehicles) AS miss",
             )
         )
-        sums.add(_add_up_by_junction(errors), label)
+        sums.add(_add_up(["junction"], errors), label)
 
     records = complete_records(parse_feed_lines(lines)).select("junction", "date_time", "vehicles")
     with cached(forecasts):
@@ -95,16 +110,6 @@ def live_forecast_errors(lines: DataFrame, issued: DataFrame, folder: str) -> Da
     )
 
 
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop repeats within each batch of a task's rows.
-
-    Streaming deduplication has no combining step of its own, so without this every copy of a
-    much-repeated record would travel to the same task.
-    """
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, False).aggregate([]).to_batches()
-
-
-def _add_up_by_junction(sums: DataFrame) -> DataFrame:
-    totals = [F.sum(name).alias(name) for name in sums.columns if name != "junction"]
-    return sums.groupBy("junction").agg(*totals)
+def _add_up(key: list[str], sums: DataFrame) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in sums.columns if name not in key]
+    return sums.groupBy(*key).agg(*totals)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from seriesflow.functions.columns import all_present
 from seriesflow.models.least_squares import SINGULAR_BELOW
 from seriesflow.operators.features import DEFAULT_LAGS
-from seriesflow.operators.series import lag_names
+from seriesflow.operators.numbering import lag_names
 from seriesflow.sources.feed import parse_feed_lines
 from seriesflow.sources.lines import complete_records
-from seriesflow.sources.versioned import VersionedTable
+from seriesflow.sources.versioned import StreamTable
 from seriesflow.streaming.lagged import IN_ORDER, LaggedRecords
 from seriesflow.streaming.runner import for_each_batch
 
@@ -53,7 +53,7 @@ def live_models(lines: DataFrame, folder: str) -> DataFrame:
     they now stand and subtracts them as they stood, so settled history is not summed again.
     """
     lagged = LaggedRecords(lines.sparkSession, folder, lags=len(_DIFFERENCES))
-    models = VersionedTable(lines.sparkSession, f"{folder}/models", _MODEL_SCHEMA, ["junction"])
+    models = StreamTable(lines.sparkSession, f"{folder}/models", _MODEL_SCHEMA, ["junction"])
 
     def refit(batch: DataFrame, label: str) -> None:
         sums = _changes_to_sums(*lagged.add(batch, label))

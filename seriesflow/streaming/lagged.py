@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.functions.clock import hour_number
-from seriesflow.operators.series import lag_names, order_series
+from seriesflow.operators.numbering import lag_names
+from seriesflow.operators.series import order_series
 from seriesflow.operators.skew import Lookup
-from seriesflow.sources.versioned import Version, VersionedTable
+from seriesflow.sources.versioned import StreamTable, Version
 from seriesflow.streaming.revision import Cuts
 from seriesflow.workspace import materialize
 
@@ -36,8 +37,8 @@ class LaggedRecords:
         schema = ", ".join([_RECORD, *(f"{name} int" for name in self._lags)])
         # Junction and hour are part of the key so that filters on them reach the files.
         key = ["junction", "hour", "session_id", "line_no"]
-        self.table = VersionedTable(spark, f"{folder}/features", schema, key)
-        self._last = VersionedTable(spark, f"{folder}/last_records", schema, ["junction"])
+        self.table = StreamTable(spark, f"{folder}/features", schema, key)
+        self._last = StreamTable(spark, f"{folder}/last_records", schema, ["junction"])
 
     def add(self, batch: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
         """Upsert a batch once, and return the reworked records as they stood and as they stand."""

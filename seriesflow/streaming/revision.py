@@ -12,26 +12,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.operators.skew import Lookup
-from seriesflow.sources.versioned import VersionedTable
+from seriesflow.sources.versioned import StreamTable
 from seriesflow.streaming.runner import for_each_batch
 from seriesflow.workspace import materialize
 
+_LATE_SERIES = 16
+
 
 class Cuts:
     """Where a batch of new records cuts each series, by its leading integer column ``place``.
 
     Files are written batch by batch and sorted by key, so the batch's bounds on key and place let
-    a scan skip the files that cannot be affected.
+    a scan skip the files that cannot be affected. The latest few series get bounds of their own,
+    so that one very late record does not widen the scan for all.
     """
 
     def __init__(self, new: DataFrame, key: str, place: str):
-        self.lookup = Lookup(new.groupBy(key).agg(F.min(place).alias("_cut")), [key])
+        cuts = new.groupBy(key).agg(F.min(place).alias("_cut"))
+        self.lookup = Lookup(cuts, [key])
         self._place = F.col(place)
-        self._earliest = new.agg(F.min(place)).first()[0]
+        *late, (_, usual) = cuts.orderBy("_cut").take(_LATE_SERIES + 1) or [(None, None)]
+        self._in_reach = self._place >= usual
+        for series, cut in late:
+            self._in_reach |= (F.col(key) == series) & (self._place >= cut)
 
     def reopened(self, stored: DataFrame) -> DataFrame:
         """The stored records from their series' cut on."""
-        recent = stored.where(self._place >= self._earliest)
+        recent = stored.where(self._in_reach)
         return self.lookup.join(recent).where(self._place >= F.col("_cut")).drop("_cut")
 
     def settled(self, stored: DataFrame) -> DataFrame:
@@ -63,7 +70,7 @@ def revise_on_arrival(
     This suits series that end, such as sessions, because a touched series' settled records are
     read again. Returns all records stored so far.
     """
-    stored = VersionedTable(records.sparkSession, f"{folder}/records", records.schema)
+    stored = StreamTable(records.sparkSession, f"{folder}/records", records.schema)
 
     def handle(batch: DataFrame, label: str) -> None:
         version = stored.add(batch.sortWithinPartitions(key), label)

@@ -1,21 +1,32 @@
 """Opening the feed as a stream, and running a stream until its input is used up."""
 
+import json
 import logging
 import re
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from seriesflow.operators.skew import Setting
 from seriesflow.schemas import TABLE_SCHEMAS
 from seriesflow.session import fill_in_defaults
 from seriesflow.sources.tables import MissingInput
-from seriesflow.sources.versioned import VersionedTable
-from seriesflow.workspace import exists, is_local, is_on_disk, scratch_scope
+from seriesflow.sources.versioned import StreamTable
+from seriesflow.workspace import exists, is_local, is_on_disk, scratch_scope, write_small_file
 
 log = logging.getLogger(__name__)
 
+# A backlog is taken in batches of about this size, so that a stop loses little work.
+MAX_BATCH_BYTES = Setting("spark.seriesflow.maxBatchBytes", 16 << 30)
+
+# Spark remembers only the last 100 batches, far more than can run in this time.
+_PROGRESS_SECONDS = 2
+
 # State grows with the number of keys, so unless the session chooses otherwise it is kept on disk.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -45,11 +56,17 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
 
 
 def read_json_lines(
-    spark: SparkSession, path: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, files_per_batch: int | None = None, with_paths: bool = False
 ) -> DataFrame:
-    """Stream the ``line`` of text files in a folder, with any ``name=value`` subfolder columns."""
+    """Stream the ``line`` of text files in a folder, with any ``name=value`` subfolder columns.
+
+    ``with_paths`` instead reads subfolders of any kind and gives each line its file's ``path``.
+    """
     reader = _for_files(spark, spark.readStream.format("text"), path, files_per_batch)
-    return reader.option("lineSep", "\n").load(path).withColumnRenamed("value", "line")
+    text = reader.options(lineSep="\n", recursiveFileLookup=with_paths).load(path)
+    if with_paths:
+        text = text.withColumn("path", F.col("_metadata.file_path"))
+    return text.withColumnRenamed("value", "line")
 
 
 def drain(
@@ -61,27 +78,30 @@ def drain(
     """Run a stream over all input that is there, keeping its checkpoint in ``folder``.
 
     Batches follow each other at once, or ``seconds_per_batch`` apart. A failure is raised, so
-    nothing that comes after it runs on half of the input. The latest batches' speed is logged.
+    nothing that comes after it runs on half of the input. Every batch's size and speed is logged
+    and kept for :func:`read_progress`.
     """
     paced = seconds_per_batch is not None
     pace = {"processingTime": f"{seconds_per_batch} seconds"} if paced else {"availableNow": True}
-    with _stream_defaults(spark, folder):
+    with _stream_defaults(spark, folder), ThreadPoolExecutor(1) as waiter:
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**pace).start()
+        recorded = -1
         try:
-            if paced:
-                query.processAllAvailable()
-            else:
-                query.awaitTermination()
+            ended = waiter.submit(query.processAllAvailable if paced else query.awaitTermination)
+            while wait([ended], _PROGRESS_SECONDS).not_done:
+                recorded = _record_progress(spark, query, folder, recorded)
+            ended.result()
         finally:
             query.stop()
-    for progress in filter(lambda batch: batch.numInputRows, query.recentProgress):
-        log.info(
-            "Batch %d: %d lines in %.1f s (%.0f per second).",
-            progress.batchId,
-            progress.numInputRows,
-            progress.batchDuration / 1000,
-            progress.processedRowsPerSecond,
-        )
+            _record_progress(spark, query, folder, recorded)
+
+
+def read_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines, seconds and speed of every batch that :func:`drain` has run in ``folder``."""
+    schema = "batch_id bigint, lines bigint, seconds double, lines_per_second double"
+    if not exists(spark, f"{folder}/progress"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).json(f"{folder}/progress")
 
 
 def for_each_batch(
@@ -90,7 +110,7 @@ def for_each_batch(
     """Drain a stream into ``handle(rows, label)``.
 
     A batch that is replayed after a stop has the same label, which is what makes
-    :meth:`VersionedTable.add` write it only once.
+    :meth:`StreamTable.add` write it only once.
     """
 
     def run(rows: DataFrame, batch_id: int) -> None:
@@ -102,17 +122,18 @@ def for_each_batch(
 
 def upsert_aggregate(aggregate: DataFrame, folder: str, name: str, key: list[str]) -> DataFrame:
     """Keep the table ``name`` equal to a streaming aggregation by upserting its changed rows."""
-    table = VersionedTable(aggregate.sparkSession, f"{folder}/{name}", aggregate.schema, key)
+    table = StreamTable(aggregate.sparkSession, f"{folder}/{name}", aggregate.schema, key)
+    for_each_batch(aggregate, folder, partial(add_changes, table))
+    return table.read()
 
-    def upsert(changed: DataFrame, label: str) -> None:
-        if table.find(label):
-            # The rows are stored, but Spark commits a batch's state only as they are read.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.add(changed, label)
 
-    for_each_batch(aggregate, folder, upsert)
-    return table.read()
+def add_changes(table: StreamTable, changes: DataFrame, label: str) -> None:
+    """Add what a batch of a stateful stream has changed, once however often it is replayed."""
+    if table.find(label):
+        # The rows are stored, but Spark commits a batch's state only as they are read.
+        changes.write.format("noop").mode("append").save()
+    else:
+        table.add(changes, label)
 
 
 def _for_files(
@@ -122,7 +143,30 @@ def _for_files(
         raise MissingInput(f"Input not found: {path}")
     # By default Spark silently skips a file that is dated a week before the newest it has seen.
     reader = reader.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES.value(spark))
+
+
+def _record_progress(spark: SparkSession, query: StreamingQuery, folder: str, after: int) -> int:
+    """Log and store the batches beyond number ``after``, and return the last one's number."""
+    batches = [
+        {
+            "batch_id": batch.batchId,
+            "lines": batch.numInputRows,
+            "seconds": batch.batchDuration / 1000,
+            "lines_per_second": batch.processedRowsPerSecond,
+        }
+        for batch in query.recentProgress
+        if batch.batchId > after and batch.numInputRows
+    ]
+    if not batches:
+        return after
+    for batch in batches:
+        log.info("Batch %d: %d lines in %.1f s (%.0f per second).", *batch.values())
+    path = f"{folder}/progress/{batches[0]['batch_id']}-{query.runId}.json"
+    write_small_file(spark, path, "\n".join(map(json.dumps, batches)))
+    return batches[-1]["batch_id"]
 
 
 @contextmanager

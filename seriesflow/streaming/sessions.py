@@ -9,7 +9,7 @@ from seriesflow.operators.series import order_series
 from seriesflow.operators.skew import Lookup
 from seriesflow.sources.feed import parse_feed_lines
 from seriesflow.sources.lines import all_records, complete_records
-from seriesflow.sources.versioned import VersionedTable, store
+from seriesflow.sources.versioned import StreamTable, store
 from seriesflow.streaming.revision import Revision, revise_on_arrival
 
 PROGRESS_EVERY = 100
@@ -23,7 +23,7 @@ def ingest_progress(
     The stream keeps only the milestones. They meet ``sessions`` at the end of each run, in the
     table ``<folder>/metrics``, so a session that is registered after its lines still gets its rows.
     """
-    milestones = VersionedTable(
+    milestones = StreamTable(
         lines.sparkSession,
         f"{folder}/milestones",
         "session_id bigint, records bigint, line_no bigint, received_at timestamp_ntz",
@@ -60,7 +60,7 @@ def arrival_disorder(lines: DataFrame, folder: str) -> DataFrame:
     A line that arrives later can only lengthen delays, so upserting the late records is enough.
     """
     spark = lines.sparkSession
-    late = VersionedTable(
+    late = StreamTable(
         spark,
         f"{folder}/late_records",
         "session_id bigint, line_no bigint, delay bigint",

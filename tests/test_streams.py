@@ -12,9 +12,17 @@ from seriesflow.schemas import TABLE_SCHEMAS
 from seriesflow.sources import versioned
 from seriesflow.sources.lines import MALFORMED
 from seriesflow.sources.tables import MissingInput
+from seriesflow.streaming import aggregates, runner
 from seriesflow.streaming.lagged import LaggedRecords
 from seriesflow.streaming.landing import land_lines
-from seriesflow.streaming.runner import for_each_batch, read_json_lines
+from seriesflow.streaming.revision import Cuts
+from seriesflow.streaming.runner import (
+    MAX_BATCH_BYTES,
+    for_each_batch,
+    read_json_lines,
+    read_progress,
+)
+from seriesflow.workspace import materialize
 from tests.support import brute_force
 from tests.support.compare import assert_rows, assert_table
 from tests.support.odd_rows import HOUR, START, json_line, odd_tables
@@ -112,6 +120,38 @@ def test_landing_quarantines_broken_lines_and_a_rerun_adds_nothing(spark, json_f
     assert len(list(tmp_path.glob("state/checkpoint/commits/[0-9]"))) == 2
 
 
+def test_a_backlog_is_cut_by_bytes_and_every_batch_is_recorded(
+    spark, configure, monkeypatch, tmp_path
+):
+    configure({MAX_BATCH_BYTES.key: 3, "spark.sql.streaming.numRecentProgressUpdates": 8})
+    monkeypatch.setattr(runner, "_PROGRESS_SECONDS", 0.02)
+    (tmp_path / "feed").mkdir()
+    for number in range(20):
+        (tmp_path / "feed" / f"{number}.json").write_text("{}\n")
+    lines = read_json_lines(spark, f"{tmp_path}/feed")
+    for_each_batch(lines, tmp_path, lambda rows, _: rows.count())
+    progress = read_progress(spark, tmp_path).select("batch_id", "lines").collect()
+    assert sorted(progress) == [(batch, 1) for batch in range(20)]
+
+
+def test_hourly_totals_stay_in_the_jvm(spark, awkward, monkeypatch, capsys):
+    monkeypatch.setattr(aggregates, "for_each_batch", lambda stream, *_: stream.explain())
+    streams.stream_hourly_totals(spark, awkward.path)
+    plan = capsys.readouterr().out
+    assert "partial_min" in plan and "Arrow" not in plan and "Python" not in plan
+
+
+def test_one_very_late_series_does_not_widen_the_scan_for_the_others(spark, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": 5000})
+    stored = materialize(spark.range(0, 4000, 1, 1).selectExpr("id % 40 AS key", "id div 40 AS at"))
+    new = spark.range(40).selectExpr("id AS key", "IF(id = 7, 3L, 98L) AS at")
+    reopened = Cuts(new, "key", "at").reopened(stored)
+    assert reopened.count() == 39 * 2 + 97
+    reopened.explain()
+    pushed = "Or(GreaterThanOrEqual(at,98),And(EqualTo(key,7),GreaterThanOrEqual(at,3)))"
+    assert pushed in capsys.readouterr().out
+
+
 def test_a_failed_batch_is_raised_and_comes_again_under_the_same_label(spark, json_files, tmp_path):
     seen = []
 
