@@ -22,7 +22,7 @@ from seriesflow.models.lag_basis import autoregress, basis_rows, basis_terms, le
 from seriesflow.models.least_squares import MOMENT_COLUMNS, Moments, moment_aggregates
 from seriesflow.operators.differencing import difference_term
 from seriesflow.operators.numbering import LENGTH, POS
-from seriesflow.operators.series import Series
+from seriesflow.operators.series import SKIPPED_ZEROS, Series
 
 OK = "ok"
 INSUFFICIENT_ROWS = "insufficient_rows"
@@ -88,7 +88,7 @@ def fit_arima(
     if not orders or min(min(order) for order in orders) < 0:
         raise ValueError(f"Need at least one order, and no negative part: {orders}")
     summed = _sum_lag_products(series, lags_needed(orders), first_pos, last_pos)
-    kept = summed.drop(*MOMENT_COLUMNS, "_values", "_head").schema
+    kept = summed.drop(*MOMENT_COLUMNS, "_values", "_head", "_zeros").schema
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,6 +187,7 @@ def _sum_lag_products(
         F.expr(f"{values_at(f'last_pos - {back}' for back in range(lags))} AS recent"),
         F.expr(f"{values_at(range(first_pos, first_pos + lags))} AS _head"),
         F.expr("count(_value) AS _values"),
+        (F.sum(SKIPPED_ZEROS) if SKIPPED_ZEROS in series.columns else F.lit(0)).alias("_zeros"),
         *moment_aggregates(names),
     ]
     if series.is_empty:
@@ -203,7 +204,8 @@ def _moments_by_depth(batch: pa.RecordBatch) -> dict[int, Moments]:
     """
     head, values = to_matrix(batch["_head"]), to_vector(batch["_values"])
     lags = head.shape[1]
-    by_depth = {lags: Moments.read(batch)}
+    zeros = np.zeros((len(head), lags + 1))
+    by_depth = {lags: Moments.read(batch).with_row(zeros, to_vector(batch["_zeros"]))}
     for depth in reversed(range(lags)):
         window = head[:, np.maximum(depth - np.arange(lags + 1), 0)]
         by_depth[depth] = by_depth[depth + 1].with_row(basis_rows(window), values > depth)

@@ -9,6 +9,12 @@ def to_vector(column: pa.Array) -> np.ndarray:
     return column.cast(pa.float64(), safe=False).fill_null(0.0).to_numpy()
 
 
+def to_vectors(column: pa.ListArray) -> list[np.ndarray]:
+    """A column of lists of any lengths as one vector each."""
+    ends = np.cumsum(column.value_lengths().to_numpy())
+    return np.split(to_vector(column.flatten()), ends)[:-1]
+
+
 def to_matrix(column: pa.ListArray) -> np.ndarray:
     """A column of equally long lists as a matrix with one row each, with 0 for null elements."""
     values = to_vector(column.flatten())

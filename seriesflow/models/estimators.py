@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from seriesflow.models.arima import Order, solved
+from seriesflow.models.arima import Order, fit_arima, solved
 from seriesflow.models.likelihood import fit_by_likelihood
 from seriesflow.models.search import refit
 from seriesflow.operators.series import Series
@@ -21,6 +21,17 @@ def check_estimator(estimator: str) -> None:
         raise ValueError(f"The estimator must be one of {ESTIMATORS}, not {estimator!r}.")
 
 
+def fit_final(series: Series, order: Order, estimator: str = LEAST_SQUARES) -> DataFrame:
+    """Fit one order to all values of every series, with ``loglik`` and ``converged``.
+
+    Differenced models get no drift, and a series whose fit fails gives no row.
+    """
+    if estimator == LIKELIHOOD:
+        return fit_by_likelihood(series, order)
+    models = solved(fit_arima(series, [order], drift=False))
+    return models.selectExpr("*", "CAST(NULL AS double) AS loglik", "true AS converged")
+
+
 def fit_chosen(
     series: Series, chosen: DataFrame, orders: Sequence[Order], estimator: str = LEAST_SQUARES
 ) -> DataFrame:
@@ -35,10 +46,10 @@ def fit_chosen(
 
     keys = list(series.keys)
     if len(orders) == 1:
-        return fit_by_likelihood(series, orders[0], min_values=0).join(chosen, keys)
+        return fit_by_likelihood(series, orders[0]).join(chosen, keys)
     in_use = [Order(*row) for row in chosen.select("p", "d", "q").distinct().take(len(orders))]
     fits = []
     for p, d, q in in_use or orders[:1]:
         choosers = chosen.where(f"p = {p} AND d = {d} AND q = {q}").select(*keys)
-        fits.append(fit_by_likelihood(series, Order(p, d, q), only=choosers, min_values=0))
+        fits.append(fit_by_likelihood(series, Order(p, d, q), only=choosers))
     return reduce(DataFrame.unionByName, fits).join(chosen, keys)

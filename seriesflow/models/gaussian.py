@@ -18,11 +18,11 @@ from seriesflow.models.filtering import invert_moving_average
 # Values are summarised this many at a time, which keeps the work within the processor's cache.
 CHUNK_ROWS = 4096
 
-# Partial correlations keep one part in the series' length away from -1 and 1, within these bounds.
-# The values cannot tell anything closer from a unit root, and the likelihood loses precision there.
-_STATIONARY_MARGIN = (1e-6, 1e-3)
+# Partial correlations stay within this, because the likelihood loses precision near a unit root.
+_STATIONARY_LIMIT = 0.999
 
-_NEWTON_STEPS = 40
+# A problem that still improves after this many steps is reported as not converged.
+_NEWTON_STEPS = 500
 _NEWTON_PROBE = 1e-3
 _STEP_FRACTIONS = np.array([0, 1, 0.5, 0.1, 0.01])
 
@@ -73,6 +73,7 @@ class Profile(NamedTuple):
     # A shock as weights on each lag (rows) of each path (columns).
     shock_weights: np.ndarray
     ar_angles: np.ndarray
+    converged: np.ndarray
 
     def take(self, candidates: np.ndarray) -> "Profile":
         """The fits of some of the candidates."""
@@ -125,7 +126,8 @@ def conditional_profile(
     weights = np.zeros(products.shape[:2])
     weights[:, used] = np.column_stack([np.ones(len(slopes)), -slopes])
     deviance = count * np.log(np.maximum(squares / count, np.finfo(float).tiny))
-    return Profile(deviance, squares, weights.reshape(len(weights), -1, structure.width), ar_angles)
+    weights = weights.reshape(len(weights), -1, structure.width)
+    return Profile(deviance, squares, weights, ar_angles, np.ones(len(weights), bool))
 
 
 def exact_profile(
@@ -135,10 +137,9 @@ def exact_profile(
     p, width = structure.p, structure.width
     by_lag_pair = products.reshape(-1, p + 1, width, p + 1, width).swapaxes(2, 3)
     forms = (by_lag_pair + _start_precision(structure)).reshape(len(products), -1, width * width)
-    limit = 1 - np.clip(1 / count, *_STATIONARY_MARGIN)
 
     def quadratic_form(which: np.ndarray, angles: np.ndarray):
-        correlations = limit[which, None, None] * np.tanh(angles)
+        correlations = _STATIONARY_LIMIT * np.tanh(angles)
         polynomial = lag_polynomial(correlations)
         pairs = (polynomial[..., :, None] * polynomial[..., None, :]).reshape(*angles.shape[:2], -1)
         return correlations, polynomial, (pairs @ forms[which]).reshape(*pairs.shape[:2], width, -1)
@@ -157,7 +158,7 @@ def exact_profile(
         return np.where(np.isfinite(total), total, np.inf)
 
     everything = np.arange(len(products))
-    angles = _minimize(deviance, ar_angles) if p else ar_angles
+    angles, unfinished = _minimize(deviance, ar_angles) if p else (ar_angles, [])
     _, polynomial, form = (part[:, 0] for part in quadratic_form(everything, angles[:, None]))
     unknowns = np.linalg.solve(form[:, 1:, 1:], -form[:, 1:, :1])[..., 0]
     mix = np.column_stack([np.ones(len(form)), unknowns])
@@ -166,6 +167,7 @@ def exact_profile(
         np.sum(form[:, 0] * mix, axis=1),
         polynomial[:, :, None] * mix[:, None, :],
         angles,
+        ~np.isin(everything, unfinished),
     )
 
 
@@ -206,10 +208,11 @@ def _start_precision(structure: Structure) -> np.ndarray:
     return precision[: p + 1, : p + 1]
 
 
-def _minimize(objective, start: np.ndarray) -> np.ndarray:
+def _minimize(objective, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Damped Newton steps on many small problems at once; a step is taken only if it helps.
 
     ``objective(which, points)`` evaluates several points for each of the problems ``which``.
+    Returns the points reached, and the problems that were still improving.
     """
     points, size = start.copy(), start.shape[1]
     stencil = np.array(list(product((-1, 0, 1), repeat=size))) * _NEWTON_PROBE
@@ -229,4 +232,4 @@ def _minimize(objective, start: np.ndarray) -> np.ndarray:
         active = active[values.min(axis=1) < values[:, 0] - 1e-4]
         if not len(active):
             break
-    return points
+    return points, active

@@ -71,12 +71,12 @@ class Moments(NamedTuple):
         scatter[:, 0, 0] = count * to_vector(batch["_variance"])
         return cls(count, sums, scatter)
 
-    def with_row(self, row: np.ndarray, present: np.ndarray) -> "Moments":
-        """The moments after adding one more row to each group where it is ``present``."""
+    def with_row(self, row: np.ndarray, copies: np.ndarray) -> "Moments":
+        """The moments after adding so many ``copies`` of one more row to each group."""
         gap = self.count[:, None] * row - self.sums
-        weight = present / np.maximum(self.count * (self.count + 1), 1)
+        weight = copies / np.maximum(self.count * (self.count + copies), 1)
         scatter = self.scatter + weight[:, None, None] * _outer(gap)
-        return Moments(self.count + present, self.sums + row * present[:, None], scatter)
+        return Moments(self.count + copies, self.sums + row * copies[:, None], scatter)
 
     def regress(self, target: np.ndarray, features: np.ndarray, intercept: bool) -> Regression:
         """Regress one linear combination of the columns on others, each given by its weights."""

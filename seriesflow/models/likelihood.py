@@ -5,15 +5,22 @@ many series at a time. For a long series each pass is a Spark job: its chunks ar
 parallel for a whole grid of coefficients, and the summaries are merged up a tree.
 """
 
+import logging
 from collections.abc import Iterator, Mapping
-from functools import reduce
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from seriesflow.models.arima import DEFAULT_ORDER, Order, lags_needed
+from seriesflow.models.arrays import to_vectors
 from seriesflow.models.gaussian import CHUNK_ROWS, Summary, summarize
 from seriesflow.models.ma_search import FINEST_SPACING, FIT_FIELDS, MAX_PASSES, STATE_FIELDS, Search
 from seriesflow.operators.differencing import difference_term
@@ -22,14 +29,17 @@ from seriesflow.operators.series import BLOCK, WHOLE, Series
 from seriesflow.operators.skew import Lookup
 from seriesflow.workspace import cached, materialize
 
+log = logging.getLogger(__name__)
+
 # A likelihood is not worth maximising on fewer values than this.
 MIN_LIKELIHOOD_VALUES = 30
 
 # How many neighbouring summaries one task merges.
 MERGE_FAN_IN = 256
 
-# How many short series search side by side, which bounds a task's memory.
+# How many short series, and values in all, search side by side. This bounds a task's memory.
 _SERIES_PER_STEP = 128
+_VALUES_PER_STEP = 1 << 21
 
 _SUMMARY_FIELDS = {
     "first_pos": "bigint",
@@ -40,18 +50,15 @@ _SUMMARY_FIELDS = {
 
 
 def fit_by_likelihood(
-    series: Series,
-    order: Order = DEFAULT_ORDER,
-    only: DataFrame | None = None,
-    min_values: int = MIN_LIKELIHOOD_VALUES,
+    series: Series, order: Order = DEFAULT_ORDER, only: DataFrame | None = None
 ) -> DataFrame:
     """Maximise the exact Gaussian likelihood of each series, or of those with keys in ``only``.
 
     The differenced values follow a stationary ARMA model, with a mean only if d is 0. The result
-    has ``ar``, ``ma``, ``mse``, ``loglik`` and the columns that forecasting needs. Series that are
-    too short or whose differences are constant give no row.
+    has ``ar``, ``ma``, ``mse``, ``loglik``, whether it ``converged``, and what forecasting needs.
+    Series with fewer than 30 values or with constant differences give no row.
     """
-    rows = series.rows(lags_needed([order])).where(F.col(LENGTH) >= min_values)
+    rows = series.rows(lags_needed([order])).where(F.col(LENGTH) >= MIN_LIKELIHOOD_VALUES)
     chosen = rows if only is None else series.attach(rows, only)
     return _fit(series, chosen, Search(order, exact=True))
 
@@ -61,6 +68,12 @@ def fit_by_squared_shocks(series: Series, order: Order = DEFAULT_ORDER) -> DataF
     return _fit(series, series.rows(lags_needed([order])), Search(order, exact=False))
 
 
+def warn_if_unconverged(stored: DataFrame) -> None:
+    """Tell the user if a stored table comes from a search that ran out before it converged."""
+    if "converged" in stored.columns and not stored.where("NOT converged").isEmpty():
+        log.warning("Some fits did not converge; they are the best that their searches reached.")
+
+
 def _fit(series: Series, rows: DataFrame, search: Search) -> DataFrame:
     keys, d = list(series.keys), search.order.d
     differenced = rows.where(F.col(POS) > d).withColumn("z", F.expr(difference_term(series, d)))
@@ -74,9 +87,10 @@ def _fit(series: Series, rows: DataFrame, search: Search) -> DataFrame:
 
     fits = []
     if series.short is not None:
-        whole = series.pack(differenced.where(F.col(BLOCK) == WHOLE), ["z"], facts).where(usable)
-        fit = F.pandas_udf(lambda z: _fit_in_memory(z, search), _ddl(FIT_FIELDS))
-        fits.append(whole.withColumn("fit", fit("z")).select(*ending, "fit.*"))
+        whole = series.pack(differenced.where(F.col(BLOCK) == WHOLE), ["z"], facts)
+        schema = StructType.fromDDL(_ddl(dict(whole.select(*ending).dtypes) | FIT_FIELDS))
+        fit = partial(_fit_short_series, keys, search, to_arrow_schema(schema))
+        fits.append(series.in_block_order(whole).mapInArrow(fit, schema))
     if series.has_long:
         chunks = series.pack(differenced.where(F.col(BLOCK) != WHOLE), ["z"], facts, CHUNK_ROWS)
         with cached(chunks):
@@ -91,22 +105,47 @@ def _fit(series: Series, rows: DataFrame, search: Search) -> DataFrame:
     return reduce(DataFrame.unionByName, fits)
 
 
-def _fit_in_memory(series: pd.Series, search: Search) -> pd.DataFrame:
-    """One row of fit columns for each array of differenced values."""
+def _fit_short_series(
+    keys: list[str], search: Search, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    chunks = (
+        row | {"z": z}
+        for batch in batches
+        for row, z in zip(batch.drop_columns("z").to_pylist(), to_vectors(batch["z"]))
+    )
+    for group in _a_few_series(chunks, keys, search):
+        state = pd.DataFrame(group, columns=["z", "fit_rows", *STATE_FIELDS])
+        fits = _fit_in_memory(state, search).to_dict("records")
+        yield pa.RecordBatch.from_pylist([own | fit for own, fit in zip(group, fits)], schema)
+
+
+def _a_few_series(chunks: Iterator[dict], keys: list[str], search: Search) -> Iterator[list[dict]]:
+    """Each usable series' last chunk with all its values and its start, in bounded groups."""
+    group, values = [], 0
+    for _, (*earlier, last) in groupby(chunks, itemgetter(*keys)):
+        z = np.concatenate([chunk["z"] for chunk in (*earlier, last)])
+        if not search.exact or z.min() < z.max():
+            group.append(last | search.start | {"z": z, "fit_rows": len(z)})
+            values += len(z)
+        if len(group) == _SERIES_PER_STEP or values > _VALUES_PER_STEP:
+            yield group
+            group, values = [], 0
+    if group:
+        yield group
+
+
+def _fit_in_memory(state: pd.DataFrame, search: Search) -> pd.DataFrame:
+    """The fit columns for each row of a starting state with its differenced values ``z``."""
     fits = []
-    for at in range(0, len(series), _SERIES_PER_STEP):
-        values = series.iloc[at : at + _SERIES_PER_STEP]
-        state = pd.DataFrame([search.start] * len(values), values.index)
-        state = state.assign(z=values, fit_rows=values.map(len))
-        for passes in range(1, MAX_PASSES + 1):
-            grids = zip(state["z"], search.candidates(state))
-            state = search.advance(state, [summarize(z, ma, search.structure) for z, ma in grids])
-            goes_on = (state["spacing"] >= FINEST_SPACING) & (passes < MAX_PASSES)
-            fits.append(state[~goes_on])
-            state = state[goes_on]
-            if state.empty:
-                break
-    return pd.concat(fits).loc[series.index, list(FIT_FIELDS)]
+    for passes in range(1, MAX_PASSES + 1):
+        grids = zip(state["z"], search.candidates(state))
+        state = search.advance(state, [summarize(z, ma, search.structure) for z, ma in grids])
+        goes_on = (state["spacing"] >= FINEST_SPACING) & (passes < MAX_PASSES)
+        fits.append(state[~goes_on])
+        state = state[goes_on]
+        if state.empty:
+            break
+    return pd.concat(fits).sort_index()[list(FIT_FIELDS)]
 
 
 def _fit_across_tasks(

@@ -24,9 +24,10 @@ from seriesflow.models.lag_basis import level_weights
 # Conditional fits ignore how a series starts, so their shocks must die out.
 MAX_CONDITIONAL_MA = 0.999
 
-# A search ends once its grid points are closer than this, or after this many passes.
+# A search has converged once its grid points are closer than this. One that is still on its way
+# after so many passes is reported as not converged.
 FINEST_SPACING = 1e-3
-MAX_PASSES = 25
+MAX_PASSES = 200
 
 # Deviances this close differ only by rounding.
 _TIE = 1e-7
@@ -42,6 +43,7 @@ FIT_FIELDS = {
     "constant": "double",
     "weights": "array<double>",
     "pending": "array<double>",
+    "converged": "boolean",
 }
 
 
@@ -108,10 +110,12 @@ class Search(NamedTuple):
         # Nothing lies beyond the edge of the first grid.
         on_edge = (np.abs(offsets[chosen]) == self.reach).any(axis=1)
         narrowing = np.where(on_edge & (spacing < self.start["spacing"]), 1, self.reach)
+        narrowed = spacing / narrowing if structure.q else 0.0
         return state.assign(
             ma_angles=list(self._angles(state)[each, chosen]),
             ar_angles=list(best.ar_angles),
-            spacing=spacing / narrowing if structure.q else 0.0,
+            spacing=narrowed,
+            converged=best.converged & (narrowed < FINEST_SPACING),
             ar=list(ar),
             ma=list(ma),
             mse=best.squares / count,

@@ -19,12 +19,10 @@ def assemble_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol=FEATURES).transform(rows)
 
 
-def fit_stages(
-    stages: Sequence[Estimator | Transformer], rows: DataFrame, coefficients: int
-) -> PipelineModel | None:
-    """Fit a pipeline on cached rows; None if there are too few of them for its coefficients."""
+def fit_stages(stages: Sequence[Estimator | Transformer], rows: DataFrame) -> PipelineModel | None:
+    """Fit a pipeline on cached rows; None if there are no rows."""
     with cached(rows):
-        return Pipeline(stages=list(stages)).fit(rows) if rows.count() >= coefficients else None
+        return None if rows.isEmpty() else Pipeline(stages=list(stages)).fit(rows)
 
 
 def train_regression(
@@ -36,7 +34,7 @@ def train_regression(
         VectorAssembler(inputCols=columns, outputCol=FEATURES),
         LinearRegression(featuresCol=FEATURES, labelCol=target, solver="normal"),
     ]
-    return fit_stages(stages, rows.select(*columns, target), coefficients=len(columns) + 1)
+    return fit_stages(stages, rows.select(*columns, target))
 
 
 def apply_model(model: PipelineModel | None, rows: DataFrame) -> DataFrame:

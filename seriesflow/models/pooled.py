@@ -13,8 +13,8 @@ from seriesflow.models.lag_basis import autoregress, basis_terms
 from seriesflow.models.least_squares import Moments, moment_aggregates
 from seriesflow.models.mllib import FEATURES, fit_stages
 from seriesflow.operators.features import DEFAULT_LAGS, Holdout, add_calendar_features
-from seriesflow.operators.numbering import POS
-from seriesflow.operators.series import Series, lag_names
+from seriesflow.operators.numbering import POS, lag_names
+from seriesflow.operators.series import Series
 
 # The calendar values that get an indicator term. Hour 0 and Sunday are the baseline.
 CALENDAR_LEVELS = {"hour": range(1, 24), "dayofweek": range(2, 8)}
@@ -77,7 +77,7 @@ def train_next_value_model(train: DataFrame, value: str, lags: int = DEFAULT_LAG
     Series of very different sizes share the model, so it learns the change from a row's recent
     ``level``, with calendar effects and row weights scaled by its recent ``swing``. Changes are
     clipped, so that a spike or a failed reading neither bends the fit nor is carried into the next
-    predictions. With too little to learn from, the model predicts the level.
+    predictions. Without a single training row there is no change to learn.
     """
     names = lag_names(lags)
     terms = {f"{name}_change": _clipped_change(name) for name in names}
@@ -100,7 +100,7 @@ def train_next_value_model(train: DataFrame, value: str, lags: int = DEFAULT_LAG
     learner = LinearRegression(
         weightCol="weight", predictionCol="change", regParam=_RIDGE, solver="normal"
     )
-    fitted = fit_stages([learner], examples, coefficients=len(terms) + 2)
+    fitted = fit_stages([learner], examples)
     learned, prediction = (fitted.stages, "level + change") if fitted else ([], "level")
     finish = SQLTransformer(statement=f"SELECT *, {prediction} AS prediction FROM __THIS__")
     return PipelineModel([*prepare, *learned, finish])

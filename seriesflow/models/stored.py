@@ -1,6 +1,7 @@
 """Using ARIMA models that were fitted elsewhere and stored as coefficients."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -9,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.functions.numbers import coefficient_array, is_finite, numbered_elements
-from seriesflow.models.arrays import to_matrix
+from seriesflow.models.arrays import from_matrix, to_matrix, to_vectors
 from seriesflow.models.filtering import invert_moving_average
 from seriesflow.models.forecast import DEFAULT_HORIZON, hourly_forecast, recursion_path
 from seriesflow.operators.differencing import difference_term
-from seriesflow.operators.numbering import POS
+from seriesflow.operators.numbering import LENGTH, POS
 from seriesflow.operators.series import BLOCK, WHOLE, Series
 
 AR_COLUMNS = ("ar1", "ar2", "ar3")
@@ -29,8 +30,6 @@ STABLE_RADIUS = 0.9999
 _LEVEL_WEIGHTS = "array(ar[0] + d, ar[1] - d * ar[0], ar[2] - d * ar[1], -d * ar[2])"
 _DEPTH = len(AR_COLUMNS) + 1
 
-_AT_REST = "array(0D, 0D)"
-
 
 def current_models(stored: DataFrame) -> DataFrame:
     """Each junction's latest usable model as ``(junction, model_id, d, constant, ar, ma)``.
@@ -50,15 +49,14 @@ def current_models(stored: DataFrame) -> DataFrame:
 
 
 def predict_history(series: Series, models: DataFrame) -> DataFrame:
-    """``(keys, pos, model_id, actual, prediction)``: each value predicted from those before it."""
-    shocks = F.pandas_udf(_block_shocks, "array<double>")("surprise", "ma", "entering")
+    """``(keys, pos, length, model_id, actual, prediction)``: each value from those before it."""
+    values = F.inline(F.arrays_zip(POS, series.value, "shock"))
     return (
-        _blocks_with_entering_shocks(series, models, keep=[POS, series.value])
-        .withColumn("shock", shocks)
-        .select(*series.keys, "model_id", "d", F.inline(F.arrays_zip(POS, series.value, "shock")))
+        _chunks_with_shocks(series, models, keep=[POS, series.value])
+        .select(*series.keys, LENGTH, "model_id", "d", values.alias(POS, "actual", "shock"))
         .where(f"{POS} > d")
-        .withColumnRenamed(series.value, "actual")
-        .select(*series.keys, POS, "model_id", "actual", F.expr("actual - shock AS prediction"))
+        .withColumn("prediction", F.expr("actual - shock"))
+        .select(*series.keys, POS, LENGTH, "model_id", "actual", "prediction")
     )
 
 
@@ -69,9 +67,8 @@ def forecast_with_models(
     # Before its start a series stays level if differenced, and is 0 if not.
     first_value = f"coalesce({', '.join(f'recent[{back}]' for back in reversed(range(_DEPTH)))})"
     recursions = (
-        _blocks_with_entering_shocks(series, models)
+        _chunks_with_shocks(series, models)
         .where("recent IS NOT NULL")
-        .withColumn("shocks", _shocks_after("surprise", "entering"))
         .select(
             *series.keys,
             "model_id",
@@ -79,7 +76,7 @@ def forecast_with_models(
             "last_time",
             F.expr(f"{_LEVEL_WEIGHTS} AS weights"),
             F.expr(f"transform(recent, value -> coalesce(value, d * {first_value})) AS recent"),
-            F.expr("array(ma[0] * shocks[0] + ma[1] * shocks[1], ma[1] * shocks[0]) AS pending"),
+            F.expr("array(ma[0] * latest[0] + ma[1] * latest[1], ma[1] * latest[0]) AS pending"),
         )
     )
     forecasts = hourly_forecast(recursions, _DEPTH, horizon)
@@ -142,14 +139,12 @@ def _all_finite(numbers: Column) -> Column:
     return F.forall(numbers, is_finite)
 
 
-def _blocks_with_entering_shocks(
-    series: Series, models: DataFrame, keep: Sequence[str] = ()
-) -> DataFrame:
-    """One row per block with its model, ``surprise`` array and the two shocks ``entering`` it.
+def _chunks_with_shocks(series: Series, models: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per chunk with its model, its ``shock`` array and the two ``latest`` shocks.
 
-    A surprise is what the autoregressive part leaves of a differenced value. For a long series,
-    each block first reports what it does to the shocks that enter it; chaining those small reports
-    tells every block how it starts.
+    A surprise is what the autoregressive part leaves of a differenced value, and a task turns a
+    block's surprises into shocks chunk by chunk. For a long series, each block first reports what
+    it does to the shocks that enter it; chaining those small reports tells every block its start.
     """
     z = [
         f"IF(d = 0, {series.lagged(back)}, {difference_term(series, 1, back)})"
@@ -159,30 +154,53 @@ def _blocks_with_entering_shocks(
     surprise = F.expr(f"coalesce({z[0]} - (constant + {explained}), 0D)")
     rows = series.attach(series.rows(_DEPTH), models).withColumn("surprise", surprise)
     model = [F.first(name).alias(name) for name in models.columns if name not in series.keys]
-    blocks = series.pack(rows, ["surprise", *keep], also=[*model, *series.ending(_DEPTH)])
+    facts = [*model, F.max(LENGTH).alias(LENGTH), *series.ending(_DEPTH)]
+    chunks = series.pack(rows, ["surprise", *keep], facts)
+    at_rest = F.expr("array(0D, 0D)")
     if not series.has_long:
-        return blocks.withColumn("entering", F.expr(_AT_REST))
+        return _with_shocks(series, chunks, at_rest)
 
     numbers = [*numbered_elements("ma", 2), *numbered_elements("shock", 2)]
+    ending = F.max_by("latest", "first_pos").alias("shock")
     reports = (
-        blocks.where(F.col(BLOCK) != WHOLE)
-        .withColumn("shock", _shocks_after("surprise", _AT_REST))
+        _with_shocks(series, chunks.where(F.col(BLOCK) != WHOLE), at_rest)
+        .groupBy(*series.block_keys, "ma")
+        .agg(F.sum("size").alias("size"), ending)
         .select(*series.block_keys, "size", *numbers)
     )
     schema = reports.select(*series.block_keys, "shock1", "shock2").schema.toNullable()
     entering = reports.groupBy(*series.keys).applyInPandas(_chain_blocks, schema)
-    chained = blocks.join(entering.hint("merge"), series.block_keys, "left")
-    return chained.withColumn("entering", coefficient_array("shock1", "shock2"))
+    chained = chunks.join(entering.hint("merge"), series.block_keys, "left")
+    return _with_shocks(series, chained, coefficient_array("shock1", "shock2"))
 
 
-def _shocks_after(surprises: str, entering: str) -> Column:
-    """The last two shocks of a block, newest first."""
-    return F.expr(
-        f"aggregate({surprises}, CAST({entering} AS array<double>), (shocks, surprise) -> "
-        "array(surprise - ma[0] * shocks[0] - ma[1] * shocks[1], shocks[0]))"
+def _with_shocks(series: Series, chunks: DataFrame, entering: Column) -> DataFrame:
+    """Replace the chunks' surprises by shocks, given the two that are ``entering`` each block."""
+    kept = chunks.drop("surprise").schema.toNullable().toDDL()
+    return series.in_block_order(chunks.withColumn("entering", entering)).mapInArrow(
+        partial(_filter_chunks, series.block_keys),
+        f"{kept}, shock array<double>, latest array<double>",
     )
 
 
+def _filter_chunks(
+    block_keys: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    current = None
+    for batch in filter(len, batches):
+        shocks, latest = [], []
+        blocks, surprises = batch.select(block_keys).to_pylist(), to_vectors(batch["surprise"])
+        models = zip(to_matrix(batch["ma"]), to_matrix(batch["entering"]))
+        for block, surprise, (ma, entering) in zip(blocks, surprises, models):
+            if block != current:
+                current, carried = block, entering
+            shocks.append(invert_moving_average(surprise, ma[None], carried)[0])
+            carried = np.append(shocks[-1][:-3:-1], carried)[:2]
+            latest.append(carried)
+        rows = batch.drop_columns(["surprise", "entering"]).append_column("shock", pa.array(shocks))
+        yield rows.append_column("latest", from_matrix(np.array(latest)))
+
+
 def _chain_blocks(reports: pd.DataFrame) -> pd.DataFrame:
     """Turn the shocks that leave each block from a start at rest into those that enter it."""
     reports = reports.sort_values(BLOCK)
@@ -196,11 +214,6 @@ def _chain_blocks(reports: pd.DataFrame) -> pd.DataFrame:
     return reports.drop(columns=["size", "ma1", "ma2"])
 
 
-def _block_shocks(surprises: pd.Series, ma: pd.Series, entering: pd.Series) -> pd.Series:
-    blocks = zip(surprises, ma, entering)
-    return pd.Series([invert_moving_average(x, row[None], start)[0] for x, row, start in blocks])
-
-
 def _root_radius(coefficients: pa.Array) -> pa.Array:
     """Largest modulus of a root of x^n - c1 x^(n-1) - ... - cn; null unless every c is finite."""
     first_row = to_matrix(coefficients)

@@ -21,6 +21,7 @@ from seriesflow.models.mllib import apply_model, train_regression
 from seriesflow.operators.features import Holdout
 from seriesflow.operators.numbering import LENGTH, POS
 from seriesflow.operators.series import Series
+from seriesflow.workspace import materialize
 
 STANDARD_HOLDOUT = Holdout()
 
@@ -52,10 +53,12 @@ def predict_held_out_with_mllib(
 ) -> tuple[PipelineModel | None, DataFrame]:
     """:func:`predict_held_out` with one MLlib regression, shared by all series, as second stage.
 
-    Returns that model too. With too few training rows there is no model and no prediction.
+    Returns that model too. Only series whose own fit is unique take part, so without any there is
+    no model and no prediction.
     """
     first, last = holdout.first_train_pos, holdout.last_train_pos
-    design = design_matrix(series, order, first, last)
+    unique = materialize(solved(fit_training(series, [order], holdout)).select(*series.keys))
+    design = series.attach(design_matrix(series, order, first, last), unique)
     training = design.where(F.col(POS).between(first + order.depth, last))
     model = train_regression(training.select(*feature_names(order), "target"))
     predicted = apply_model(model, design.where(F.col(POS) > last))
@@ -79,6 +82,21 @@ def held_out_errors(
     )
 
 
+def validate(
+    series: Series, order: Order = DEFAULT_ORDER, holdout: Holdout = STANDARD_HOLDOUT
+) -> DataFrame:
+    """Every series' training fit, failed or not: ``(keys, status, intercept, ar, ma, mae)``."""
+    fit = [*series.keys, "status", "intercept", "ar", "ma"]
+    models = fit_training(series, [order], holdout).select(*fit, "constant", "weights")
+    # A series' last row is always taken, so one with nothing to validate on is still reported.
+    cut = holdout.last_train_pos
+    rows = series.rows_after(F.least(cut, F.col(LENGTH) - 1), lags_needed([order]))
+    miss = F.expr(f"{prediction_term(series, order.depth)} - {series.lagged(0)}")
+    rows = series.attach(rows, models).withColumn("_miss", F.when(F.col(POS) > cut, miss))
+    errors = accumulate_errors(series, rows, {"_miss": order.d})
+    return errors.groupBy(*fit).agg(F.avg(F.abs("_miss")).alias("mae"))
+
+
 def backtest(
     series: Series, folds: int, order: Order = DEFAULT_ORDER, horizon: int = DEFAULT_HORIZON
 ) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.functions.columns import all_present
-from seriesflow.operators.numbering import LENGTH, POS
-from seriesflow.operators.series import BLOCK, Series, lag_names
+from seriesflow.operators.numbering import LENGTH, POS, lag_names
+from seriesflow.operators.series import BLOCK, Series
 
 DEFAULT_LAGS = 10
 DEFAULT_TRAIN_RATIO = 0.8

@@ -6,11 +6,13 @@ however many rows the key had.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesflow.functions.clock import hour_from_number, hour_number
+from seriesflow.functions.columns import quoted
 from seriesflow.operators.ranges import explode_range
+from seriesflow.operators.series import SKIPPED_ZEROS, Series, order_series
 from seriesflow.operators.traffic import usable_counts
 
 
@@ -56,26 +58,36 @@ def interpolate_hours(records: DataFrame) -> DataFrame:
     )
 
 
-def fill_with_zeros(
-    totals: DataFrame,
+def zero_filled_series(
+    rows: DataFrame,
     keys: Sequence[str],
-    period: str,
-    value: str,
+    period: Column,
+    total: Column,
+    lags: int,
     first: int | None = None,
     last: int | None = None,
-) -> DataFrame:
-    """Give each key a row for every integer ``period``, with a ``value`` of 0 where it had none.
+) -> Series:
+    """Each key's aggregate ``total`` per integer ``period``, with 0 for periods without rows.
 
-    ``totals`` has at most one row per key and period. The grid runs from ``first`` to ``last``,
-    by default each key's own first and last period.
+    The series run from ``first`` to ``last``, by default each key's own first and last period.
+    Past its first ``lags`` periods a run of zeros only repeats one row of lags, so those rows are
+    counted as ``skipped_zeros`` and never made. A far-off date thus costs no more than a near one.
     """
-    in_time = Window.partitionBy(*keys).orderBy(period)
-    own = F.col(period)
-    start = F.coalesce(F.when(F.row_number().over(in_time) == 1, first), own)
-    end = F.coalesce(F.lead(own).over(in_time) - 1, F.lit(last), own)
-    spans = totals.withColumns({"_start": start, "_end": end})
-    return explode_range(spans, "_period", F.col("_start"), F.col("_end")).select(
-        *keys,
-        F.col("_period").alias(period),
-        F.when(F.col("_period") == own, F.col(value)).otherwise(0).alias(value),
+    totals = rows.groupBy(*keys, period.cast("bigint").alias("own")).agg(total.alias("total"))
+    in_time, own = Window.partitionBy(*keys).orderBy("own"), F.col("own")
+    before = F.coalesce(F.when(F.row_number().over(in_time) == 1, own - first), F.lit(0))
+    after = F.coalesce(F.lead(own).over(in_time) - 1, F.lit(last), own) - own
+    # Of the zeros after a total the last ones are made, so that the series ends where it should.
+    places = F.expr(f"explode(sequence(-least(before, {lags}), least(after, {lags})))")
+    skipped = f"greatest(before - {lags}, 0) + greatest(after - {lags}, 0)"
+    filled = (
+        totals.withColumns({"before": before, "after": after})
+        .withColumn("place", places)
+        .selectExpr(
+            *quoted(keys),
+            f"own + place + IF(place > 0, greatest(after - {lags}, 0), 0) AS period",
+            "IF(place = 0, total, 0) AS total",
+            f"IF(place = 0, {skipped}, 0) AS {SKIPPED_ZEROS}",
+        )
     )
+    return order_series(filled, keys, ["period"], "total", [SKIPPED_ZEROS], sized_by=rows)

@@ -1,13 +1,16 @@
 """Numbering the rows of groups that are too big for a window."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from seriesflow.operators.skew import MIN_TASK_ROWS, Lookup, shuffle_partitions
-from seriesflow.workspace import materialize
+from seriesflow.workspace import is_local, materialize
 
 # The columns that numbering adds: a row's position from 1, and the size of its group.
 POS = "pos"
@@ -19,10 +22,20 @@ _TASKS_PER_RANGE = 4
 
 @dataclass(frozen=True)
 class Numbered:
-    """The ``rows`` with their ``pos`` and ``length``, and one row of ``lengths`` per group."""
+    """The ``rows`` with their ``pos`` and ``length``, and one row of ``lengths`` per group.
+
+    Where ``lags`` were taken along, ``lagged`` is the rows with those columns too.
+    """
 
     rows: DataFrame
     lengths: DataFrame
+    lagged: DataFrame | None = None
+    lags: int = 0
+
+
+def lag_names(count: int) -> list[str]:
+    """``lag_1`` to ``lag_<count>``."""
+    return [f"lag_{steps}" for steps in range(1, count + 1)]
 
 
 def sort_and_number(
@@ -34,19 +47,57 @@ def sort_and_number(
     few_groups: bool,
 ) -> Numbered:
     """Range-sort the rows across the cluster and number them per group, keeping ``columns``."""
-    # Even identical rows must be parted. So the input partition is the last range key, and ranges
-    # are sized by rows: Spark would merge them by bytes, and copies compress to almost nothing.
+    # Ranges are sized by rows: Spark would merge them by bytes, and copies compress to nothing.
     spark = frame.sparkSession
     worthwhile = row_count // (_TASKS_PER_RANGE * MIN_TASK_ROWS.value(spark))
-    ranges = max(2, min(worthwhile, shuffle_partitions(spark)))
-    in_order = (
-        frame.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(ranges, *keys, *order_by, "_source")
-        .sortWithinPartitions(*keys, *order_by)
-    )
+    in_order = _in_ranges(frame, [*keys, *order_by], min(worthwhile, shuffle_partitions(spark)))
     return number_pieces(in_order.select(*columns), keys, F.spark_partition_id(), few_groups)
 
 
+def number_whole_table(
+    frame: DataFrame,
+    key: str,
+    order_by: Sequence[str],
+    columns: Sequence[str],
+    value: str | None = None,
+    lags: int = 0,
+) -> tuple[Numbered, int]:
+    """Number all rows as the one group whose ``key`` is 0, with one shuffle; also their count.
+
+    The task that sorts a range takes ``lags`` of the numeric ``value`` along. What its first rows
+    lack of them, and its offset, follow from one small row per range and become part of the plan.
+    """
+    spark, names = frame.sparkSession, lag_names(lags)
+    ranges = shuffle_partitions(spark)
+    if is_local(spark):
+        ranges = min(ranges, spark.sparkContext.defaultParallelism)
+    ranked = _in_ranges(frame, order_by, ranges).select(*columns)
+    ending = [F.min("_rank").alias("first"), F.count("*").alias("size")]
+    kind = frame.schema[value or key].dataType
+    if lags:
+        ranked = ranked.withColumn("_lags", _lags_in_task(kind, names)(value))
+        ranked = ranked.select(*columns, "_lags.*")
+        ending += [F.max_by(name, "_rank") for name in [value, *names[:-1]]]
+    places = {"_piece": F.spark_partition_id(), "_rank": F.monotonically_increasing_id()}
+    ranked = materialize(ranked.withColumns(places))
+
+    starts, count, recent = [None] * max(ranges, 2), 0, []
+    for piece, first, size, *last in sorted(ranked.groupBy("_piece").agg(*ending).collect()):
+        starts[piece] = {"first": first, "before": count, "recent": recent}
+        count, recent = count + size, [*last[:size], *recent][:lags]
+    schema = f"array<struct<first bigint, before bigint, recent array<{kind.simpleString()}>>>"
+    start = F.from_json(F.lit(json.dumps(starts, default=str)), schema)[F.col("_piece")]
+    index = "(_rank - _start.first)"
+    completed = (
+        f"IF({index} < {steps}, get(_start.recent, int({steps - 1} - {index})), {name}) AS {name}"
+        for steps, name in enumerate(names, start=1)
+    )
+    terms = [f"_start.before + {index} + 1 AS {POS}", f"{count}L AS {LENGTH}", *completed]
+    lagged = ranked.withColumn("_start", start).select(*columns, *map(F.expr, terms))
+    lengths = spark.range(0, min(count, 1), 1, 1).selectExpr(f"0 AS {key}", f"{count}L AS {LENGTH}")
+    return Numbered(lagged.drop(*names), lengths, lagged, lags), count
+
+
 def number_pieces(
     frame: DataFrame, keys: Sequence[str], piece: Column, few_groups: bool = False
 ) -> Numbered:
@@ -79,3 +130,28 @@ def number_pieces(
         rows=rows.select(*frame.columns, position, LENGTH),
         lengths=offsets.where("_before = 0").select(*keys, LENGTH),
     )
+
+
+def _in_ranges(frame: DataFrame, order_by: Sequence[str], ranges: int) -> DataFrame:
+    # Even identical rows must be parted, so the input partition is the last range key.
+    return (
+        frame.withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(max(ranges, 2), *order_by, "_source")
+        .sortWithinPartitions(*order_by)
+    )
+
+
+def _lags_in_task(kind: DataType, names: list[str]):
+    """A function for a column's previous values within its task; a window would shuffle again."""
+
+    def shift(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        before = None
+        for values in batches:
+            before = pa.nulls(len(names), values.type) if before is None else before
+            joined = pa.concat_arrays([before, values])
+            shifted = [joined.slice(start, len(values)) for start in reversed(range(len(names)))]
+            before = joined[len(values) :]
+            yield pa.StructArray.from_arrays(shifted, names)
+
+    schema = StructType([StructField(name, kind) for name in names])
+    return F.arrow_udf(shift, schema).asNondeterministic()

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_NUMBERS_PER_ARRAY = 1 << 16
+from seriesflow.operators.skew import shuffle_partitions
+
+_NUMBERS_PER_ARRAY = 1 << 14
 
 
 def explode_range(
@@ -11,15 +13,16 @@ def explode_range(
 ) -> DataFrame:
     """One row for each of ``first``, ``first + step``, ... up to ``last``, in the column ``name``.
 
-    The range is unfolded in two stages, so even a very long one never becomes one huge array. An
-    empty range gives no rows.
+    Short ranges are unfolded where they lie. A long one is cut into blocks that are dealt over all
+    tasks first, as Spark would size those by the few rows going in. An empty range gives no rows.
     """
     stride = step * _NUMBERS_PER_ARRAY
-    starts = F.sequence(first.cast("bigint"), last.cast("bigint"), F.lit(stride).cast("bigint"))
-    start = F.col("_range_start")
-    numbers = F.sequence(start, F.least(start + (stride - 1), last), F.lit(step).cast("bigint"))
-    return (
-        frame.withColumn("_range_start", F.explode(F.when(first <= last, starts)))
-        .withColumn(name, F.explode(numbers))
-        .drop("_range_start")
+    ends = frame.withColumns({"_first": first.cast("bigint"), "_last": last.cast("bigint")})
+    blocks = (
+        ends.where(f"_last - _first >= {stride}")
+        .withColumn("_first", F.expr(f"explode(sequence(_first, _last, {stride}L))"))
+        .repartition(shuffle_partitions(frame.sparkSession))
     )
+    numbers = F.expr(f"explode(sequence(_first, least(_first + {stride - 1}, _last), {step}L))")
+    short = ends.where(f"_last - _first BETWEEN 0 AND {stride - 1}")
+    return short.unionByName(blocks).withColumn(name, numbers).drop("_first", "_last")

@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.functions.columns import all_present, quoted
-from seriesflow.operators.numbering import LENGTH, POS, Numbered, sort_and_number
+from seriesflow.operators.numbering import (
+    LENGTH,
+    POS,
+    Numbered,
+    lag_names,
+    number_whole_table,
+    sort_and_number,
+)
 from seriesflow.operators.skew import find_hot_keys, shuffle_partitions, task_share
 
 # The column with a row's block. A short series is one block; those of a long one count from 0.
@@ -24,6 +31,12 @@ WHOLE = -1
 # The key column that stands in when a whole table is one series.
 ONLY_SERIES = "only_series"
 
+# An optional column that counts left-out rows whose value and lags are all 0. Fits add them in.
+SKIPPED_ZEROS = "skipped_zeros"
+
+# The most rows that are ever gathered into one array.
+PACK_ROWS = 4096
+
 # Blocks are spread by hash, which is even only if every shuffle partition gets several.
 _BLOCKS_PER_PARTITION = 4
 
@@ -33,11 +46,6 @@ _WHOLE_FRAME = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _WITH_CARRIED = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})"}
 
 
-def lag_names(count: int) -> list[str]:
-    """``lag_1`` to ``lag_<count>``."""
-    return [f"lag_{steps}" for steps in range(1, count + 1)]
-
-
 @dataclass(frozen=True)
 class Series:
     """A set of ordered series and the way its rows are spread over tasks.
@@ -86,8 +94,10 @@ class Series:
 
     def rows(self, lags: int = 0) -> DataFrame:
         """The rows with ``pos``, ``length``, ``block`` and the value's ``lag_1..lag_<lags>``."""
-        if self.short is None and not lags:
-            return self.long.rows.withColumn(BLOCK, F.expr(self._block_of(POS)))
+        if self.short is None and lags <= self.long.lags:
+            rows = self.long.lagged if lags else self.long.rows
+            block = F.expr(self._block_of(POS)).alias(BLOCK)
+            return rows.select(*self.columns, POS, LENGTH, block, *lag_names(lags))
 
         rows = self._in_blocks(lags)
         # Columns after pos decide nothing in a long series. Naming them keeps them from being
@@ -175,16 +185,14 @@ class Series:
         rows: DataFrame,
         columns: Sequence[str],
         also: Sequence[Column] = (),
-        chunk_rows: int | None = None,
+        chunk_rows: int = PACK_ROWS,
     ) -> DataFrame:
         """Gather columns into arrays in series order, for recursions that no window can express.
 
-        There is one row per block, or else per ``chunk_rows`` of a block, so no array grows with
-        the data. The row has its ``first_pos``, its ``size`` and the aggregates in ``also``.
+        There is one row per ``chunk_rows`` of a block, so no array grows with the data. The row
+        has its ``first_pos``, its ``size`` and the aggregates in ``also``.
         """
-        groups = [*self.keys, BLOCK]
-        if chunk_rows:
-            groups.append(F.expr(f"({POS} - 1) div {chunk_rows} AS _chunk"))
+        groups = [*self.keys, BLOCK, F.expr(f"({POS} - 1) div {chunk_rows} AS _chunk")]
         fields = F.struct(*dict.fromkeys([POS, *columns]))
         in_order = F.sort_array(F.collect_list(fields)).alias("_packed")
         return (
@@ -194,6 +202,11 @@ class Series:
             .drop("_packed", "_chunk")
         )
 
+    def in_block_order(self, packed: DataFrame) -> DataFrame:
+        """The rows of :meth:`pack` so that each block's chunks follow each other in one task."""
+        by_block = packed.repartition(*self.block_keys)
+        return by_block.sortWithinPartitions(*self.block_keys, "first_pos")
+
     def ending(self, depth: int) -> list[Column]:
         """Aggregates for a series' ``last_time`` and its ``depth`` ``recent`` values, newest first.
 
@@ -235,15 +248,17 @@ def order_series(
     order_by: Sequence[str],
     value: str | None = None,
     keep: Sequence[str] = (),
-    bounded: bool = False,
+    lags: int = 0,
+    sized_by: DataFrame | None = None,
 ) -> Series:
     """Arrange rows as one series per key, or as a single series if there are no keys.
 
     Nulls sort first, and rows with a null key belong to no series. Rows keep their keys, the first
     order column, ``value`` and ``keep``; other order columns only break ties.
 
-    Long series are found and sorted at once. ``bounded`` skips that where the caller knows there
-    are none, as with one row per hour.
+    Long series are found and sorted at once. A single series takes ``lags`` of its value along,
+    and rows with no more than those then need no second shuffle. Keys are counted in ``sized_by``
+    if that is given: a cheaper table that has about as many rows per key.
     """
     is_single = not keys
     if is_single:
@@ -255,23 +270,27 @@ def order_series(
     series = Series(tuple(keys), tuple(order_by), value, columns)
 
     if is_single:
-        return _with_long(series, frame, frame.count(), few=True)
-    if bounded:
-        return replace(series, short=frame)
-    hot = find_hot_keys(frame, keys)
+        numbered = number_whole_table(frame, ONLY_SERIES, order_by, columns, value, lags)
+        return _with_long(series, *numbered)
+    hot = find_hot_keys(frame if sized_by is None else sized_by, keys)
     if not hot.complete:
-        return _with_long(series, frame, frame.count(), few=False)
+        return _sorted_long(series, frame, frame.count(), few=False)
     if not hot.keys:
         return replace(series, short=frame)
     series = replace(series, short=frame.where(~hot.predicate))
-    return _with_long(series, frame.where(hot.predicate), hot.row_count, few=True)
+    return _sorted_long(series, frame.where(hot.predicate), hot.row_count, few=True)
+
+
+def _sorted_long(series: Series, frame: DataFrame, row_count: int, few: bool) -> Series:
+    numbered = sort_and_number(frame, series.keys, series.order_by, series.columns, row_count, few)
+    return _with_long(series, numbered, row_count)
 
 
-def _with_long(series: Series, frame: DataFrame, row_count: int, few: bool) -> Series:
-    spark = frame.sparkSession
+def _with_long(series: Series, numbered: Numbered, row_count: int) -> Series:
+    spark = numbered.rows.sparkSession
     return replace(
         series,
-        long=sort_and_number(frame, series.keys, series.order_by, series.columns, row_count, few),
+        long=numbered,
         long_rows=row_count,
         block_rows=task_share(spark, row_count, _BLOCKS_PER_PARTITION * shuffle_partitions(spark)),
     )

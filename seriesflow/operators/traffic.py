@@ -19,14 +19,16 @@ def usable_counts(records: DataFrame, keys: Sequence[str] = BY_JUNCTION) -> Data
     return records.where(all_present([*keys, "date_time", "vehicles"]))
 
 
-def record_series(records: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> Series:
+def record_series(
+    records: DataFrame, keys: Sequence[str], keep: Sequence[str] = (), lags: int = 0
+) -> Series:
     """Records in time order per key, with ``vehicles`` as the value even where it is null."""
     order_by = [name for name in RECORD_ORDER if name not in keys]
-    return order_series(records, keys, order_by, "vehicles", keep)
+    return order_series(records, keys, order_by, "vehicles", keep, lags)
 
 
 def count_series(
-    records: DataFrame, keys: Sequence[str] = BY_JUNCTION, keep: Sequence[str] = ()
+    records: DataFrame, keys: Sequence[str] = BY_JUNCTION, keep: Sequence[str] = (), lags: int = 0
 ) -> Series:
     """The usable counts in time order per key: the input of every model."""
-    return record_series(usable_counts(records, keys), keys, keep)
+    return record_series(usable_counts(records, keys), keys, keep, lags)

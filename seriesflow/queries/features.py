@@ -10,14 +10,13 @@ from seriesflow.operators.features import (
     lag_features,
 )
 from seriesflow.operators.grid import interpolate_hours
-from seriesflow.operators.numbering import POS
-from seriesflow.operators.series import lag_names
+from seriesflow.operators.numbering import POS, lag_names
 from seriesflow.operators.traffic import BY_JUNCTION, WHOLE_NETWORK, record_series
 from seriesflow.queries.inputs import junction_series, network_series
 from seriesflow.schemas import RECORD_COLUMNS
 from seriesflow.sources.tables import read_table
 from seriesflow.sources.versioned import store
-from seriesflow.workspace import output_folder
+from seriesflow.workspace import output_folder, scratch_scope
 
 _JUNCTION_ROW = ("junction", POS, "id", "date_time", "vehicles")
 
@@ -30,7 +29,7 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def lag_features_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record with the ten counts before it in the whole table; incomplete rows are dropped."""
     history = read_table(spark, data_dir, "traffic_counts")
-    series = record_series(history, WHOLE_NETWORK, keep=RECORD_COLUMNS)
+    series = record_series(history, WHOLE_NETWORK, RECORD_COLUMNS, DEFAULT_LAGS)
     rows = lag_features(series, required=["date_time", "junction"])
     return rows.select(POS, *RECORD_COLUMNS, *lag_names(DEFAULT_LAGS))
 
@@ -46,9 +45,10 @@ def chrono_split_network(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Split the whole history 80/20 in time order and store the two sets apart."""
-    split = chronological_split(network_series(spark, data_dir, keep=RECORD_COLUMNS))
-    rows = split.select(POS, *RECORD_COLUMNS, "subset")
-    return store(rows, output_folder(spark, output, "split"), partition_by=["subset"])
+    with scratch_scope(spark):
+        split = chronological_split(network_series(spark, data_dir, keep=RECORD_COLUMNS))
+        rows = split.select(POS, *RECORD_COLUMNS, "subset")
+        return store(rows, output_folder(spark, output, "split"), partition_by=["subset"])
 
 
 def chrono_split_by_junction(

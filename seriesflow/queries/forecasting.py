@@ -8,10 +8,9 @@ from seriesflow.functions.columns import all_present
 from seriesflow.functions.numbers import is_finite, numbered_elements
 from seriesflow.models.arima import DEFAULT_ORDER, Order
 from seriesflow.models.forecast import forecast_hours, forecast_series, hourly_forecast
-from seriesflow.models.likelihood import fit_by_likelihood
+from seriesflow.models.likelihood import fit_by_likelihood, warn_if_unconverged
 from seriesflow.models.seasonal import forecast_next_season
-from seriesflow.operators.grid import fill_with_zeros
-from seriesflow.operators.series import order_series
+from seriesflow.operators.grid import zero_filled_series
 from seriesflow.queries.inputs import junction_series
 from seriesflow.sources.sinks import publish_forecasts
 from seriesflow.sources.tables import read_table
@@ -27,7 +26,10 @@ def forecast_next_day(spark: SparkSession, data_dir: str, output: str | None = N
 def arima_likelihood_forecast(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """:func:`forecast_next_day` from maximum-likelihood fits, with their coefficients."""
+    """:func:`forecast_next_day` from maximum-likelihood fits, with their coefficients.
+
+    The stored table also says whether each fit has ``converged``.
+    """
     models = fit_by_likelihood(junction_series(spark, data_dir))
     forecasts = hourly_forecast(models, DEFAULT_ORDER.depth).select(
         "junction",
@@ -37,8 +39,11 @@ def arima_likelihood_forecast(
         *numbered_elements("ar", DEFAULT_ORDER.p),
         *numbered_elements("ma", DEFAULT_ORDER.q),
         "loglik",
+        "converged",
     )
-    return publish_forecasts(forecasts, output_folder(spark, output, "forecast"), ["junction"])
+    stored = publish_forecasts(forecasts, output_folder(spark, output, "forecast"), ["junction"])
+    warn_if_unconverged(stored)
+    return stored.drop("converged")
 
 
 def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,23 +55,18 @@ def events_hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next 24 hours of event volume per type, by ARIMA(2,1,1) on a shared hourly grid."""
     events = read_table(spark, data_dir, "events").where(all_present(["ts", "event_type"]))
     hour = hour_number(F.col("ts"))
-    totals = events.groupBy("event_type", hour.alias("hour")).agg(F.count("*").alias("events"))
     first, last = events.agg(F.min(hour), F.max(hour)).first()
-    hours = fill_with_zeros(totals, ["event_type"], "hour", "events", first, last)
-    series = order_series(hours, ["event_type"], ["hour"], "events", bounded=True)
+    lags = DEFAULT_ORDER.depth
+    series = zero_filled_series(events, ["event_type"], hour, F.count("*"), lags, first, last)
     time = hour_from_number(F.expr("last_time + step")).alias("date_time")
     return forecast_series(series).select("event_type", "step", time, "forecast")
 
 
 def supplier_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's daily shipped quantity for the 24 days after its last, by an AR(3)."""
-    totals = (
-        read_table(spark, data_dir, "lineitem")
-        .where(all_present(["l_suppkey", "l_shipdate"]) & is_finite("l_quantity"))
-        .groupBy("l_suppkey", F.unix_date(F.col("l_shipdate").cast("date")).alias("day"))
-        .agg(F.sum("l_quantity").alias("quantity"))
-    )
-    days = fill_with_zeros(totals, ["l_suppkey"], "day", "quantity")
-    series = order_series(days, ["l_suppkey"], ["day"], "quantity", bounded=True)
+    is_usable = all_present(["l_suppkey", "l_shipdate"]) & is_finite("l_quantity")
+    items, order = read_table(spark, data_dir, "lineitem").where(is_usable), Order(3, 0, 0)
+    day = F.unix_date(F.col("l_shipdate").cast("date"))
+    series = zero_filled_series(items, ["l_suppkey"], day, F.sum("l_quantity"), order.depth)
     ship_day = F.date_from_unix_date(F.expr("CAST(last_time + step AS int)")).alias("ship_day")
-    return forecast_series(series, Order(3, 0, 0)).select("l_suppkey", "step", ship_day, "forecast")
+    return forecast_series(series, order).select("l_suppkey", "step", ship_day, "forecast")

@@ -14,6 +14,8 @@ def junction_series(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()
     return count_series(read_table(spark, data_dir, "traffic_counts"), BY_JUNCTION, keep)
 
 
-def network_series(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> Series:
-    """The counts of all junctions as one series."""
-    return count_series(read_table(spark, data_dir, "traffic_counts"), WHOLE_NETWORK, keep)
+def network_series(
+    spark: SparkSession, data_dir: str, keep: Sequence[str] = (), lags: int = 0
+) -> Series:
+    """The counts of all junctions as one series, with so many ``lags`` at hand."""
+    return count_series(read_table(spark, data_dir, "traffic_counts"), WHOLE_NETWORK, keep, lags)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesflow.functions.numbers import numbered_elements
-from seriesflow.models.arima import solved
+from seriesflow.models.arima import DEFAULT_ORDER, SEARCH_ORDERS, lags_needed, solved
 from seriesflow.models.mllib import save_model
 from seriesflow.models.search import best_orders, mark_best, refit, score_orders
 from seriesflow.models.validation import (
@@ -29,7 +29,8 @@ def validation_predictions_network(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Held-out predictions for the whole history as one series, by an MLlib model that is saved."""
-    model, rows = predict_held_out_with_mllib(network_series(spark, data_dir))
+    series = network_series(spark, data_dir, lags=DEFAULT_ORDER.depth)
+    model, rows = predict_held_out_with_mllib(series)
     if model:
         save_model(spark, model, output_folder(spark, output, "network-model"))
     return rows.selectExpr(POS, "vehicles AS actual", "prediction", "one_step")
@@ -47,7 +48,7 @@ def order_search_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_search_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out error of all 18 orders on the whole history as one series, and the ``best``."""
-    series = network_series(spark, data_dir)
+    series = network_series(spark, data_dir, lags=lags_needed(SEARCH_ORDERS))
     return mark_best(score_orders(series), series.keys).select("p", "d", "q", "mae", "best")
 
 

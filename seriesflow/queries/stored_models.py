@@ -9,6 +9,7 @@ from seriesflow.models.stored import (
     forecast_with_models,
     predict_history,
 )
+from seriesflow.operators.numbering import LENGTH
 from seriesflow.queries.inputs import junction_series
 from seriesflow.sources.sinks import publish_forecasts
 from seriesflow.sources.tables import read_table
@@ -18,7 +19,7 @@ from seriesflow.workspace import output_folder
 def score_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-step prediction of every count by its junction's latest usable model."""
     models = current_models(read_table(spark, data_dir, "stored_models"))
-    return predict_history(junction_series(spark, data_dir), models)
+    return predict_history(junction_series(spark, data_dir), models).drop(LENGTH)
 
 
 def forecast_stored_models(

@@ -11,7 +11,7 @@ from seriesflow.models.arima import (
     fit_arima,
     in_sample_residuals,
 )
-from seriesflow.models.likelihood import fit_by_squared_shocks
+from seriesflow.models.likelihood import fit_by_squared_shocks, warn_if_unconverged
 from seriesflow.models.mllib import FEATURES, assemble_features, save_model
 from seriesflow.models.pooled import (
     regress_on_lags_and_calendar,
@@ -56,7 +56,7 @@ def arima_fit_by_junction(
 
 def arima_fit_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """ARIMA(2,1,1) for the whole history as one long series."""
-    return fit_arima(network_series(spark, data_dir)).select(
+    return fit_arima(network_series(spark, data_dir, lags=DEFAULT_ORDER.depth)).select(
         "status", "fit_rows", "intercept", *_coefficients(DEFAULT_ORDER)
     )
 
@@ -64,6 +64,7 @@ def arima_fit_network(spark: SparkSession, data_dir: str) -> DataFrame:
 def arima_iterated_fit_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """ARIMA(2,1,1) for the whole history, iterated until its true squared shocks are least."""
     model = fit_by_squared_shocks(network_series(spark, data_dir))
+    warn_if_unconverged(model)
     return model.select("fit_rows", *_coefficients(DEFAULT_ORDER), "mse")
 
 

@@ -6,14 +6,18 @@ from itertools import groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from seriesflow.models.arima import Order
+from seriesflow.models.forecast import forecast_series
+from seriesflow.operators.grid import zero_filled_series
 from seriesflow.queries import forecasting
 from seriesflow.queries.inputs_sql import USABLE_COUNTS
 from tests.support import brute_force
 from tests.support.compare import assert_rows
 from tests.support.likelihood import checked_forecast
 from tests.support.odd_rows import HOUR
-from tests.support.tables import counts
+from tests.support.tables import counts, frame_of
 
 HOURLY_COLUMNS = "step int, date_time timestamp_ntz, forecast double"
 
@@ -112,3 +116,15 @@ def test_supplier_demand_forecast(spark, tables):
         expected += [(supplier, *row) for row in steps_ahead(y, rows[-1]["period"], day, (3, 0, 0))]
     result = forecasting.supplier_demand_forecast(spark, tables.path)
     assert_rows(result, "l_suppkey bigint, step int, ship_day date, forecast double", expected)
+
+
+def test_far_off_periods_are_counted_instead_of_unfolded(spark):
+    totals = {-20_000: 4, **{period: period * period % 11 for period in range(30)}, 34: 5, 39: 2}
+    rows = frame_of(spark, [(1, *row) for row in totals.items()], "key int, at int, amount int")
+    series = zero_filled_series(rows, ["key"], F.col("at"), F.sum("amount"), 3, -20_009, 50)
+    assert series.rows().count() < 60
+
+    y = [totals.get(period, 0) for period in range(-20_009, 51)]
+    forecasts = forecast_series(series, Order(3, 0, 0))
+    result = forecasts.selectExpr("step", "last_time + step AS at", "forecast")
+    assert_rows(result, "step int, at bigint, forecast double", steps_ahead(y, 50, 1, (3, 0, 0)))

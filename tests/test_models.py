@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from seriesflow.models import likelihood
+from seriesflow.models import gaussian, likelihood
 from seriesflow.models.arima import SEARCH_ORDERS, Order, design_matrix, fit_arima, order_grid
 from seriesflow.models.estimators import LIKELIHOOD, fit_chosen
 from seriesflow.models.forecast import forecast_series, forecast_steps
@@ -13,13 +13,15 @@ from seriesflow.models.likelihood import fit_by_likelihood, fit_by_squared_shock
 from seriesflow.models.mllib import train_regression
 from seriesflow.models.pooled import split_feature_rows, train_next_value_model
 from seriesflow.models.search import best_orders, score_orders
+from seriesflow.models.stored import current_models, predict_history
 from seriesflow.operators.features import Holdout
+from seriesflow.operators.series import PACK_ROWS, Series
 from seriesflow.operators.skew import MIN_TASK_ROWS
 from seriesflow.operators.traffic import count_series
 from seriesflow.schemas import TABLE_SCHEMAS
 from tests.support import brute_force
 from tests.support.likelihood import checked_forecast
-from tests.support.odd_rows import hourly_records, traffic
+from tests.support.odd_rows import START, hourly_records, traffic
 from tests.support.tables import frame_of
 
 COUNTS = traffic(random.Random(5), 120)
@@ -86,6 +88,12 @@ def test_a_held_out_value_does_not_leak_into_its_own_or_earlier_predictions(spar
     assert altered[-2] != pytest.approx(original[-2])
 
 
+def test_the_next_value_model_learns_from_however_few_rows(spark):
+    train, validation = split_feature_rows(as_series(spark, range(0, 114, 3)), Holdout())
+    rows = train_next_value_model(train, "vehicles").transform(validation).collect()
+    assert [row.prediction for row in rows] == pytest.approx([row.vehicles for row in rows])
+
+
 def test_a_long_horizon_continues_where_each_run_of_steps_ends(spark):
     steps = forecast_series(as_series(spark, COUNTS), Order(3, 0, 2), horizon=300).orderBy("step")
     expected = brute_force.fit(COUNTS, (3, 0, 2)).forecast(COUNTS, 300)
@@ -122,6 +130,35 @@ def test_likelihood_fits_agree_with_a_kalman_filter(spark, configure, monkeypatc
         assert [row.forecast for row in rows] == pytest.approx(expected, rel=1e-6)
 
 
+@pytest.mark.parametrize("limit", [None, (likelihood, "MAX_PASSES"), (gaussian, "_NEWTON_STEPS")])
+def test_a_search_that_runs_out_is_reported(spark, monkeypatch, caplog, limit):
+    if limit:
+        monkeypatch.setattr(*limit, 1)
+    order = Order(2, 0, 0) if limit and limit[0] is gaussian else Order(2, 1, 1)
+    fits = fit_by_likelihood(as_series(spark, COUNTS), order)
+    likelihood.warn_if_unconverged(fits)
+    assert fits.first().converged == (limit is None) == ("did not converge" not in caplog.text)
+
+
+def test_a_series_that_fits_one_task_is_still_packed_in_small_arrays(spark, monkeypatch):
+    y, sizes = simulate([0.6], [0.4], 9000), []
+
+    def measured(*arguments, pack=Series.pack):
+        sizes.extend(row.size for row in pack(*arguments).select("size").collect())
+        return pack(*arguments)
+
+    monkeypatch.setattr(Series, "pack", measured)
+    series = as_series(spark, y)
+    fit = fit_by_likelihood(series).first()
+    checked_forecast(y, fit.ar, fit.ma, fit.loglik, 1)
+    model = (1, 0, START, 1, 0, 2, 9.0, 0.5, None, None, -1.2, 0.25, 1.0)
+    models = current_models(frame_of(spark, [model], TABLE_SCHEMAS["stored_models"]))
+    rows = sorted(predict_history(series, models).collect())
+    shocks, _ = brute_force.arma_shocks(y, 9.0, [0.5], [-1.2, 0.25])
+    assert [row.actual - row.prediction for row in rows] == pytest.approx(shocks)
+    assert not series.has_long and max(sizes) == PACK_ROWS == 4096
+
+
 def test_each_series_gets_the_likelihood_fit_of_its_own_chosen_order(spark):
     values, orders = [COUNTS, COUNTS[::-1], COUNTS], {0: (1, 0, 1), 1: (2, 1, 0)}
     rows = [(junction, *order) for junction, order in orders.items()]

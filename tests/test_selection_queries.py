@@ -1,10 +1,14 @@
 """Validation and order search against a loop over every series and order."""
 
+import pytest
+
+from seriesflow.models.mllib import load_model
 from seriesflow.queries import selection
 from tests.support import brute_force
 from tests.support.brute_force import ORDERS, mean_absolute_error
 from tests.support.compare import assert_rows
-from tests.support.tables import counts
+from tests.support.odd_rows import hourly_records
+from tests.support.tables import counts, write_tables
 
 PREDICTION_COLUMNS = "pos bigint, actual int, prediction double, one_step double"
 
@@ -28,9 +32,20 @@ def test_validation_predictions(spark, tables):
     )
 
 
-def test_validation_predictions_network(spark, tables):
-    result = selection.validation_predictions_network(spark, tables.path)
-    assert_rows(result, PREDICTION_COLUMNS, prediction_rows(counts(tables.network)))
+def test_validation_predictions_network(spark, tables, tmp_path):
+    y = counts(tables.network)
+    result = selection.validation_predictions_network(spark, tables.path, tmp_path)
+    assert_rows(result, PREDICTION_COLUMNS, prediction_rows(y))
+    if expected := brute_force.fit(y[brute_force.WARM_UP : brute_force.train_end(y)]).second:
+        saved = load_model(spark, tmp_path).stages[-1]
+        assert [saved.intercept, *saved.coefficients] == pytest.approx(expected, rel=1e-5, abs=1e-6)
+
+
+def test_a_network_fit_that_is_not_unique_predicts_and_saves_nothing(spark, tmp_path):
+    y = [5, 9, 20] * 28 + list(range(16))
+    data = write_tables(tmp_path / "data", traffic_counts=hourly_records(1, y))
+    assert selection.validation_predictions_network(spark, data.path, tmp_path / "model").isEmpty()
+    assert not (tmp_path / "model").exists()
 
 
 def test_validation_mae_by_junction(spark, tables):

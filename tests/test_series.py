@@ -55,6 +55,16 @@ def test_every_layout_gives_the_same_rows(spark, configure, layout):
     assert series.has_long == bool(LAYOUTS[layout])
 
 
+@pytest.mark.parametrize("size", [0, 1, 9, 200])
+def test_a_single_series_takes_its_lags_along_across_ranges(spark, configure, size):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    y = [None if t % 7 == 3 else t * 1.5 for t in range(size)]
+    frame = frame_of(spark, list(enumerate(y))[::-1], "t int, y double").coalesce(2)
+    rows = order_series(frame, [], ["t"], "y", lags=5).rows(5)
+    found = sorted(rows.select("pos", "length", "lag_1", "lag_5").collect())
+    assert found == list(zip(range(1, size + 1), [size] * size, [None] + y, [None] * 5 + y))
+
+
 def test_no_block_outgrows_a_task_even_if_all_rows_are_equal(spark, configure):
     configure({MIN_TASK_ROWS.key: 1, MAX_TASK_ROWS.key: 50})
     copies = spark.range(0, 1000, numPartitions=4).selectExpr("1 AS key", "0 AS t", "5 AS y")
@@ -105,7 +115,8 @@ def test_pairing_cuts_to_the_shorter_side(spark):
     assert sorted(pairs.select("pos", "y", "name").collect()) == [(1, 10, "a"), (2, 12, "b")]
 
 
-def test_a_range_longer_than_one_array_is_unfolded_whole(spark):
+def test_a_range_longer_than_one_array_is_unfolded_whole_by_many_tasks(spark):
     ranges = frame_of(spark, [(5, 200_000), (3, 2)], "low int, high int")
     numbers = explode_range(ranges, "n", F.col("low"), F.col("high"))
     assert numbers.agg(F.count("n"), F.sum("n")).first() == (199_996, sum(range(5, 200_001)))
+    assert numbers.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 50_000

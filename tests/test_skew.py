@@ -35,3 +35,5 @@ def test_long_texts_count_towards_the_size_of_a_lookup(spark, configure):
     keys = spark.range(3)
     assert Lookup(keys.selectExpr("CAST(id AS string) AS key"), ["key"]).is_small
     assert not Lookup(keys.selectExpr("repeat(CAST(id AS string), 999) AS key"), ["key"]).is_small
+    nested = keys.selectExpr("id AS key", "struct(array(binary(repeat('x', 999)))) AS nested")
+    assert not Lookup(nested, ["key"]).is_small
