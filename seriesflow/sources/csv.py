@@ -1,6 +1,9 @@
 """CSV input: training records and forecast requests."""
 
+import csv
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,24 +17,30 @@ from seriesflow.functions.text import (
     parse_time,
     trim,
 )
+from seriesflow.operators.skew import Lookup
 from seriesflow.schemas import RECORD_SCHEMA, column_name
 from seriesflow.sources.lines import STATUS, line_status, read_text_lines, without_needless_text
 from seriesflow.sources.tables import MissingInput, load_input, read_typed
 from seriesflow.sources.versioned import store
+from seriesflow.workspace import materialize
+
+# Each different header costs a pass over the lines, so a folder with more is refused.
+MAX_HEADERS = 32
 
 
 @dataclass(frozen=True)
 class CsvLines:
     """CSV files that may be dirty, as ``(file_id, line_no, line)``, and how to read their records.
 
-    ``header`` names the columns of the files, by default the schema's fields in order. Values must
-    have exactly their declared form, and there is no quoting. ``lenient`` instead allows quotes
-    and whatever Spark can cast, such as a time without seconds.
+    ``headers`` maps the text of each distinct first line to the columns that it names, and so
+    every file is read by its own. By default the columns are the schema's fields in order. Values
+    must have exactly their declared form, and there is no quoting. ``lenient`` instead allows
+    quotes and whatever Spark can cast, such as a time without seconds.
     """
 
     lines: DataFrame
     schema: StructType
-    header: tuple[str, ...] = ()
+    headers: Mapping[str, Sequence[str]] | None = None
     lenient: bool = False
 
     def parse(self) -> DataFrame:
@@ -40,46 +49,74 @@ class CsvLines:
         A record is a line with as many fields as the header. A field that is empty or does not fit
         its type is null.
         """
-        header = [column_name(name) for name in self.header or self.schema.names]
+        headers = self.headers or {"": self.schema.names}
+        if len(headers) == 1:
+            return self._parse(self.lines, *headers.values())
+        first_lines = materialize(self.lines.where("line_no = 1"))
+        parts = []
+        for text, names in headers.items():
+            files = Lookup(first_lines.where(F.col("line") == text).select("file_id"), ["file_id"])
+            parts.append(self._parse(files.join(self.lines, "left_semi"), names))
+        return reduce(DataFrame.unionByName, parts)
+
+    def load(self, path: str, watch: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Parse the lines into a table at ``path`` and return it.
+
+        The table is partitioned by ``status``, so one scan and one commit produce both the typed
+        records and the quarantine of malformed lines with their file, number and text. ``watch``
+        may attach an observation to that scan.
+        """
+        parsed = without_needless_text(self.parse())
+        return store(watch(parsed) if watch else parsed, path, partition_by=[STATUS])
+
+    def _parse(self, lines: DataFrame, names: Sequence[str]) -> DataFrame:
+        header = list(map(column_name, names))
         types = {column_name(field.name): field.dataType for field in self.schema}
         texts = {name: _field_text(header.index(name)) for name in types}
         typed = {
             name: text.try_cast(types[name]) if self.lenient else parse_as(text, types[name])
             for name, text in texts.items()
         }
-        body = self.lines.where((F.col("line_no") > 1) & ~is_blank(F.col("line")))
+        body = lines.where((F.col("line_no") > 1) & ~is_blank(F.col("line")))
         return (
             _with_fields(body, len(header), quoted=self.lenient)
             .withColumns(typed)
             .withColumn(STATUS, line_status(F.col("line"), F.col("_is_record"), typed))
-            .select(*self.lines.columns, *typed, STATUS)
+            .select(*lines.columns, *typed, STATUS)
         )
 
-    def load(self, path: str) -> DataFrame:
-        """Parse the lines into a table at ``path`` and return it.
-
-        The table is partitioned by ``status``, so one scan and one commit produce both the typed
-        records and the quarantine of malformed lines with their file, number and text.
-        """
-        return store(without_needless_text(self.parse()), path, partition_by=[STATUS])
-
 
-def open_csv(spark: SparkSession, path: str, schema: StructType, lenient: bool = False) -> CsvLines:
-    """Open CSV files that share a header, whose columns may come in any order.
+def open_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    lenient: bool = False,
+    stable_ids: bool = False,
+) -> CsvLines:
+    """Open CSV files, each of which may have its columns in another order.
 
     A path that ends in ``.parquet`` is instead a table of lines with the schema's fields in order.
+    ``stable_ids`` is as for :func:`read_text_lines`.
     """
     if path.rstrip("/").endswith(".parquet"):
         return CsvLines(read_typed(spark, path, "train_lines"), schema, lenient=lenient)
-    header = _read_header(spark, path, schema)
-    return CsvLines(read_text_lines(spark, path), schema, header, lenient)
+    lines = read_text_lines(spark, path, stable_ids)
+    distinct = lines.where("line_no = 1").select("line").distinct().take(MAX_HEADERS + 1)
+    if len(distinct) > MAX_HEADERS:
+        raise ValueError(f"The files of {path} have more than {MAX_HEADERS} different headers.")
+    headers = {}
+    for (text,) in distinct:
+        (names,) = csv.reader([text.removeprefix("\ufeff").strip()])
+        headers[text] = _checked_header(names, path, schema)
+    return CsvLines(lines, schema, headers, lenient)
 
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = RECORD_SCHEMA
 ) -> DataFrame:
-    """Read clean CSV files with Spark's own reader; a malformed line fails the job.
+    """Read clean CSV files with Spark's own reader.
 
+    A malformed line fails the job, and so does a file whose header differs from the others.
     ``schema=None`` infers the types instead, which costs a second scan and turns ids made of
     digits into numbers. Either way a time column, if there is one, becomes the zoneless
     ``date_time``.
@@ -87,11 +124,13 @@ def read_csv(
     reader = spark.read.format("csv").options(header=True, mode="FAILFAST")
     schema = schema or load_input(reader.option("inferSchema", True), path).schema
     types = {column_name(field.name): field.dataType for field in schema}
-    in_file_order = StructType()
-    for name in _read_header(spark, path, schema):
+    spelled = load_input(spark.read.format("csv").option("header", True), path).columns
+    names, in_file_order = _checked_header(spelled, path, schema), StructType()
+    for spelling, name in zip(spelled, names):
         kind = "timestamp_ntz" if name == "date_time" else types.get(name, "string")
-        in_file_order.add(name, kind)
-    return load_input(reader.schema(in_file_order), path).select(*types)
+        in_file_order.add(spelling, kind)
+    checked = reader.schema(in_file_order).option("enforceSchema", False)
+    return load_input(checked, path).toDF(*names).select(*types)
 
 
 def infer_column_types(lines: DataFrame, names: list[str]) -> DataFrame:
@@ -105,9 +144,8 @@ def infer_column_types(lines: DataFrame, names: list[str]) -> DataFrame:
     return per_file.select("file_id", F.inline("findings"))
 
 
-def _read_header(spark: SparkSession, path: str, schema: StructType) -> tuple[str, ...]:
-    """The files' columns under their table names; all of the schema's must be among them."""
-    names = load_input(spark.read.format("csv").option("header", True), path).columns
+def _checked_header(names: Sequence[str], path: str, schema: StructType) -> tuple[str, ...]:
+    """A file's columns under their table names; all of the schema's must be among them."""
     header = tuple(column_name(name.strip()) for name in names)
     missing = [name for name in schema.names if column_name(name) not in header]
     if missing:

@@ -47,15 +47,19 @@ def complete_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col(STATUS) == COMPLETE).drop("line", STATUS)
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, stable_ids: bool = False) -> DataFrame:
     """``(file_id, line_no, line)``: text files numbered by path and their lines by position.
 
-    A large file is read in splits by many tasks, and is neither sorted nor seen whole by any.
+    A large file is read in splits by many tasks, and is neither sorted nor seen whole by any. With
+    ``stable_ids`` a file's id is a hash of its path, which does not depend on the other files.
     """
     text = load_input(spark.read.format("text").option("lineSep", "\n"), path).selectExpr(
         "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS line"
     )
     numbered = number_pieces(text, ["file"], F.col("split"))
+    if stable_ids:
+        file_id = F.shiftrightunsigned(F.xxhash64("file"), 1).alias("file_id")
+        return numbered.rows.select(file_id, F.col(POS).alias("line_no"), "line")
     files = order_series(numbered.lengths, [], ["file"]).rows()
     lines = Lookup(files.select("file", F.col(POS).alias("file_id")), ["file"]).join(numbered.rows)
     return lines.select("file_id", F.col(POS).alias("line_no"), "line")

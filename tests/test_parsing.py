@@ -113,6 +113,16 @@ def test_columns_are_found_by_header_and_quotes_need_the_lenient_reader(spark, t
     assert parsed(lenient=True) == [plain, ('a"b', time, 4, 16, "complete"), malformed]
 
 
+def test_each_file_is_read_by_its_own_header_or_else_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("ID,DateTime,Junction,Vehicles\na,2024-03-10 02:30:00,4,15\n")
+    (tmp_path / "b.csv").write_text("ID,DateTime,Vehicles,Junction\nb,2024-03-10 02:30:00,16,4\n")
+    parsed = open_csv(spark, str(tmp_path), RECORD_SCHEMA).parse()
+    found = parsed.select("id", "junction", "vehicles").collect()
+    assert sorted(found) == [("a", 4, 15), ("b", 4, 16)]
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     (tmp_path / "train.csv").write_text("ID,DateTime,Junction\n")
     with pytest.raises(MissingInput, match="lacks Vehicles"):
