@@ -1,55 +1,70 @@
 """Merging deliveries of new, late and corrected counts into a history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesflow.operators.skew import Lookup
+from seriesflow.operators.traffic import usable_counts
 from seriesflow.schemas import RECORD_COLUMNS
-from seriesflow.workspace import materialize
 
-# What a merge did with a row: left it in the history, took it out, or put it in.
-FATE = "fate"
-KEPT = "kept"
-REPLACED = "replaced"
-DELIVERED = "delivered"
 
+def winning_updates(updates: DataFrame) -> DataFrame:
+    """Each id's latest update, then the greatest in its other fields, whatever their order.
 
-def merge_updates(history: DataFrame, updates: DataFrame) -> DataFrame:
-    """Let each id's winning update replace the history's rows with that id, in one pass over them.
-
-    Returns all old rows and the winners, each with its ``fate``. The winner is the latest received,
-    then the greatest in its other fields, so the order of the updates does not matter. Updates
-    without an id cannot be matched and take no part.
+    Updates without an id cannot be matched and take no part.
     """
-    winners = materialize(
+    return (
         updates.where(F.isnotnull("id"))
         .groupBy("id")
         .agg(F.max(F.struct("received_at", "date_time", "junction", "vehicles")).alias("winner"))
         .select("id", "winner.date_time", "winner.junction", "winner.vehicles")
     )
-    ids = Lookup(winners.select("id", F.lit(True).alias("has_update")), ["id"])
-    old = ids.join(history.select(*RECORD_COLUMNS), "left").select(
-        *RECORD_COLUMNS, F.when(F.col("has_update"), REPLACED).otherwise(KEPT).alias(FATE)
-    )
-    return old.unionByName(winners.withColumn(FATE, F.lit(DELIVERED)))
 
 
-def merged_records(merge: DataFrame) -> DataFrame:
-    """The history after :func:`merge_updates`."""
-    return merge.where(F.col(FATE) != REPLACED).select(*RECORD_COLUMNS)
+def with_ids_of(winners: DataFrame, records: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The records whose id is among the winners' or, as ``left_anti``, is not."""
+    return Lookup(winners.select("id"), ["id"]).join(records, how)
+
 
+def upsert(records: DataFrame, winners: DataFrame) -> DataFrame:
+    """Let each winner replace all records with its id, or else be added."""
+    return with_ids_of(winners, records, "left_anti").unionByName(winners)
 
-def with_origins(merge: DataFrame) -> DataFrame:
-    """:func:`merged_records`, each with an ``origin`` of history, updated or inserted."""
-    known = _rows_that_were(REPLACED, merge).select("id", F.lit("updated").alias("origin"))
-    delivered = _rows_that_were(DELIVERED, merge).join(known.distinct(), "id", "left")
-    kept = _rows_that_were(KEPT, merge).withColumn("origin", F.lit("history"))
-    return kept.unionByName(delivered.fillna({"origin": "inserted"}))
 
+def upsert_with_origins(records: DataFrame, winners: DataFrame) -> DataFrame:
+    """:func:`upsert`, with each row's ``origin``: history, updated or inserted."""
+    ids = Lookup(winners.select("id"), ["id"])
+    known = ids.join(records, "left_semi").select("id", F.lit("updated").alias("origin"))
+    delivered = winners.join(known.distinct(), "id", "left").fillna({"origin": "inserted"})
+    kept = ids.join(records, "left_anti").withColumn("origin", F.lit("history"))
+    return kept.unionByName(delivered)
 
-def record_changes(merge: DataFrame) -> DataFrame:
-    """The records that a merge added or removed; an unchanged resend is neither."""
-    return row_changes(_rows_that_were(REPLACED, merge), _rows_that_were(DELIVERED, merge))
+
+def by_day(records: DataFrame) -> DataFrame:
+    """The usable counts with the number of their ``day``."""
+    return usable_counts(records).withColumn("day", F.unix_date(F.col("date_time").cast("date")))
+
+
+def days_around(records: DataFrame, changes: DataFrame, reach: int) -> DataFrame:
+    """``(junction, day)`` of the changes, and of at least ``reach`` records to either side.
+
+    Only one count per junction and day is shuffled. Changed days count for nothing, so the answer
+    holds both before and after the changes.
+    """
+    rows = by_day(records).selectExpr("junction", "day", "false AS changed")
+    days = (
+        rows.union(by_day(changes).selectExpr("junction", "day", "true"))
+        .groupBy("junction", "day")
+        .agg(F.when(F.max("changed"), 0).otherwise(F.count("*")).alias("size"))
+    )
+    distances = []
+    for name, direction in [("earlier", F.asc), ("later", F.desc)]:
+        in_order = Window.partitionBy("junction").orderBy(direction("day"))
+        days = days.withColumn(name, F.sum("size").over(in_order) - F.col("size"))
+        last_change = F.max(F.when(F.col("size") == 0, F.col(name))).over(in_order)
+        distances.append(F.col(name) - last_change)
+    near = days.withColumn("between", F.least(*distances)).where(F.col("between") < reach)
+    return near.select("junction", "day")
 
 
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -78,7 +93,3 @@ def unknown_records(delivered: DataFrame, history: DataFrame) -> DataFrame:
     )
     distinct = marked.groupBy(*RECORD_COLUMNS).agg(F.max("known").alias("known"))
     return distinct.where("NOT known").drop("known")
-
-
-def _rows_that_were(fate: str, merge: DataFrame) -> DataFrame:
-    return merge.where(F.col(FATE) == fate).select(*RECORD_COLUMNS)

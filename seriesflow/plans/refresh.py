@@ -1,7 +1,7 @@
 """The recurring job that merges deliveries into the history and updates what depends on it."""
 
 from collections.abc import Callable
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,60 +10,78 @@ from seriesflow.models.arima import DEFAULT_ORDER, Order
 from seriesflow.models.forecast import DEFAULT_HORIZON, forecast_hours, gather_steps, unfold_steps
 from seriesflow.operators.features import DEFAULT_LAGS, lag_features
 from seriesflow.operators.merge import (
-    FATE,
-    KEPT,
-    merge_updates,
-    merged_records,
+    by_day,
+    days_around,
     net_copies,
-    record_changes,
     row_changes,
-    with_origins,
+    upsert,
+    upsert_with_origins,
+    winning_updates,
+    with_ids_of,
 )
-from seriesflow.operators.series import lag_names
+from seriesflow.operators.numbering import lag_names
 from seriesflow.operators.skew import Lookup
 from seriesflow.operators.traffic import BY_JUNCTION, count_series
 from seriesflow.schemas import RECORD_COLUMNS
-from seriesflow.sources.versioned import VersionedTable, store
-from seriesflow.workspace import materialize
+from seriesflow.sources.versioned import VersionedTable
+from seriesflow.workspace import materialize, scratch_scope
+
+
+@dataclass(frozen=True)
+class _Backlog:
+    """What has happened since a derived table was last brought up to date."""
+
+    before: DataFrame
+    winners: DataFrame
+    changes: DataFrame
+    junctions: Lookup
 
 
 class History:
     """A stored history of counts, and the forecasts and lag features derived from it.
 
-    Until the first merge the history is ``initial``, which is read where it lies. Each merge writes
-    the next version of ``<folder>/records``, partitioned by ``fate``, so one commit holds both the
-    new history and what changed. A derived table is labelled with the version it reflects and
-    catches up by reworking only the junctions changed since. A run that is stopped between any two
-    writes can therefore simply be started again.
+    The history is ``initial``, which is read where it lies, overlaid with the table
+    ``<folder>/records`` of each id's latest delivered record. A merge upserts only its own winners
+    there, in one commit, so it costs as much as the delivery. A derived table is labelled with the
+    version it reflects and catches up by reworking only what changed since. A run that is stopped
+    between any two writes can therefore simply be started again.
     """
 
     def __init__(self, initial: DataFrame, folder: str):
         self.spark = initial.sparkSession
         self.folder = folder
-        self._initial = initial.select(*RECORD_COLUMNS, F.lit(KEPT).alias(FATE))
-        self._merges = VersionedTable(self.spark, f"{folder}/records", self._initial.schema)
+        self._initial = initial.select(*RECORD_COLUMNS)
+        schema = self._initial.schema
+        self._delivered = VersionedTable(self.spark, f"{folder}/records", schema, key=["id"])
 
     @property
     def version(self) -> int:
-        """Number of the current version; 0 before the first merge."""
-        current = self._merges.current()
-        return current.number if current else 0
+        """The number of merges so far."""
+        current = self._delivered.current()
+        return int(current.label) if current else 0
 
     def read(self, version: int | None = None) -> DataFrame:
         """The records of a version, by default the current one."""
         version = self.version if version is None else version
-        return merged_records(self._merges.read(as_of=version) if version else self._initial)
+        if not version:
+            return self._initial
+        delivered = self._delivered.read(as_of=self._delivered.find(str(version)).number)
+        return upsert(self._initial, delivered)
 
-    def merge(self, updates: DataFrame) -> DataFrame:
-        """Upsert a delivery by id and return the merged records with their ``origin``.
+    def merge(self, updates: DataFrame) -> None:
+        """Upsert a delivery by id. Deliveries count in the order of their merges.
 
-        Deliveries count in the order of their merges. Updates without an id go to
-        ``<folder>/updates_without_id``.
+        Updates without an id are added to ``<folder>/updates_without_id``, unless they are there.
         """
-        store(updates.where(F.isnull("id")), f"{self.folder}/updates_without_id")
-        base = self.version
-        written = self._merges.replace(merge_updates(self.read(base), updates), str(base), [FATE])
-        return with_origins(self._merges.rows_of(written))
+        aside = VersionedTable(self.spark, f"{self.folder}/updates_without_id", updates.schema)
+        nameless = updates.where(F.isnull("id"))
+        aside.add(nameless.exceptAll(aside.read()) if aside.current() else nameless)
+        self._delivered.add(winning_updates(updates), str(self.version + 1))
+
+    def read_with_origins(self) -> DataFrame:
+        """The current records, each with the ``origin`` that the last merge gave it."""
+        before = max(self.version - 1, 0)
+        return upsert_with_origins(self.read(before), self._winners_after(before))
 
     def refresh_forecasts(
         self, order: Order = DEFAULT_ORDER, horizon: int = DEFAULT_HORIZON
@@ -74,9 +92,13 @@ class History:
             forecasts = forecast_hours(count_series(records), order, horizon)
             return gather_steps(forecasts, BY_JUNCTION, revised=junctions)
 
+        def revise(backlog: _Backlog) -> DataFrame:
+            changed = backlog.junctions
+            return forecast(changed.join(self.read(), "left_semi"), changed.table)
+
         name = "forecasts/arima_{}_{}_{}_for_{}h".format(*order, horizon)
         table = VersionedTable(self.spark, f"{self.folder}/{name}", key=BY_JUNCTION)
-        self._catch_up(table, forecast, lambda junctions, _, after: forecast(after, junctions))
+        self._catch_up(table, forecast, revise)
         return unfold_steps(table.read())
 
     def lag_table(self, lags: int = DEFAULT_LAGS) -> VersionedTable:
@@ -94,7 +116,14 @@ class History:
         def build(records: DataFrame) -> DataFrame:
             return features(records).withColumn("copies", F.lit(1).cast("bigint"))
 
-        def revise(_: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+        def revise(backlog: _Backlog) -> DataFrame:
+            # Only the days around each change are lagged. Where two such stretches meet, the lags
+            # are wrong, but in the same way before and after, and so cancel.
+            touched = backlog.junctions.join(backlog.before, "left_semi")
+            around = materialize(days_around(touched, backlog.changes, lags))
+            days = Lookup(around, around.columns)
+            before = materialize(days.join(by_day(touched), "left_semi").drop("day"))
+            after = days.join(by_day(upsert(before, backlog.winners)), "left_semi")
             changes = row_changes(features(before), features(after))
             return changes.withColumnRenamed("delta", "copies")
 
@@ -105,33 +134,31 @@ class History:
         self,
         table: VersionedTable,
         build: Callable[[DataFrame], DataFrame],
-        revise: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
+        revise: Callable[[_Backlog], DataFrame],
     ) -> DataFrame:
         """Update a derived table and return the rows written.
 
-        A stale table gets ``revise(junctions, before, after)`` for the junctions that changed, with
-        their records then and now. One that is new, or whose version of the history has been
-        cleared away, gets ``build(records)``.
+        A stale table gets ``revise(backlog)``. One that is new, or whose version of the history
+        has since been compacted away, gets ``build(records)``.
         """
-        version, reflected = self.version, table.current()
-        since = int(reflected.label) if reflected else None
-        if since == version:
+        version, reflected = str(self.version), table.current()
+        if reflected and reflected.label == version:
             return table.read().limit(0)
-        if since is None or not self._can_replay_from(since):
-            return table.rows_of(table.replace(build(self.read()), str(version)))
-
-        merges = map(self._merges.rows_of, self._merges.versions_after(since))
-        changes = record_changes(reduce(DataFrame.unionByName, merges))
-        junctions = materialize(changes.select("junction").dropna().distinct())
-        changed = Lookup(junctions, ["junction"])
-        before, after = (changed.join(self.read(at), "left_semi") for at in (since, version))
-        return table.rows_of(table.add(revise(junctions, before, after), str(version)))
-
-    def _can_replay_from(self, version: int) -> bool:
-        """Whether a version is still stored, and so is the merge whose label names it as base."""
-        stored = self._merges.versions_after(version - 1)
-        is_stored = version == 0 or any(merge.number == version for merge in stored)
-        return is_stored and any(merge.label == str(version) for merge in stored)
+        readable = {"0", *(live.label for live in self._delivered.live_versions())}
+        with scratch_scope(self.spark):
+            if not reflected or reflected.label not in readable:
+                return table.rows_of(table.replace(build(self.read()), version))
+            return table.rows_of(table.add(revise(self._backlog(int(reflected.label))), version))
+
+    def _backlog(self, since: int) -> _Backlog:
+        before, winners = self.read(since), self._winners_after(since)
+        changes = materialize(row_changes(with_ids_of(winners, before), winners))
+        junctions = Lookup(changes.select("junction").dropna().distinct(), ["junction"])
+        return _Backlog(before, winners, changes, junctions)
+
+    def _winners_after(self, version: int) -> DataFrame:
+        live = self._delivered.live_versions()
+        return self._delivered.merged([later for later in live if int(later.label) > version])
 
 
 def run_refresh(

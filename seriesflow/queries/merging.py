@@ -11,7 +11,9 @@ from seriesflow.workspace import output_folder
 
 def merge_count_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert new, late and corrected counts into the stored history by record id."""
-    return _history(spark, data_dir, output).merge(read_table(spark, data_dir, "count_updates"))
+    history = _history(spark, data_dir, output)
+    history.merge(read_table(spark, data_dir, "count_updates"))
+    return history.read_with_origins()
 
 
 def refresh_lag_features(
