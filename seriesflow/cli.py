@@ -9,9 +9,11 @@ from seriesflow.models.arima import DEFAULT_ORDER, SEARCH_D, SEARCH_P, SEARCH_Q,
 from seriesflow.models.estimators import ESTIMATORS, LEAST_SQUARES
 from seriesflow.models.forecast import DEFAULT_HORIZON
 from seriesflow.plans.batch import run_batch_forecast
+from seriesflow.plans.feeds import run_feeds
 from seriesflow.plans.ingest import run_ingest_forecast
 from seriesflow.plans.refresh import run_refresh
 from seriesflow.plans.replay import DEFAULT_BATCH_SIZE, DEFAULT_SECONDS_PER_BATCH, run_replay
+from seriesflow.plans.retrain import run_retraining
 from seriesflow.queries.catalog import all_queries
 from seriesflow.session import open_session
 from seriesflow.sources.tables import MissingInput, read_typed
@@ -52,8 +54,8 @@ def _parser() -> argparse.ArgumentParser:
         batch.add_argument(f"-{name}", type=int, nargs="+", default=values, help="values to try")
 
     replay = command("replay", _replay, train=train, output="folder for the batches")
-    replay.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
     replay.add_argument("--seconds-per-batch", type=float, default=DEFAULT_SECONDS_PER_BATCH)
+    replay.add_argument("--paced", action="store_true", help="release each batch only when due")
 
     state = "folder that remembers earlier runs"
     ingest = command("ingest", _ingest, feed="folder of the feed", state=state, output=output)
@@ -64,12 +66,19 @@ def _parser() -> argparse.ArgumentParser:
     tables = {"history": "Parquet table of counts", "updates": "Parquet table of the delivery"}
     refresh = command("refresh", _refresh, **tables, state=state)
 
-    for job in (batch, replay):
+    feed = "folder for the feeds"
+    feeds = command("feeds", _feeds, train=train, feed=feed, state=state, output=output)
+    models = "Parquet table of stored models"
+    command("retrain", _retrain, history=tables["history"], models=models, output=output)
+
+    for job in (replay, feeds):
+        job.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
+    for job in (batch, replay, feeds):
         job.add_argument("--lenient", action="store_true", help="allow quotes and other time forms")
     for job in (batch, ingest):
         job.add_argument("--by-junction", action="store_true", help="one series per junction")
         job.add_argument("--estimator", choices=ESTIMATORS, default=LEAST_SQUARES)
-    for job in (ingest, refresh):
+    for job in (ingest, refresh, feeds):
         job.add_argument("--order", type=int, nargs=3, default=DEFAULT_ORDER, metavar=tuple("PDQ"))
         job.add_argument("--horizon", type=int, default=DEFAULT_HORIZON, help="hours to forecast")
 
@@ -104,13 +113,14 @@ def _replay(options: argparse.Namespace) -> None:
         options.output,
         batch_size=options.batch_size,
         seconds_per_batch=options.seconds_per_batch,
+        paced=options.paced,
         lenient=options.lenient,
     )
     print(replay.folder)
 
 
 def _ingest(options: argparse.Namespace) -> int | None:
-    """Take in a feed of JSON lines and forecast from the sessions that have newly closed."""
+    """Take in a feed of JSON lines and forecast from the closed sessions that have changed."""
     result = run_ingest_forecast(
         open_session(),
         options.feed,
@@ -124,10 +134,36 @@ def _ingest(options: argparse.Namespace) -> int | None:
         files_per_batch=options.files_per_batch,
         seconds_per_batch=options.seconds_per_batch,
     )
-    print(result.predictions)
+    if result.predictions:
+        print(result.predictions)
     return NO_MODEL if result.forecasts.isEmpty() else None
 
 
+def _feeds(options: argparse.Namespace) -> int | None:
+    """Send each training CSV file as a feed of its own, take it in and forecast it."""
+    forecasts = run_feeds(
+        open_session(),
+        options.train,
+        options.feed,
+        options.state,
+        options.output,
+        batch_size=options.batch_size,
+        order=Order(*options.order),
+        horizon=options.horizon,
+        lenient=options.lenient,
+    )
+    forecasts.show()
+    return NO_MODEL if forecasts.isEmpty() else None
+
+
+def _retrain(options: argparse.Namespace) -> None:
+    """Train every junction anew and promote the models that beat the stored ones."""
+    spark = open_session()
+    history = read_typed(spark, options.history, "traffic_counts")
+    stored = read_typed(spark, options.models, "stored_models")
+    run_retraining(history, stored, options.output).show()
+
+
 def _refresh(options: argparse.Namespace) -> None:
     """Merge a delivery of counts into the stored history and update the forecasts."""
     spark = open_session()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from seriesflow.models.arima import SEARCH_ORDERS, Order, lags_needed
 from seriesflow.models.estimators import LEAST_SQUARES, check_estimator, fit_chosen
 from seriesflow.models.forecast import forecast_requests
+from seriesflow.models.likelihood import warn_if_unconverged
 from seriesflow.models.search import mark_best, score_orders
 from seriesflow.operators.issued import stack_for_chart
 from seriesflow.operators.series import Series, order_series
@@ -19,6 +20,7 @@ from seriesflow.sources.csv import open_csv
 from seriesflow.sources.lines import FILE_ORDER, all_records, complete_records
 from seriesflow.sources.sinks import write_submission
 from seriesflow.sources.versioned import store
+from seriesflow.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +33,8 @@ class BatchResult:
     """What a batch run wrote.
 
     ``predictions`` has one row per request, with a null ``vehicles``, order and ``mae`` where its
-    series has no model. ``submission`` is the folder of the ``ID,Vehicles`` files.
+    junction has no model; a single series without a model gives no rows at all. ``submission`` is
+    the folder of the ``ID,Vehicles`` files, which hold exactly those rows.
     """
 
     predictions: DataFrame
@@ -62,25 +65,28 @@ def run_batch_forecast(
     ``scores``, ``models``, ``predictions`` and ``chart``, and the CSV ``submission``.
     """
     check_estimator(estimator)
-    train_lines = open_csv(spark, train, RECORD_SCHEMA, lenient)
-    test_lines = open_csv(spark, test, REQUEST_SCHEMA, lenient)
-    history = complete_records(train_lines.load(f"{output}/train"))
-    asked = test_lines.load(f"{output}/test")
-
-    depth = lags_needed(orders)
-    series = count_series(history, BY_JUNCTION if by_junction else WHOLE_NETWORK)
-    scores = store(mark_best(score_orders(series, orders), series.keys), f"{output}/scores")
-    chosen = scores.where("best").select(*series.keys, *_CHOICE)
-    models = store(fit_chosen(series, chosen, orders, estimator), f"{output}/models")
+    with scratch_scope(spark):
+        train_lines = open_csv(spark, train, RECORD_SCHEMA, lenient)
+        test_lines = open_csv(spark, test, REQUEST_SCHEMA, lenient)
+        history = complete_records(train_lines.load(f"{output}/train"))
+        asked = test_lines.load(f"{output}/test")
+
+        depth = lags_needed(orders)
+        series = count_series(history, BY_JUNCTION if by_junction else WHOLE_NETWORK, lags=depth)
+        scores = store(mark_best(score_orders(series, orders), series.keys), f"{output}/scores")
+        chosen = scores.where("best").select(*series.keys, *_CHOICE)
+        models = store(fit_chosen(series, chosen, orders, estimator), f"{output}/models")
+        forecasts = forecast_requests(_request_series(asked, by_junction), models, depth, _CHOICE)
+        answers = store(forecasts.select(*_REQUEST, "forecast", *_CHOICE), f"{output}/predictions")
+
     has_model = not models.isEmpty()
     if not has_model:
         log.error("No order could be fitted to %s; %s/scores has the reasons.", train, output)
-
-    forecasts = forecast_requests(_request_series(asked, by_junction), models, depth, _CHOICE)
-    predictions = store(forecasts.select(*_REQUEST, "forecast", *_CHOICE), f"{output}/predictions")
-    answered = predictions.where(F.isnotnull("forecast") & F.isnotnull("date_time"))
-    store(stack_for_chart(history, answered, ["junction"]), f"{output}/chart")
-    predictions = predictions.withColumnRenamed("forecast", "vehicles")
+    warn_if_unconverged(models)
+    answered = answers.where(F.isnotnull("forecast"))
+    timed = answered.where(F.isnotnull("date_time"))
+    store(stack_for_chart(history, timed, ["junction"]), f"{output}/chart")
+    predictions = (answers if by_junction else answered).withColumnRenamed("forecast", "vehicles")
     submission = write_submission(predictions, output, FILE_ORDER)
     return BatchResult(predictions, models, submission, has_model)
 

@@ -1,43 +1,61 @@
-"""The receiver job: land the feed, then validate and forecast whatever has newly arrived whole."""
+"""The receiver job: land the feed, then validate and forecast the closed sessions that changed."""
 
+import hashlib
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.models.arima import DEFAULT_ORDER, Order, lags_needed
-from seriesflow.models.estimators import LEAST_SQUARES, check_estimator, fit_chosen
-from seriesflow.models.forecast import DEFAULT_HORIZON, gather_steps, hourly_forecast, unfold_steps
-from seriesflow.models.validation import held_out_errors
+from seriesflow.models.arima import DEFAULT_ORDER, OK, Order, lags_needed
+from seriesflow.models.estimators import LEAST_SQUARES, check_estimator, fit_final
+from seriesflow.models.forecast import DEFAULT_HORIZON, gather_steps, hourly_forecast
+from seriesflow.models.validation import validate
 from seriesflow.operators.issued import stack_for_chart
 from seriesflow.operators.series import Series
 from seriesflow.operators.skew import Lookup
 from seriesflow.operators.summaries import summarize
 from seriesflow.operators.traffic import count_series
-from seriesflow.sources.feed import closed_sessions
+from seriesflow.sources.feed import session_states
 from seriesflow.sources.lines import all_records, complete_records
 from seriesflow.sources.sinks import write_forecast_csv
 from seriesflow.sources.tables import read_table, table_path
-from seriesflow.sources.versioned import VersionedTable, store
+from seriesflow.sources.versioned import VersionedFolder, VersionedTable
 from seriesflow.streaming.landing import land_lines
 from seriesflow.streaming.runner import read_feed, read_json_lines
-from seriesflow.workspace import is_finished, materialize
+from seriesflow.workspace import (
+    exists,
+    hadoop_path,
+    is_finished,
+    mark_finished,
+    materialize,
+    scratch_scope,
+)
 
 log = logging.getLogger(__name__)
 
 SESSION = "session_id"
 JUNCTION = "junction"
 
+# A session's status where it is not that of its own fit: still open or broken, without a complete
+# record, or trained on only together with other sessions.
+NOT_CLOSED = "not_closed"
+EMPTY = "empty"
+POOLED = "pooled"
+
 
 @dataclass(frozen=True)
 class IngestResult:
-    """Every series' current forecast with its ``mae``, and the CSV folder of those of this run."""
+    """Every series' current forecast with its ``mae``, and the account of all ``sessions``.
+
+    ``predictions`` is the CSV folder of the forecasts that this run made, if it made any.
+    """
 
     forecasts: DataFrame
-    predictions: str
+    sessions: DataFrame
+    predictions: str | None
 
 
 def run_ingest_forecast(
@@ -54,22 +72,45 @@ def run_ingest_forecast(
     files_per_batch: int | None = None,
     seconds_per_batch: float | None = None,
 ) -> IngestResult:
-    """Land new feed lines under ``state`` and forecast from the sessions that have newly closed.
+    """Land new feed lines under ``state`` and rework every session that has closed or grown.
+
+    ``feed`` is a folder with the tables ``feed_lines`` and ``feed_sessions``, either of which may
+    be ahead of the other. With ``json_files`` it instead holds the JSON lines files of one session,
+    as the replay job writes them, which has closed once there is a ``_SUCCESS`` file; each such
+    folder gets the next session id. Open and broken sessions are landed but never trained on. Each
+    session is one series, or with ``by_junction`` each junction across sessions.
 
-    ``feed`` is a folder with the tables ``feed_lines`` and ``feed_sessions``. With ``json_files``
-    it instead holds the JSON lines files of one session, as the replay job writes them, which has
-    closed once there is a ``_SUCCESS`` file. Open and broken sessions are landed but never trained
-    on. Each session is one series, or with ``by_junction`` each junction across sessions.
+    Under ``output``, a run upserts these tables, and writes nothing if nothing has changed:
 
-    Under ``output``, a run upserts the tables ``summaries`` and ``forecasts``. The forecasts that
-    it made also go to ``predictions/<run stamp>`` as CSV, and with their counts to ``chart``. Other
-    model settings need another ``output``.
+    - ``summaries`` of all records of each closed session;
+    - ``forecasts``, with each series' status, coefficients, ``mae`` and forecast ``steps``;
+    - ``chart``, with each series' counts and forecasts;
+    - ``sessions``, the account of every session: its complete records, status and own model.
+
+    New forecasts also go to ``predictions/<run stamp>`` as CSV. Other model settings need another
+    ``output``.
     """
     check_estimator(estimator)
-    lines, closed = _open_feed(spark, feed, json_files, files_per_batch)
-    landed = land_lines(lines, state, seconds_per_batch)
+    if json_files:
+        lines = read_json_lines(spark, feed, files_per_batch)
+        landed, sessions = _land_as_session(lines, feed, state, output, seconds_per_batch)
+    else:
+        sessions = session_states(read_table(spark, feed, "feed_sessions"))
+        lines = read_feed(spark, table_path(feed, "feed_lines"), files_per_batch)
+        landed = land_lines(lines, state, seconds_per_batch)
+
+    outputs = _Outputs(spark, output, JUNCTION if by_junction else SESSION)
+    if json_files and by_junction:
+        landed, sessions = _with_earlier_feeds(landed, sessions, state, outputs.sessions)
     forecast = partial(validate_and_forecast, order=order, horizon=horizon, estimator=estimator)
-    return _publish(landed, closed, JUNCTION if by_junction else SESSION, forecast, output)
+    with scratch_scope(spark):
+        predictions = outputs.catch_up(landed, sessions, forecast)
+    if not predictions:
+        log.warning("Nothing was forecast: no closed session with enough records has changed.")
+    log.info("Summaries are in %s/summaries, errors in %s/forecasts.", output, output)
+    log.info("The table %s/sessions accounts for every session.", output)
+    forecasts = _steps(outputs.forecasts.read(), outputs.key)
+    return IngestResult(forecasts, outputs.sessions.read(), predictions)
 
 
 def validate_and_forecast(
@@ -78,66 +119,114 @@ def validate_and_forecast(
     horizon: int = DEFAULT_HORIZON,
     estimator: str = LEAST_SQUARES,
 ) -> DataFrame:
-    """``(keys, step, date_time, forecast, mae)`` for each series on which both fits work.
+    """Each series' row of :func:`validate` and, if its status is ok, its forecast ``steps``.
 
-    The error is measured on held-out values, and the forecast comes from a refit on all of them.
+    These come from the ``refit`` on all values, and are null like it if that fails.
     """
-    errors = held_out_errors(series, order).select(*series.keys, "mae")
-    validated = errors.withColumns({name: F.lit(part) for name, part in order._asdict().items()})
-    models = fit_chosen(series, validated, [order], estimator)
-    steps = hourly_forecast(models, lags_needed([order]), horizon)
-    return steps.select(*series.keys, "step", "date_time", "forecast", "mae")
-
-
-def _open_feed(
-    spark: SparkSession, feed: str, json_files: bool, files_per_batch: int | None
+    keys = list(series.keys)
+    steps = hourly_forecast(fit_final(series, order, estimator), lags_needed([order]), horizon)
+    refit = F.struct("ar", "ma", "loglik", "converged").alias("refit")
+    steps = steps.select(*keys, refit, "step", "date_time", "forecast")
+    gathered = gather_steps(steps, [*keys, "refit"])
+    both = validate(series, order).join(gathered.hint("merge"), keys, "left")
+    return both.withColumn("steps", F.when(F.col("status") == OK, F.col("steps")))
+
+
+class _Outputs:
+    """The receiver's tables, for series by ``key``."""
+
+    def __init__(self, spark: SparkSession, folder: str, key: str):
+        self.folder, self.key = folder, key
+        self.summaries = VersionedTable(spark, f"{folder}/summaries", key=[SESSION])
+        self.forecasts = VersionedTable(spark, f"{folder}/forecasts", key=[key])
+        self.chart = VersionedTable(spark, f"{folder}/chart", key=[key], unique=False)
+        self.sessions = VersionedTable(spark, f"{folder}/sessions", key=[SESSION])
+
+    def catch_up(
+        self, landed: DataFrame, sessions: DataFrame, forecast: Callable[[Series], DataFrame]
+    ) -> str | None:
+        """Rework the sessions whose state or line count is not what ``sessions`` last noted.
+
+        That table is written last, so a run that stops is simply done again. Returns the folder of
+        the new forecasts.
+        """
+        counts = landed.groupBy(SESSION).agg(F.count("*").alias("lines"))
+        changed = sessions.join(counts, SESSION, "left").fillna({"lines": 0})
+        is_first_run = self.sessions.current() is None
+        if not is_first_run:
+            changed = changed.join(self.sessions.read(), changed.columns, "left_anti")
+        changed = Lookup(materialize(changed), [SESSION])
+        if changed.is_empty and not is_first_run:
+            return None
+
+        arrived = changed.join(landed)
+        self.summaries.add(summarize(all_records(arrived.where("closed")), [SESSION]))
+        records = complete_records(arrived.where("closed"))
+        if self.key != SESSION and not is_first_run:
+            # A series that spans sessions is refitted with its records from the earlier ones.
+            closed = _only(sessions.where("closed").select(SESSION), complete_records(landed))
+            records = _only(materialize(records.select(self.key).distinct()), closed)
+
+        models, predictions = self._publish(records, forecast(count_series(records, [self.key])))
+        described = summarize(complete_records(arrived), [SESSION])
+        self.sessions.add(self._account(changed.table, described, models))
+        return predictions
+
+    def _publish(self, records: DataFrame, models: DataFrame) -> tuple[DataFrame, str | None]:
+        tally = Observation()
+        figures = F.count("steps").alias("made"), F.expr("count_if(NOT refit.converged) AS adrift")
+        models = self.forecasts.rows_of(self.forecasts.add(models.observe(tally, *figures)))
+        if tally.get["adrift"]:
+            log.warning("%d fits did not converge.", tally.get["adrift"])
+        steps = _steps(models, self.key)
+        self.chart.add(stack_for_chart(records, steps, [self.key]))
+        if not tally.get["made"]:
+            return models, None
+        folders = tally.get["made"] if self.key == SESSION else None
+        return models, write_forecast_csv(steps, self.folder, [self.key], folders)
+
+    def _account(self, sessions: DataFrame, described: DataFrame, models: DataFrame) -> DataFrame:
+        account = sessions.join(described, SESSION, "left").fillna(0, ["records", "junctions"])
+        fitted = F.lit(POOLED)
+        if self.key == SESSION:
+            account, fitted = account.join(models.drop("steps"), SESSION, "left"), F.col("status")
+        untrained = F.when(~F.col("closed"), NOT_CLOSED).when(F.col("records") == 0, EMPTY)
+        return account.withColumn("status", untrained.otherwise(fitted))
+
+
+def _land_as_session(
+    lines: DataFrame, feed: str, state: str, output: str, seconds_per_batch: float | None
 ) -> tuple[DataFrame, DataFrame]:
-    """The stream of lines, and the sessions that had closed before it is read.
-
-    A session that closes later may have lines that this run does not see.
-    """
-    if not json_files:
-        closed = closed_sessions(read_table(spark, feed, "feed_sessions"))
-        return read_feed(spark, table_path(feed, "feed_lines"), files_per_batch), closed
-    closed = spark.range(int(is_finished(spark, feed)), numPartitions=1).toDF(SESSION)
-    lines = read_json_lines(spark, feed, files_per_batch)
-    return lines.selectExpr(f"0L AS {SESSION}", "line"), closed
-
-
-def _publish(
-    landed: DataFrame,
-    closed: DataFrame,
-    key: str,
-    forecast: Callable[[Series], DataFrame],
-    output: str,
-) -> IngestResult:
-    """Bring the outputs up to date with the closed sessions that they do not cover yet.
-
-    Sessions are noted as covered only at the very end, so a run that stops is simply done again.
-    """
-    spark = landed.sparkSession
-    covered = VersionedTable(spark, f"{output}/covered_sessions", closed.schema)
-    summaries = VersionedTable(spark, f"{output}/summaries", key=[SESSION])
-    forecasts = VersionedTable(spark, f"{output}/forecasts", key=[key])
-
-    new_sessions = closed.join(covered.read(), SESSION, "left_anti")
-    arrived = _only(new_sessions, landed)
-    summaries.add(summarize(all_records(arrived), [SESSION]))
-
-    records, revised = complete_records(arrived), None
-    if key != SESSION and covered.current():
-        # A series that spans sessions is refitted with its records from the earlier ones.
-        revised = materialize(records.select(key).distinct())
-        records = _only(revised, complete_records(_only(closed, landed)))
-    written = forecasts.add(gather_steps(forecast(count_series(records, [key])), [key], revised))
-    made = unfold_steps(forecasts.rows_of(written))
-
-    store(stack_for_chart(records, made, [key]), f"{output}/chart")
-    predictions = write_forecast_csv(made, output, [key], folder_per_series=key == SESSION)
-    covered.add(new_sessions)
-    if made.isEmpty():
-        log.warning("Nothing was forecast: no session has newly closed with enough records.")
-    return IngestResult(unfold_steps(forecasts.read()), predictions)
+    """Land a folder of JSON lines under the session id that ``<output>/feeds`` keeps for it."""
+    spark = lines.sparkSession
+    file_system, location = hadoop_path(spark, feed)
+    label = hashlib.sha256(file_system.makeQualified(location).toString().encode()).hexdigest()[:24]
+    register = VersionedFolder(spark, f"{output}/feeds")
+    entry = register.find(label) or register.next_version(label)
+    mark_finished(spark, entry.path)
+
+    session = F.lit(entry.number - 1).cast("bigint").alias(SESSION)
+    sessions = spark.range(1).select(session, F.lit(is_finished(spark, feed)).alias("closed"))
+    folder = f"{state}/feed-{entry.number - 1}"
+    return land_lines(lines.select(session, "line"), folder, seconds_per_batch), sessions
+
+
+def _with_earlier_feeds(
+    landed: DataFrame, sessions: DataFrame, state: str, account: VersionedTable
+) -> tuple[DataFrame, DataFrame]:
+    """Add the other folders that runs into the same output have landed, one for each such run."""
+    if account.current() is None:
+        return landed, sessions
+    others = account.read().select(sessions.columns).join(sessions, SESSION, "left_anti")
+    reader = landed.sparkSession.read.schema(landed.schema)
+    for session, _ in others.toLocalIterator():
+        if exists(landed.sparkSession, path := f"{state}/feed-{session}/landed"):
+            landed = landed.unionByName(reader.parquet(path))
+    return landed, sessions.union(others)
+
+
+def _steps(models: DataFrame, key: str) -> DataFrame:
+    return models.select(key, F.inline("steps"), "mae")
 
 
 def _only(keys: DataFrame, rows: DataFrame) -> DataFrame:

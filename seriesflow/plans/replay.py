@@ -2,22 +2,28 @@
 
 import logging
 import math
+import time
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from seriesflow.functions.columns import all_present
 from seriesflow.functions.wire import encode_record
 from seriesflow.operators.numbering import POS
-from seriesflow.operators.skew import MAX_TASK_ROWS
 from seriesflow.operators.traffic import WHOLE_NETWORK, count_series
 from seriesflow.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 from seriesflow.sources.csv import open_csv
 from seriesflow.sources.lines import complete_records
-from seriesflow.sources.versioned import VersionedFolder, store
+from seriesflow.sources.sinks import json_batches
+from seriesflow.sources.versioned import Version, VersionedFolder, VersionedTable
 from seriesflow.streaming.landing import land_lines
 from seriesflow.streaming.runner import read_json_lines
+from seriesflow.workspace import hadoop_path, mark_finished
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +31,12 @@ log = logging.getLogger(__name__)
 DEFAULT_BATCH_SIZE = 1000
 DEFAULT_SECONDS_PER_BATCH = 5
 
+# Readers do not look into a folder whose name begins with an underscore.
+_STAGED = "_staged"
+
+# Measurements are stored after this many batches, so they never pile up in memory.
+_METRICS_PER_WRITE = 10_000
+
 
 class DeliveryMismatch(RuntimeError):
     """The records received are not the records sent."""
@@ -36,19 +48,24 @@ class Tally(NamedTuple):
     records: int
     checksum: int
 
-    @classmethod
-    def of(cls, records: DataFrame) -> "Tally":
-        """Add up a table of records."""
-        hashes = F.sum(F.xxhash64(*RECORD_COLUMNS).cast("decimal(28,0)"))
-        count, total = records.agg(F.count("*"), hashes).first()
-        return cls(count, int(total or 0) % 2**64)
+    @staticmethod
+    def aggregates() -> list[Column]:
+        """The two figures of a group's complete records."""
+        is_complete = all_present(RECORD_COLUMNS)
+        hashes = F.when(is_complete, F.xxhash64(*RECORD_COLUMNS).cast("decimal(28,0)"))
+        checksum = F.pmod(F.zeroifnull(F.sum(hashes)), F.lit(2**63 - 1)).cast("bigint")
+        return [F.count_if(is_complete).alias("records"), checksum.alias("checksum")]
 
 
 @dataclass(frozen=True)
 class Replay:
-    """What was sent: each record with its batch and ``line``, and the folder of batch files."""
+    """What was sent: each record with its batch and ``line``, and the folder of batch files.
+
+    ``metrics`` has the measured progress after each batch.
+    """
 
     sent: DataFrame
+    metrics: DataFrame
     folder: str
     batches: int
     tally: Tally
@@ -61,41 +78,46 @@ def run_replay(
     *,
     batch_size: int = DEFAULT_BATCH_SIZE,
     seconds_per_batch: float = DEFAULT_SECONDS_PER_BATCH,
+    paced: bool = False,
     lenient: bool = False,
 ) -> Replay:
-    """Write the complete records as one JSON lines file per batch, under ``<output>/batches``.
+    """Deliver the complete records as one JSON lines file per batch, under ``<output>/batches``.
 
-    Batches are written in parallel and no executor sleeps: the pace is recorded in the table
-    ``<output>/schedule``, and a receiver keeps it with its trigger. Lines that cannot be used stay
-    in ``<output>/train``. Replaying the same records again writes no batch a second time.
+    Executors write all batches in parallel to a hidden folder. The batches are then released in
+    order by renaming them, at once or, if ``paced``, each when it is due, so no executor sleeps.
+    The table ``<output>/metrics`` gets every batch's measured progress, and lines that cannot be
+    used stay in ``<output>/train``. Replaying the same records again sends nothing a second time.
     """
     if batch_size < 1 or seconds_per_batch < 0:
         raise ValueError("The batch size must be positive and the pause must not be negative.")
-    lines = open_csv(spark, train, RECORD_SCHEMA, lenient)
-    records = complete_records(lines.load(f"{output}/train"))
-    batch_id = F.expr(f"({POS} - 1) div {batch_size}")
-    sent = (
-        count_series(records, WHOLE_NETWORK, keep=RECORD_COLUMNS)
-        .rows()
-        .select(
-            POS,
-            batch_id.alias("batch_id"),
-            (batch_id * seconds_per_batch).alias("due_seconds"),
-            *RECORD_COLUMNS,
-            encode_record(records).alias("line"),
-        )
-    )
+    lines, seen = open_csv(spark, train, RECORD_SCHEMA, lenient), Observation()
+    loaded = lines.load(f"{output}/train", lambda rows: rows.observe(seen, *Tally.aggregates()))
+    records, tally = complete_records(loaded), Tally(**seen.get)
+    batch_id = F.expr(f"({POS} - 1) div {batch_size}").alias("batch_id")
+    in_order = count_series(records, WHOLE_NETWORK, RECORD_COLUMNS).rows().select("*", batch_id)
 
-    tally = Tally.of(records)
     batches = math.ceil(tally.records / batch_size)
     content = f"{tally.records}x{tally.checksum:x}x{batch_size}"
     folder = VersionedFolder(spark, f"{output}/batches")
+    metrics = VersionedTable(spark, f"{output}/metrics")
     version = folder.current()
     if version is None or version.label != content:
-        version = folder.publish(_batch_writer(sent, batches), content)
-    store(_schedule(spark, tally.records, batch_size, seconds_per_batch), f"{output}/schedule")
-    log.info("Sent %d records in %d batches to %s.", tally.records, batches, version.path)
-    return Replay(sent, version.path, batches, tally)
+        version, started = folder.next_version(content), time.monotonic()
+        # Numbers are padded so that the folders' names sort in batch order.
+        padded = F.lpad(F.col("batch_id").cast("string"), len(str(batches)), "0")
+        staged = json_batches(in_order.withColumn("batch_id", padded), ["batch_id"], POS, batches)
+        staged.save(f"{version.path}/{_STAGED}")
+        released = _release(spark, version, batches, started, seconds_per_batch * paced)
+        seconds = _record(metrics, released, tally.records, batch_size)
+        mark_finished(spark, version.path)
+        rate = tally.records / seconds if seconds else 0
+        log.info("Sent %d records in %d batches to %s.", tally.records, batches, version.path)
+        log.info("That took %.2f s, or %.0f records per second.", seconds, rate)
+
+    due = (F.col("batch_id") * seconds_per_batch).alias("due_seconds")
+    line = encode_record(records).alias("line")
+    sent = in_order.select(POS, "batch_id", due, *RECORD_COLUMNS, line)
+    return Replay(sent, metrics.read(), version.path, batches, tally)
 
 
 def receive_replay(
@@ -116,7 +138,7 @@ def receive_replay(
         seconds_per_batch,
     )
     received = complete_records(landed)
-    tally = Tally.of(received)
+    tally = Tally(*received.agg(*Tally.aggregates()).first())
     if tally != replay.tally:
         raise DeliveryMismatch(
             f"Sent {replay.tally.records} records but received {tally.records}, "
@@ -137,27 +159,42 @@ def account_for_batches(received: DataFrame) -> DataFrame:
     )
 
 
-def _batch_writer(sent: DataFrame, batches: int) -> DataFrameWriter:
-    """One file per batch, in a folder whose number is padded so that names sort in batch order."""
-    padded = F.lpad(F.col("batch_id").cast("string"), len(str(batches)), "0")
-    return (
-        sent.withColumn("batch_id", padded)
-        .repartition("batch_id")
-        .sortWithinPartitions("batch_id", POS)
-        .select("batch_id", "line")
-        .write.format("text")
-        .partitionBy("batch_id")
-    )
-
+def _release(
+    spark: SparkSession, version: Version, batches: int, started: float, pause: float
+) -> Iterator[float]:
+    """Move the staged batches into view in order, yielding the seconds elapsed after each.
 
-def _schedule(spark: SparkSession, records: int, batch_size: int, seconds: float) -> DataFrame:
-    """When each batch is due, and how far the replay has come once it is out."""
-    tasks = 1 + records // batch_size // MAX_TASK_ROWS.value(spark)
-    batch_id = F.expr(f"id div {batch_size}")
-    so_far = F.least(F.col("id") + batch_size, F.lit(records))
-    return spark.range(0, records, batch_size, tasks).select(
-        batch_id.alias("batch_id"),
-        (batch_id * seconds).alias("due_seconds"),
-        so_far.alias("records_sent"),
-        (100 * so_far / records).alias("percent_sent"),
-    )
+    A file stream takes files by their time, so each batch is stamped later than the one before.
+    """
+    stamp, due = 0, started
+    for batch in range(batches):
+        time.sleep(max(due - time.monotonic(), 0))
+        due = time.monotonic() + pause
+        name = f"batch_id={batch:0{len(str(batches))}d}"
+        file_system, staged = hadoop_path(spark, f"{version.path}/{_STAGED}/{name}")
+        stamp = max(stamp + 1, time.time_ns() // 10**6)
+        for file in file_system.listStatus(staged):
+            file_system.setTimes(file.getPath(), stamp, -1)
+        if not file_system.rename(staged, staged.getParent().getParent().suffix(f"/{name}")):
+            raise OSError(f"Could not release {name} in {version.path}")
+        yield time.monotonic() - started
+
+
+def _record(metrics: VersionedTable, elapsed: Iterator[float], total: int, size: int) -> float:
+    """Replace the table with one row of progress per batch; returns the last elapsed time."""
+    parts = batched(enumerate(elapsed), _METRICS_PER_WRITE) if total else [()]
+    for number, part in enumerate(parts):
+        measured = pa.array(part, pa.struct({"batch_id": pa.int64(), "seconds": pa.float64()}))
+        rows = metrics.spark.createDataFrame(pa.Table.from_struct_array(measured)).coalesce(1)
+        progress = rows.selectExpr(
+            "batch_id",
+            f"least({total}L - batch_id * {size}, {size}) AS records",
+            f"batch_id * {size} + records AS sent",
+            f"{total}L AS total",
+            "100 * sent / total AS percent",
+            "seconds AS elapsed_seconds",
+            "sent / seconds AS records_per_second",
+            "(total - sent) / records_per_second AS remaining_seconds",
+        )
+        (metrics.add if number else metrics.replace)(progress)
+    return part[-1][1] if part else 0.0

@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seriesflow.functions.numbers import numbered_elements
+from seriesflow.models.arima import DEFAULT_ORDER
 from seriesflow.models.estimators import LEAST_SQUARES, LIKELIHOOD
 from seriesflow.plans.batch import run_batch_forecast
+from seriesflow.plans.feeds import run_feeds
 from seriesflow.plans.ingest import run_ingest_forecast
 from seriesflow.plans.refresh import run_refresh
 from seriesflow.plans.replay import account_for_batches, receive_replay, run_replay
+from seriesflow.plans.retrain import run_retraining
 from seriesflow.sources.tables import read_table, table_path
 from seriesflow.workspace import output_folder
 
@@ -65,12 +69,39 @@ def ingest_likelihood_forecast(
     return result.forecasts
 
 
+def ingest_model_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Take in the feed and account for every session: its data, and its model or the lack."""
+    folder = output_folder(spark, output, "ingest")
+    sessions = run_ingest_forecast(spark, data_dir, f"{folder}/state", folder).sessions
+    return sessions.select(
+        *("session_id", "status", "records", "junctions", "first_time", "last_time"),
+        *("min_vehicles", "mean_vehicles", "max_vehicles", "intercept"),
+        *numbered_elements("ar", DEFAULT_ORDER.p),
+        *numbered_elements("ma", DEFAULT_ORDER.q),
+        "mae",
+    )
+
+
 def replay_csv_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Send the training records in time order as JSON lines, 1000 every five seconds."""
     folder = output_folder(spark, output, "replay")
     return run_replay(spark, table_path(data_dir, "train_lines"), folder).sent
 
 
+def replay_throughput(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Send the training records without pauses and measure the progress after every batch."""
+    folder = output_folder(spark, output, "replay")
+    return run_replay(spark, table_path(data_dir, "train_lines"), folder).metrics
+
+
+def replay_feeds_to_forecasts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Send each training file as a feed of its own and forecast every feed that has arrived."""
+    folder, train = output_folder(spark, output, "feeds"), table_path(data_dir, "train_lines")
+    return run_feeds(spark, train, f"{folder}/feed", f"{folder}/state", folder)
+
+
 def replay_ingest_round_trip(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -91,13 +122,22 @@ def refresh_forecasts_after_updates(
     )
 
 
+def retrain_and_promote_models(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Retrain every junction and promote the new model where it beats the stored one."""
+    return run_retraining(
+        read_table(spark, data_dir, "traffic_counts"),
+        read_table(spark, data_dir, "stored_models"),
+        output_folder(spark, output, "retraining"),
+    )
+
+
 def _network_submission(
     spark: SparkSession, data_dir: str, output: str | None, estimator: str
 ) -> DataFrame:
     predictions = _batch_predictions(spark, data_dir, output, estimator=estimator)
-    return predictions.where("p IS NOT NULL").select(
-        "file_id", "line_no", "id", "vehicles", "p", "d", "q", "mae"
-    )
+    return predictions.select("file_id", "line_no", "id", "vehicles", "p", "d", "q", "mae")
 
 
 def _batch_predictions(

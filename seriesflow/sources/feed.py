@@ -36,9 +36,9 @@ def unusable_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def closed_sessions(sessions: DataFrame) -> DataFrame:
-    """Ids of the sessions whose sender finished, as opposed to open or broken ones."""
-    return sessions.where(F.col("end_state") == CLOSED).select("session_id")
+def session_states(sessions: DataFrame) -> DataFrame:
+    """Each session's id, and whether its sender has ``closed`` it; else it is open or broken."""
+    return sessions.select("session_id", F.col("end_state").eqNullSafe(CLOSED).alias("closed"))
 
 
 def session_gate(sessions: DataFrame, parsed: DataFrame) -> DataFrame:

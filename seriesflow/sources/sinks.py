@@ -20,21 +20,21 @@ log = logging.getLogger(__name__)
 # Run stamps read yyyyMMdd_HHmmss.
 RUN_STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
-# With a small file per series, writing takes time per file, not per byte, so tasks get few rows.
-_FILED_ROWS_PER_TASK = 2400
+# With a small file per series, writing takes time per file, not per byte, so tasks get few.
+_FILES_PER_TASK = 50
 
 
 def write_forecast_csv(
     forecasts: DataFrame,
     output: str,
     keys: Sequence[str],
-    folder_per_series: bool = False,
+    folders: int | None = None,
     run_time: datetime | None = None,
 ) -> str:
     """Write ``<Keys>,DateTime,Forecast`` CSV to ``<output>/predictions/<run stamp>``.
 
-    With ``folder_per_series`` the keys name subfolders instead of fields. Every run keeps its own
-    files: a stamp that is taken moves on by a second. Returns the run's folder.
+    Given the number of series as ``folders``, the keys name subfolders instead of fields. Every run
+    keeps its own files: a stamp that is taken moves on by a second. Returns the run's folder.
     """
     spark, run_time = forecasts.sparkSession, run_time or datetime.now(UTC)
     while exists(spark, _run_folder(output, run_time)):
@@ -43,8 +43,8 @@ def write_forecast_csv(
 
     time = F.col("date_time").cast("string").alias("DateTime")
     rows = forecasts.select(*keys, time, F.col("forecast").alias("Forecast"))
-    if folder_per_series:
-        tasks = min(2 + rows.count() // _FILED_ROWS_PER_TASK, shuffle_partitions(spark))
+    if folders:
+        tasks = min(2 + folders // _FILES_PER_TASK, shuffle_partitions(spark))
         rows, subfolders = rows.repartition(tasks, *keys), keys
     else:
         rows, subfolders = rows.withColumnsRenamed({key: key.capitalize() for key in keys}), []
@@ -89,6 +89,18 @@ def export_json_lines(records: DataFrame, path: str) -> JsonExport:
     return JsonExport(records.where(is_complete).withColumn("line", line), version.path, left_out)
 
 
+def json_batches(
+    records: DataFrame, keys: Sequence[str], order_by: str, files: int
+) -> DataFrameWriter:
+    """A writer of one JSON lines file for each of the ``files`` values of ``keys``.
+
+    Records are shuffled while they are still compact, and encoded afterwards.
+    """
+    tasks = min(max(files, 2), shuffle_partitions(records.sparkSession))
+    in_order = records.repartition(tasks, *keys).sortWithinPartitions(*keys, order_by)
+    return in_order.select(*keys, encode_record(records)).write.format("text").partitionBy(*keys)
+
+
 def _run_folder(output: str, run_time: datetime) -> str:
     return f"{output}/predictions/{run_time.strftime(RUN_STAMP_FORMAT)}"
 

@@ -1,19 +1,24 @@
 """The results of the end-to-end jobs against the same steps done in memory."""
 
+import time
 from unittest.mock import Mock
 
 import pytest
 
-from seriesflow.plans import ingest
+from seriesflow.models.stored import current_models, predict_history
+from seriesflow.plans import feeds, ingest
 from seriesflow.queries import jobs
+from seriesflow.queries.inputs import junction_series
 from seriesflow.queries.inputs_sql import FEED_RECORDS, IS_COMPLETE, TEST_RECORDS, TRAIN_RECORDS
 from seriesflow.queries.merging_sql import MERGED_HISTORY
+from seriesflow.queries.streams_sql import STREAM_RUNNING_SUMMARY
 from seriesflow.sources.versioned import VersionedTable
 from tests.support import brute_force
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, assert_table
 from tests.support.likelihood import checked_forecast
 from tests.support.odd_rows import HOUR, odd_tables
-from tests.support.tables import counts, write_rows, write_tables
+from tests.support.tables import counts, text_lines, write_rows, write_tables
+from tests.test_stored_model_queries import filtered_series
 
 HOURLY_COLUMNS = "step int, date_time timestamp_ntz, forecast double"
 SUBMISSION_COLUMNS = (
@@ -86,13 +91,16 @@ def test_batch_forecast_by_junction(spark, tables):
     )
 
 
-def ingested_forecasts(tables, key):
-    series = tables.grouped(
+def closed_series(tables, key):
+    return tables.grouped(
         f"WITH {FEED_RECORDS} FROM complete_feed JOIN feed_sessions USING (session_id) "
         f"WHERE end_state = 'closed' ORDER BY {key}, {IN_TIME}",
         key,
     )
-    for name, records in series.items():
+
+
+def ingested_forecasts(tables, key):
+    for name, records in closed_series(tables, key).items():
         mae = brute_force.validate(counts(records)).mae
         if mae is not None:
             yield from ((name, *row, mae) for row in next_day(records))
@@ -137,6 +145,161 @@ def test_receiver_catches_up_on_sessions_that_close_later(
         assert published == ["session_id=1", "session_id=2"]
 
 
+def files_in(output):
+    return {path for path in output.rglob("*") if "checkpoint" not in path.parts}
+
+
+@pytest.mark.parametrize(
+    ("query", "key"),
+    [
+        (jobs.ingest_train_forecast, "session_id"),
+        (jobs.ingest_forecast_by_junction, "junction"),
+        (jobs.ingest_likelihood_forecast, "session_id"),
+    ],
+)
+def test_lines_that_follow_their_session_s_closing_revise_it(spark, awkward, tmp_path, query, key):
+    tables, data, output = odd_tables(), tmp_path / "data", tmp_path / "output"
+    write_rows(data / "feed_sessions.parquet", "feed_sessions", tables["feed_sessions"])
+    for number, lines in enumerate([tables["feed_lines"][:300], tables["feed_lines"][300:]]):
+        write_rows(data / f"feed_lines.parquet/{number}.parquet", "feed_lines", lines)
+        query(spark, str(data), output)
+    written = files_in(output)
+    forecasts = query(spark, str(data), output)
+    assert files_in(output) == written
+    assert_table(forecasts, query(spark, awkward.path).toArrow())
+
+    closed = "SEMI JOIN (FROM feed_sessions WHERE end_state = 'closed') USING (session_id)"
+    summaries = awkward.arrow(f"FROM ({STREAM_RUNNING_SUMMARY}) {closed}")
+    assert_table(VersionedTable(spark, output / "summaries").read(), summaries)
+    chart = [(row[key], row.date_time, "forecast", row.forecast) for row in forecasts.collect()]
+    for records in closed_series(awkward, key).values():
+        chart += [(row[key], row["date_time"], "actual", row["vehicles"]) for row in records]
+    columns = f"{key} bigint, date_time timestamp_ntz, kind string, value double"
+    assert_rows(VersionedTable(spark, output / "chart").read(), columns, chart)
+
+
+def test_ingest_likelihood_forecast_comes_from_a_maximum(spark, tables, tmp_path):
+    result, expected = jobs.ingest_likelihood_forecast(spark, tables.path, tmp_path), []
+    stored = VersionedTable(spark, tmp_path / "forecasts").read()
+    fits = dict(stored.select("session_id", "refit").collect())
+    for session, records in closed_series(tables, "session_id").items():
+        y, fit, last = counts(records), fits[session], records[-1]["date_time"]
+        if len(y) >= 30 and (mae := brute_force.validate(y).mae) is not None:
+            steps = enumerate(checked_forecast(y, fit.ar, fit.ma, fit.loglik, 24), 1)
+            expected += [(session, step, last + step * HOUR, value, mae) for step, value in steps]
+    assert_rows(result, f"session_id bigint, {HOURLY_COLUMNS}, mae double", expected)
+
+
+def test_ingest_model_report(spark, tables):
+    series = closed_series(tables, "session_id")
+    described = tables.rows(
+        f"WITH {FEED_RECORDS} SELECT session_id, end_state, count(id), count(DISTINCT junction), "
+        "min(date_time), max(date_time), min(vehicles), avg(vehicles), max(vehicles) "
+        "FROM feed_sessions LEFT JOIN complete_feed USING (session_id) GROUP BY ALL"
+    )
+    expected = []
+    for session, state, *summary in map(dict.values, described):
+        y = counts(series.get(session, []))
+        fit = brute_force.fit(y[brute_force.WARM_UP : brute_force.train_end(y)])
+        reasons = {"not_closed": state != "closed", "empty": not y}
+        reasons["insufficient_rows"] = len(y) < 20
+        status = next(filter(reasons.get, reasons), fit.status)
+        model = *(fit.second or [None] * 4), brute_force.validate(y).mae
+        expected.append((session, status, *summary, *model))
+    assert_rows(
+        jobs.ingest_model_report(spark, tables.path),
+        "session_id bigint, status string, records bigint, junctions bigint, "
+        "first_time timestamp_ntz, last_time timestamp_ntz, min_vehicles int, "
+        "mean_vehicles double, max_vehicles int, intercept double, ar1 double, ar2 double, "
+        "ma1 double, mae double",
+        expected,
+    )
+
+
+def test_replay_throughput(spark, tables):
+    started = time.monotonic()
+    result = jobs.replay_throughput(spark, tables.path)
+    elapsed = [row.elapsed_seconds for row in sorted(result.collect())]
+    assert sorted(times := [1e-6, *elapsed, time.monotonic() - started]) == times
+
+    total, expected = len(tables.rows(COMPLETE_TRAINING)), []
+    for batch, (first, seconds) in enumerate(zip(range(0, total, 1000), elapsed, strict=True)):
+        sent = min(first + 1000, total)
+        speed = seconds, sent / seconds, (total - sent) * seconds / sent
+        expected.append((batch, sent - first, sent, total, 100 * sent / total, *speed))
+    assert_rows(
+        result,
+        "batch_id bigint, records bigint, sent bigint, total bigint, percent double, "
+        "elapsed_seconds double, records_per_second double, remaining_seconds double",
+        expected,
+    )
+
+
+def assert_feed_forecasts(result, tables):
+    files = tables.grouped(f"{COMPLETE_TRAINING} ORDER BY file_id, {IN_TIME}", "file_id")
+    assert_rows(
+        result,
+        "file_id bigint, step int, records bigint, date_time timestamp_ntz, forecast double",
+        ((key, at, len(own), *rest) for key, own in files.items() for at, *rest in next_day(own)),
+    )
+
+
+def test_replay_feeds_to_forecasts(spark, tables):
+    assert_feed_forecasts(jobs.replay_feeds_to_forecasts(spark, tables.path), tables)
+
+
+def test_feeds_may_come_over_several_runs_and_stops(spark, awkward, tmp_path, monkeypatch):
+    lines, data, output = odd_tables()["train_lines"], tmp_path / "data", tmp_path / "output"
+
+    def run(rows):
+        write_rows(data / "train_lines.parquet", "train_lines", rows)
+        return jobs.replay_feeds_to_forecasts(spark, str(data), output)
+
+    def stop_before_listing(table, rows, add=VersionedTable.add):
+        return Mock(side_effect=OSError)() if table.path.endswith("manifest") else add(table, rows)
+
+    run([row for row in lines if row[0] != 3 or row[1] < 100])
+    later = [row for row in lines if row[0] == 3]
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(feeds.VersionedTable, "add", stop_before_listing)
+        run(later)
+    run(later)
+    written = files_in(output)
+    assert_feed_forecasts(run(lines), awkward)
+    assert files_in(output) == written
+    published = sorted(output.glob("predictions/*/file_id=*"))
+    assert [path.name for path in published] == ["file_id=-1", "file_id=3", "file_id=3"]
+    assert text_lines(published[0])[0] == "DateTime,Forecast"
+
+
+def test_retrain_and_promote_models(spark, tables, tmp_path):
+    stored = {model["junction"]: (model, shocks) for model, _, shocks, _ in filtered_series(tables)}
+    expected, next_values = [], {}
+    for junction, records in tables.junctions.items():
+        y = counts(records)
+        cut, new = brute_force.train_end(y), brute_force.validate(y).one_step_mae
+        model_id = old = None
+        if junction in stored and len(y) > cut:
+            model_id, shocks = stored[junction][0]["model_id"], stored[junction][1][cut - len(y) :]
+            old = sum(map(abs, shocks)) / len(shocks)
+            next_values[junction] = y[-1] - shocks[-1]
+        if promoted := new is not None and (old is None or old - new > 1e-4):
+            next_values[junction] = brute_force.fit(y).forecast(y[:-1], 1)[0]
+        expected += [(junction, model_id, old, new, promoted)] * (len(y) > cut)
+    assert_rows(
+        jobs.retrain_and_promote_models(spark, tables.path, tmp_path),
+        "junction bigint, model_id bigint, stored_mae double, new_mae double, promoted boolean",
+        expected,
+    )
+
+    models = VersionedTable(spark, tmp_path / "models").read()
+    ids = dict(models.select("model_id", "junction").collect())
+    assert len(set(ids.values())) == models.count()
+    scored = predict_history(junction_series(spark, tables.path), current_models(models))
+    last = scored.where("pos = length AND length > 10").select("junction", "prediction")
+    assert_rows(last, "junction bigint, prediction double", next_values.items())
+
+
 def test_refresh_forecasts_after_updates(spark, tables):
     merged = tables.grouped(
         f"WITH {MERGED_HISTORY} FROM merged WHERE COLUMNS(* EXCLUDE (id)) IS NOT NULL "

@@ -3,28 +3,31 @@
 import json
 import random
 import shutil
+import time
 from pathlib import Path
+from unittest.mock import DEFAULT, patch
 
 import pytest
 
 from seriesflow import cli
-from seriesflow.models.forecast import forecast_hours, hourly_forecast
-from seriesflow.models.likelihood import fit_by_likelihood
+from seriesflow.models.forecast import forecast_hours
 from seriesflow.operators.features import lag_features
 from seriesflow.operators.traffic import count_series
+from seriesflow.plans import refresh
 from seriesflow.plans.forecast_table import upsert_forecast_runs
+from seriesflow.plans.ingest import run_ingest_forecast
 from seriesflow.plans.refresh import History, run_refresh
 from seriesflow.plans.replay import DeliveryMismatch, receive_replay, run_replay
-from seriesflow.queries import jobs
-from seriesflow.queries.inputs_sql import FEED_RECORDS
 from seriesflow.queries.merging_sql import MERGE_COUNT_UPDATES, MERGE_LATEST_FORECASTS
-from seriesflow.queries.streams_sql import STREAM_RUNNING_SUMMARY
+from seriesflow.schemas import TABLE_SCHEMAS
+from seriesflow.sources import versioned
 from seriesflow.sources.tables import read_table
 from seriesflow.sources.versioned import VersionedTable
+from seriesflow.streaming.runner import for_each_batch, read_json_lines
 from tests.support import brute_force
 from tests.support.compare import assert_table
 from tests.support.odd_rows import HOUR, START, csv_line, hourly_records, traffic
-from tests.support.tables import counts, text_lines
+from tests.support.tables import frame_of, text_lines
 
 HEADER = "ID,DateTime,Junction,Vehicles"
 COUNTS = traffic(random.Random(9), 100)
@@ -85,6 +88,8 @@ def test_batch_job_reports_when_no_order_fits(run, requests, tmp_path, caplog):
     status, _ = run(f"batch --train {stuck} --test {requests} --output {tmp_path} --by-junction")
     assert status == cli.NO_MODEL
     assert "No order could be fitted" in caplog.text
+    status, submission = run(f"batch --train {stuck} --test {requests} --output {tmp_path}")
+    assert (status, text_lines(submission)) == (cli.NO_MODEL, ["ID,Vehicles"])
 
 
 def test_a_missing_input_stops_with_a_message(run, tmp_path, caplog):
@@ -100,8 +105,8 @@ def test_sender_and_receiver_from_the_command_line(spark, run, train, tmp_path,
     assert [json.loads(line)["Vehicles"] for batch in batches for line in batch] == COUNTS
     assert "Sent 100 records in 3 batches" in caplog.text
     assert run(send) == (0, folder)
-    schedule = stored(spark, tmp_path / "sent/schedule").collect()
-    assert sorted(schedule) == [(0, 0, 40, 40), (1, 5, 80, 80), (2, 10, 100, 100)]
+    metrics = stored(spark, tmp_path / "sent/metrics")["batch_id", "records", "sent", "percent"]
+    assert sorted(metrics.collect()) == [(0, 40, 40, 40), (1, 40, 80, 80), (2, 20, 100, 100)]
 
     locations = f"--feed {folder} --state {tmp_path}/state --output {tmp_path}"
     receive = f"ingest {locations} --json-files --horizon 2"
@@ -110,6 +115,7 @@ def test_sender_and_receiver_from_the_command_line(spark, run, train, tmp_path,
     assert run(receive)[0] == cli.NO_MODEL
     marker.touch()
     status, predictions = run(receive)
+    assert f"{tmp_path}/summaries, errors in {tmp_path}/forecasts" in caplog.text
 
     header, *rows = (line.split(",") for line in text_lines(f"{predictions}/session_id=0"))
     expected = brute_force.fit(COUNTS, intercept=False).forecast(COUNTS, 2)
@@ -126,24 +132,33 @@ def test_a_batch_that_arrives_twice_is_noticed(spark, train, tmp_path):
         receive_replay(replay, f"{tmp_path}/state")
 
 
-def test_receiver_reports_closed_sessions_and_can_use_the_likelihood(spark, awkward, tmp_path):
-    forecasts = jobs.ingest_likelihood_forecast(spark, awkward.path, tmp_path)
-    closed = "SEMI JOIN (FROM feed_sessions WHERE end_state = 'closed') USING (session_id)"
-    summaries = awkward.arrow(f"FROM ({STREAM_RUNNING_SUMMARY}) {closed}")
-    assert_table(stored(spark, tmp_path / "summaries"), summaries)
+def test_a_paced_reader_gets_the_batches_in_order(spark, train, tmp_path):
+    replay = run_replay(spark, str(train), f"{tmp_path}/sent", batch_size=9)
+    lines, seen = read_json_lines(spark, replay.folder, files_per_batch=1), []
+    for_each_batch(lines, f"{tmp_path}/state", lambda rows, _: seen.append(rows.first().batch_id))
+    assert seen == list(range(12))
 
-    arrived = f"WITH {FEED_RECORDS} FROM complete_feed {closed}"
-    in_order = f"{arrived} ORDER BY session_id, date_time, id, junction, vehicles"
-    validated = [
-        session
-        for session, records in awkward.grouped(in_order, "session_id").items()
-        if brute_force.validate(counts(records)).status == "ok"
-    ]
-    models = fit_by_likelihood(count_series(awkward.frame(spark, arrived), ["session_id"]))
-    expected = hourly_forecast(models.where(models.session_id.isin(validated)), depth=4)
-    columns = ["session_id", "step", "date_time", "forecast"]
-    assert forecasts.count() == 24 * len(validated) > 0
-    assert_table(forecasts.select(columns), expected.select(columns).toArrow())
+
+def test_a_paced_sender_pauses_between_batches_but_not_after_them(spark, train, tmp_path):
+    with patch.object(time, "sleep") as sleep:
+        run_replay(spark, str(train), str(tmp_path), batch_size=40, paced=True)
+    pauses = [call.args[0] for call in sleep.call_args_list if call.args[0] > 2]
+    assert len(pauses) == 2 and all(4 < pause < 5 for pause in pauses)
+
+
+@pytest.mark.parametrize("by_junction", [False, True])
+def test_a_second_replay_into_the_same_output_is_forecast(spark, tmp_path, by_junction):
+    halves = RECORDS[:50], RECORDS[50:]
+    for half in halves:
+        train = write_csv(tmp_path / "train.csv", HEADER, half)
+        feed = run_replay(spark, str(train), f"{tmp_path}/sent").folder
+        result = run_ingest_forecast(
+            spark, feed, f"{tmp_path}/state", tmp_path, json_files=True, by_junction=by_junction
+        )
+    series = [COUNTS] if by_junction else [COUNTS[:50], COUNTS[50:]]
+    expected = [x for y in series for x in brute_force.fit(y, intercept=False).forecast(y, 24)]
+    assert [row.forecast for row in sorted(result.forecasts.collect())] == pytest.approx(expected)
+    assert sorted(result.sessions.select("session_id", "records").collect()) == [(0, 50), (1, 50)]
 
 
 def test_a_refresh_that_is_stopped_or_repeated_ends_like_a_fresh_run(spark, awkward, tmp_path):
@@ -167,14 +182,36 @@ def test_a_refresh_that_is_stopped_or_repeated_ends_like_a_fresh_run(spark, awkw
     assert_table(state.lag_table().read().select(expected.columns), expected.toArrow())
 
 
+def test_a_small_delivery_writes_little_and_keeps_what_was_set_aside(spark, tmp_path):
+    def delivery(*records):
+        return frame_of(spark, [(*row, START) for row in records], TABLE_SCHEMAS["count_updates"])
+
+    records = hourly_records(4, traffic(random.Random(3), 500))
+    state = History(frame_of(spark, records, TABLE_SCHEMAS["traffic_counts"]), tmp_path)
+    state.merge(delivery(*[(None, START, 4, 1)] * 2))
+    state.refresh_lag_table()
+    state.merge(delivery((*records[240][:3], 999), (None, START, 4, 1), (None, START, 4, 2)))
+    with patch.object(refresh, "count_series", wraps=count_series) as lagged:
+        sizes = []
+        lagged.side_effect = lambda rows, **_: sizes.append(rows.count()) or DEFAULT
+        assert state.refresh_lag_table().count() == 2 * 11
+    assert sizes == [3 * 24] * 2
+    assert spark.read.parquet(f"{tmp_path}/records/*").count() == 1
+    aside = stored(spark, tmp_path / "updates_without_id").collect()
+    assert sorted(row.vehicles for row in aside) == [1, 1, 2]
+
+
 def test_forecasts_are_rebuilt_once_their_history_has_been_cleared(spark, awkward, tmp_path):
     state = History(read_table(spark, awkward.path, "traffic_counts"), tmp_path)
     updates = read_table(spark, awkward.path, "count_updates")
+    state.merge(updates.where("junction = 2"))
     state.refresh_forecasts()
-    state.merge(updates)
-    state.merge(updates)
-    for folder in VersionedTable(spark, tmp_path / "records").superseded():
+    with patch.object(versioned, "MAX_DELTAS", 2):
+        state.merge(updates)
+        state.merge(updates)
+    for folder in (cleared := VersionedTable(spark, tmp_path / "records").superseded()):
         shutil.rmtree(folder)
+    assert len(cleared) == 2
     assert_table(state.refresh_forecasts(), forecast_hours(count_series(state.read())).toArrow())
 
 

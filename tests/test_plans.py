@@ -6,7 +6,7 @@ import pytest
 
 from seriesflow.models.arima import fit_arima
 from seriesflow.operators.skew import MIN_TASK_ROWS
-from seriesflow.queries import diagnostics, features, issued, selection, summaries
+from seriesflow.queries import diagnostics, features, issued, jobs, selection, summaries
 from seriesflow.queries.inputs import junction_series
 
 NOT_AT_SCALE = ("SinglePartition", "CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
@@ -39,7 +39,22 @@ def test_two_passes_share_one_scan(spark, awkward, executed_plan, configure, que
     assert not any(operator in plan for operator in NOT_AT_SCALE)
 
 
-@pytest.mark.parametrize("query", [features.lag_features_network, selection.order_search_network])
+def test_lags_of_a_single_series_need_no_shuffle_after_its_sort(spark, awkward, executed_plan):
+    plan = executed_plan(features.lag_features_network(spark, awkward.path))
+    assert "Exchange" not in plan and "Window" not in plan
+
+
+def test_the_batch_job_stays_within_its_number_of_spark_jobs(spark, awkward):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "batch")
+    try:
+        jobs.batch_forecast_submission(spark, awkward.path)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("batch")) <= 35
+
+
+@pytest.mark.parametrize("query", [features.running_total_network, selection.order_search_network])
 def test_a_single_series_never_passes_through_one_task(spark, awkward, executed_plan, query):
     plan = executed_plan(query(spark, awkward.path))
     assert re.search(r"hashpartitioning\(only_series#\d+, block#\d+L", plan)
@@ -51,6 +66,6 @@ def test_a_summary_does_not_read_the_ids(spark, awkward, executed_plan):
     assert "ReadSchema: struct<date_time:timestamp_ntz,junction:bigint,vehicles:int>" in plan
 
 
-def test_the_history_is_narrowed_to_the_forecast_hours_at_the_scan(spark, awkward, executed_plan):
+def test_only_the_forecast_hours_of_the_history_are_shuffled(spark, awkward, executed_plan):
     plan = executed_plan(issued.issued_forecast_mae(spark, awkward.path))
-    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(date_time,2024", plan)
+    assert re.search(r"Filter .*date_time#\d+ >= 2024.*date_time#\d+ < 2024.*\n.*ColumnarTo", plan)
