@@ -6,10 +6,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The search stops when a step improves the loss by less than this share of it.
-_TOLERANCE = 1e-6
+# The search stops when a step improves the mean loss per row by less than this.
+_TOLERANCE = 1e-8
 _REMEMBERED_STEPS = 10
 
+# About p (1 - p) for a row that is fitted well. It affects only the number of steps.
+_USUAL_CURVATURE = 0.002
+
 
 class SparseRows(NamedTuple):
     """The entries of a matrix that are not zero."""
@@ -22,7 +25,16 @@ class SparseRows(NamedTuple):
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with a matrix that has one row per column of this one."""
         terms = (self.values * own.take(self.columns) for own in weights.T)
-        return np.stack([np.bincount(self.rows, own, self.shape[0]) for own in terms], axis=1)
+        # Stored column by column, since sums across a few columns are slow the other way round.
+        return np.array([np.bincount(self.rows, own, self.shape[0]) for own in terms], float).T
+
+    def take(self, rows: np.ndarray) -> "SparseRows":
+        """The matrix of some distinct rows."""
+        places = np.full(self.shape[0], -1)
+        places[rows] = np.arange(len(rows))
+        kept = places[self.rows] >= 0
+        entries = places[self.rows[kept]], self.columns[kept], self.values[kept]
+        return SparseRows(*entries, (len(rows), self.shape[1]))
 
     def transposed(self) -> "SparseRows":
         """The same entries with rows and columns swapped."""
@@ -40,23 +52,34 @@ def fit_logistic(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights per feature and class, and intercepts, from the ``used`` rows with an L2 penalty.
 
-    Intercepts are barely penalised, just enough to stay finite if a class has no rows.
+    Equal rows are fitted as one with a count. Intercepts are barely penalised, just enough to stay
+    finite if a class has no rows.
     """
-    wanted, by_column = np.eye(classes)[labels], features.transposed()
-    penalties = np.append(np.full(features.shape[1], penalty), penalty / 1000)[:, None]
-
-    def loss(model: np.ndarray) -> tuple[float, np.ndarray]:
+    prints = features.times(np.random.default_rng(0).random((features.shape[1], 2)))
+    described = np.column_stack([prints, labels])[used]
+    _, firsts, counts = np.unique(described, axis=0, return_index=True, return_counts=True)
+    distinct, size = np.flatnonzero(used)[firsts], max(used.sum(), 1)
+    features, wanted = features.take(distinct), np.eye(classes)[:, labels[distinct]].T
+    shares, by_column = counts[:, None] / size, features.transposed()
+    penalties = np.append(np.full(features.shape[1], penalty), penalty / 1000)[:, None] / size
+
+    # The search runs in units that make the loss about equally steep along every weight.
+    squares = by_column._replace(values=features.values**2).times(shares)
+    units = 1 / np.sqrt(_USUAL_CURVATURE * np.vstack([squares, [1]]) + penalties)
+
+    def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
+        model = point * units
         log_p = log_softmax(features.times(model[:-1]) + model[-1])
-        errors = (np.exp(log_p) - wanted) * used[:, None]
+        errors = (np.exp(log_p) - wanted) * shares
         slope = np.vstack([by_column.times(errors), errors.sum(axis=0)]) + penalties * model
-        return np.sum(penalties * model**2) / 2 - np.sum((log_p * wanted)[used]), slope
+        return np.sum(penalties * model**2) / 2 - np.sum(log_p * wanted * shares), slope * units
 
-    model = _minimise(loss, np.zeros((len(penalties), classes)))
+    model = _minimise(loss, np.zeros((len(penalties), classes))) * units
     return model[:-1], model[-1]
 
 
 def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray):
-    """L-BFGS with backtracking, for a positive and strictly convex loss."""
+    """L-BFGS with backtracking, for a strictly convex loss."""
     value, slope = loss(point)
     history = deque(maxlen=_REMEMBERED_STEPS)
     while True:
@@ -70,7 +93,7 @@ def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.
             step = step + moved * (share - np.sum(changed * step) / np.sum(moved * changed))
         while (tried := loss(point + step))[0] > value + 1e-4 * np.sum(slope * step):
             step = step / 2
-        if value - tried[0] <= _TOLERANCE * value:
+        if value - tried[0] <= _TOLERANCE:
             return point + step
         history.append((step, tried[1] - slope))
         point, (value, slope) = point + step, tried
