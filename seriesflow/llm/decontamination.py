@@ -28,6 +28,7 @@ WINDOW_WORDS = 10
 SHINGLE_WORDS = 4
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SPANS = "array<struct<start int, end int>>"
 
 # A shingle of a text, its position in words, and a context that begins ``lead`` words early.
 _PROBE = pa.struct(
@@ -112,7 +113,7 @@ def _join(
 
     named = Lookup(item_windows.select("window", "item_id"), ["window"]).join(occurrences)
     hits = named.groupBy("doc").agg(
-        _merged(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("spans"),
+        _merged(F.collect_set(F.struct("start", "end"))).alias("spans"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     return scanned, materialize(hits)
@@ -176,15 +177,15 @@ def _verified(matches: DataFrame) -> DataFrame:
 
 
 def _merged(spans: Column) -> Column:
-    """Sorted spans with those that overlap or touch made one."""
+    """The spans in order, with those that overlap or touch made one."""
 
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("end", F.greatest(last.end, span.end))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span.start <= last.end, extended).otherwise(F.array_append(merged, span))
+    def runs(hit: Column) -> Column:
+        starts = F.filter(hit, lambda word, at: ~F.get(hit, at - 1).eqNullSafe(word - 1))
+        lasts = F.filter(hit, lambda word, at: ~F.get(hit, at + 1).eqNullSafe(word + 1))
+        return F.zip_with(starts, lasts, lambda start, last: F.struct(start, last + 1))
 
-    return F.aggregate(spans, F.array().cast("array<struct<start int, end int>>"), add)
+    words = F.flatten(F.transform(spans, lambda span: F.sequence(span.start, span.end - 1)))
+    return let(F.sort_array(F.array_distinct(words)), runs).cast(_SPANS)
 
 
 def _window_shingles(windows: pa.Array) -> pa.Array:

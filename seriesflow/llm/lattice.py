@@ -1,5 +1,6 @@
 """All the ways to cut texts into the pieces of a SentencePiece model, with their probabilities."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +13,10 @@ from seriesflow.llm.words import GOLDEN, mix
 
 NO_PIECE = -1
 
+# Cells advance side by side until only this many are left. Those, such as one letter repeated a
+# million times, are quicker to finish one by one.
+_FEW_CELLS = 16
+
 _SPACE_MARK = "▁"
 _PROBE = " A  ﬁne\tｔest\n "
 
@@ -143,12 +148,20 @@ class Lattice:
         """Draw a path from ``begins`` to the end of each text, noting each piece at its start."""
         at = np.maximum(self._starts, np.repeat(begins, self._cells_per_text))
         state = (at, self._ends, self._shifts, np.repeat(seeds, self._cells_per_text))
-        while len(going := np.flatnonzero(state[0] < state[1])):
+        while len(going := np.flatnonzero(state[0] < state[1])) > _FEW_CELLS:
             at, ends, shifts, seeds = (column.take(going) for column in state)
             piece, log_p[at] = self._draw(at + shifts, uniform(seeds + at))
             chosen[at] = piece
             state = (at + self.pieces.lengths.take(piece), ends, shifts, seeds)
 
+        for begin, end, shift, seed in zip(*(column.take(going) for column in state)):
+            at = np.arange(begin, end)
+            piece, own_log_p = self._draw(at + shift, uniform(seed + at))
+            lengths, path = self.pieces.lengths.take(piece).tolist(), [0]
+            while (following := path[-1] + lengths[path[-1]]) < len(lengths):
+                path.append(following)
+            chosen[at[path]], log_p[at[path]] = piece[path], own_log_p[path]
+
     def _draw(self, nodes: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         chosen, chosen_log_p = self._longest.take(nodes), self._longest_log_p.take(nodes)
         rows, piece, log_p = np.arange(len(nodes)), chosen, chosen_log_p
@@ -169,7 +182,7 @@ class Lattice:
         """Sum the paths from each node to its cell's end, one byte of all cells at a time."""
         self._total, self._rest, self._longest_log_p = np.zeros((3, len(self._longest) + 1))
         starts, nodes = cuts[:-1], cuts[1:] - 1
-        while len(nodes):
+        while len(nodes) > _FEW_CELLS:
             rows, piece = np.arange(len(nodes)), self._longest.take(nodes)
             longest, ratio = self._through(nodes, piece), np.ones(len(nodes))
             while len(more := np.flatnonzero((piece := self.pieces.shorter[piece]) != NO_PIECE)):
@@ -182,3 +195,17 @@ class Lattice:
             starts, nodes = starts.take(inner), nodes.take(inner)
             self._rest[nodes] = total.take(inner)
             nodes -= 1
+        for start, last in zip(starts.tolist(), nodes.tolist()):
+            self._sum_one_cell(start, last)
+
+    def _sum_one_cell(self, start: int, last: int) -> None:
+        pieces, rest = self.pieces, self._rest.item
+        for node in range(last, start - 1, -1):
+            piece, paths = self._longest.item(node), []
+            while piece != NO_PIECE:
+                paths.append(pieces.weights.item(piece) + rest(node + pieces.lengths.item(piece)))
+                piece = pieces.shorter.item(piece)
+            log_ratio = math.log(sum([math.exp(path - paths[0]) for path in paths]))
+            self._longest_log_p[node] = -log_ratio
+            self._total[node] = self._rest[node] = paths[0] + log_ratio
+        self._rest[start] = 0

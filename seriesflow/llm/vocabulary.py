@@ -30,6 +30,9 @@ MAX_REMEMBERED_TOKENS = 2_500_000
 # The published pattern by which tiktoken rank files of the GPT-2 family split a text.
 _RANK_FILE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# tiktoken overflows its stack on a million blanks, so a stretch longer than this is halved.
+_RANK_FILE_CHARS = 900_000
+
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece", ".tiktoken": "tiktoken"}
 
 # A text is cut only at a space between bytes that cannot belong to white space of any script, or
@@ -86,8 +89,14 @@ class Vocabulary:
         encoding = tiktoken.Encoding(
             self.name, pat_str=_RANK_FILE_SPLIT, mergeable_ranks=ranks, special_tokens={}
         )
+
+        def encode(word: str) -> list[int]:
+            if len(word) <= _RANK_FILE_CHARS:
+                return encoding.encode_ordinary(word)
+            return encode(word[: len(word) // 2]) + encode(word[len(word) // 2 :])
+
         tokens = [token.decode(errors="replace") for token in sorted(ranks, key=ranks.get)]
-        return Encoder(lambda texts: list(map(encoding.encode_ordinary, texts)), tokens)
+        return Encoder(lambda words: list(map(encode, words)), tokens)
 
     def _json_encoder(self, plain: bool) -> "Encoder":
         # Spark already runs one task per core.

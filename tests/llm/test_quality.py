@@ -59,14 +59,15 @@ def test_bands_go_by_script_unless_the_language_has_its_own(spark, vocabularies)
         "byte_share": " ".join(word + chr(rng.randrange(0xE000, 0xF000)) for word in "ab" * 30),
         "entropy": prose(1, 80).replace(" ", " | | "),
     }
-    rows = [(text, None) for text in [*PROSE_BY_SCRIPT.values(), *junk.values()]]
+    padded = " " * 1_100_000 + prose(3, 50)
+    rows = [(text, None) for text in [*PROSE_BY_SCRIPT.values(), *junk.values(), padded]]
     rows.append((prose(2, 50), "strict"))
     docs = frame_of(spark, rows, "text string, lang string").coalesce(1)
     judged = judge_quality(measure_quality(docs, vocabularies), {"strict": Band(8, 9, 1, 0)})
     by_text = {row.text: row for row in judged.collect()}
     for script, text in PROSE_BY_SCRIPT.items():
         assert (by_text[text].script, by_text[text].kept) == (script, True)
-    for fault, text in [*junk.items(), ("chars_per_token", prose(2, 50))]:
+    for fault, text in [*junk.items(), ("chars_per_token", prose(2, 50)), ("entropy", padded)]:
         assert fault in by_text[text].out_of_band and not by_text[text].kept
 
 

@@ -70,9 +70,13 @@ def test_a_text_with_few_segmentations_gives_them_all(spark, pieces):
 
 def test_draws_depend_on_the_key_and_the_seed_but_not_on_the_partitions(spark, pieces):
     docs = docs_of(spark, [prose(1, 60)] * 9 + ODD_TEXTS)
-    first = sorted(sample_segmentations(docs, pieces).collect())
-    assert sorted(sample_segmentations(docs.repartition(3), pieces).collect()) == first
-    assert sorted(sample_segmentations(docs, pieces, seed=1).collect()) != first
+
+    def drawn(rows, seed=0):
+        result = sample_segmentations(rows, pieces, seed=seed)
+        return sorted(result.selectExpr(*result.columns[:3], "round(log_inclusion, 6)").collect())
+
+    first = drawn(docs)
+    assert drawn(docs.repartition(3)) == first != drawn(docs, seed=1)
     assert len({tuple(row.ids) for row in first[:18]}) == 18
 
 
