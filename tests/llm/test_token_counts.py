@@ -12,8 +12,10 @@ from tiktoken_ext.openai_public import r50k_pat_str
 from tokenizers import Tokenizer
 
 from seriesflow.llm import queries, vocabulary
+from seriesflow.llm.__main__ import main
 from seriesflow.llm.token_counts import count_tokens, token_cache
 from seriesflow.llm.vocabulary import Texts, Vocabulary
+from seriesflow.sources.versioned import VersionedTable
 from tests.llm.corpus import ODD_TEXTS, docs_of, tokenizer_file
 from tests.support.compare import assert_rows
 
@@ -69,3 +71,10 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, pieces, tmp_path):
     assert count(["a  b", "c", "new one", "new one"], words) == ([True, True, False, False], 3, 2)
     assert count(["new one"], words) == ([True], 3, 2)
     assert count(["a b", "a  b"], pieces) == ([False, False], 5, 3)
+
+
+def test_a_second_run_from_the_command_line_finds_every_count(spark, awkward_corpus, tmp_path):
+    for _ in range(2):
+        main(["cached_token_counts", "--data", awkward_corpus.path, "--output", str(tmp_path)])
+    rows = VersionedTable(spark, f"{tmp_path}/result").read().collect()
+    assert [row.was_cached for row in rows] == [True] * len(awkward_corpus.texts)
