@@ -92,7 +92,7 @@ def run_ingest_forecast(
     """
     check_estimator(estimator)
     if json_files:
-        lines = read_json_lines(spark, feed, files_per_batch)
+        lines = read_json_lines(spark, feed, files_per_batch, with_paths=True)
         landed, sessions = _land_as_session(lines, feed, state, output, seconds_per_batch)
     else:
         sessions = session_states(read_table(spark, feed, "feed_sessions"))
