@@ -34,6 +34,9 @@ INSULTS = tuple(
 # Besides whole words, their first so many bytes are features, which catch inflected forms.
 _STEM_BYTES = (4, 6, 8, 10, 12)
 
+# A feature must be this many times likelier in the category. Weaker ones mostly mark its language.
+_MIN_RATIO = 4.0
+
 _PENALTY = 1.0
 
 # A probability is scaled to count as much as a strong word does.
@@ -173,9 +176,11 @@ def _telling_features(
         .select("feature", "case", "own.*", rates[F.col("case")].alias("rate"))
         .withColumn("evidence", F.expr(f"IF(hits > texts * rate, {evidence}, 0)"))
         .where(F.col("evidence") > float(np.log(counted.count() + 1)))
+        .withColumn("ratio", F.expr("(hits / rate + 1) / ((texts - hits) / (1 - rate) + 1)"))
+        .where(F.col("ratio") >= _MIN_RATIO)
         .withColumn("rank", F.row_number().over(strongest))
         .where(F.col("rank") <= max_features)
-        .selectExpr("case", "feature", "ln((hits / rate + 1) / ((texts - hits) / (1 - rate) + 1))")
+        .selectExpr("case", "feature", "ln(ratio)")
     )
     telling = defaultdict(dict)
     for case, feature, log_ratio in sorted(chosen.collect()):
