@@ -31,7 +31,7 @@ from seriesflow.workspace import materialize, scratch_scope
 class _Backlog:
     """What has happened since a derived table was last brought up to date."""
 
-    before: DataFrame
+    since: int
     winners: DataFrame
     changes: DataFrame
     junctions: Lookup
@@ -60,13 +60,18 @@ class History:
         current = self._delivered.current()
         return int(current.label) if current else 0
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The records of a version, by default the current one."""
+    def read(self, version: int | None = None, junctions: Lookup | None = None) -> DataFrame:
+        """The records of a version, by default the current one, or only those of ``junctions``."""
+
+        def wanted(records: DataFrame) -> DataFrame:
+            return junctions.join(records, "left_semi") if junctions else records
+
         version = self.version if version is None else version
         if not version:
-            return self._initial
+            return wanted(self._initial)
         delivered = self._delivered.read(as_of=self._delivered.find(str(version)).number)
-        return upsert(self._initial, delivered)
+        kept = with_ids_of(delivered, wanted(self._initial), "left_anti")
+        return kept.unionByName(wanted(delivered))
 
     def merge(self, updates: DataFrame) -> None:
         """Upsert a delivery by id. Deliveries count in the order of their merges.
@@ -93,8 +98,7 @@ class History:
             return gather_steps(forecasts, BY_JUNCTION, revised=junctions)
 
         def revise(backlog: _Backlog) -> DataFrame:
-            changed = backlog.junctions
-            return forecast(changed.join(self.read(), "left_semi"), changed.table)
+            return forecast(self.read(junctions=backlog.junctions), backlog.junctions.table)
 
         name = "forecasts/arima_{}_{}_{}_for_{}h".format(*order, horizon)
         table = VersionedTable(self.spark, f"{self.folder}/{name}", key=BY_JUNCTION)
@@ -119,7 +123,7 @@ class History:
         def revise(backlog: _Backlog) -> DataFrame:
             # Only the days around each change are lagged. Where two such stretches meet, the lags
             # are wrong, but in the same way before and after, and so cancel.
-            touched = backlog.junctions.join(backlog.before, "left_semi")
+            touched = self.read(backlog.since, backlog.junctions)
             around = materialize(days_around(touched, backlog.changes, lags))
             days = Lookup(around, around.columns)
             before = materialize(days.join(by_day(touched), "left_semi").drop("day"))
@@ -151,10 +155,10 @@ class History:
             return table.rows_of(table.add(revise(self._backlog(int(reflected.label))), version))
 
     def _backlog(self, since: int) -> _Backlog:
-        before, winners = self.read(since), self._winners_after(since)
-        changes = materialize(row_changes(with_ids_of(winners, before), winners))
+        winners = self._winners_after(since)
+        changes = materialize(row_changes(with_ids_of(winners, self.read(since)), winners))
         junctions = Lookup(changes.select("junction").dropna().distinct(), ["junction"])
-        return _Backlog(before, winners, changes, junctions)
+        return _Backlog(since, winners, changes, junctions)
 
     def _winners_after(self, version: int) -> DataFrame:
         live = self._delivered.live_versions()
