@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from seriesflow.llm.batches import SLICE_BYTES, chunks, lists, structs, text_udf, utf8_bytes
 from seriesflow.llm.bloom import BloomFilter
-from seriesflow.llm.columns import ascii_lower, digest, document_key, text_of, unused_name
+from seriesflow.llm.columns import ascii_lower, digest, document_key, let, text_of, unused_name
 from seriesflow.llm.words import ALPHANUMERIC, Words, shingles
 from seriesflow.operators.skew import Lookup
 from seriesflow.workspace import materialize
