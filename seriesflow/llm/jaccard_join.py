@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.llm import tiles
-from seriesflow.llm.batches import binaries, offsets_of, run_bounds, structs, text_udf
+from seriesflow.llm.batches import binaries, run_bounds, structs, text_udf
 from seriesflow.llm.cliques import find_cliques
 from seriesflow.llm.columns import digest, text_of, unused_name
 from seriesflow.llm.components import connected_components
 from seriesflow.llm.forest import Forest
-from seriesflow.llm.words import NOT_SPACE, Words, shingles
+from seriesflow.llm.words import text_shingles
 from seriesflow.operators.skew import Lookup
 from seriesflow.workspace import materialize
 
@@ -161,10 +161,7 @@ def _distinct_texts(rows: DataFrame, forest: Forest, width: int) -> DataFrame:
 
 def _sign(forest: Forest, width: int, texts: pa.Array) -> pa.Array:
     """Set sizes, signatures, and sketches that keep one byte of each signature value."""
-    words = Words.of(texts, NOT_SPACE)
-    missing = np.maximum(width - words.counts, 0)
-    padded = np.insert(words.hashes(), np.repeat(words.offsets[1:], missing), 0)
-    hashes, offsets = shingles(padded, offsets_of(words.counts + missing), width)
+    hashes, offsets = text_shingles(texts, width)
     signatures = forest.sign(hashes, offsets)
     rows = np.arange(len(texts) + 1)
     return structs(

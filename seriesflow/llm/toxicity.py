@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from seriesflow.llm.batches import lists, offsets_of, owners, ranges, structs, tally, text_udf
 from seriesflow.llm.columns import bounded_sample, digest, text_of, with_fields
 from seriesflow.llm.logistic import SparseRows, fit_logistic
-from seriesflow.llm.words import ALPHANUMERIC, Words
+from seriesflow.llm.words import ALPHANUMERIC, Words, mix, text_shingles
 from seriesflow.workspace import materialize
 
 # Training reads at most this many labelled texts, and each model keeps at most so many features.
@@ -34,6 +34,10 @@ INSULTS = tuple(
 # Besides whole words, their first so many bytes are features, which catch inflected forms.
 _STEM_BYTES = (4, 6, 8, 10, 12)
 
+# Examples count as near copies if they agree in any of so many MinHash values of their shingles.
+_MIN_HASHES = 3
+_SHINGLE_WORDS = 5
+
 # A feature must be this many times likelier in the category. Weaker ones mostly mark its language.
 _MIN_RATIO = 4.0
 
@@ -114,9 +118,10 @@ def train_chain(
 ) -> Chain:
     """Train on texts that have a 0/1 or boolean column for each of ``categories``, in that order.
 
-    Copies of a text are one example, positive if any copy is, so that none is in two folds. A
-    null label leaves the example out for that category, and a category without examples is never
-    predicted. Spark counts and ranks the features; only the chosen ones are gathered for the fits.
+    Copies of a text are one example, positive if any copy is. Of near copies with equal labels one
+    stays, or all their words would seem telling. A null label leaves the example out for that
+    category, and a category without examples is never predicted. Spark counts and ranks the
+    features; only the chosen ones are gathered for the fits.
     """
     sample = _distinct_sample(examples, categories, max_examples, text_col)
     sample = sample.withColumn("fold", F.pmod(F.hash("text"), folds))
@@ -148,7 +153,23 @@ def _distinct_sample(
     by_text = examples.groupBy(text_of(text_col).alias("text")).agg(labels.alias("labels"))
     distinct = materialize(by_text.withColumn("digest", digest(F.col("text"))))
     chosen = bounded_sample(distinct.select("digest"), "digest", max_examples)
-    return distinct.join(F.broadcast(chosen), "digest")
+    sample = distinct.join(F.broadcast(chosen), "digest")
+
+    minima = text_udf(lambda: _min_hashes, "array<bigint>")(F.col("text")).alias("minima")
+    alike = Window.partitionBy("minimum", "labels")
+    near_copies = (
+        sample.select("digest", "labels", minima)
+        .withColumn("minimum", F.explode("minima"))
+        .withColumn("first", F.min("digest").over(alike))
+        .where("digest != first")
+    )
+    return sample.join(F.broadcast(materialize(near_copies.select("digest"))), "digest", "anti")
+
+
+def _min_hashes(texts: pa.Array) -> pa.Array:
+    hashes, offsets = text_shingles(texts, _SHINGLE_WORDS)
+    minima = [np.minimum.reduceat(mix(hashes + seed), offsets[:-1]) for seed in range(_MIN_HASHES)]
+    return pa.array(np.stack(minima, axis=1).view(np.int64).tolist())
 
 
 def _telling_features(

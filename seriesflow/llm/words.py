@@ -93,3 +93,11 @@ def shingles(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nd
         rolled *= GOLDEN
         rolled += hashes[step : step + len(rolled)]
     return mix(rolled[ranges(offsets[:-1], counts)]), offsets_of(counts)
+
+
+def text_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`shingles` of words parted by white space. A text with too few is one shingle."""
+    words = Words.of(texts, NOT_SPACE)
+    missing = np.maximum(width - words.counts, 0)
+    padded = np.insert(words.hashes(), np.repeat(words.offsets[1:], missing), 0)
+    return shingles(padded, offsets_of(words.counts + missing), width)

@@ -52,6 +52,13 @@ def test_a_rare_category_leans_on_the_earlier_one(spark):
     assert alone.accuracy["toxic"] < 0.8
 
 
+def test_a_crowd_of_near_copies_does_not_push_out_the_telling_words(spark):
+    rows = [(f"{prose(seed, 30)} {'xqxq' * (seed % 9 == 0)}", seed % 9 == 0) for seed in range(400)]
+    rows += [(f"{prose(999, 100).replace('a', 'z')} xqxq {copy}", True) for copy in range(200)]
+    examples = spark.createDataFrame(rows, "text string, toxic boolean").coalesce(2)
+    assert len(train_chain(examples, ["toxic"]).links["toxic"].features) == 1
+
+
 def test_the_regression_reaches_its_optimum():
     rng = np.random.default_rng(0)
     dense = rng.normal(size=(200, 6)) * (rng.random((200, 6)) < 0.5)
