@@ -1,6 +1,7 @@
 """A Spark session that suits the library. Any other session gives the same results."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,3 +33,14 @@ def fill_in_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[s
     for name in unset:
         spark.conf.set(name, defaults[name])
     return unset
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, fill in the options that the session leaves unset."""
+    unset = fill_in_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -3,9 +3,8 @@
 import json
 import logging
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, wait
-from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from seriesflow.operators.skew import Setting
 from seriesflow.schemas import TABLE_SCHEMAS
-from seriesflow.session import fill_in_defaults
+from seriesflow.session import temporary_defaults
 from seriesflow.sources.tables import MissingInput
 from seriesflow.sources.versioned import StreamTable
 from seriesflow.workspace import exists, is_local, is_on_disk, scratch_scope, write_small_file
@@ -83,7 +82,8 @@ def drain(
     """
     paced = seconds_per_batch is not None
     pace = {"processingTime": f"{seconds_per_batch} seconds"} if paced else {"availableNow": True}
-    with _stream_defaults(spark, folder), ThreadPoolExecutor(1) as waiter:
+    defaults = _stream_defaults(spark, folder)
+    with temporary_defaults(spark, defaults), ThreadPoolExecutor(1) as waiter:
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**pace).start()
         recorded = -1
         try:
@@ -169,16 +169,9 @@ def _record_progress(spark: SparkSession, query: StreamingQuery, folder: str, af
     return batches[-1]["batch_id"]
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession, folder: str) -> Iterator[None]:
-    """Within the block, fill in the streaming options that the session leaves unset."""
+def _stream_defaults(spark: SparkSession, folder: str) -> dict[str, str]:
     defaults = _STATE_DEFAULTS | (_MOUNTED_DISK_DEFAULTS if is_on_disk(spark, folder) else {})
     if is_local(spark):
         # State partitions are never coalesced, and Spark's 200 are too many for one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = fill_in_defaults(spark, defaults)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return defaults
