@@ -37,7 +37,8 @@ def drop_frequent_lines(
     for share, batch_id in enumerate(batch_ids):
         batch = lines.where(F.pmod(F.xxhash64("doc"), len(batch_ids)) == share)
         runs.add(_counts(batch), batch_id)
-    frequent = materialize(runs.merged(runs.live).where(F.col("n_docs") >= min_docs))
+    with runs.in_stored_order():
+        frequent = materialize(runs.merged(runs.live).where(F.col("n_docs") >= min_docs))
 
     # The few commonest lines are dropped where they lie, or each would fill one task of the merge.
     spark = docs.sparkSession
@@ -65,7 +66,8 @@ def drop_seen_lines(
         unseen = _merge_anti_join(unseen, runs.read(run).where(F.col("first_batch") < batch_id))
     runs.add(_counts(lines), batch_id)
     kept = lines.where("blank").select("id", "doc", "line_no").union(unseen.select("first.*"))
-    return _rebuild(docs, kept, id_col, text_col)
+    with runs.in_stored_order():
+        return _rebuild(docs, kept, id_col, text_col)
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

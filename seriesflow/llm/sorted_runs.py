@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.operators.skew import shuffle_partitions
+from seriesflow.session import temporary_defaults
 from seriesflow.workspace import is_finished, list_names
 
 # The two halves of a line's 128-bit hash.
@@ -34,7 +36,7 @@ class SortedRuns:
 
     Every batch adds a run of level 0, and ``fanout`` runs of a level are merged into one of the
     next. A hash is thus rewritten only a logarithmic number of times. All runs have the same
-    sorted buckets, so Spark merge-joins them without shuffling them first. ``buckets`` is
+    sorted buckets, so Spark merge-joins them without a shuffle or sort. ``buckets`` is
     fixed by the first run, by default at the session's shuffle partitions.
 
     A run counts once it is completely written, and no run is ever changed or removed.
@@ -55,7 +57,8 @@ class SortedRuns:
         if not self.live or batch_id > self.live[-1].last:
             own = counts.withColumn("first_batch", F.lit(batch_id).cast("bigint"))
             self.live.append(self._write(own, 0, batch_id, batch_id))
-        self._compact()
+        with self.in_stored_order():
+            self._compact()
 
     def merged(self, runs: list[Run]) -> DataFrame:
         """One row per hash, with the totals of those runs.
@@ -79,6 +82,11 @@ class SortedRuns:
         self.spark.sql(f"DROP TABLE {table}")
         return rows
 
+    def in_stored_order(self) -> AbstractContextManager:
+        """A block within which jobs rely on the runs' order instead of sorting them again."""
+        option = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+        return temporary_defaults(self.spark, {option: "true"})
+
     def superseded(self) -> list[str]:
         """The folders that are no longer read, for a retention job to clear."""
         return [run.path for run in self._listed() if run not in self.live]

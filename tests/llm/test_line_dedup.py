@@ -34,9 +34,11 @@ def test_each_batch_keeps_only_unseen_lines_through_compaction_and_repeats(spark
     assert [(run.level, run.first, run.last) for run in runs.live] == [(2, 0, 3), (0, 4, 4)]
     assert len(runs.superseded()) == 6 and not spark.catalog.listTables()
     merged = runs.merged(runs.live)
-    assert sorted(row.n_docs for row in merged.collect()) == [1, 2, 2, 2, 2, 2]
+    with runs.in_stored_order():
+        assert sorted(row.n_docs for row in merged.collect()) == [1, 2, 2, 2, 2, 2]
     merged.explain()
-    assert "Exchange" not in capsys.readouterr().out
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Exchange" not in plan and "Sort [" not in plan
 
 
 def test_earlier_batches_count_and_an_unfinished_run_does_not(spark, tmp_path):
