@@ -1,6 +1,9 @@
 """Running NumPy over Arrow batches of texts within a fixed amount of memory."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 
 def text_udf(start: Callable[[], Callable[..., pa.Array]], returns: str) -> Callable[..., Column]:
@@ -24,8 +27,11 @@ def text_udf(start: Callable[[], Callable[..., pa.Array]], returns: str) -> Call
     arrow_type = to_arrow_type(spark_type)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with _recycled_memory():
+            yield from results(batches)
+
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         worker = None
-        _keep_freed_memory()
         for batch in batches:
             worker = worker or start()
             texts = batch.field(0)
@@ -117,10 +123,15 @@ def structs(**fields: np.ndarray | pa.Array | list) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(field) for field in fields.values()], list(fields))
 
 
-def _keep_freed_memory() -> None:
-    """Spare each slice the page faults of fresh memory.
+@contextmanager
+def _recycled_memory() -> Iterator[None]:
+    """Reuse freed memory during a task, and hand it back before the worker takes the next.
 
-    Once glibc has seen a block of nearly 32 MB freed, it reuses smaller ones instead of returning
-    them to the system.
+    Once glibc has seen a block of nearly 32 MB freed, it keeps smaller ones for reuse, which spares
+    each slice the page faults of fresh memory.
     """
     np.empty(31 << 20, np.uint8)
+    yield
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)

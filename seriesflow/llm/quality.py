@@ -99,7 +99,10 @@ def measure_quality(
     """
 
     def start():
-        return partial(_measure, {each.name: each.encoder() for each in vocabularies})
+        encoders = {each.name: each.encoder() for each in vocabularies}
+        for encoder in encoders.values():
+            encoder.max_remembered //= len(encoders)
+        return partial(_measure, encoders)
 
     return with_fields(docs, text_udf(start, _MEASURES)(text_of(text_col)))
 

@@ -131,6 +131,7 @@ class Encoder:
             is_byte = np.array(["\N{REPLACEMENT CHARACTER}" in token for token in tokens])
         self.is_byte = is_byte
         self.size = len(tokens)
+        self.max_remembered = MAX_REMEMBERED_TOKENS
         self._encode = encode
         leads = () if any(map(_SPANS_WORDS.search, tokens)) else ("", " ")
         self._lead = next(filter(self._restores_cut_space, leads), None)
@@ -147,7 +148,7 @@ class Encoder:
         """The ids of all texts in a row, and the offsets that part them."""
         if self._lead is None:
             return _flattened(self._encode(texts.whole.to_pylist()))
-        if len(self._ids) + len(self._numbers) > MAX_REMEMBERED_TOKENS:
+        if len(self._ids) + len(self._numbers) > self.max_remembered:
             self._forget()
         distinct, occurrences, first_words = texts.words
         known = len(self._numbers)
