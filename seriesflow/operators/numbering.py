@@ -87,13 +87,15 @@ def number_whole_table(
         count, recent = count + size, [*last[:size], *recent][:lags]
     schema = f"array<struct<first bigint, before bigint, recent array<{kind.simpleString()}>>>"
     start = F.from_json(F.lit(json.dumps(starts, default=str)), schema)[F.col("_piece")]
-    index = "(_rank - _start.first)"
-    completed = (
-        f"IF({index} < {steps}, get(_start.recent, int({steps - 1} - {index})), {name}) AS {name}"
-        for steps, name in enumerate(names, start=1)
-    )
-    terms = [f"_start.before + {index} + 1 AS {POS}", f"{count}L AS {LENGTH}", *completed]
-    lagged = ranked.withColumn("_start", start).select(*columns, *map(F.expr, terms))
+    index = F.col("_rank") - start["first"]
+    lagged = ranked.withColumns({POS: start["before"] + index + 1, LENGTH: F.expr(f"{count}L")})
+    if lags:
+        # Unfolding a one-element array keeps this from being copied into every use of a lag.
+        carried = F.concat(F.array_repeat(F.lit(None), index.cast("int")), start["recent"])
+        carried = F.explode_outer(F.when(index < lags, F.array(carried)))
+        completed = {own: F.coalesce(own, F.get("_carried", at)) for at, own in enumerate(names)}
+        lagged = lagged.withColumn("_carried", carried).withColumns(completed)
+    lagged = lagged.select(*columns, POS, LENGTH, *names)
     lengths = spark.range(0, min(count, 1), 1, 1).selectExpr(f"0 AS {key}", f"{count}L AS {LENGTH}")
     return Numbered(lagged.drop(*names), lengths, lagged, lags), count
 
