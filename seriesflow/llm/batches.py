@@ -9,20 +9,27 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from seriesflow.session import fill_in_defaults
+
 SLICE_BYTES = 1 << 18
 
+# A task holds several copies of its Arrow batch outside the heap, and Spark's own limit is 64 MB.
+_SESSION_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 
 def text_udf(start: Callable[[], Callable[..., pa.Array]], returns: str) -> Callable[..., Column]:
     """A column function whose first argument is a text, or its list of tokens, and never null.
 
     Each task calls ``start`` once to get its worker. The worker is given the arguments in slices
-    of about ``SLICE_BYTES`` of whole texts, and returns one value per row.
+    of about ``SLICE_BYTES`` of whole texts, and returns one value per row. A session that has not
+    chosen a size for Arrow batches gets a small one.
     """
+    fill_in_defaults(SparkSession.active(), _SESSION_DEFAULTS)
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
