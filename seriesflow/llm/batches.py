@@ -16,17 +16,19 @@ from pyspark.sql.types import DataType
 
 from seriesflow.session import fill_in_defaults
 
-SLICE_BYTES = 1 << 18
+SLICE_BYTES = 1 << 20
 
 # A task holds several copies of its Arrow batch outside the heap, and Spark's own limit is 64 MB.
 _SESSION_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
-def text_udf(start: Callable[[], Callable[..., pa.Array]], returns: str) -> Callable[..., Column]:
+def text_udf(
+    start: Callable[[], Callable[..., pa.Array]], returns: str, slice_bytes: int = SLICE_BYTES
+) -> Callable[..., Column]:
     """A column function whose first argument is a text, or its list of tokens, and never null.
 
     Each task calls ``start`` once to get its worker. The worker is given the arguments in slices
-    of about ``SLICE_BYTES`` of whole texts, and returns one value per row. A session that has not
+    of about ``slice_bytes`` of whole texts, and returns one value per row. A session that has not
     chosen a size for Arrow batches gets a small one.
     """
     fill_in_defaults(SparkSession.active(), _SESSION_DEFAULTS)
@@ -43,7 +45,7 @@ def text_udf(start: Callable[[], Callable[..., pa.Array]], returns: str) -> Call
             worker = worker or start()
             texts = batch.field(0)
             measure = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
-            for rows in chunks(measure(texts).to_numpy(), SLICE_BYTES):
+            for rows in chunks(measure(texts).to_numpy(), slice_bytes):
                 yield worker(*batch[rows].flatten()).cast(arrow_type)
 
     # The mark only keeps the optimiser from copying the call into a filter on its result.

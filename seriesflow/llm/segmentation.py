@@ -30,6 +30,9 @@ _SAMPLES = (
     "log_inclusion double, round_trip boolean>>"
 )
 
+# The search needs about a hundred bytes for each byte of text, so it takes little at a time.
+_SLICE_BYTES = 1 << 18
+
 # Each use of randomness has a stream of its own for every row and sample.
 _ROOT, _TURN, _WALK, _NOISE = _STREAMS = range(4)
 
@@ -65,7 +68,8 @@ def sample_segmentations(
         pieces = Pieces(vocabulary.processor(), alpha)
         return lambda texts, keys: _Search(pieces, texts, keys.to_numpy(), samples).run()
 
-    drawn = text_udf(start, _SAMPLES)(text_of(text_col), F.xxhash64(F.lit(seed), id_col))
+    search = text_udf(start, _SAMPLES, _SLICE_BYTES)
+    drawn = search(text_of(text_col), F.xxhash64(F.lit(seed), id_col))
     return docs.select(id_col, drawn.alias("_drawn")).select(id_col, F.inline("_drawn"))
 
 
