@@ -4,6 +4,9 @@ Take any set P of shingles as a pattern. If two texts lack a and b of its shingl
 others, their similarity is at least (|P| - a - b) / (|P| + c + d). So all texts that use at most
 half of the slack which the threshold leaves are linked pairwise: they form a *clique*. Finding one
 costs a comparison per text. The choice of pattern decides only how much work is saved.
+
+Where links need not be counted, less is enough: all texts that are linked with the one closest to
+the pattern share its class, however far they are from each other. They form a *star*.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +19,8 @@ from seriesflow.workspace import materialize
 # A crowd's pattern is the shingles that most of about this many of its texts have.
 _VOTERS = 32
 
+_MEMBER = ("node", "copies", "name")
+
 
 def find_cliques(texts: DataFrame, threshold: float, width: int) -> DataFrame:
     """Each clique member's ``node``, its ``clique``'s least node and its ``links`` within it.
@@ -23,12 +28,49 @@ def find_cliques(texts: DataFrame, threshold: float, width: int) -> DataFrame:
     A row of ``texts`` has a ``node``, ``copies``, ``text``, and the ``crowds`` of similar texts
     that it is in, each with its ``size``. It is compared with the pattern of the largest.
     """
+    return _groups(_against_patterns(texts, width).where(F.col("bound") >= threshold))
+
+
+def find_stars(texts: DataFrame, threshold: float, width: int) -> DataFrame:
+    """:func:`find_cliques` with each clique widened to a star, by one more comparison per text.
+
+    ``links`` counts the other members of the star, which a text is connected but not always
+    linked with.
+    """
+    compared = _against_patterns(texts, width)
+    is_close = F.col("bound") >= threshold
+    contents, shingles = texts.select("node", "text"), _shingle_set(width)
+    closest = compared.groupBy("name").agg(F.max(F.struct("bound", "node")).node.alias("node"))
+    centres = materialize(closest.join(contents, "node").select("name", shingles.alias("centre")))
+    loose = compared.where(~is_close).join(contents, "node")
+    rays = materialize(
+        Lookup(centres, ["name"])
+        .join(loose)
+        .withColumn("shingles", shingles)
+        .withColumn("shared", F.size(F.array_intersect("shingles", "centre")))
+        .selectExpr(*_MEMBER, "shared / (size(shingles) + size(centre) - shared) AS bound")
+    )
+    return _groups(compared.union(rays).where(is_close))
+
+
+def _against_patterns(texts: DataFrame, width: int) -> DataFrame:
+    """Each text's pattern ``name``, and the ``bound`` for two texts that are as far off it."""
     shingles = _shingle_set(width).alias("shingles")
+    bound = "(2 * shared - size(pattern)) / (size(pattern) + 2 * (size(shingles) - shared))"
+    return materialize(
+        Lookup(_patterns(texts, shingles), ["crowd"])
+        .join(texts.select("node", "copies", F.array_max("crowds").crowd.alias("crowd"), shingles))
+        .withColumn("shared", F.size(F.array_intersect("shingles", "pattern")))
+        .selectExpr(*_MEMBER, f"{bound} AS bound")
+    )
+
+
+def _patterns(texts: DataFrame, shingles: Column) -> DataFrame:
     votes_in = F.filter("crowds", lambda own: F.pmod(F.xxhash64("node"), own["size"]) < _VOTERS)
     voters = texts.select("text", F.inline(votes_in)).select("crowd", shingles)
     # Every voter also votes for null, which so counts them.
     ballots = voters.select("crowd", F.explode(F.array_append("shingles", None)).alias("shingle"))
-    patterns = materialize(
+    return materialize(
         ballots.repartition("crowd")
         .groupBy("crowd", "shingle")
         .count()
@@ -39,14 +81,8 @@ def find_cliques(texts: DataFrame, threshold: float, width: int) -> DataFrame:
         .withColumn("name", digest(F.array_join("pattern", "\n")))
     )
 
-    # This is the bound for two texts that are as far off as this one.
-    bound = "(2 * shared - size(pattern)) / (size(pattern) + 2 * (size(shingles) - shared))"
-    members = materialize(
-        Lookup(patterns, ["crowd"])
-        .join(texts.select("node", "copies", F.array_max("crowds").crowd.alias("crowd"), shingles))
-        .withColumn("shared", F.size(F.array_intersect("shingles", "pattern")))
-        .selectExpr("node", "copies", "name", f"{bound} AS bound")
-    ).where(F.col("bound") >= threshold)
+
+def _groups(members: DataFrame) -> DataFrame:
     totals = F.min("node").alias("clique"), F.sum("copies").alias("total")
     cliques = Lookup(materialize(members.groupBy("name").agg(*totals)), ["name"])
     return cliques.join(members).selectExpr("node", "clique", "total - copies AS links")

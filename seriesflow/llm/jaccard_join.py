@@ -1,5 +1,6 @@
 """Joining a corpus with itself by the Jaccard similarity of word shingles."""
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.llm import tiles
 from seriesflow.llm.batches import binaries, run_bounds, structs, text_udf
-from seriesflow.llm.cliques import find_cliques
+from seriesflow.llm.cliques import find_cliques, find_stars
 from seriesflow.llm.columns import digest, text_of, unused_name
 from seriesflow.llm.components import connected_components
 from seriesflow.llm.forest import Forest
@@ -22,6 +23,9 @@ SHINGLE_WORDS = 5
 # The text in one block of a crowded branch. A task compares two blocks at a time.
 BLOCK_BYTES = 2 << 20
 
+# Finds groups within crowds of texts whose members need not be compared with each other.
+_Settle = Callable[[DataFrame, float, int], DataFrame]
+
 
 def jaccard_join(
     docs: DataFrame,
@@ -49,7 +53,7 @@ def jaccard_join(
     """
     text = text_of(text_col)
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), digest(text).alias("digest"))
-    linked = materialize(_linked_texts(rows, forest, width, block_bytes))
+    linked = materialize(_linked_texts(rows, forest, width, block_bytes, find_cliques))
     return (
         Lookup(linked, ["digest"])
         .join(rows.drop("text"), "left")
@@ -73,12 +77,13 @@ def drop_near_duplicates(
     """One row, with all its columns, of each class of :func:`jaccard_join`.
 
     That is the row with the least id; of repeated rows, one stays. Rows without a link stay where
-    they are, and only the rows that stand for a class are grouped.
+    they are, and only the rows that stand for a class are grouped. Links are not counted here, so
+    even loose variants of one text cost work in proportion to their number.
     """
     text = text_of(text_col)
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), digest(text).alias("digest"))
     key, lead = unused_name(docs, "_digest"), unused_name(docs, "_lead")
-    leads = _linked_texts(rows, forest, width, block_bytes).select(
+    leads = _linked_texts(rows, forest, width, block_bytes, find_stars).select(
         F.col("digest").alias(key), F.struct("leads", "class_id").alias(lead)
     )
     marked = Lookup(materialize(leads), [key]).join(docs.withColumn(key, digest(text)), "left")
@@ -87,10 +92,12 @@ def drop_near_duplicates(
     return kept.drop(key, lead)
 
 
-def _linked_texts(rows: DataFrame, forest: Forest, width: int, block_bytes: int) -> DataFrame:
+def _linked_texts(
+    rows: DataFrame, forest: Forest, width: int, block_bytes: int, settle: _Settle
+) -> DataFrame:
     """One row for each distinct text that has a copy or a link; one per class ``leads`` it."""
     texts = _distinct_texts(rows, forest, width)
-    links = _links(rows, texts, forest, width, block_bytes)
+    links = _links(rows, texts, forest, width, block_bytes, settle)
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
     roots = connected_components(links.where("node != other").select("node", "other"))
     linked = materialize(
@@ -117,7 +124,7 @@ def _linked_texts(rows: DataFrame, forest: Forest, width: int, block_bytes: int)
 
 
 def _links(
-    rows: DataFrame, texts: DataFrame, forest: Forest, width: int, block_bytes: int
+    rows: DataFrame, texts: DataFrame, forest: Forest, width: int, block_bytes: int, settle: _Settle
 ) -> DataFrame:
     """Partial counts of each ``node``'s ``links``, with an ``other`` node of its class."""
 
@@ -133,7 +140,7 @@ def _links(
     needed = Lookup(members.select("digest"), ["digest"])
     cliques = members.selectExpr("node", "node AS clique", "copies AS links").limit(0)
     if (crowds := tiles.in_crowds(members, block_bytes)) is not None:
-        cliques = find_cliques(materialize(with_text(crowds)), forest.threshold, width)
+        cliques = settle(materialize(with_text(crowds)), forest.threshold, width)
 
     dealt = tiles.deal_into_tiles(members.join(cliques.drop("links"), "node", "left"), block_bytes)
     verified = tiles.verify(with_text(tiles.with_candidates(dealt, forest)), forest, width)

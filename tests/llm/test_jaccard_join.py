@@ -43,6 +43,25 @@ def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, de
     assert len(dealt) < len(texts)
 
 
+def test_loose_variants_of_one_text_are_dropped_without_comparing_their_pairs(spark, dealt):
+    # Each variant is linked with the original, but hardly any two of them with each other.
+    rng, base = random.Random(0), prose(1, 100)
+    texts = [edited(base, *rng.sample(range(100), 2), word=f"w{at}") for at in range(2000)]
+    kept = drop_near_duplicates(docs_of(spark, [*texts, base]), block_bytes=25 * 2048)
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert len(dealt) < 10 * len(texts)
+
+
+def test_texts_beyond_a_star_join_its_class_only_by_their_own_links(spark):
+    rng, base = random.Random(1), prose(1, 100)
+    texts = [edited(base, *rng.sample(range(100), 2 + at % 3), word=f"w{at}") for at in range(150)]
+    texts += [edited(text, 50) for text in texts[:30]] + texts[:5] + [base]
+    kept = drop_near_duplicates(docs_of(spark, texts), block_bytes=10 * 2048)
+    leads = {own[1] for own in jaccard_classes(list(enumerate(texts)))}
+    assert 50 < len(leads) < 120
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(leads)
+
+
 def test_crowded_branches_are_tiled_and_boilerplate_stays_out_of_them(spark, dealt):
     rng, base, footer = random.Random(0), prose(1, 100), prose(2, 40)
     near = [edited(base, *rng.sample(range(100), 1 + at % 2), word=f"w{at}") for at in range(150)]
