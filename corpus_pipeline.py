@@ -5,6 +5,8 @@ but the last return the documents' own columns. A null text counts as empty and
 stage, of repeated rows one stays in the third, and no documents give no rows.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,8 @@ from seriesflow.llm.queries import (
 from seriesflow.llm.segmentation import sample_segmentations
 from seriesflow.llm.sorted_runs import SortedRuns
 from seriesflow.llm.vocabulary import Vocabulary
-from seriesflow.workspace import materialize, new_folder
+from seriesflow.sources.versioned import VersionedTable
+from seriesflow.workspace import new_folder, output_folder, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,9 +69,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents, storing each result for the next stage."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to a data folder's documents, storing each result for the next stage.
+
+    Each stage has a table under ``output``, by default a new folder, and its working tables are
+    removed once that is written. A run into the same ``output`` goes on after the last finished
+    stage, unless a file of the documents or the benchmark has changed since.
+    """
+    folder = output_folder(spark, output, "corpus")
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    label = _label_of_files(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    for name, stage in STAGES:
+        table = VersionedTable(spark, f"{folder}/{name}")
+        with scratch_scope(spark):
+            version = table.find(label) or table.replace(stage(spark, docs, sf_dir), label)
+        docs = table.rows_of(version)
     return docs
+
+
+def _label_of_files(*tables: DataFrame) -> str:
+    """A name that changes with the path, size or modification time of any file that has rows."""
+    facts = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = (table.select(F.xxhash64(*facts).alias("file")) for table in tables)
+    combined = F.hex(F.zeroifnull(F.bit_xor("file")))
+    return reduce(DataFrame.union, files).distinct().agg(combined).first()[0]

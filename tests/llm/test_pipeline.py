@@ -2,8 +2,12 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from seriesflow.workspace import exists, materialize
 from tests.llm import by_hand
+from tests.llm.corpus import write_corpus
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, pieces, monkeypatch):
@@ -39,3 +43,34 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, pieces, monk
     assert all(row["n_chars"] == len(row["text"]) for row in inputs[-1].to_pylist())
     before, after = (inputs[at].drop(["text", "n_chars"]).to_pylist() for at in (0, -1))
     assert all(row in before for row in after)
+
+
+def test_a_stopped_run_goes_on_and_changed_documents_start_it_over(spark, tmp_path, monkeypatch):
+    ran, working_files = [], []
+
+    def first(spark, docs, sf_dir):
+        ran.append("first")
+        kept = materialize(docs.where("doc_id > 0"))
+        working_files.extend(kept.inputFiles())
+        return kept
+
+    def second(spark, docs, sf_dir):
+        ran.append("second")
+        if len(ran) == 2:
+            raise InterruptedError
+        return docs
+
+    def kept_ids():
+        result = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+        return sorted(row.doc_id for row in result.collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    documents = [(at, "text", "en", "web", 4) for at in range(4)]
+    write_corpus(tmp_path, documents=documents[:3])
+    with pytest.raises(InterruptedError):
+        kept_ids()
+    assert kept_ids() == kept_ids() == [1, 2] and ran == ["first", "second", "second"]
+    assert working_files and not any(exists(spark, file) for file in working_files)
+
+    write_corpus(tmp_path, documents=documents)
+    assert kept_ids() == [1, 2, 3] and ran[3:] == ["first", "second"]
