@@ -5,6 +5,8 @@ but the last return the documents' own columns. A null text counts as empty and
 stage, of repeated rows one stays in the third, and no documents give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,7 @@ from seriesflow.llm.queries import (
 from seriesflow.llm.segmentation import sample_segmentations
 from seriesflow.llm.sorted_runs import SortedRuns
 from seriesflow.llm.vocabulary import Vocabulary
+from seriesflow.session import open_session
 from seriesflow.sources.versioned import VersionedTable
 from seriesflow.workspace import new_folder, output_folder, scratch_scope
 
@@ -87,9 +90,23 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print the folder of its last table."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="folder for each stage's table")
+    options = parser.parse_args(arguments)
+    run(open_session(), options.data, options.output)
+    print(f"{options.output}/{STAGES[-1][0]}")
+
+
 def _label_of_files(*tables: DataFrame) -> str:
     """A name that changes with the path, size or modification time of any file that has rows."""
     facts = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
     files = (table.select(F.xxhash64(*facts).alias("file")) for table in tables)
     combined = F.hex(F.zeroifnull(F.bit_xor("file")))
     return reduce(DataFrame.union, files).distinct().agg(combined).first()[0]
+
+
+if __name__ == "__main__":
+    main()

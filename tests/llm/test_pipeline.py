@@ -73,4 +73,6 @@ def test_a_stopped_run_goes_on_and_changed_documents_start_it_over(spark, tmp_pa
     assert working_files and not any(exists(spark, file) for file in working_files)
 
     write_corpus(tmp_path, documents=documents)
-    assert kept_ids() == [1, 2, 3] and ran[3:] == ["first", "second"]
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", str(tmp_path / "out")])
+    assert ran[3:] == ["first", "second"]
+    assert kept_ids() == [1, 2, 3] and len(ran) == 5
