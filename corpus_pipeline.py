@@ -7,7 +7,7 @@ stage, of repeated rows one stays in the third, and no documents give no rows.
 
 import argparse
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from seriesflow.llm.jaccard_join import drop_near_duplicates
 from seriesflow.llm.line_dedup import drop_frequent_lines
 from seriesflow.llm.quality import judge_quality, measure_quality
 from seriesflow.llm.queries import (
+    FERTILITY_BANDS,
     FERTILITY_VOCABULARIES,
     LINE_BATCHES,
     PIECE_VOCABULARY,
@@ -34,9 +35,8 @@ from seriesflow.workspace import new_folder, output_folder, scratch_scope
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the base rules and their script's fertility bands."""
     vocabularies = [Vocabulary(spark, name) for name in FERTILITY_VOCABULARIES]
-    return on_texts(
-        docs, lambda texts: judge_quality(measure_quality(texts, vocabularies)).where("kept")
-    )
+    judge = partial(judge_quality, script_bands=FERTILITY_BANDS)
+    return on_texts(docs, lambda texts: judge(measure_quality(texts, vocabularies)).where("kept"))
 
 
 def strip_frequent_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from seriesflow.llm.decontamination import find_contamination
 from seriesflow.llm.jaccard_join import jaccard_join
 from seriesflow.llm.licenses import train_license_model
 from seriesflow.llm.line_dedup import drop_frequent_lines
-from seriesflow.llm.quality import judge_quality, measure_quality
+from seriesflow.llm.quality import SCRIPT_BANDS, judge_quality, measure_quality
 from seriesflow.llm.segmentation import sample_segmentations
 from seriesflow.llm.sorted_runs import SortedRuns
 from seriesflow.llm.token_counts import count_tokens, token_cache
@@ -29,6 +29,10 @@ COUNT_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 FERTILITY_VOCABULARIES = (PIECE_VOCABULARY, "byte_bpe_multi_50k.tiktoken")
 
+# The wide Latin band lets words strewn with symbols pass. With these two vocabularies, this floor
+# misjudges the fewest texts labelled for quality; calibrate it again if they change.
+FERTILITY_BANDS = SCRIPT_BANDS | {"latin": SCRIPT_BANDS["latin"]._replace(min_entropy=5.5)}
+
 LINE_BATCHES = range(4)
 SHARDS = 8
 TOKEN_LIMIT = 2048
@@ -96,7 +100,8 @@ def cached_token_counts(spark: SparkSession, data_dir: str, output: str | None =
 def fertility_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether the base rules and the bands keep it."""
     vocabularies = [Vocabulary(spark, name) for name in FERTILITY_VOCABULARIES]
-    judged = judge_quality(measure_quality(read_corpus_table(spark, data_dir), vocabularies))
+    measured = measure_quality(read_corpus_table(spark, data_dir), vocabularies)
+    judged = judge_quality(measured, script_bands=FERTILITY_BANDS)
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return judged.select("doc_id", *base, "kept", "script", "out_of_band", "fertility")
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from seriesflow.llm import queries
 from seriesflow.llm.quality import Band, fit_language_bands, judge_quality, measure_quality
 from seriesflow.llm.vocabulary import Vocabulary
@@ -84,3 +85,16 @@ def test_good_documents_stay_and_fitted_bands_reject_more_junk(spark, sample_cor
     wide, fitted = kept_shares(None), kept_shares(fit_language_bands(measured, min_docs=50))
     assert wide[1] == 1 and wide[0] < 0.7
     assert fitted[1] > 0.98 and fitted[0] < wide[0]
+
+
+def test_the_query_and_the_stage_reject_junk_that_passes_the_base_rules(spark, sample_corpus):
+    verdicts = queries.fertility_verdicts(spark, sample_corpus.path).where("NOT base_failed")
+    kept = dict(verdicts.select("doc_id", "kept").collect())
+    labels = [row for row in sample_corpus.rows("FROM labels") if row[0] in kept]
+    junk = [kept[doc_id] for doc_id, good, _ in labels if not good]
+    assert sum(junk) < 0.1 * len(junk)
+    assert all(kept[doc_id] for doc_id, good, _ in labels if good)
+
+    docs = queries.read_corpus_table(spark, sample_corpus.path)
+    staged = corpus_pipeline.keep_good_quality(spark, docs, sample_corpus.path).collect()
+    assert sorted(row.doc_id for row in staged) == sorted(filter(kept.get, kept))
