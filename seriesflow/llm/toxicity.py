@@ -21,7 +21,7 @@ from seriesflow.llm.logistic import SparseRows, fit_logistic
 from seriesflow.llm.words import ALPHANUMERIC, Words, mix, text_shingles
 from seriesflow.workspace import materialize
 
-# Training reads at most this many labelled texts, and each model keeps at most so many features.
+# Training reads at most this many labelled texts, and a model has at most so many strong features.
 MAX_EXAMPLES = 20_000
 MAX_FEATURES = 1000
 
@@ -177,11 +177,14 @@ def _telling_features(
 ) -> dict[tuple[int, int], dict[int, float]]:
     """The log ratios of the features that mark a category, by category and left-out fold.
 
-    The fold numbered ``folds`` leaves nothing out. A feature counts if its log likelihood ratio
-    exceeds the log of the number of features, which chance alone hardly achieves.
+    The fold numbered ``folds`` leaves nothing out. A feature is strong if its log likelihood ratio
+    exceeds the log of the number of features, which chance alone hardly achieves. A positive text
+    without a strong feature, as in a language with few labels, brings in all its features that pass
+    the ratio test, however rare. Their log ratios shrink with their evidence, so that the penalty
+    weighs more on them and the fit prefers a word that several texts share to one text's own.
     """
     cases = [(at, fold) for at in range(categories) for fold in range(folds + 1)]
-    labels = (f"IF(fold != {fold}, labels[{at}], NULL)" for at, fold in cases)
+    labels = [f"IF(fold != {fold}, labels[{at}], NULL)" for at, fold in cases]
     tallies = (f"struct(count({own}) AS texts, count_if({own} = 1) AS hits)" for own in labels)
     counts = F.expr(f"array({', '.join(tallies)}) AS cases")
     rates = F.lit([(hits + 0.5) / (texts + 1) for texts, hits in sample.agg(counts).first().cases])
@@ -192,19 +195,35 @@ def _telling_features(
         "+ IF(texts > hits, (texts - hits) * ln((texts - hits) / (texts * (1 - rate))), 0)"
     )
     strongest = Window.partitionBy("case").orderBy(F.desc("evidence"), "feature")
-    chosen = (
+    beyond_chance = float(np.log(counted.count() + 1))
+    candidates = materialize(
         counted.select("feature", F.posexplode("cases").alias("case", "own"))
         .select("feature", "case", "own.*", rates[F.col("case")].alias("rate"))
         .withColumn("evidence", F.expr(f"IF(hits > texts * rate, {evidence}, 0)"))
-        .where(F.col("evidence") > float(np.log(counted.count() + 1)))
         .withColumn("ratio", F.expr("(hits / rate + 1) / ((texts - hits) / (1 - rate) + 1)"))
         .where(F.col("ratio") >= _MIN_RATIO)
+        .select("case", "feature", "evidence", "ratio")
+    )
+    strong = (
+        candidates.where(F.col("evidence") > beyond_chance)
         .withColumn("rank", F.row_number().over(strongest))
         .where(F.col("rank") <= max_features)
-        .selectExpr("case", "feature", "ln(ratio)")
+        .drop("rank")
+    )
+    by_case = strong.groupBy("case").agg(F.collect_list("feature").alias("strong"))
+    unexplained = (
+        sample.where(F.array_contains("labels", 1))
+        .select("features", F.posexplode(F.array(*map(F.expr, labels))).alias("case", "label"))
+        .where("label = 1")
+        .join(F.broadcast(by_case), "case", "left")
+        .where("strong IS NULL OR NOT arrays_overlap(features, strong)")
+        .select("case", F.explode("features").alias("feature"))
     )
+    rare = candidates.join(unexplained, ["case", "feature"], "semi")
+    trust = F.least(F.col("evidence") / beyond_chance, F.lit(1.0)) ** 2
+    chosen = strong.unionByName(rare).select("case", "feature", trust * F.ln("ratio"))
     telling = defaultdict(dict)
-    for case, feature, log_ratio in sorted(chosen.collect()):
+    for case, feature, log_ratio in zip(*chosen.toArrow().sort_by("feature").to_pydict().values()):
         telling[cases[case]][feature] = log_ratio
     return telling
 

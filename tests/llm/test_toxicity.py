@@ -59,6 +59,15 @@ def test_a_crowd_of_near_copies_does_not_push_out_the_telling_words(spark):
     assert len(train_chain(examples, ["toxic"]).links["toxic"].features) == 1
 
 
+def test_a_word_of_few_labelled_texts_still_counts(spark):
+    rows = [(f"{prose(seed, 30)} {'xqxq' * (seed % 9 == 0)}", seed % 9 == 0) for seed in range(400)]
+    rows += [(f"{prose(seed, 30)} zyzzyqzyzzyq", True) for seed in range(400, 404)]
+    examples = spark.createDataFrame(rows, "text string, toxic boolean").coalesce(2)
+    unseen = [(f"{prose(1000, 30)} zyzzyqzyzzyq", True), (prose(1000, 30), False)]
+    scored = train_chain(examples, ["toxic"]).score(spark.createDataFrame(unseen, examples.schema))
+    assert all(row.is_toxic == row.toxic for row in scored.collect())
+
+
 def test_the_regression_reaches_its_optimum():
     rng = np.random.default_rng(0)
     dense = rng.normal(size=(200, 6)) * (rng.random((200, 6)) < 0.5)
