@@ -16,6 +16,8 @@ from seriesflow.llm.batches import SLICE_BYTES, chunks
 from seriesflow.llm.columns import WHITE_SPACE, text_of
 from seriesflow.llm.vocabulary import Encoder, Texts, Vocabulary
 from seriesflow.operators.series import order_series
+from seriesflow.operators.skew import Lookup
+from seriesflow.workspace import materialize
 
 # The ChatML markers around a message. Their ids are the first two after the vocabulary's own.
 START, END = "<|im_start|>", "<|im_end|>"
@@ -25,7 +27,8 @@ UNKNOWN_SPEAKER = "unknown"
 
 _EXAMPLE = (
     "part bigint, participant string, n_turns int, text string, "
-    "loss_spans array<struct<start int, end int>>, input_ids array<int>, loss_mask array<boolean>"
+    "loss_spans array<struct<start int, end int>>, input_ids array<int>, loss_mask array<boolean>, "
+    "repeated_chars int, repeated_tokens int"
 )
 
 
@@ -45,10 +48,13 @@ def rotate_perspectives(
 
     - ``part``: a conversation of more than ``max_turns`` goes on in further parts, numbered from
       0, so that every turn is kept and no task holds an endless dialogue;
-    - ``participant``: one row for each speaker of the part, none for a part without any;
+    - ``participant``: every speaker of the conversation has a row in every part, with nothing to
+      train on where they are silent;
     - ``text`` and its ``loss_spans`` in code points: the participant's words and end markers;
     - ``input_ids`` and their ``loss_mask``. Markers get ids of their own, so the same characters
-      inside a message cannot pose as one.
+      inside a message cannot pose as one;
+    - ``repeated_chars`` and ``repeated_tokens``: the length of the opening system turns, which
+      later parts repeat first. Without them a participant's parts join into the whole dialogue.
 
     Turns go by their order, nulls first, then by speaker and text; repeated rows stay. A null or
     blank speaker is ``unknown``, a null text is empty, and a turn without an id is in no
@@ -71,11 +77,39 @@ def rotate_perspectives(
             F.sum(F.octet_length("text") + len(START + END)).alias("n_bytes"),
         )
     )
+    parts = Lookup(_long_conversations(plain, max_turns), ["conversation"]).join(parts, "left")
+    repeated = f"slice(prompt, 1, CAST(least(size(prompt), part * {max_turns}) AS int))"
+    prompt_bytes = "aggregate(prompt, 0L, (total, said) -> total + octet_length(said.text))"
+    parts = parts.withColumn("prompt", F.expr(repeated))
+    parts = parts.withColumn("n_bytes", F.expr(f"n_bytes + zeroifnull({prompt_bytes})"))
     schema = StructType([parts.schema["conversation"], *StructType.fromDDL(_EXAMPLE)])
     examples = parts.mapInArrow(partial(_render, vocabulary, to_arrow_schema(schema)), schema)
     return examples.withColumnRenamed("conversation", id_col)
 
 
+def _long_conversations(turns: DataFrame, max_turns: int) -> DataFrame:
+    """The ``participants`` and the opening ``prompt`` of each conversation of several parts."""
+    is_spoken, place = F.col("speaker") != SYSTEM, F.struct("turn", "speaker")
+    long = materialize(
+        turns.groupBy("conversation")
+        .agg(
+            F.count("*").alias("length"),
+            F.collect_set(F.when(is_spoken, F.col("speaker"))).alias("participants"),
+            F.min(F.when(is_spoken, place)).alias("first_spoken"),
+        )
+        .where(F.col("length") > max_turns)
+    )
+    prompts = (
+        Lookup(long.select("conversation", "first_spoken"), ["conversation"])
+        .join(turns.where(~is_spoken))
+        .where(place < F.col("first_spoken"))
+        .groupBy("conversation")
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("prompt"))
+    )
+    participants = long.select("conversation", "participants")
+    return materialize(participants.join(prompts, "conversation", "left"))
+
+
 def _render(
     vocabulary: Vocabulary, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -95,6 +129,7 @@ def _render(
 
 def _examples(parts: list[dict], encoder: Encoder) -> Iterator[dict]:
     """Each message is encoded once, however many participants see it."""
+    parts = [part | {"turns": (part["prompt"] or []) + part["turns"]} for part in parts]
     turns = list(chain.from_iterable(part["turns"] for part in parts))
     headers = {_header(turn["speaker"], own) for turn in turns for own in (False, True)}
     texts = list({"\n", *headers, *(turn["text"] for turn in turns)})
@@ -103,7 +138,8 @@ def _examples(parts: list[dict], encoder: Encoder) -> Iterator[dict]:
     start, end = np.array([[encoder.size], [encoder.size + 1]], np.int32)
 
     for part in parts:
-        for participant in sorted({turn["speaker"] for turn in part["turns"]} - {SYSTEM}):
+        speakers = part["participants"] or {turn["speaker"] for turn in part["turns"]} - {SYSTEM}
+        for participant in sorted(speakers):
             segments, spans, length = [], [], 0
             for turn in part["turns"]:
                 own, words = turn["speaker"] == participant, turn["text"]
@@ -120,6 +156,7 @@ def _examples(parts: list[dict], encoder: Encoder) -> Iterator[dict]:
                 if own:
                     spans.append({"start": first, "end": length - 1})
             strings, tokens, trained = zip(*segments)
+            repeated = len(segments) // len(part["turns"]) * len(part["prompt"] or [])
             yield part | {
                 "participant": participant,
                 "n_turns": len(part["turns"]),
@@ -127,6 +164,8 @@ def _examples(parts: list[dict], encoder: Encoder) -> Iterator[dict]:
                 "loss_spans": spans,
                 "input_ids": np.concatenate(tokens),
                 "loss_mask": np.repeat(trained, list(map(len, tokens))),
+                "repeated_chars": sum(map(len, strings[:repeated])),
+                "repeated_tokens": sum(map(len, tokens[:repeated])),
             }
 
 

@@ -1,7 +1,7 @@
 """Rotated conversations against plain rendering. All turns here are made up for the tests."""
 
 import re
-from itertools import batched, compress, groupby
+from itertools import batched, compress, groupby, takewhile
 
 from tokenizers import Tokenizer
 
@@ -19,8 +19,11 @@ def rendered(turns, max_turns):
         if conv is not None
     )
     for conv, own in groupby(cleaned, lambda turn: turn[0]):
-        for number, part in enumerate(batched((turn[3:] for turn in own), max_turns)):
-            names = {who: "user name=" + re.sub(r"[^\w.-]", "_", who) for who, _ in part}
+        whole = [turn[3:] for turn in own]
+        prompt = tuple(takewhile(lambda turn: turn[0] == "system", whole))
+        names = {who: "user name=" + re.sub(r"[^\w.-]", "_", who) for who, _ in whole}
+        for number, fresh in enumerate(batched(whole, max_turns)):
+            part = prompt[: number * max_turns] + fresh
             for me in names.keys() - {"system"}:
                 headers = names | {me: "assistant", "system": "system"}
                 text = "".join(f"{START}{headers[who]}\n{said}{END}\n" for who, said in part)
@@ -51,7 +54,22 @@ def test_a_long_conversation_goes_on_in_parts(spark, tight_limits):
     vocabulary = Vocabulary(spark, queries.CHAT_VOCABULARY)
     result = rotate_perspectives(frame_of(spark, turns, SCHEMAS["conversations"]), vocabulary, 3)
     assert_examples(result, turns, 3)
-    assert result.where("participant = 'Ana'").first().text == (
+    assert result.where("participant = 'Ana' AND part = 0").first().text == (
         "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi<|im_end|>\n"
         "<|im_start|>user name=Bo_Li\nYo<|im_end|>\n"
     )
+
+
+def test_parts_have_the_prompt_and_join_into_each_whole_dialogue(spark):
+    speakers = ["system"] * 3 + ["Ana", "Bo", "Bo", "system", "system", "Cy"]
+    turns = [(1, turn, who, f"turn {turn}") for turn, who in enumerate(speakers)]
+    frame = frame_of(spark, turns, SCHEMAS["conversations"])
+    vocabulary = Vocabulary(spark, queries.CHAT_VOCABULARY)
+    parts = sorted(rotate_perspectives(frame, vocabulary, 2).collect())
+    prompt = "".join(f"{START}system\nturn {turn}{END}\n" for turn in range(3))
+    assert len(parts) == 15 and all(row.text.startswith(prompt) for row in parts if row.part)
+    for whole in rotate_perspectives(frame, vocabulary).collect():
+        own = [row for row in parts if row.participant == whole.participant]
+        assert "".join(row.text[row.repeated_chars :] for row in own) == whole.text
+        for name in ("input_ids", "loss_mask"):
+            assert [each for row in own for each in row[name][row.repeated_tokens :]] == whole[name]
