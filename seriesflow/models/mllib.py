@@ -1,7 +1,9 @@
 """MLlib regression on feature columns, for when one model serves all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -19,6 +21,17 @@ def assemble_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol=FEATURES).transform(rows)
 
 
+def condense(rows: DataFrame, weight: str) -> DataFrame:
+    """Two rows per column and task, with the total weight, means and covariances of all ``rows``.
+
+    Weighted least squares depends on nothing else, so it finds the same model from these. A task
+    holds one batch and one small matrix at a time, however many rows it reads.
+    """
+    names = [name for name in rows.columns if name != weight]
+    numbers = rows.select(*(F.col(name).cast("double").alias(name) for name in [*names, weight]))
+    return numbers.mapInArrow(_condense_batches, numbers.schema.toNullable())
+
+
 def fit_stages(stages: Sequence[Estimator | Transformer], rows: DataFrame) -> PipelineModel | None:
     """Fit a pipeline on cached rows; None if there are no rows."""
     with cached(rows):
@@ -57,3 +70,28 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     if version is None:
         raise FileNotFoundError(f"No saved model in {path}")
     return PipelineModel.load(version.path)
+
+
+def _condense_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    origin, total, sums, products = None, 0.0, 0.0, 0.0
+    for batch in batches:
+        *columns, weights = (column.to_numpy() for column in batch.columns)
+        values = np.stack(columns)
+        # Measured from the first row, a constant column stays exactly constant.
+        origin = values[:, 0].copy() if origin is None else origin
+        values -= origin[:, None]
+        total += weights.sum()
+        sums += values @ weights
+        products += (values * weights) @ values.T
+    if origin is None:
+        return
+
+    mean = sums / total
+    covariance = products / total - np.outer(mean, mean)
+    scale = np.sqrt(np.maximum(covariance.diagonal(), 0))
+    unit = np.where(scale > 0, scale, 1)
+    variances, axes = np.linalg.eigh(covariance / np.outer(unit, unit))
+    offsets = scale[:, None] * axes * np.sqrt(len(mean) * np.maximum(variances, 0))
+    points = (origin + mean)[:, None] + np.hstack([offsets, -offsets])
+    shares = np.full(points.shape[1], total / points.shape[1])
+    yield pa.RecordBatch.from_arrays([*points, shares], names=batch.schema.names)

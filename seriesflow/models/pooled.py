@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from seriesflow.models.arrays import to_vector
 from seriesflow.models.lag_basis import autoregress, basis_terms
 from seriesflow.models.least_squares import Moments, moment_aggregates
-from seriesflow.models.mllib import FEATURES, fit_stages
+from seriesflow.models.mllib import FEATURES, condense, fit_stages
 from seriesflow.operators.features import DEFAULT_LAGS, Holdout, add_calendar_features
 from seriesflow.operators.numbering import POS, lag_names
 from seriesflow.operators.series import Series
@@ -88,22 +88,18 @@ def train_next_value_model(train: DataFrame, value: str, lags: int = DEFAULT_LAG
         for wave in ("sin", "cos")
     }
     columns = ", ".join(f"{term} AS {name}" for name, term in terms.items())
-    prepare = [
-        SQLTransformer(statement=f"SELECT *, {columns} FROM ({_with_level_and_swing(names)})"),
-        VectorAssembler(inputCols=[*terms, "year"], outputCol=FEATURES),
-    ]
-    examples = (
-        PipelineModel(prepare)
-        .transform(train)
-        .selectExpr(FEATURES, f"{_clipped_change(value)} AS label", "1 / swing AS weight")
+    derive = SQLTransformer(statement=f"SELECT *, {columns} FROM ({_with_level_and_swing(names)})")
+    assemble = VectorAssembler(inputCols=[*terms, "year"], outputCol=FEATURES)
+    examples = derive.transform(train).selectExpr(
+        *assemble.getInputCols(), f"{_clipped_change(value)} AS label", "1 / swing AS weight"
     )
     learner = LinearRegression(
         weightCol="weight", predictionCol="change", regParam=_RIDGE, solver="normal"
     )
-    fitted = fit_stages([learner], examples)
+    fitted = fit_stages([learner], assemble.transform(condense(examples, "weight")))
     learned, prediction = (fitted.stages, "level + change") if fitted else ([], "level")
     finish = SQLTransformer(statement=f"SELECT *, {prediction} AS prediction FROM __THIS__")
-    return PipelineModel([*prepare, *learned, finish])
+    return PipelineModel([derive, assemble, *learned, finish])
 
 
 def _with_level_and_swing(lags: list[str]) -> str:

@@ -1,10 +1,12 @@
 """Fitted models against exact regressions on each series."""
 
 import math
+import random
 
 import numpy as np
 import pytest
 
+from seriesflow.models import mllib, pooled
 from seriesflow.models.mllib import load_model
 from seriesflow.models.pooled import split_feature_rows
 from seriesflow.operators.features import Holdout
@@ -12,7 +14,8 @@ from seriesflow.queries import training
 from seriesflow.queries.inputs import junction_series
 from tests.support import brute_force
 from tests.support.compare import assert_rows
-from tests.support.tables import counts
+from tests.support.odd_rows import hourly_records, traffic
+from tests.support.tables import counts, write_tables
 
 FIT_COLUMNS = "status string, fit_rows bigint, intercept double, ar1 double, ar2 double, ma1 double"
 
@@ -140,3 +143,26 @@ def test_next_value_model_beats_repeating_the_last_count(spark, tables, tmp_path
         "junction bigint, pos bigint, prediction double",
         ((row.junction, row.pos, row.prediction) for row in rows),
     )
+
+
+def test_the_next_value_model_learns_from_all_rows_but_caches_few(spark, tmp_path, monkeypatch):
+    rng, held = random.Random(2), []
+    records = [row for key in range(3) for row in hourly_records(key, traffic(rng, 1010))]
+    data = write_tables(tmp_path, traffic_counts=records)
+    train, validation = split_feature_rows(junction_series(spark, data.path), Holdout())
+
+    def measured(rows, cached=mllib.cached):
+        held.append(rows.count())
+        return cached(rows)
+
+    def predictions():
+        model = pooled.train_next_value_model(train.repartition(3), "vehicles")
+        rows = model.transform(validation).select("junction", "pos", "prediction").collect()
+        return [row.prediction for row in sorted(rows)]
+
+    monkeypatch.setattr(mllib, "cached", measured)
+    found = predictions()
+    assert held == [3 * 48]
+    monkeypatch.setattr(pooled, "condense", lambda rows, _: rows)
+    assert found == pytest.approx(predictions())
+    assert held[1] == 3 * 800
