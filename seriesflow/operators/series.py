@@ -4,7 +4,8 @@ A window partitioned by key hands each series to one task, which stalls as soon
 holds a large part of the table. Here only *short* series, those within one task's share of the
 rows, go through such a window whole. A *long* series is numbered by a sort across the cluster and
 cut by position into blocks. Windows then run per block: a block borrows the few rows before it for
-its lags, and one total per earlier block for running sums.
+its lags, and one total per earlier block for running sums. A large table's series and blocks are
+dealt over as many tasks as its rows need, so what a task sorts does not grow with the table.
 """
 
 from collections.abc import Mapping, Sequence
@@ -22,7 +23,7 @@ from seriesflow.operators.numbering import (
     number_whole_table,
     sort_and_number,
 )
-from seriesflow.operators.skew import find_hot_keys, shuffle_partitions, task_share
+from seriesflow.operators.skew import find_hot_keys, shuffle_partitions, task_share, tasks_by_rows
 
 # The column with a row's block. A short series is one block; those of a long one count from 0.
 BLOCK = "block"
@@ -62,6 +63,7 @@ class Series:
     long: Numbered | None = None
     long_rows: int = 0
     block_rows: int = 0
+    tasks: int = 0
 
     @property
     def time(self) -> str:
@@ -99,7 +101,7 @@ class Series:
             block = F.expr(self._block_of(POS)).alias(BLOCK)
             return rows.select(*self.columns, POS, LENGTH, block, *lag_names(lags))
 
-        rows = self._in_blocks(lags)
+        rows = self._in_tasks(self._in_blocks(lags))
         # Columns after pos decide nothing in a long series. Naming them keeps them from being
         # pruned, so that all passes over the rows within a query can reuse one shuffle.
         over = self._over([name for name in (POS, LENGTH, *self.order_by) if name in rows.columns])
@@ -132,13 +134,13 @@ class Series:
         if self.has_long:
             reached = f"IF({BLOCK} = {WHOLE}, array({BLOCK}), {self._blocks_reached(lags)})"
             rows = rows.withColumn(BLOCK, F.expr(f"explode({reached})"))
-        lagged = rows.selectExpr("*", *_lag_terms(column, lags, self._over([POS])))
+        lagged = self._in_tasks(rows).selectExpr("*", *_lag_terms(column, lags, self._over([POS])))
         return self._without_borrowed(lagged)
 
     def running(self, rows: DataFrame, columns: Mapping[str, str], how: str = "sum") -> DataFrame:
         """Add the running ``sum`` or ``max`` of columns, given as ``{result: source}``."""
         so_far = f"{self._over([POS])} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-        in_block = rows.withColumns(
+        in_block = self._in_tasks(rows).withColumns(
             {name: F.expr(f"{how}({source}) OVER ({so_far})") for name, source in columns.items()}
         )
         if not self.has_long:
@@ -204,7 +206,7 @@ class Series:
 
     def in_block_order(self, packed: DataFrame) -> DataFrame:
         """The rows of :meth:`pack` so that each block's chunks follow each other in one task."""
-        by_block = packed.repartition(*self.block_keys)
+        by_block = self._in_tasks(packed) if self.tasks else packed.repartition(*self.block_keys)
         return by_block.sortWithinPartitions(*self.block_keys, "first_pos")
 
     def ending(self, depth: int) -> list[Column]:
@@ -226,6 +228,10 @@ class Series:
         long = self.long.rows.withColumn(BLOCK, F.expr(f"explode({self._blocks_reached(lags)})"))
         return long if short is None else short.unionByName(long, allowMissingColumns=True)
 
+    def _in_tasks(self, rows: DataFrame) -> DataFrame:
+        """Whole blocks dealt over the tasks. Spark skips the shuffle if they lie that way."""
+        return rows.repartition(self.tasks, *self.block_keys) if self.tasks else rows
+
     def _over(self, order_by: Sequence[str]) -> str:
         partition, order = ", ".join(quoted(self.block_keys)), ", ".join(quoted(order_by))
         return f"PARTITION BY {partition} ORDER BY {order}"
@@ -260,7 +266,7 @@ def order_series(
     and rows with no more than those then need no second shuffle. Keys are counted in ``sized_by``
     if that is given: a cheaper table that has about as many rows per key.
     """
-    is_single = not keys
+    spark, is_single = frame.sparkSession, not keys
     if is_single:
         frame, keys = frame.withColumn(ONLY_SERIES, F.lit(0)), [ONLY_SERIES]
     columns = tuple(dict.fromkeys([*keys, order_by[0], *filter(None, [value]), *keep]))
@@ -270,9 +276,10 @@ def order_series(
     series = Series(tuple(keys), tuple(order_by), value, columns)
 
     if is_single:
-        numbered = number_whole_table(frame, ONLY_SERIES, order_by, columns, value, lags)
-        return _with_long(series, *numbered)
+        numbered, count = number_whole_table(frame, ONLY_SERIES, order_by, columns, value, lags)
+        return _with_long(replace(series, tasks=tasks_by_rows(spark, count)), numbered, count)
     hot = find_hot_keys(frame if sized_by is None else sized_by, keys)
+    series = replace(series, tasks=tasks_by_rows(spark, hot.table_rows))
     if not hot.complete:
         return _sorted_long(series, frame, frame.count(), few=False)
     if not hot.keys:
@@ -288,12 +295,9 @@ def _sorted_long(series: Series, frame: DataFrame, row_count: int, few: bool) ->
 
 def _with_long(series: Series, numbered: Numbered, row_count: int) -> Series:
     spark = numbered.rows.sparkSession
-    return replace(
-        series,
-        long=numbered,
-        long_rows=row_count,
-        block_rows=task_share(spark, row_count, _BLOCKS_PER_PARTITION * shuffle_partitions(spark)),
-    )
+    blocks = _BLOCKS_PER_PARTITION * (series.tasks or shuffle_partitions(spark))
+    block_rows = task_share(spark, row_count, blocks)
+    return replace(series, long=numbered, long_rows=row_count, block_rows=block_rows)
 
 
 def _lag_terms(column: str, lags: int, over: str) -> list[str]:

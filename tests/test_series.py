@@ -120,3 +120,15 @@ def test_a_range_longer_than_one_array_is_unfolded_whole_by_many_tasks(spark):
     numbers = explode_range(ranges, "n", F.col("low"), F.col("high"))
     assert numbers.agg(F.count("n"), F.sum("n")).first() == (199_996, sum(range(5, 200_001)))
     assert numbers.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 50_000
+
+
+@pytest.mark.parametrize("key", ["id div 10", "greatest(id div 10, 99)"], ids=["short", "long too"])
+def test_the_rows_of_a_task_do_not_grow_with_the_table(spark, configure, key):
+    configure({MAX_TASK_ROWS.key: 250, "spark.sql.shuffle.partitions": 2})
+    counts = spark.range(3000).selectExpr(f"{key} AS key", "id AS t", "id * id % 97 AS y")
+    series = order_series(counts, ["key"], ["t"], "y")
+    restored = integrate(differences_and_anchors(series, 2).localCheckpoint(), ["key"], 2)
+    tasks = restored.select("key", "pos", "level").rdd.glom().collect()
+    expected = series.rows().where("pos > 2").select("key", "pos", "y").collect()
+    assert sorted(row for rows in tasks for row in rows) == sorted(expected)
+    assert max(map(len, tasks)) <= 2 * 250
