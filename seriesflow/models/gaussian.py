@@ -18,6 +18,10 @@ from seriesflow.models.filtering import invert_moving_average
 # Values are summarised this many at a time, which keeps the work within the processor's cache.
 CHUNK_ROWS = 4096
 
+# A run of several chunks is instead cut into strips of this length, so many of them at a time.
+_STRIP_ROWS = 128
+_STRIPS_PER_STEP = 256
+
 # Partial correlations stay within this, because the likelihood loses precision near a unit root.
 _STATIONARY_LIMIT = 0.999
 
@@ -111,8 +115,13 @@ def summarize(values: np.ndarray, ma: np.ndarray, structure: Structure) -> Summa
         handover[:, structure.inputs :] = paths[..., ::-1][..., :memory].swapaxes(1, 2)
         return Summary(_lag_products(paths, memory, structure.p), handover)
 
-    starts = range(0, len(values), CHUNK_ROWS)
-    return reduce(Summary.then, (of_chunk(values[at : at + CHUNK_ROWS]) for at in starts))
+    parts = []
+    if len(values) > 2 * CHUNK_ROWS:
+        strips, values = np.split(values, [len(values) // _STRIP_ROWS * _STRIP_ROWS])
+        quiet, paths = of_chunk(np.zeros(_STRIP_ROWS)), shared_paths(_STRIP_ROWS)
+        parts.append(_of_strips(strips.reshape(-1, _STRIP_ROWS), ma, structure, quiet, paths))
+    parts += [of_chunk(values[at : at + CHUNK_ROWS]) for at in range(0, len(values), CHUNK_ROWS)]
+    return reduce(Summary.then, parts)
 
 
 def conditional_profile(
@@ -171,6 +180,59 @@ def exact_profile(
     )
 
 
+def _of_strips(
+    strips: np.ndarray, ma: np.ndarray, structure: Structure, quiet: Summary, paths: np.ndarray
+) -> Summary:
+    """Summarise consecutive strips of values without filtering them for every candidate.
+
+    Within a strip, a path is a fixed linear function of the strip's values and of how the path
+    starts there. So the products of values and starts are summed over all strips, and the function
+    is applied once, to those sums. ``quiet`` and ``paths`` are those of a strip of zeros.
+    """
+    (models, width, length), size = paths.shape, strips.shape[1]
+    memory, lags = length - size, structure.p + 1
+    impulse = invert_moving_average(np.eye(size)[0], ma)
+    responses = np.zeros((models, size, length))
+    for at in range(size):
+        responses[:, at, memory + at :] = impulse[:, : size - at]
+    handover, start_pairs, mixed = _sum_starts(strips, responses[..., ::-1][..., :memory], quiet)
+
+    products = np.einsum(
+        "ckamb,caibj->ckimj",
+        quiet.products.reshape(models, lags, width, lags, width),
+        start_pairs.reshape(models, *[width] * 4),
+    )
+    own = responses.swapaxes(1, 2) @ (strips.T @ strips @ responses)
+    with_starts = (mixed @ responses).reshape(models, width, width, length)
+    spans = [slice(memory - k, length - k) for k in range(lags)]
+    for (k, left), (m, right) in product(enumerate(spans), repeat=2):
+        cross = np.einsum("cbjt,cbt->cj", with_starts[..., left], paths[..., right])
+        products[:, k, 0, m, :] += cross
+        products[:, m, :, k, 0] += cross
+        products[:, k, 0, m, 0] += np.trace(own[:, left, right], axis1=1, axis2=2)
+    return Summary(products.reshape(quiet.products.shape), handover)
+
+
+def _sum_starts(
+    strips: np.ndarray, endings: np.ndarray, quiet: Summary
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hand the paths from strip to strip; ``endings`` is what each value adds to a strip's end.
+
+    Returns the last handover, and the summed products of starts with starts and with values.
+    """
+    models, width, _ = quiet.handover.shape
+    handover, start_pairs, mixed = np.tile(np.eye(width), (models, 1, 1)), 0, 0
+    for step in np.split(strips, range(_STRIPS_PER_STEP, len(strips), _STRIPS_PER_STEP)):
+        starts = np.empty((len(step), models, width * width))
+        for at, ending in enumerate(np.tensordot(step, endings, (1, 1))):
+            starts[at] = handover.reshape(models, -1)
+            handover = quiet.handover @ handover
+            handover[:, width - endings.shape[2] :, 0] += ending
+        start_pairs += starts.transpose(1, 2, 0) @ starts.transpose(1, 0, 2)
+        mixed += np.tensordot(starts, step, (0, 0))
+    return handover, start_pairs, mixed
+
+
 def _lag_products(paths: np.ndarray, start: int, lags: int) -> np.ndarray:
     """Sums from ``start`` on of the products of every path at every lag with every other.
 

@@ -6,6 +6,7 @@ parallel for a whole grid of coefficients, and the summaries are merged up a tre
 """
 
 import logging
+import math
 from collections.abc import Iterator, Mapping
 from functools import partial, reduce
 from itertools import groupby
@@ -26,7 +27,7 @@ from seriesflow.models.ma_search import FINEST_SPACING, FIT_FIELDS, MAX_PASSES,
 from seriesflow.operators.differencing import difference_term
 from seriesflow.operators.numbering import LENGTH, POS
 from seriesflow.operators.series import BLOCK, WHOLE, Series
-from seriesflow.operators.skew import Lookup
+from seriesflow.operators.skew import Lookup, task_share
 from seriesflow.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
@@ -93,7 +94,7 @@ def _fit(series: Series, rows: DataFrame, search: Search) -> DataFrame:
         fits.append(series.in_block_order(whole).mapInArrow(fit, schema))
     if series.has_long:
         chunks = series.pack(differenced.where(F.col(BLOCK) != WHOLE), ["z"], facts, CHUNK_ROWS)
-        with cached(chunks):
+        with cached(_in_runs(chunks, keys, series.long_rows)) as chunks:
             per_series = chunks.groupBy(*keys).agg(
                 F.min("least").alias("least"),
                 *(F.max(name).alias(name) for name in ("greatest", "last_time", "recent")),
@@ -105,6 +106,14 @@ def _fit(series: Series, rows: DataFrame, search: Search) -> DataFrame:
     return reduce(DataFrame.unionByName, fits)
 
 
+def _in_runs(chunks: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """Give each task an even share of consecutive chunks, which a pass then summarises as one."""
+    spark = chunks.sparkSession
+    tasks = math.ceil(rows / task_share(spark, rows, spark.sparkContext.defaultParallelism))
+    in_ranges = chunks.repartitionByRange(max(tasks, 2), *keys, "first_pos")
+    return in_ranges.sortWithinPartitions(*keys, "first_pos")
+
+
 def _fit_short_series(
     keys: list[str], search: Search, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

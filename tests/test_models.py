@@ -1,6 +1,7 @@
 """The estimators on series whose answer is known."""
 
 import random
+from functools import reduce
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from seriesflow.models.pooled import split_feature_rows, train_next_value_model
 from seriesflow.models.search import best_orders, score_orders
 from seriesflow.models.stored import current_models, predict_history
 from seriesflow.operators.features import Holdout
-from seriesflow.operators.series import PACK_ROWS, Series
+from seriesflow.operators.series import PACK_ROWS, Series, order_series
 from seriesflow.operators.skew import MIN_TASK_ROWS
 from seriesflow.operators.traffic import count_series
 from seriesflow.schemas import TABLE_SCHEMAS
@@ -168,3 +169,37 @@ def test_each_series_gets_the_likelihood_fit_of_its_own_chosen_order(spark):
     for fit in fits:
         mean = fit.constant / (1 - sum(fit.ar))
         checked_forecast(values[fit.junction], fit.ar, fit.ma, fit.loglik, 1, fit.d, mean)
+
+
+@pytest.mark.parametrize("model", [(3, 2, True), (2, 1, False), (1, 0, True), (0, 0, False)])
+def test_a_long_run_is_summarised_without_filtering_every_value(monkeypatch, model):
+    structure, y = gaussian.Structure(*model), np.array(simulate([0.6], [0.4], 40_001), float)
+    ma = np.array([[0, 0], [0.4, -0.2], [-0.999, 0.001], [-1, 0], [0, 1]])[:, : structure.q]
+    parts = (gaussian.summarize(part, ma, structure) for part in np.array_split(y, 10))
+    expected, filtered = reduce(gaussian.Summary.then, parts), []
+
+    def measured(values, *rest, invert=gaussian.invert_moving_average):
+        filtered.append(len(values))
+        return invert(values, *rest)
+
+    monkeypatch.setattr(gaussian, "invert_moving_average", measured)
+    for found, wanted in zip(gaussian.summarize(y, ma, structure), expected):
+        np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-9)
+    assert sum(filtered) < 1000
+
+
+def test_each_task_of_a_long_fit_gets_consecutive_chunks(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(likelihood, "CHUNK_ROWS", 16)
+    y, tasks = simulate([0.6], [], 640), []
+
+    def measured(chunks, *rest, fit=likelihood._fit_across_tasks):
+        tasks.extend(chunks.select("first_pos").rdd.glom().collect())
+        return fit(chunks, *rest)
+
+    monkeypatch.setattr(likelihood, "_fit_across_tasks", measured)
+    frame = frame_of(spark, list(enumerate(y)), "t int, y int")
+    series = order_series(frame, [], ["t"], "y", lags=1)
+    assert fit_by_likelihood(series, Order(1, 0, 0)).first().fit_rows == len(y)
+    assert len(tasks) > 1
+    assert [row.first_pos for rows in tasks for row in rows] == list(range(1, 641, 16))
