@@ -26,13 +26,14 @@ def add_calendar_features(frame: DataFrame, time: str = "date_time") -> DataFram
 
 
 def lag_features(
-    series: Series, lags: int = DEFAULT_LAGS, required: Sequence[str] = ()
+    series: Series, lags: int = DEFAULT_LAGS, required: Sequence[str] = (), blocks: bool = False
 ) -> DataFrame:
     """The series' rows with ``pos`` and their ``lags`` previous values.
 
     Rows go where the value, a lag or a ``required`` column is null; ``pos`` is counted before that.
+    With ``blocks`` the rows keep their ``block``.
     """
-    rows = series.rows(lags).drop(LENGTH, BLOCK)
+    rows = series.rows(lags).drop(*([LENGTH] if blocks else [LENGTH, BLOCK]))
     return rows.where(all_present([series.value, *lag_names(lags), *required]))
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesflow.operators.membership import KeySet
+from seriesflow.operators.series import BLOCK, WHOLE
 from seriesflow.operators.skew import Lookup
 from seriesflow.operators.traffic import usable_counts
 from seriesflow.schemas import RECORD_COLUMNS
@@ -23,7 +25,7 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 
 def with_ids_of(winners: DataFrame, records: DataFrame, how: str = "left_semi") -> DataFrame:
     """The records whose id is among the winners' or, as ``left_anti``, is not."""
-    return Lookup(winners.select("id"), ["id"]).join(records, how)
+    return KeySet(winners, "id").join(records, how)
 
 
 def upsert(records: DataFrame, winners: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def upsert(records: DataFrame, winners: DataFrame) -> DataFrame:
 
 def upsert_with_origins(records: DataFrame, winners: DataFrame) -> DataFrame:
     """:func:`upsert`, with each row's ``origin``: history, updated or inserted."""
-    ids = Lookup(winners.select("id"), ["id"])
+    ids = KeySet(winners, "id")
     known = ids.join(records, "left_semi").select("id", F.lit("updated").alias("origin"))
     delivered = winners.join(known.distinct(), "id", "left").fillna({"origin": "inserted"})
     kept = ids.join(records, "left_anti").withColumn("origin", F.lit("history"))
@@ -73,6 +75,18 @@ def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return net_copies(signed, "delta")
 
 
+def series_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """:func:`row_changes` for series rows with their ``block``, both sides sized by one table.
+
+    The two versions of a short series lie in the same task and are compared there. Only long
+    series are shuffled again, since a change moves their later rows to other blocks.
+    """
+    is_short = F.col(BLOCK) == WHOLE
+    short = row_changes(before.where(is_short), after.where(is_short)).drop(BLOCK)
+    long = row_changes(before.where(~is_short).drop(BLOCK), after.where(~is_short).drop(BLOCK))
+    return short.unionByName(long)
+
+
 def net_copies(signed: DataFrame, copies: str) -> DataFrame:
     """Add up the signed ``copies`` of rows that are otherwise equal, and drop those that cancel."""
     others = [name for name in signed.columns if name != copies]

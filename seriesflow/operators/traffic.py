@@ -20,15 +20,23 @@ def usable_counts(records: DataFrame, keys: Sequence[str] = BY_JUNCTION) -> Data
 
 
 def record_series(
-    records: DataFrame, keys: Sequence[str], keep: Sequence[str] = (), lags: int = 0
+    records: DataFrame,
+    keys: Sequence[str],
+    keep: Sequence[str] = (),
+    lags: int = 0,
+    sized_by: DataFrame | None = None,
 ) -> Series:
     """Records in time order per key, with ``vehicles`` as the value even where it is null."""
     order_by = [name for name in RECORD_ORDER if name not in keys]
-    return order_series(records, keys, order_by, "vehicles", keep, lags)
+    return order_series(records, keys, order_by, "vehicles", keep, lags, sized_by)
 
 
 def count_series(
-    records: DataFrame, keys: Sequence[str] = BY_JUNCTION, keep: Sequence[str] = (), lags: int = 0
+    records: DataFrame,
+    keys: Sequence[str] = BY_JUNCTION,
+    keep: Sequence[str] = (),
+    lags: int = 0,
+    sized_by: DataFrame | None = None,
 ) -> Series:
     """The usable counts in time order per key: the input of every model."""
-    return record_series(usable_counts(records, keys), keys, keep, lags)
+    return record_series(usable_counts(records, keys), keys, keep, lags, sized_by)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from seriesflow.operators.merge import with_ids_of
 from seriesflow.operators.skew import MAX_BROADCAST_BYTES, MIN_TASK_ROWS, Lookup, find_hot_keys
 
 
@@ -37,3 +38,19 @@ def test_long_texts_count_towards_the_size_of_a_lookup(spark, configure):
     assert not Lookup(keys.selectExpr("repeat(CAST(id AS string), 999) AS key"), ["key"]).is_small
     nested = keys.selectExpr("id AS key", "struct(array(binary(repeat('x', 999)))) AS nested")
     assert not Lookup(nested, ["key"]).is_small
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_many_ids_are_joined_to_little_more_than_their_records(spark, configure, monkeypatch, how):
+    configure({MAX_BROADCAST_BYTES.key: 2000})
+    records = spark.range(6000).selectExpr("nullif(string(id div 2), '7') AS id", "id AS x")
+    winners, joined = spark.range(0, 4000, 20).selectExpr("string(id) AS id"), []
+
+    def measured(lookup, rows, how, join=Lookup.join):
+        joined.append(rows.count())
+        return join(lookup, rows, how)
+
+    monkeypatch.setattr(Lookup, "join", measured)
+    found, plain = with_ids_of(winners, records, how), records.join(winners, "id", how)
+    assert found.orderBy("x").collect() == plain.orderBy("x").collect()
+    assert 300 <= sum(joined) < 600
