@@ -3,23 +3,28 @@
 The sender writes new files' batches as one *delivery*, and only then lists them in a manifest. The
 receiver lands whatever it finds, and forecasts a feed once its records add up to what is listed.
 Lines of a delivery that was cut short are thus never used, and either side can be started again.
+
+Most feeds are small, so the batches of a delivery share files. Each batch lies whole and in order
+in one of them, and each line names its ``Feed`` and ``Batch`` ahead of the record's own fields.
 """
 
 import logging
+import math
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from seriesflow.functions.wire import encode_record
 from seriesflow.models.arima import DEFAULT_ORDER, Order
 from seriesflow.models.forecast import DEFAULT_HORIZON, forecast_hours, gather_steps, unfold_steps
 from seriesflow.operators.numbering import POS
-from seriesflow.operators.skew import Lookup
+from seriesflow.operators.skew import Lookup, task_share
 from seriesflow.operators.traffic import count_series
 from seriesflow.plans.replay import DEFAULT_BATCH_SIZE, Tally
 from seriesflow.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 from seriesflow.sources.csv import open_csv
 from seriesflow.sources.lines import COMPLETE, STATUS, complete_records, without_needless_text
-from seriesflow.sources.sinks import json_batches, write_forecast_csv
+from seriesflow.sources.sinks import write_forecast_csv
 from seriesflow.sources.versioned import VersionedFolder, VersionedTable
 from seriesflow.streaming.landing import land_lines
 from seriesflow.streaming.runner import read_json_lines
@@ -32,8 +37,11 @@ FEED = "file_id"
 _MANIFEST = f"{FEED} bigint, records bigint, checksum bigint, delivery int"
 _FORECASTS = f"{_MANIFEST}, steps array<struct<step int, date_time timestamp_ntz, forecast double>>"
 
-# Where a batch file lies: its delivery's number, then its feed.
-_BATCH_PATH = rf"/v(\d+)-full/{FEED}=(-?\d+)/batch_id=\d+/[^/]+$"
+# Where a file lies: its delivery's number and, if it is one batch of bare records, its feed.
+_BATCH_PATH = rf"/v(\d+)-full/(?:{FEED}=(-?\d+)/batch_id=\d+/)?[^/]+$"
+
+# How a line of a shared file begins.
+_ADDRESS = r'\A\{"Feed":(-?\d+),"Batch":\d+,'
 
 
 def run_feeds(
@@ -79,9 +87,9 @@ def send_feeds(
 
         rows = count_series(complete_records(lines), [FEED], RECORD_COLUMNS).rows()
         rows = rows.withColumn("batch_id", F.expr(f"({POS} - 1) div {batch_size}"))
-        (batches,) = new.agg(F.sum(F.ceil(F.col("records") / batch_size))).first()
-        writer = json_batches(rows, [FEED, "batch_id"], POS, batches)
-        delivery = VersionedFolder(spark, f"{feed}/batches").publish(writer)
+        totals = new.agg(F.sum("records"), F.sum(F.ceil(F.col("records") / batch_size)))
+        records, batches = totals.first()
+        delivery = VersionedFolder(spark, f"{feed}/batches").publish(_shared_files(rows, records))
         manifest.add(new.withColumn("delivery", F.lit(delivery.number)))
         log.info("Sent %d batches to %s.", batches, delivery.path)
 
@@ -124,8 +132,23 @@ def _manifest(spark: SparkSession, feed: str) -> VersionedTable:
     return VersionedTable(spark, f"{feed}/manifest", _MANIFEST, key=[FEED])
 
 
+def _shared_files(rows: DataFrame, records: int) -> DataFrameWriter:
+    """A writer of one file per task's share of the records, however many feeds they belong to."""
+    spark = rows.sparkSession
+    files = math.ceil(records / task_share(spark, records, spark.sparkContext.defaultParallelism))
+    in_order = rows.repartition(max(files, 2), FEED, "batch_id").sortWithinPartitions(FEED, POS)
+    address = F.concat(F.lit('{"Feed":'), FEED, F.lit(',"Batch":'), "batch_id", F.lit(","))
+    line = F.concat(address, F.substr(encode_record(rows), F.lit(2)))
+    return in_order.select(line).write.format("text")
+
+
 def _land(spark: SparkSession, feed: str, state: str) -> DataFrame:
     lines = read_json_lines(spark, f"{feed}/batches", with_paths=True)
-    delivery, file_id = (F.regexp_extract("path", _BATCH_PATH, group) for group in (1, 2))
-    origin = {"delivery": delivery.try_cast("int"), FEED: file_id.try_cast("bigint")}
-    return complete_records(land_lines(lines.withColumns(origin).drop("path"), state))
+    delivery, by_path = (F.regexp_extract("path", _BATCH_PATH, group) for group in (1, 2))
+    by_line = F.regexp_extract("line", _ADDRESS, 1)
+    opened = {
+        "delivery": delivery.try_cast("int"),
+        FEED: F.coalesce(by_line.try_cast("bigint"), by_path.try_cast("bigint")),
+        "line": F.regexp_replace("line", _ADDRESS, "{"),
+    }
+    return complete_records(land_lines(lines.withColumns(opened).drop("path"), state))

@@ -23,6 +23,12 @@ RUN_STAMP_FORMAT = "%Y%m%d_%H%M%S"
 # With a small file per series, writing takes time per file, not per byte, so tasks get few.
 _FILES_PER_TASK = 50
 
+# On a mounted disk Hadoop would put a checksum file beside each of those, at the same cost again.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def write_forecast_csv(
     forecasts: DataFrame,
@@ -48,7 +54,8 @@ def write_forecast_csv(
         rows, subfolders = rows.repartition(tasks, *keys), keys
     else:
         rows, subfolders = rows.withColumnsRenamed({key: key.capitalize() for key in keys}), []
-    _csv_writer(rows.sortWithinPartitions(rows.columns)).partitionBy(*subfolders).save(folder)
+    writer = _csv_writer(rows.sortWithinPartitions(rows.columns)).partitionBy(*subfolders)
+    writer.options(**(_WITHOUT_CHECKSUM_FILES if folders else {})).save(folder)
     return folder
 
 

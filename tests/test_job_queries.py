@@ -1,6 +1,9 @@
 """The results of the end-to-end jobs against the same steps done in memory."""
 
+import json
 import time
+from itertools import groupby
+from operator import itemgetter
 from unittest.mock import Mock
 
 import pytest
@@ -16,7 +19,7 @@ from seriesflow.sources.versioned import VersionedTable
 from tests.support import brute_force
 from tests.support.compare import assert_rows, assert_table
 from tests.support.likelihood import checked_forecast
-from tests.support.odd_rows import HOUR, odd_tables
+from tests.support.odd_rows import HOUR, csv_line, hourly_records, odd_tables
 from tests.support.tables import counts, text_lines, write_rows, write_tables
 from tests.test_stored_model_queries import filtered_series
 
@@ -311,3 +314,19 @@ def test_refresh_forecasts_after_updates(spark, tables):
         f"junction bigint, {HOURLY_COLUMNS}",
         ((junction, *row) for junction, records in merged.items() for row in next_day(records)),
     )
+
+
+def test_many_small_feeds_share_a_few_files_in_whole_batches(spark, tmp_path):
+    texts = ["ID,DateTime,Junction,Vehicles", *map(csv_line, hourly_records(4, list(range(7))))]
+    lines = [(key, at, text) for key in range(-1, 19) for at, text in enumerate(texts, start=1)]
+    write_rows(train := tmp_path / "train_lines.parquet", "train_lines", lines)
+    feeds.send_feeds(spark, str(train), str(tmp_path / "feed"), batch_size=3)
+
+    files, batches = list((tmp_path / "feed/batches").rglob("part-*")), []
+    assert len(files) == 2
+    for file in files:
+        sent = map(json.loads, file.read_text().splitlines())
+        for address, records in groupby(sent, itemgetter("Feed", "Batch")):
+            batches.append((*address, [record["Vehicles"] for record in records]))
+    of_each = list(enumerate([[0, 1, 2], [3, 4, 5], [6]]))
+    assert sorted(batches) == [(key, *batch) for key in range(-1, 19) for batch in of_each]
