@@ -23,9 +23,15 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     )
 
 
-def with_ids_of(winners: DataFrame, records: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The records whose id is among the winners' or, as ``left_anti``, is not."""
-    return KeySet(winners, "id").join(records, how)
+def with_ids_of(
+    winners: DataFrame | KeySet, records: DataFrame, how: str = "left_semi"
+) -> DataFrame:
+    """The records whose id is among the winners' or, as ``left_anti``, is not.
+
+    Winners that are matched more than once are best given as the set of their ids.
+    """
+    ids = winners if isinstance(winners, KeySet) else KeySet(winners, "id")
+    return ids.join(records, how)
 
 
 def upsert(records: DataFrame, winners: DataFrame) -> DataFrame:
@@ -48,16 +54,18 @@ def by_day(records: DataFrame) -> DataFrame:
 
 
 def days_around(records: DataFrame, changes: DataFrame, reach: int) -> DataFrame:
-    """``(junction, day)`` of the changes, and of at least ``reach`` records to either side.
+    """``(junction, day, rows)`` of the changes, and of at least ``reach`` records to either side.
 
-    Only one count per junction and day is shuffled. Changed days count for nothing, so the answer
-    holds both before and after the changes.
+    Only counts per junction and day are shuffled. Changed days add nothing to the reach, so the
+    answer holds both before and after the changes. ``rows`` is the day's records before the
+    changes plus those after them.
     """
-    rows = by_day(records).selectExpr("junction", "day", "false AS changed")
+    rows = by_day(records).selectExpr("junction", "day", "false AS changed", "2L AS rows")
+    size = F.when(F.max("changed"), 0).otherwise(F.count("*"))
     days = (
-        rows.union(by_day(changes).selectExpr("junction", "day", "true"))
+        rows.union(by_day(changes).selectExpr("junction", "day", "true", "delta"))
         .groupBy("junction", "day")
-        .agg(F.when(F.max("changed"), 0).otherwise(F.count("*")).alias("size"))
+        .agg(size.alias("size"), F.sum("rows").alias("rows"))
     )
     distances = []
     for name, direction in [("earlier", F.asc), ("later", F.desc)]:
@@ -66,7 +74,7 @@ def days_around(records: DataFrame, changes: DataFrame, reach: int) -> DataFrame
         last_change = F.max(F.when(F.col("size") == 0, F.col(name))).over(in_order)
         distances.append(F.col(name) - last_change)
     near = days.withColumn("between", F.least(*distances)).where(F.col("between") < reach)
-    return near.select("junction", "day")
+    return near.select("junction", "day", "rows")
 
 
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -23,7 +23,13 @@ from seriesflow.operators.numbering import (
     number_whole_table,
     sort_and_number,
 )
-from seriesflow.operators.skew import find_hot_keys, shuffle_partitions, task_share, tasks_by_rows
+from seriesflow.operators.skew import (
+    HotKeys,
+    find_hot_keys,
+    shuffle_partitions,
+    task_share,
+    tasks_by_rows,
+)
 
 # The column with a row's block. A short series is one block; those of a long one count from 0.
 BLOCK = "block"
@@ -226,7 +232,10 @@ class Series:
         if not self.has_long:
             return short
         long = self.long.rows.withColumn(BLOCK, F.expr(f"explode({self._blocks_reached(lags)})"))
-        return long if short is None else short.unionByName(long, allowMissingColumns=True)
+        if short is None:
+            return long
+        # No long block is whole. Saying so spares a pass over the short series a scan of the long.
+        return short.unionByName(long.where(F.col(BLOCK) != WHOLE), allowMissingColumns=True)
 
     def _in_tasks(self, rows: DataFrame) -> DataFrame:
         """Whole blocks dealt over the tasks. Spark skips the shuffle if they lie that way."""
@@ -255,7 +264,7 @@ def order_series(
     value: str | None = None,
     keep: Sequence[str] = (),
     lags: int = 0,
-    sized_by: DataFrame | None = None,
+    sized_by: DataFrame | HotKeys | None = None,
 ) -> Series:
     """Arrange rows as one series per key, or as a single series if there are no keys.
 
@@ -264,7 +273,8 @@ def order_series(
 
     Long series are found and sorted at once. A single series takes ``lags`` of its value along,
     and rows with no more than those then need no second shuffle. Keys are counted in ``sized_by``
-    if that is given: a cheaper table that has about as many rows per key.
+    if that is given: a cheaper table that has about as many rows per key. Given that table's hot
+    keys instead, nothing is counted.
     """
     spark, is_single = frame.sparkSession, not keys
     if is_single:
@@ -272,20 +282,22 @@ def order_series(
     columns = tuple(dict.fromkeys([*keys, order_by[0], *filter(None, [value]), *keep]))
     if taken := {POS, LENGTH, BLOCK} & {*columns, *order_by}:
         raise ValueError(f"A series adds columns of its own named {sorted(taken)}; rename them.")
-    frame = frame.select(*dict.fromkeys([*columns, *order_by])).where(all_present(keys))
+    keyed = frame.where(all_present(keys))
+    frame = keyed.select(*dict.fromkeys([*columns, *order_by]))
     series = Series(tuple(keys), tuple(order_by), value, columns)
 
     if is_single:
         numbered, count = number_whole_table(frame, ONLY_SERIES, order_by, columns, value, lags)
         return _with_long(replace(series, tasks=tasks_by_rows(spark, count)), numbered, count)
-    hot = find_hot_keys(frame if sized_by is None else sized_by, keys)
+    sizes = frame if sized_by is None else sized_by
+    hot = sizes if isinstance(sizes, HotKeys) else find_hot_keys(sizes, keys)
     series = replace(series, tasks=tasks_by_rows(spark, hot.table_rows))
     if not hot.complete:
         return _sorted_long(series, frame, frame.count(), few=False)
     if not hot.keys:
         return replace(series, short=frame)
-    series = replace(series, short=frame.where(~hot.predicate))
-    return _sorted_long(series, frame.where(hot.predicate), hot.row_count, few=True)
+    series = replace(series, short=keyed.where(~hot.predicate)[frame.columns])
+    return _sorted_long(series, keyed.where(hot.predicate)[frame.columns], hot.row_count, few=True)
 
 
 def _sorted_long(series: Series, frame: DataFrame, row_count: int, few: bool) -> Series:

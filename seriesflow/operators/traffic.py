@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from seriesflow.functions.columns import all_present
 from seriesflow.operators.series import Series, order_series
+from seriesflow.operators.skew import HotKeys
 
 BY_JUNCTION = ("junction",)
 WHOLE_NETWORK = ()
@@ -24,7 +25,7 @@ def record_series(
     keys: Sequence[str],
     keep: Sequence[str] = (),
     lags: int = 0,
-    sized_by: DataFrame | None = None,
+    sized_by: DataFrame | HotKeys | None = None,
 ) -> Series:
     """Records in time order per key, with ``vehicles`` as the value even where it is null."""
     order_by = [name for name in RECORD_ORDER if name not in keys]
@@ -36,7 +37,7 @@ def count_series(
     keys: Sequence[str] = BY_JUNCTION,
     keep: Sequence[str] = (),
     lags: int = 0,
-    sized_by: DataFrame | None = None,
+    sized_by: DataFrame | HotKeys | None = None,
 ) -> Series:
     """The usable counts in time order per key: the input of every model."""
     return record_series(usable_counts(records, keys), keys, keep, lags, sized_by)
