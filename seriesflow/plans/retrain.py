@@ -9,10 +9,13 @@ from seriesflow.models.stored import current_models, predict_history
 from seriesflow.models.validation import STANDARD_HOLDOUT, held_out_errors
 from seriesflow.operators.numbering import LENGTH, POS
 from seriesflow.operators.series import order_series
-from seriesflow.operators.traffic import count_series, usable_counts
+from seriesflow.operators.traffic import count_series
 from seriesflow.sources.versioned import store
 from seriesflow.workspace import materialize, scratch_scope
 
+# What a stored model is made from.
+_REFIT_FIELDS = ("last_time", "constant", "weights", "mse")
+
 
 def run_retraining(history: DataFrame, stored: DataFrame, output: str) -> DataFrame:
     """Compare a new ARIMA(2,1,1) with each junction's stored model on its held-out counts.
@@ -33,19 +36,19 @@ def run_retraining(history: DataFrame, stored: DataFrame, output: str) -> DataFr
         )
         new_errors = held_out_errors(series).selectExpr("junction", "one_step_mae AS new_mae")
         wins = f"new_mae IS NOT NULL AND coalesce(stored_mae - new_mae > {TIE_MARGIN}D, true)"
-        decisions = (
-            usable_counts(history)
-            .groupBy("junction")
-            .agg(F.count("*").alias(LENGTH))
+        # The full fits are in one plan with both errors, so the history is shuffled once for all.
+        outcomes = materialize(
+            fit_arima(series)
             .where(F.col(LENGTH) > cut)
+            .select("junction", "status", *_REFIT_FIELDS)
             .join(stored_errors, "junction", "left")
             .join(new_errors, "junction", "left")
-            .selectExpr("junction", "model_id", "stored_mae", "new_mae", f"{wins} AS promoted")
+            .withColumn("promoted", F.expr(wins))
         )
+        decisions = outcomes.select("junction", "model_id", "stored_mae", "new_mae", "promoted")
         decisions = store(decisions, f"{output}/decisions")
 
-        winners = decisions.where("promoted").select("junction")
-        refits = materialize(solved(fit_arima(series)).join(winners, "junction"))
+        refits = solved(outcomes).where("promoted").select("junction", *_REFIT_FIELDS)
         staying = incumbents.join(refits, "junction", "left_anti").select("model_id")
         kept = stored.join(staying, "model_id", "left_semi")
         current = kept.unionByName(_as_stored(refits, stored), allowMissingColumns=True)
@@ -61,8 +64,7 @@ def _as_stored(refits: DataFrame, stored: DataFrame) -> DataFrame:
     """
     last_id = stored.agg(F.max("model_id")).first()[0] or 0
     last_saved = stored.groupBy("junction").agg(F.max("saved_at").alias("last_saved"))
-    fields = ["last_time", "constant", "weights", "mse"]
-    numbered = order_series(refits, [], ["junction"], keep=fields).rows()
+    numbered = order_series(refits, [], ["junction"], keep=_REFIT_FIELDS).rows()
     return numbered.join(last_saved, "junction", "left").selectExpr(
         f"{last_id}L + {POS} AS model_id",
         "junction",
