order_search_network: read only the needed part of the sorted series

Symptom: Scoring 18 orders on one series of 7.0 M counts read 41.7 M rows.
Evidence: The sorted series was read whole four times: for the ends of its ranges, for the fit, and twice for the held-out fifth, whose filter on a computed position could not reach the scan. The second of those shuffled 122 MB of errors.
Fix: Filter on stored columns so the scans can skip: each range's last row carries its size, and the cut becomes a stored rank. Block totals and running sums share one scan and one shuffle of the held-out lags.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 957 -> 841 s, shuffle 2.60 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 2.39 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 3076 -> 2671 s, shuffle 15.49 -> 9.77 GB, spill 1.87 -> 0.00 GB, read 27.94 -> 13.79 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 805 -> 738 MB; with hot keys, at 1 GB of input CPU 939 -> 817 s, shuffle 2.60 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 2.37 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -39,6 +39,9 @@ def score_orders(
         # A series' last row is always taken, so one with nothing to validate on is still reported.
         cut = holdout.last_train_pos
         rows = series.rows_after(F.least(cut, F.col(LENGTH) - 1), lags_needed(orders))
+        if series.is_single and not one_step and any(order.d for order in orders):
+            # Errors add up by block, and the lags are far fewer bytes to move than the errors.
+            rows = series.by_block(rows)
         actual = F.when(F.col(POS) > cut, F.col(series.value))
         errors = series.attach(rows.withColumn("_actual", actual), models).select(
             *series.block_keys, POS, "statuses", *map(_one_step_error, families.values())

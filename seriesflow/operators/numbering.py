@@ -2,12 +2,13 @@
 
 import json
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, StructField, StructType
 
 from seriesflow.operators.skew import MIN_TASK_ROWS, Lookup, shuffle_partitions
 from seriesflow.workspace import is_local, materialize
@@ -24,13 +25,21 @@ _TASKS_PER_RANGE = 4
 class Numbered:
     """The ``rows`` with their ``pos`` and ``length``, and one row of ``lengths`` per group.
 
-    Where ``lags`` were taken along, ``lagged`` is the rows with those columns too.
+    Where ``lags`` were taken along, ``lagged`` is the rows with those columns too. A table that
+    was numbered whole has ``starts``: each range's first rank and the number of rows before it.
     """
 
     rows: DataFrame
     lengths: DataFrame
     lagged: DataFrame | None = None
     lags: int = 0
+    starts: Sequence[tuple[int, int]] = ()
+
+    def beyond(self, position: int) -> "Numbered":
+        """A whole table's rows after a position. A scan skips the others by their stored rank."""
+        ranks = (first + position - before for first, before in self.starts if before <= position)
+        lagged = self.lagged.where(F.col("_rank") >= max(ranks, default=0))
+        return replace(self, rows=lagged.select(*self.rows.columns), lagged=lagged)
 
 
 def lag_names(count: int) -> list[str]:
@@ -72,17 +81,21 @@ def number_whole_table(
     if is_local(spark):
         ranges = min(ranges, spark.sparkContext.defaultParallelism)
     ranked = _in_ranges(frame, order_by, ranges).select(*columns)
-    ending = [F.min("_rank").alias("first"), F.count("*").alias("size")]
     kind = frame.schema[value or key].dataType
     if lags:
         ranked = ranked.withColumn("_lags", _lags_in_task(kind, names)(value))
         ranked = ranked.select(*columns, "_lags.*")
-        ending += [F.max_by(name, "_rank") for name in [value, *names[:-1]]]
     places = {"_piece": F.spark_partition_id(), "_rank": F.monotonically_increasing_id()}
     ranked = materialize(ranked.withColumns(places))
+    if lags:
+        # Only a range's last row has its size, so the scan skips all pages but the last.
+        ending = ["_piece", F.expr("_rank - _size + 1"), "_size", value, *names[:-1]]
+        pieces = ranked.where(F.isnotnull("_size")).select(*ending)
+    else:
+        pieces = ranked.groupBy("_piece").agg(F.min("_rank"), F.count("*"))
 
     starts, count, recent = [None] * max(ranges, 2), 0, []
-    for piece, first, size, *last in sorted(ranked.groupBy("_piece").agg(*ending).collect()):
+    for piece, first, size, *last in sorted(pieces.collect()):
         starts[piece] = {"first": first, "before": count, "recent": recent}
         count, recent = count + size, [*last[:size], *recent][:lags]
     schema = f"array<struct<first bigint, before bigint, recent array<{kind.simpleString()}>>>"
@@ -95,9 +108,10 @@ def number_whole_table(
         carried = F.explode_outer(F.when(index < lags, F.array(carried)))
         completed = {own: F.coalesce(own, F.get("_carried", at)) for at, own in enumerate(names)}
         lagged = lagged.withColumn("_carried", carried).withColumns(completed)
-    lagged = lagged.select(*columns, POS, LENGTH, *names)
+    lagged = lagged.select(*columns, POS, LENGTH, "_rank", *names)
     lengths = spark.range(0, min(count, 1), 1, 1).selectExpr(f"0 AS {key}", f"{count}L AS {LENGTH}")
-    return Numbered(lagged.drop(*names), lengths, lagged, lags), count
+    filled = [(start["first"], start["before"]) for start in starts if start]
+    return Numbered(lagged.drop("_rank", *names), lengths, lagged, lags, filled), count
 
 
 def number_pieces(
@@ -144,16 +158,21 @@ def _in_ranges(frame: DataFrame, order_by: Sequence[str], ranges: int) -> DataFr
 
 
 def _lags_in_task(kind: DataType, names: list[str]):
-    """A function for a column's previous values within its task; a window would shuffle again."""
+    """A function for a column's previous values within its task; a window would shuffle again.
+
+    The task's last row also gets the number of its rows, as ``_size``.
+    """
 
     def shift(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        before = None
-        for values in batches:
+        before, size = None, 0
+        for values, following in pairwise(chain(batches, [None])):
             before = pa.nulls(len(names), values.type) if before is None else before
             joined = pa.concat_arrays([before, values])
             shifted = [joined.slice(start, len(values)) for start in reversed(range(len(names)))]
-            before = joined[len(values) :]
-            yield pa.StructArray.from_arrays(shifted, names)
+            before, size = joined[len(values) :], size + len(values)
+            last = pa.array([size if following is None else None], pa.int64())
+            sizes = pa.concat_arrays([pa.nulls(len(values) - 1, last.type), last])
+            yield pa.StructArray.from_arrays([*shifted, sizes], [*names, "_size"])
 
-    schema = StructType([StructField(name, kind) for name in names])
+    schema = StructType([StructField(name, kind) for name in names]).add("_size", LongType())
     return F.arrow_udf(shift, schema).asNondeterministic()

@@ -130,7 +130,12 @@ class Series:
     def rows_after(self, position: Column, lags: int) -> DataFrame:
         """The :meth:`rows` beyond ``position``, which is an expression of ``length``."""
         series = self
-        if self.short is None:
+        if self.has_long and self.long.starts:
+            # A single series' length is known, which makes the position a plain number.
+            spark = self.long.rows.sparkSession
+            length = spark.sql(f"VALUES ({self.long_rows}L) AS series({LENGTH})")
+            series = replace(self, long=self.long.beyond(length.select(position).first()[0] - lags))
+        elif self.short is None:
             needed = self.long.rows.where(F.col(POS) > position - lags)
             series = replace(self, long=replace(self.long, rows=needed))
         return series.rows(lags).where(F.col(POS) > position)
@@ -169,6 +174,17 @@ class Series:
         joined = in_block.join(carried.hint("merge"), self.block_keys, "left")
         return joined.withColumns(totals).select(*in_block.columns)
 
+    def by_block(self, rows: DataFrame) -> DataFrame:
+        """Shuffle a long series' rows to their blocks now, before wider columns are derived.
+
+        Both passes of :meth:`running` then read this one shuffle. Its tasks are counted here, as
+        Spark would merge them by the bytes of the narrow rows.
+        """
+        blocks = max(self.long_rows // self.block_rows, 2)
+        tasks = self.tasks or min(blocks, shuffle_partitions(rows.sparkSession))
+        # The pass for the block totals has this filter; unless both do, each shuffles on its own.
+        return rows.where(F.col(BLOCK) != WHOLE).repartition(tasks, *self.block_keys)
+
     def attach(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table with at most one row per series, such as fitted models, to the rows.
 

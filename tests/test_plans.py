@@ -61,6 +61,12 @@ def test_a_single_series_never_passes_through_one_task(spark, awkward, executed_
     assert not any(operator in plan for operator in NOT_AT_SCALE)
 
 
+def test_the_errors_of_a_single_series_add_up_from_one_scan(spark, awkward, executed_plan):
+    plan = executed_plan(selection.order_search_network(spark, awkward.path))
+    assert len(re.findall(r"FileScan parquet \[[^]]*vehicles", plan)) == 1
+    assert not re.search(r"Exchange hashpartitioning.*\n.* Project .* AS family_", plan)
+
+
 def test_a_summary_does_not_read_the_ids(spark, awkward, executed_plan):
     plan = executed_plan(summaries.weekly_profile(spark, awkward.path))
     assert "ReadSchema: struct<date_time:timestamp_ntz,junction:bigint,vehicles:int>" in plan

@@ -2,6 +2,7 @@
 
 import random
 from itertools import accumulate
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from seriesflow.operators.pairing import pair_by_position
 from seriesflow.operators.ranges import explode_range
 from seriesflow.operators.series import order_series
 from seriesflow.operators.skew import MAX_LISTED_KEYS, MAX_TASK_ROWS, MIN_TASK_ROWS
+from tests.support.scans import rows_scanned
 from tests.support.tables import frame_of
 
 SIZES = {("a", 1): 90, ("a", 2): 12, ("", 1): 3, ("b", 7): 1}
@@ -65,6 +67,30 @@ def test_a_single_series_takes_its_lags_along_across_ranges(spark, configure, si
     assert found == list(zip(range(1, size + 1), [size] * size, [None] + y, [None] * 5 + y))
 
 
+@pytest.mark.parametrize("lags_at_hand", [0, 5])
+@pytest.mark.parametrize("size", [0, 1, 60])
+def test_a_single_series_can_be_cut_at_any_position(spark, size, lags_at_hand):
+    points = [(t // 4 or None, None if t % 7 == 3 else t // 2) for t in range(size)]
+    frame = frame_of(spark, points, "t int, y int").coalesce(2)
+    series = order_series(frame, [], ["t", "y"], "y", lags=lags_at_hand)
+    columns = ["pos", "y", "lag_1", "lag_5"]
+    rows = sorted(series.rows(5).select(columns).collect())
+    for last in (-9, 0, 1, 13, 14, 58, 99):
+        found = series.rows_after(F.col("length") - last, 5).select(columns).collect()
+        assert sorted(found) == rows[max(size - last, 0) :]
+
+
+def test_a_single_series_is_read_only_where_it_is_needed(spark, configure):
+    configure({"parquet.page.row.count.limit": 100, "spark.sql.shuffle.partitions": 4})
+    frame = spark.range(20_000).selectExpr("id AS t", "id % 9 AS y")
+    kind = type(frame)
+    with patch.object(kind, "collect", autospec=True, side_effect=kind.collect) as collect:
+        series = order_series(frame, [], ["t"], "y", lags=5)
+    assert 1000 <= rows_scanned(series.rows_after(F.col("length") - 1000, 5)) < 1500
+    (range_ends,) = collect.call_args.args
+    assert 0 < rows_scanned(range_ends) < 1500
+
+
 def test_no_block_outgrows_a_task_even_if_all_rows_are_equal(spark, configure):
     configure({MIN_TASK_ROWS.key: 1, MAX_TASK_ROWS.key: 50})
     copies = spark.range(0, 1000, numPartitions=4).selectExpr("1 AS key", "0 AS t", "5 AS y")
